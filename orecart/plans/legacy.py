@@ -1,0 +1,34 @@
+"""Stage old, loosely typed loads: sound rows go to silver, the others to quarantine with their raw values."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orecart.errors import ChecksFailed
+from orecart.models.legacy import type_orders, type_users
+from orecart.quality.quarantine import write_split
+from orecart.schemas import STG_ORDERS, STG_USERS, USERS
+from orecart.sources.lake import Lake
+
+
+def stage_legacy_orders(lake: Lake, raw: DataFrame, run_date: date) -> None:
+    """Write ``raw`` as the date's ``stg_orders``, except for rows with an unusable user id or amount."""
+    typed, faulty = type_orders(raw), F.col("faults").isNotNull()
+    sound = typed.where(~faulty).select(*STG_ORDERS.names)
+    write_split(lake, "stg_orders", run_date, sound, typed.where(faulty).select("raw.*", "faults"))
+
+
+def stage_legacy_users(lake: Lake, raw: DataFrame, run_date: date, strict: bool = False) -> None:
+    """Write ``raw`` as the date's ``stg_users``, except for rows with a malformed sign-up time.
+
+    Args:
+        strict: Raise :class:`ChecksFailed`, before anything is written, if there is such a row.
+    """
+    typed, malformed = type_users(raw), F.col("parse_state") == "malformed"
+    rejected = typed.where(malformed).withColumn("signup_date", F.col("raw_signup")).select(*USERS.names)
+    if strict and (example := rejected.first()):
+        raise ChecksFailed(f"malformed signup_date {example.signup_date!r} of user {example.user_id}")
+    write_split(lake, "stg_users", run_date, typed.where(~malformed).select(*STG_USERS.names), rejected)
