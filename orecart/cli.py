@@ -1,0 +1,247 @@
+"""The command line. Each command is one job for a scheduler to start; dates are always arguments."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orecart.config import Config
+from orecart.errors import ConfigError, PipelineError
+from orecart.history.erasure import erase_deleted_accounts
+from orecart.incremental.compaction import compact_loads
+from orecart.incremental.extract import catch_up
+from orecart.incremental.refresh import refresh_from_bronze, sync_from_source
+from orecart.plans.backfill import backfill
+from orecart.plans.daily import run_day
+from orecart.plans.ingest import adopt_folders, ingest_tables
+from orecart.plans.layers import COMMANDS, RunReport, run_layer
+from orecart.plans.sampling import sample_environment
+from orecart.quality.gate import gate_report, publish_passing_dates
+from orecart.reports import ready_made_queries
+from orecart.serving.analyst import AnalystSession
+from orecart.serving.catalog import GoldCatalog
+from orecart.serving.dashboards import DASHBOARDS
+from orecart.session import build_session
+from orecart.sources.exports import Source
+from orecart.sources.lake import Lake
+from orecart.streaming.arrivals import ArrivalWatcher
+from orecart.streaming.gold import CustomerSegments, DailySales, FirstDayOrders, OrderSessions, OrderWindows
+from orecart.streaming.job import StreamJob
+from orecart.streaming.silver import CurrentUsers, NewOrderVersions, StagedOrders
+
+STREAMS = {
+    job.name.removeprefix("streamed_"): job
+    for job in (
+        StagedOrders,
+        NewOrderVersions,
+        CurrentUsers,
+        DailySales,
+        CustomerSegments,
+        OrderWindows,
+        OrderSessions,
+        FirstDayOrders,
+    )
+}
+
+
+class Commands:
+    """One method per command. Spark and the configuration are opened when a command first needs them."""
+
+    def __init__(self, args: argparse.Namespace):
+        self.args = args
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
+    @cached_property
+    def config(self) -> Config:
+        return Config.load(self.args.config)
+
+    @cached_property
+    def lake(self) -> Lake:
+        return self.config.open_lake(self.spark, self.args.environment, self.args.attempt)
+
+    @cached_property
+    def source(self) -> Source:
+        return self.config.open_source(self.spark)
+
+    def day(self) -> None:
+        """Run one date from the source through bronze and silver to gold, and test it."""
+        args = self.args
+        _summarise(run_day(self.lake, self.source, args.date, self.config.tables, args.resume, args.enforce_checks))
+
+    def ingest(self) -> None:
+        """Land every configured table in bronze."""
+        report = ingest_tables(self.lake, self.source, self.args.date, self.config.tables)
+        _list("landed", report.landed)
+        report.raise_on_failure()
+
+    def layer(self) -> None:
+        """Build and test the silver or the gold layer for one date."""
+        args = self.args
+        _summarise(run_layer(self.lake, args.layer, args.date, args.commands, self.config.tables, args.enforce_checks))
+
+    def backfill(self) -> None:
+        """Bring silver and gold up to date for a range of landed dates."""
+        report = backfill(self.lake, self.args.start, self.args.end, tables=self.config.tables, force=self.args.force)
+        for outcome, days in vars(report).items():
+            _list(outcome.replace("_", " "), days)
+        report.raise_on_failure()
+
+    def gate(self) -> None:
+        """Test a range of landed dates and build gold only for those that pass."""
+        publish_passing_dates(self.lake, self.args.start, self.args.end, self.config.tables)
+        self._deliver(gate_report(self.lake).orderBy("snapshot_date", ascending=False))
+
+    def adopt(self) -> None:
+        """Declare bronze folders that another tool wrote to be complete."""
+        for table in self.config.tables:
+            _list(f"adopted {table.name}", adopt_folders(self.lake.bronze(table.name), self.args.start, self.args.end))
+
+    def catch_up(self) -> None:
+        """Land the incremental loads that are missing in a range of weekdays."""
+        table = self.config.table(self.args.table)
+        _list("landed", catch_up(self.lake, self.source, table, self.args.start, self.args.end))
+
+    def compact(self) -> None:
+        """Fold a table's incremental loads up to a date into one."""
+        done = compact_loads(self.lake, self.config.table(self.args.table), self.args.date)
+        print("compacted" if done else "nothing to compact")
+
+    def refresh(self) -> None:
+        """Apply the bronze loads up to a date to the current tables and their gold, changing only affected rows."""
+        _list("applied", refresh_from_bronze(self.lake, self.args.date))
+
+    def sync(self) -> None:
+        """Correct the current tables and their gold from a full extract, picking up missed changes and deletes."""
+        sync_from_source(self.lake, self.source, self.args.date)
+
+    def erase(self) -> None:
+        """Erase accounts that the source no longer has from bronze, and rebuild the dates that held them."""
+        exposures = erase_deleted_accounts(self.lake, self.source.read(self.config.table("users")))
+        print(f"rows erased or anonymised: {sum(exposure.rows_affected for exposure in exposures)}")
+        backfill(self.lake, tables=self.config.tables).raise_on_failure()
+
+    def sample(self) -> None:
+        """Land a share of the users, with all their orders, in the chosen environment."""
+        sample_environment(self.lake, self.source, self.args.date, self.args.share)
+
+    def watch(self) -> None:
+        """Build each date as soon as both of its bronze tables have landed."""
+        self._run_stream(ArrivalWatcher(self.lake, self.config.tables))
+
+    def stream(self) -> None:
+        """Keep a table current from Parquet files that arrive in inbox folders."""
+        inboxes = {name: folder for name in ("users", "orders") if (folder := getattr(self.args, name))}
+        self._run_stream(STREAMS[self.args.job](self.lake, inboxes, self.args.max_bytes))
+
+    def sql(self) -> None:
+        """Publish gold in the catalog and answer a query or a named dashboard from it."""
+        catalog = GoldCatalog(self.lake)
+        catalog.publish()
+        self._deliver(AnalystSession(catalog).query(DASHBOARDS.get(self.args.query, self.args.query)))
+
+    def report(self) -> None:
+        """Run a ready-made query on a folder of exports, or list the queries."""
+        queries = ready_made_queries()
+        if self.args.name is None:
+            for name, query in queries.items():
+                print(f"{name}: {query.__doc__}")
+        elif self.args.name not in queries or self.args.folder is None:
+            raise ConfigError("expected the name of a query and a folder; 'report' alone lists the names")
+        else:
+            self._deliver(queries[self.args.name](self.spark, self.args.folder))
+
+    def _deliver(self, rows: DataFrame) -> None:
+        if self.args.output:
+            rows.write.parquet(self.args.output)
+        else:
+            rows.show(self.args.rows, truncate=60)
+
+    def _run_stream(self, job: StreamJob) -> None:
+        if self.args.every:
+            job.run_forever(self.args.every)
+        else:
+            job.drain()
+
+
+def _list(label: str, items: Sequence) -> None:
+    print(f"{label}: {', '.join(map(str, items)) or 'none'}")
+
+
+def _summarise(report: RunReport) -> None:
+    _list("written", report.written)
+    _list("failed checks", [f"{row.table_name}.{row.column_name} {row.check_name}" for row in report.failed_checks])
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="orecart", description=__doc__)
+    parser.add_argument("--config", default="orecart.toml", help="configuration file (default: %(default)s)")
+    parser.add_argument("--environment", help="overrides the configured environment")
+    parser.add_argument("--attempt", type=int, default=1, help="the scheduler's attempt number, kept in receipts")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    day = {"type": date.fromisoformat, "help": "YYYY-MM-DD"}
+    arguments = {
+        **dict.fromkeys(["date", "start", "end", "--start", "--end"], day),
+        "table": {},
+        "layer": {"help": "silver or gold"},
+        "job": {"choices": STREAMS},
+        "query": {"help": f"SQL, or one of {', '.join(DASHBOARDS)}"},
+        "name": {"nargs": "?"},
+        "folder": {"nargs": "?"},
+        "--commands": {"nargs": "+", "choices": COMMANDS, "default": COMMANDS},
+        "--resume": {"action": "store_true", "help": "keep what an earlier attempt completed"},
+        "--enforce-checks": {"action": "store_true", "help": "fail if a data test fails"},
+        "--force": {"action": "store_true", "help": "also rebuild dates that are up to date"},
+        "--share": {"type": float, "default": 0.1},
+        "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
+        "--users": {"help": "inbox of user files"},
+        "--orders": {"help": "inbox of order files"},
+        "--max-bytes": {"type": int, "help": "upper limit on the input of one batch"},
+        "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
+        "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+    }
+    commands: dict[Callable, str] = {
+        Commands.day: "date --resume --enforce-checks",
+        Commands.ingest: "date",
+        Commands.layer: "layer date --commands --enforce-checks",
+        Commands.backfill: "--start --end --force",
+        Commands.gate: "--start --end --output --rows",
+        Commands.adopt: "--start --end",
+        Commands.catch_up: "table start end",
+        Commands.compact: "table date",
+        Commands.refresh: "date",
+        Commands.sync: "date",
+        Commands.erase: "",
+        Commands.sample: "date --share",
+        Commands.watch: "--every",
+        Commands.stream: "job --users --orders --every --max-bytes",
+        Commands.sql: "query --output --rows",
+        Commands.report: "name folder --output --rows",
+    }
+    for command, names in commands.items():
+        sub = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        sub.set_defaults(command=command)
+        for name in names.split():
+            sub.add_argument(name, **arguments[name])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if the job failed or was set up wrongly."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
+    try:
+        args.command(Commands(args))
+    except PipelineError as error:
+        print(f"orecart: {error}", file=sys.stderr)
+        return 1
+    return 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -34,40 +35,13 @@ class CurrentTable:
         self.stored = KeyedTable(lake.spark, lake.table_path(SILVER, name), [table.key])
         self.rejects = lake.quarantine(name)
 
-    def merge(self, loads: DataFrame, load_date: date) -> int:
-        """Upsert rows with ``snapshot_date`` that were loaded up to ``load_date``; return the merge's number.
-
-        Only the keys whose version changes are written. Doing it again changes no row.
-        """
-        return Merge(self, loads, load_date).commit()
-
-    def sync(self, extract: DataFrame, run_date: date) -> int:
-        """Make the table agree with a full ``extract`` in one commit; return the merge's number.
-
-        This picks up what incremental loads cannot see: old rows that changed, and deletes.
-        """
-        table, extract = self.table, extract.withColumn(SNAPSHOT_DATE, F.lit(run_date))
-        if self.stored.head() is None:
-            return self.merge(extract, run_date)
-        values = table.value_columns(extract.columns)
-        pairs = side_by_side(self.stored.read(), newest_versions(extract, table), table.key)
-        is_gone, was_gone = F.col("new").isNull(), F.col("old").isNull() | (F.col("old.action") == DELETED)
-        action = F.when(is_gone, F.when(~was_gone, DELETED)).when(was_gone, INSERTED).when(differs(values), UPDATED)
-        row = F.when(is_gone, fields("old", values)).otherwise(fields("new", values))
-        changed = pairs.select(table.key, row.alias("row"), action.alias("action")).dropna(subset="action")
-        changes = changed.select(table.key, "row.*", F.lit(run_date).alias(SNAPSHOT_DATE), "action")
-        return self.write(changes, keyless(extract, table), run_date)
-
-    def write(self, changes: DataFrame, rejected: DataFrame, day: date) -> int:
-        """Commit rows that carry their ``action``, and replace the rejects of ``day``; return the merge's number."""
-        head = self.stored.head()
-        number = head.version + 1 if head else 0
-        together(
-            self.stored.spark,
-            lambda: self.stored.upsert(changes.withColumn("merge_no", F.lit(number).cast("long"))),
-            lambda: self.rejects.write(day, rejected.withColumnRenamed(SNAPSHOT_DATE, "loaded_on")),
-        )
-        return number
+    def merge_of_loads(self, loads: DataFrame, load_date: date) -> Merge:
+        """The upsert of rows with ``snapshot_date`` that were loaded up to ``load_date``."""
+        return LoadMerge(self, loads, load_date)
+
+    def merge_of_extract(self, extract: DataFrame, run_date: date) -> Merge:
+        """The merge that makes the table agree with a full ``extract``."""
+        return ExtractMerge(self, extract.withColumn(SNAPSHOT_DATE, F.lit(run_date)), run_date)
 
     def outcome(self, merge_no: int, otherwise: str) -> DataFrame:
         """The whole table, with ``action`` saying what that merge did to each row, or else ``otherwise``."""
@@ -75,52 +49,109 @@ class CurrentTable:
         return self.stored.read().withColumn("action", action).drop("merge_no")
 
     def source_rows(self) -> DataFrame:
-        """The source table as far as it is known: rows that are not deleted, and all rows without a key."""
-        return self.with_rejects(self.stored.read(), self.rejects.dates())
+        """The source table as far as it is known: rows that are not deleted, and those without a key."""
+        return self.with_rejects(_living(self.stored.read()), self.reject_dates())
+
+    def reject_dates(self) -> list[date]:
+        """The dates whose rejects count: a full extract holds all rows without a key, and so replaces earlier ones."""
+        receipts = self.rejects.receipts()
+        start = max((day for day, receipt in receipts.items() if receipt.notes.get("is_full")), default=date.min)
+        return [day for day in receipts if day >= start]
 
-    def with_rejects(self, keyed: DataFrame, days: list[date]) -> DataFrame:
-        """The source columns of the living rows in ``keyed`` and of the rejects of ``days``."""
-        rows = keyed.where(F.col("action") != DELETED).drop(SNAPSHOT_DATE, "action", "merge_no")
+    def with_rejects(self, rows: DataFrame, days: list[date]) -> DataFrame:
         return rows.unionByName(self.rejects.read_dates(days).select(*rows.columns)) if days else rows
 
 
+def _living(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("action") != DELETED).drop(SNAPSHOT_DATE, "action", "merge_no")
+
+
 @dataclass
-class Merge:
-    """A merge that is worked out but not committed, so that tables built on it can be updated first."""
+class Merge(ABC):
+    """A merge that can be looked into before it is committed, so that tables built on it can go first."""
 
     target: CurrentTable
-    loads: DataFrame
-    load_date: date
+    incoming: DataFrame
+    day: date
+
+    is_full = False
+
+    @abstractmethod
+    def compare(self, stored: DataFrame) -> DataFrame:
+        """For each key that has to be written: the structs ``old`` and ``new``, and the ``action``."""
 
     def commit(self) -> int:
-        return self.target.write(self._changes(), keyless(self.loads, self.target.table), self.load_date)
+        """Write the changed keys in one step and return the merge's number. A repeat changes no row."""
+        target = self.target
+        head = target.stored.head()
+        number = head.version + 1 if head else 0
+        changes, rejected = self._changes(number), self._rejected.withColumnRenamed(SNAPSHOT_DATE, "loaded_on")
+        together(
+            self.incoming.sparkSession,
+            lambda: target.stored.upsert(changes),
+            lambda: target.rejects.write(self.day, rejected, {"is_full": self.is_full}),
+        )
+        return number
 
     def source_rows(self) -> DataFrame:
         """What :meth:`CurrentTable.source_rows` will be afterwards."""
         target = self.target
-        keyed = target.stored.preview(self._changes().withColumn("merge_no", F.lit(None).cast("long")))
-        kept = target.with_rejects(keyed, [day for day in target.rejects.dates() if day != self.load_date])
-        return kept.unionByName(keyless(self.loads, target.table).drop(SNAPSHOT_DATE))
+        kept_days = [day for day in target.reject_dates() if not self._replaces_rejects_of(day)]
+        kept = target.with_rejects(_living(target.stored.preview(self._changes(None))), kept_days)
+        return kept.unionByName(self._rejected.drop(SNAPSHOT_DATE))
 
     def touched_rows(self) -> DataFrame:
-        """Every row that comes or goes: those of the load, and the stored ones that it replaces."""
-        rejects, rows = self.target.rejects, self.loads.drop(SNAPSHOT_DATE)
-        replaced = self._pairs.where(F.col("old").isNotNull()).select(self.target.table.key, "old.*")
-        touched = rows.unionByName(replaced.select(*rows.columns))
-        if rejects.receipt(self.load_date):
-            touched = touched.unionByName(rejects.read(self.load_date).select(*rows.columns))
-        return touched
+        """Every row that may come or go: the incoming ones, and the stored ones that they replace."""
+        key, columns = self.target.table.key, self.incoming.drop(SNAPSHOT_DATE).columns
+        replaced, added = (self._pairs.dropna(subset=side).select(key, f"{side}.*") for side in ("old", "new"))
+        arriving = added.unionByName(self._rejected) if self.is_full else self.incoming
+        dropped_days = [day for day in self.target.reject_dates() if self._replaces_rejects_of(day)]
+        return self.target.with_rejects(arriving.select(*columns).union(replaced.select(*columns)), dropped_days)
+
+    @property
+    def _rejected(self) -> DataFrame:
+        return keyless(self.incoming, self.target.table)
 
     @cached_property
     def _pairs(self) -> DataFrame:
-        return materialize(superseding(self.target.stored.read(self.loads.schema), self.loads, self.target.table))
+        return materialize(self.compare(self.target.stored.read()))
 
-    def _changes(self) -> DataFrame:
+    def _replaces_rejects_of(self, day: date) -> bool:
+        return day <= self.day if self.is_full else day == self.day
+
+    def _changes(self, number: int | None) -> DataFrame:
         table = self.target.table
         if self.target.stored.head() is None:
-            return newest_versions(self.loads, table).withColumn("action", F.lit(INSERTED))
-        return self._pairs.select(table.key, "new.*", self._action().alias("action"))
+            rows = newest_versions(self.incoming, table).withColumn("action", F.lit(INSERTED))
+        else:
+            rows = self._pairs.select(table.key, "new.*", "action")
+        return rows.withColumn("merge_no", F.lit(number).cast("long"))
+
+
+class LoadMerge(Merge):
+    """Incremental loads: a row replaces the stored one if it outranks it, and absence means nothing."""
+
+    def compare(self, stored: DataFrame) -> DataFrame:
+        table = self.target.table
+        changed = differs(table.value_columns(self.incoming.columns))
+        action = F.when(_was_absent(), INSERTED).when(changed, UPDATED).otherwise(UNCHANGED)
+        return superseding(stored, self.incoming, table).withColumn("action", action)
+
+
+class ExtractMerge(Merge):
+    """A full extract, which shows what incremental loads cannot: old rows that changed, and deletes."""
+
+    is_full = True
+
+    def compare(self, stored: DataFrame) -> DataFrame:
+        table = self.target.table
+        columns = self.incoming.drop(table.key).columns
+        changed, is_absent = differs(table.value_columns(columns)), F.isnull("new")
+        action = F.when(is_absent, F.when(~_was_absent(), DELETED)).when(_was_absent(), INSERTED).when(changed, UPDATED)
+        last_values = fields("old", columns).withField(SNAPSHOT_DATE, F.lit(self.day))
+        pairs = side_by_side(stored, newest_versions(self.incoming, table), table.key)
+        return pairs.withColumns({"action": action, "new": F.coalesce("new", last_values)}).dropna(subset="action")
+
 
-    def _action(self) -> Column:
-        changed = differs(self.target.table.value_columns(self.loads.columns))
-        return F.when(F.col("old").isNull(), INSERTED).when(changed, UPDATED).otherwise(UNCHANGED)
+def _was_absent() -> Column:
+    return F.isnull("old") | (F.col("old.action") == DELETED)

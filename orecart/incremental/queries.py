@@ -92,15 +92,17 @@ def merge_order_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the newest load into the stored current orders; return them with what the merge did to each."""
     loads = ShopExport(spark, folder).order_increments
     latest, current = _latest_date(loads), CurrentTable(scratch_lake(spark), ORDERS_TABLE)
-    current.merge(_before(loads, latest), latest - ONE_DAY)
-    return current.outcome(current.merge(_on(loads, latest), latest), otherwise="untouched")
+    current.merge_of_loads(_before(loads, latest), latest - ONE_DAY).commit()
+    merge_no = current.merge_of_loads(_on(loads, latest), latest).commit()
+    return current.outcome(merge_no, otherwise="untouched")
 
 
 def sync_users_from_source(spark: SparkSession, folder: str) -> DataFrame:
     """Correct the incrementally kept users from a full extract; return them with what that did to each."""
     shop, current = ShopExport(spark, folder), CurrentTable(scratch_lake(spark), USERS_TABLE)
-    current.merge(shop.user_increments, RUN_DATE - ONE_DAY)
-    return current.outcome(current.sync(shop.users, RUN_DATE), otherwise=UNCHANGED).drop(SNAPSHOT_DATE)
+    current.merge_of_loads(shop.user_increments, RUN_DATE - ONE_DAY).commit()
+    merge_no = current.merge_of_extract(shop.users, RUN_DATE).commit()
+    return current.outcome(merge_no, otherwise=UNCHANGED).drop(SNAPSHOT_DATE)
 
 
 def run_day_incremental(

@@ -14,11 +14,15 @@ from orecart.models.gold import customer_dimension, daily_sales_fact
 from orecart.models.silver import stage_orders, stage_users
 from orecart.operators.compare import with_keys
 from orecart.operators.skew import lookup
-from orecart.session import for_each
+from orecart.schemas import ORDERS, USERS, with_run_date
+from orecart.session import for_each, small_frame
+from orecart.sources.exports import Source
 from orecart.sources.keyed import REMOVED, KeyedTable
 from orecart.sources.lake import GOLD, Lake
 from orecart.sources.scratch import materialize
-from orecart.tables import TableSpec
+from orecart.tables import ORDERS_TABLE, USERS_TABLE, TableSpec
+
+SOURCE_SCHEMAS = {USERS_TABLE: USERS, ORDERS_TABLE: ORDERS}
 
 
 class LiveModel(ABC):
@@ -73,32 +77,70 @@ class LiveCustomers(LiveModel):
         users, orders = merges["users"], merges["orders"]
         touched = users.touched_rows().select("user_id").union(orders.touched_rows().select("user_id"))
         affected = materialize(touched.dropna().distinct())
-        return self.build(
+        rebuilt = self.build(
             {
                 "users": users.source_rows().dropna(subset="user_id").join(affected, "user_id", "left_semi"),
                 "orders": lookup(orders.source_rows(), affected, ["user_id"], "left_semi"),
             }
         )
+        return affected.join(rebuilt, "user_id", "left").withColumn(REMOVED, F.isnull("total_orders"))
 
 
-def apply_load(lake: Lake, load_date: date, loads: Mapping[TableSpec, DataFrame], models: Sequence[LiveModel]) -> None:
-    """Merge ``loads`` into the current tables and bring ``models`` up to date. Always pass the same models.
+LIVE_MODELS = (LiveDailySales, LiveCustomers)
+
+
+def apply_merges(merges: Sequence[Merge], models: Sequence[LiveModel]) -> None:
+    """Commit ``merges`` of one date and bring ``models`` up to date. Always pass the same models.
 
-    The models are committed before the current tables. If the job stops in between, applying the load
-    again finds the same rows to replace; once it has finished, applying it again changes no figure.
-    A model that does not exist yet is built in full.
+    The models are committed before the current tables. If the job stops in between, the same merges
+    find the same rows to replace; once it has finished, they change no figure. A model that does not
+    exist yet is built in full.
     """
-    spark = lake.spark
-    merges = {table.name: Merge(CurrentTable(lake, table), rows, load_date) for table, rows in loads.items()}
+    spark, day = merges[0].incoming.sparkSession, merges[0].day
+    by_table = {merge.target.table.name: merge for merge in merges}
     new = [model for model in models if model.stored.head() is None]
 
     def store(model: LiveModel, rows: DataFrame) -> None:
-        model.stored.upsert(rows.withColumn("refreshed_on", F.lit(load_date)))
+        model.stored.upsert(rows.withColumn("refreshed_on", F.lit(day)))
 
     for model in models:
         if model not in new:
-            store(model, model.changes(merges))
-    for_each(spark, Merge.commit, merges.values())
+            store(model, model.changes(by_table))
+    for_each(spark, Merge.commit, merges)
     if new:
-        tables = {name: merge.target.source_rows() for name, merge in merges.items()}
+        tables = {name: merge.target.source_rows() for name, merge in by_table.items()}
         for_each(spark, lambda model: store(model, model.build(tables)), new)
+
+
+def apply_load(lake: Lake, load_date: date, loads: Mapping[TableSpec, DataFrame], models: Sequence[LiveModel]) -> None:
+    """Merge rows that were loaded up to ``load_date`` into the current tables and refresh ``models``."""
+    apply_merges([CurrentTable(lake, table).merge_of_loads(rows, load_date) for table, rows in loads.items()], models)
+
+
+def refresh_from_bronze(lake: Lake, run_date: date) -> list[date]:
+    """Apply, oldest first, each bronze date through ``run_date`` that is new or has landed again; return them."""
+    files, models = lake.files(GOLD), [kind(lake) for kind in LIVE_MODELS]
+    landed = {table: lake.bronze(table.name).receipts(end=run_date) for table in SOURCE_SCHEMAS}
+    applied = []
+    for day in sorted(set().union(*landed.values())):
+        writes = {table.name: receipts[day].write_id for table, receipts in landed.items() if day in receipts}
+        progress = lake.control_path(GOLD, f"progress/refresh/{day}.json")
+        if files.read_json(progress) == writes:
+            continue
+        loads = {table: small_frame(lake.spark, [], with_run_date(schema)) for table, schema in SOURCE_SCHEMAS.items()}
+        for table, schema in SOURCE_SCHEMAS.items():
+            if table.name in writes:
+                loads[table] = lake.bronze(table.name).read_dates([day], schema.names)
+        apply_load(lake, day, loads, models)
+        files.write_json(progress, writes)
+        applied.append(day)
+    return applied
+
+
+def sync_from_source(lake: Lake, source: Source, run_date: date) -> None:
+    """Correct the current tables and both models from a full extract of users and orders."""
+    merges = [
+        CurrentTable(lake, table).merge_of_extract(source.read(table).select(*schema.names), run_date)
+        for table, schema in SOURCE_SCHEMAS.items()
+    ]
+    apply_merges(merges, [kind(lake) for kind in LIVE_MODELS])

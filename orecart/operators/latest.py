@@ -66,7 +66,7 @@ def superseding(stored: DataFrame, loads: DataFrame, table: TableSpec) -> DataFr
     than once. The stored table is first cut down to the keys in the loads, which for a load of
     ordinary size takes a scan and no shuffle.
     """
-    concerned = with_keys(stored.select(*loads.columns), loads.select(table.key).distinct(), [table.key])
+    concerned = with_keys(stored, loads.select(table.key).distinct(), [table.key])
     pairs = side_by_side(concerned, newest_versions(loads, table), table.key, "right")
     rank = table.precedence(loads.columns)
     return pairs.where(F.col("old").isNull() | (fields("new", rank) > fields("old", rank)))

@@ -260,7 +260,7 @@ class DatedTable:
             if self.receipt(day) is None:
                 self._void_receipt(day)
         writer = with_date_parts(rows.where(F.col(SNAPSHOT_DATE).isin(*days))).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
+        writer.option("partitionOverwriteMode", "DYNAMIC").parquet(
             self.root, mode="overwrite", partitionBy=list(DATE_PARTS), compression="snappy"
         )
         no_rows = rows.drop(SNAPSHOT_DATE).limit(0)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orecart.errors import ConfigError
 from orecart.sources.keyed import KeyedTable
 from orecart.sources.lake import Lake
 
@@ -21,6 +23,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -53,6 +56,8 @@ class StreamJob(ABC):
 
     def arriving(self, table: str, schema: StructType) -> DataFrame:
         """The rows of the files in a table's inbox, at any depth, as a stream."""
+        if table not in self.inboxes:
+            raise ConfigError(f"{self.name} needs an inbox of {table}")
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.max_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes)
@@ -63,7 +68,7 @@ class StreamJob(ABC):
         """Run the job's streams for the length of a ``with`` block, with Spark's ``trigger`` options."""
         with ExitStack() as stack:
             queries = []
-            with _default_settings(self.spark, STATE_SETTINGS):
+            with _STARTING, _default_settings(self.spark, STATE_SETTINGS):
                 for name, writer in self.writers().items():
                     progress = self.lake.control_path(self.layer, f"progress/{self.name}/{name}")
                     writer = writer.trigger(**trigger) if trigger else writer
@@ -77,6 +82,12 @@ class StreamJob(ABC):
             for query in queries:
                 query.awaitTermination()
 
+    def run_forever(self, every: str) -> None:
+        """Look for new files at this interval, such as ``1 minute``, until a stream fails or is stopped."""
+        with self.running(processingTime=every) as queries:
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                pass
+
 
 class UpsertJob(StreamJob):
     """A job whose table is updated by key after every batch."""
