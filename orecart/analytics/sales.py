@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orecart.functions.sales import as_double, completed_amount, money_sum, or_zero, ratio, revenue
+from orecart.functions.sales import as_double, money_sum, or_zero, ratio, revenue, segment_of
 from orecart.functions.times import period_start
-from orecart.models.gold import (
-    ADDITIVE_MEASURES,
-    DISTINCT_COUNTS,
-    additive_measures,
-    customer_spend,
-    distinct_measures,
-    published_measures,
-)
+from orecart.models.gold import ADDITIVE_MEASURES, DISTINCT_COUNTS, additive_measures, published_measures
+from orecart.operators.distinct import count_and_sum, id_words, ids_in_words
 from orecart.operators.skew import lookup
-from orecart.operators.timeline import active_periods, calendar_of, with_trailing
-from orecart.session import small_frame
+from orecart.operators.timeline import calendar_of, in_periods, with_trailing
+from orecart.session import small_frame, stacked
+from orecart.sources.scratch import materialize
 
-ROLLUP_GRAINS = ("day", "month", "quarter", "year")
+ROLLUP_GRAINS = ("day", "month", "quarter", "year", "total")
 # A year back to the same weekday.
 YEAR_IN_DAYS = 364
 BASELINE_WEEKS = 8
@@ -29,32 +24,25 @@ ANOMALY_SPREADS = 5
 def rollup(orders: DataFrame) -> DataFrame:
     """The sales figures by day, month, quarter and year, and a ``total`` that also covers undated orders.
 
-    Distinct counts do not add up, and counting them per grain would shuffle the orders ten times. So
-    each order and buyer is counted on its first day within a period, which does add up.
+    Distinct counts do not add up, but the sets of ids behind them do. So the orders are reduced to days
+    once, and every longer period is put together from its days.
     """
-    day = F.col("order_date")
-    daily = orders.groupBy(day).agg(*additive_measures())
-    for measure, member in DISTINCT_COUNTS.items():
-        active = active_periods(orders.dropna(subset=member), member, "order_date")
-        opens = {grain: ~period_start(day, grain).eqNullSafe(period_start("previous", grain)) for grain in ROLLUP_GRAINS}
-        firsts = [F.count_if(first) for first in (*opens.values(), F.col("is_first"))]
-        daily = daily.unionByName(active.groupBy(day).agg(F.array(*firsts).alias(measure)), allowMissingColumns=True)
-
-    starts = F.array(*(period_start(day, grain) for grain in ROLLUP_GRAINS), F.lit(None))
-    periods = daily.select("*", F.posexplode(starts).alias("level", "period_start")).withColumns(
-        {
-            "grain": F.lit([*ROLLUP_GRAINS, "total"])[F.col("level")],
-            **{measure: F.col(measure)[F.col("level")] for measure in DISTINCT_COUNTS},
-        }
-    )
-    always = small_frame(orders.sparkSession, [("total",)], "grain string")
-    return (
-        periods.where(day.isNotNull() | (F.col("grain") == "total"))
-        .unionByName(always, allowMissingColumns=True)
-        .groupBy("grain", "period_start")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in (*DISTINCT_COUNTS, *ADDITIVE_MEASURES)))
-        .select("grain", "period_start", *published_measures())
+    period = ["grain", "period_start"]
+    parts = [
+        small_frame(orders.sparkSession, [("total",)], "grain string"),
+        in_periods(orders.groupBy("order_date").agg(*additive_measures()), "order_date", ROLLUP_GRAINS),
+    ]
+    for measure, id_column in DISTINCT_COUNTS.items():
+        # With all days of a word in one task, its periods are combined without a shuffle of their own.
+        days = id_words(orders, ["order_date"], id_column).repartition("word")
+        words = in_periods(days, "order_date", ROLLUP_GRAINS).groupBy(*period, "word")
+        parts.append(words.agg(F.bit_or("bits").alias(measure)))
+
+    figures = stacked(parts).groupBy(*period).agg(
+        *(ids_in_words(name).alias(name) for name in DISTINCT_COUNTS),
+        *(or_zero(F.sum(name)).alias(name) for name in ADDITIVE_MEASURES),
     )
+    return figures.select(*period, *published_measures())
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -120,11 +108,25 @@ def anomalies(orders: DataFrame) -> DataFrame:
 
 
 def monthly_by_segment(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Monthly sales by the buyer's present segment, which is ``Unknown`` for orders without a known user."""
-    segments = customer_spend(users, orders).select("user_id", "customer_segment")
-    month = period_start("order_date", "month").alias("order_month")
-    rows = lookup(orders.select(month, "order_id", "user_id", completed_amount().alias("amount")), segments, ["user_id"])
-    groups = rows.fillna({"customer_segment": "Unknown"}).groupBy("order_month", "customer_segment")
-    sales = groups.agg(*distinct_measures(), money_sum("amount").alias("total_revenue"))
+    """Monthly sales by the buyer's present segment, which is ``Unknown`` for orders without a known user.
+
+    Segments, buyers and revenue all follow from one row per buyer and month. Only the order ids have to
+    meet the segments one by one, because an id may occur under several buyers.
+    """
+    group = ["order_month", "customer_segment"]
+    dated = orders.withColumn("order_month", period_start("order_date", "month"))
+    monthly = materialize(dated.groupBy("order_month", "user_id").agg(revenue().alias("spend")))
+    spent = monthly.groupBy("user_id").agg(segment_of(money_sum("spend")).alias("customer_segment"))
+    segments = materialize(spent.join(users.select("user_id").distinct(), "user_id", "left_semi"))
+    unknown = {"customer_segment": "Unknown"}
+
+    buyers = monthly.join(segments, "user_id", "left").fillna(unknown)
+    order_ids = lookup(dated.select("order_month", "order_id", "user_id"), segments, ["user_id"]).fillna(unknown)
+    order_counts = count_and_sum(order_ids, group, {"total_orders": "order_id"})
+    sales = stacked([buyers, order_counts]).groupBy(*group).agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.count("user_id").alias("unique_buyers"),
+        money_sum("spend").alias("total_revenue"),
+    )
     share = ratio("total_revenue", F.sum("total_revenue").over(Window.partitionBy("order_month")))
     return sales.withColumns({"total_revenue": as_double("total_revenue"), "revenue_share": share})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orecart.functions.sales import cents, from_cents, status_group
-from orecart.functions.times import period_start
+from orecart.operators.timeline import in_periods
 from orecart.schemas import run_key
 
 # 2**14 HyperLogLog registers: 16 KB per summary and a standard error of 0.8%.
@@ -35,11 +35,8 @@ def daily_summaries(orders: DataFrame) -> DataFrame:
 
 def estimate_periods(summaries: DataFrame, grains: Sequence[str] = ("day", "week", "month", "year")) -> DataFrame:
     """Distinct orders and buyers of each period, from :func:`daily_summaries` alone."""
-    periods = F.array(
-        *(F.struct(F.lit(g).alias("grain"), period_start("order_date", g).alias("period_start")) for g in grains)
-    )
     return (
-        summaries.select("*", F.inline(periods))
+        in_periods(summaries, "order_date", grains)
         .groupBy("grain", "period_start")
         .agg(
             F.sum("order_rows").alias("order_rows"),

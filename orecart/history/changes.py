@@ -16,6 +16,7 @@ from orecart.functions.sales import as_double, money_sum, or_zero, ratio, revenu
 from orecart.functions.text import upper_case
 from orecart.models.gold import customer_spend
 from orecart.operators.compare import differing_columns, differs, if_new, if_old, in_consecutive_pairs
+from orecart.operators.distinct import count_and_sum
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.tables import ORDERS_TABLE, TableSpec
 
@@ -71,8 +72,8 @@ def segment_migration(users: DataFrame, orders: DataFrame, days: Sequence[date])
 
 def sales_restatements(orders: DataFrame, days: Sequence[date]) -> DataFrame:
     """Days that were already over at one run and whose orders or revenue read differently at the next."""
-    daily = orders.where(F.col("order_date") < F.col(SNAPSHOT_DATE)).groupBy(SNAPSHOT_DATE, "order_date")
-    reported = daily.agg(F.count_distinct("order_id").alias("orders"), revenue().alias("revenue"))
+    past = orders.where(F.col("order_date") < F.col(SNAPSHOT_DATE))
+    reported = count_and_sum(past, [SNAPSHOT_DATE, "order_date"], {"orders": "order_id"}, revenue().alias("revenue"))
     closed = in_consecutive_pairs(reported, days).where(F.col("order_date") < F.col("previous_date"))
     both = closed.groupBy(*PAIR, "order_date").agg(
         or_zero(F.sum(if_old("orders"))).alias("old_orders"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orecart.functions.sales import PENDING, as_double, has_status, money_sum
+from orecart.operators.distinct import id_words, ids_in_words
 from orecart.operators.skew import lookup
 from orecart.operators.timeline import with_latest_date
 from orecart.schemas import SNAPSHOT_DATE
@@ -20,11 +21,13 @@ AGE_BANDS = {"future": -1, "0-1": 1, "2-7": 7, "8-30": 30}
 
 def snapshot_sizes(orders: DataFrame) -> DataFrame:
     """For each run date: its folder, its rows and orders, their value and the newest of them."""
-    sizes = orders.groupBy(SNAPSHOT_DATE).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        as_double(money_sum("order_amount")).alias("total_amount"),
-        F.max("created_at").alias("newest_order"),
+    figures = F.count("*").alias("rows"), F.sum("order_amount").alias("amount"), F.max("created_at").alias("newest")
+    words = id_words(orders, [SNAPSHOT_DATE], "order_id", *figures)
+    sizes = words.groupBy(SNAPSHOT_DATE).agg(
+        F.sum("rows").alias("row_count"),
+        ids_in_words().alias("distinct_orders"),
+        as_double(money_sum("amount")).alias("total_amount"),
+        F.max("newest").alias("newest_order"),
     )
     folders = (F.concat(F.lit(f"{name}="), part) for name, part in date_parts(F.col(SNAPSHOT_DATE)).items())
     return sizes.select(SNAPSHOT_DATE, F.concat_ws("/", *folders).alias("partition_path"), *sizes.columns[1:])

@@ -16,6 +16,7 @@ from orecart.functions.sales import (
     revenue,
     segment_of,
 )
+from orecart.operators.distinct import count_and_sum
 from orecart.operators.skew import lookup
 from orecart.schemas import run_key
 
@@ -82,11 +83,6 @@ def additive_measures() -> list[Column]:
     ]
 
 
-def distinct_measures() -> list[Column]:
-    """Aggregates for the exact numbers of different orders and buyers."""
-    return [F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()]
-
-
 def published_measures() -> list[Column | str]:
     """The sales figures as analysts see them. The average is over completed orders that have an amount."""
     average = or_zero(ratio("total_revenue", "priced_orders")).alias("average_order_value")
@@ -103,7 +99,7 @@ def fact_columns() -> list[Column | str]:
 def daily_sales_fact(orders: DataFrame) -> DataFrame:
     """The model ``fct_daily_sales``: one row per order date, null being one.
 
-    Spark spreads the distinct counts by order and by buyer, so a peak day does not end up in one task.
+    The distinct counts are exact and are spread by order and by buyer, so a peak day does not end up in one task.
     """
-    days = orders.groupBy(*run_key(orders), "order_date").agg(*distinct_measures(), *additive_measures())
+    days = count_and_sum(orders, [*run_key(orders), "order_date"], DISTINCT_COUNTS, *additive_measures())
     return days.select(*run_key(orders), *fact_columns())

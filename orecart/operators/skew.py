@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orecart.operators.compare import with_keys, without_keys
-from orecart.session import shuffle_partitions
+from orecart.session import for_each, shuffle_partitions
 
 # The session setting for the number of rows from which a key is worth spreading over several tasks.
 HOT_KEY_ROWS = "orecart.hotKeyRows"
@@ -50,15 +50,22 @@ class HotKeys:
         """:func:`lookup`, for when the hot keys are known already or were found on cheaper rows."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
-        joined = self._salted_join(rows, table, how) if self else rows.join(table, self.keys, how)
+        if not self:
+            joined = rows.join(table, self.keys, how)
+        else:
+            joined = self.deal(rows, "_salt").join(self.copy(table, "_salt"), [*self.keys, "_salt"], how).drop("_salt")
         return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
-    def _salted_join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    def deal(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Add the column ``salt``: one of the slices of the row's key, which is 0 if the key is not hot."""
         # The partition number spreads even identical rows and, unlike a random number, is the same on a retry.
-        spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-        salted = self._with_slices(rows).withColumn("_salt", F.pmod(spread, "_slices"))
-        copies = self._with_slices(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-        return salted.drop("_slices").join(copies.drop("_slices"), [*self.keys, "_salt"], how).drop("_salt")
+        spread = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+        return self._with_slices(rows).withColumn(salt, F.pmod(spread, "_slices")).drop("_slices")
+
+    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Each row once for every slice of its key, to meet all rows that :meth:`deal` has spread."""
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slices(rows).withColumn(salt, every_slice).drop("_slices")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         hot = F.broadcast(self.listing.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
@@ -66,15 +73,18 @@ class HotKeys:
         return matched.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
     """Probe the key columns of ``rows`` for the heaviest keys, null included.
 
     The answer only decides how work is divided and never changes a result. A key that is not listed
     is either small or holds less than half the rows of an average shuffle partition.
+
+    Args:
+        hot_rows: From how many rows a key is hot, in place of the session's setting.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_rows or int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, SIGHTINGS / hot_rows)
     weight = F.col("count") / (hot_rows * fraction)
     counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
@@ -92,3 +102,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The columns of ``rows`` come first and keep their order.
     """
     return find_hot_keys(rows, keys).join(rows, table, how)
+
+
+def match_many(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> DataFrame:
+    """The same rows as the inner join of ``left`` and ``right``, either or both of which may have hot keys.
+
+    The slices of a key on the two sides form a grid, and each cell of it is joined on its own.
+    """
+    hot_left, hot_right = for_each(left.sparkSession, lambda rows: find_hot_keys(rows, keys, hot_rows), [left, right])
+    salts = []
+    if hot_left:
+        salts.append("_left_slice")
+        left, right = hot_left.deal(left, salts[-1]), hot_left.copy(right, salts[-1])
+    if hot_right:
+        salts.append("_right_slice")
+        left, right = hot_right.copy(left, salts[-1]), hot_right.deal(right, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)

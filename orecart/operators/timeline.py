@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orecart.functions.times import period_start
 from orecart.session import small_frame
 
 
@@ -21,6 +22,16 @@ def calendar_of(summary: DataFrame, day: str, step: str = "DAY") -> DataFrame:
     return steps.select((F.date_add if step == "DAY" else F.add_months)("first", "step").alias(day))
 
 
+def in_periods(daily: DataFrame, day: str, grains: Sequence[str]) -> DataFrame:
+    """Each row once for every one of ``grains``, with that ``grain`` and the ``period_start`` of its ``day``.
+
+    The grain ``total`` has no start, and is the only one to which rows without a day belong.
+    """
+    starts = {grain: F.lit(None).cast("date") if grain == "total" else period_start(day, grain) for grain in grains}
+    periods = (F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
+    return daily.select("*", F.inline(F.array(*periods))).where(F.isnotnull(day) | (F.col("grain") == "total"))
+
+
 def with_trailing(daily: DataFrame, day: str, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
     """Add window ``columns`` that look back at most a year over a gapless daily series.
 

@@ -43,8 +43,8 @@ def partition_path(day: date) -> str:
 
 def date_parts(day: Column) -> dict[str, Column]:
     """Partition columns for ``day``. They are text, because Spark would not zero-pad numbers."""
-    text = day.cast("string")
-    return {"year": text.substr(1, 4), "month": text.substr(6, 2), "day": text.substr(9, 2)}
+    parts = {"year": (F.year(day), 4), "month": (F.month(day), 2), "day": (F.dayofmonth(day), 2)}
+    return {name: F.lpad(number.cast("string"), width, "0") for name, (number, width) in parts.items()}
 
 
 def with_date_parts(rows: DataFrame) -> DataFrame:
