@@ -10,7 +10,7 @@ from orecart.functions.times import DAY, SECOND, floor_div, micros_between, mont
 from orecart.operators.ordered import rank_at, values_at_ranks
 from orecart.operators.skew import lookup
 from orecart.operators.timeline import active_periods, calendar_of, with_trailing
-from orecart.sources.scratch import materialize
+from orecart.session import stacked
 
 # The spans, in days, over which activity and conversion are reported.
 SPANS = (1, 7, 30)
@@ -93,25 +93,24 @@ def signup_conversion(orders: DataFrame, users: DataFrame) -> DataFrame:
     """By sign-up week: how many users went on to a completed order, how soon, and the exact median wait."""
     signups = _signups(users)
     completed = orders.where(has_status(COMPLETED)).select("user_id", "created_at").dropna()
-    wait = micros_between(F.col("signup_date"), F.col("created_at"))
-    week = period_start(F.col("signup_date").cast("date"), "week").alias("signup_week")
     after_signup = lookup(completed, signups, ["user_id"], "inner").where(F.col("created_at") >= F.col("signup_date"))
-    firsts = after_signup.groupBy("user_id", "signup_date").agg(F.min("created_at").alias("created_at"))
-    delays = materialize(firsts.groupBy(week, wait.alias("delay")).count())
+    first_order = F.min("created_at").alias("created_at")
+    members = stacked([signups, after_signup]).groupBy("user_id", "signup_date").agg(first_order)
 
-    counts = {"converted": F.lit(True), **{f"within_{span}d": F.col("delay") < span * DAY for span in SPANS}}
-    converted = delays.groupBy("signup_week").agg(
-        *(F.sum(F.when(applies, F.col("count"))).alias(name) for name, applies in counts.items())
+    week = period_start(F.col("signup_date").cast("date"), "week").alias("signup_week")
+    delay = micros_between(F.col("signup_date"), F.col("created_at")).alias("delay")
+    delays = members.groupBy(week, delay).agg(F.count("*").alias("members"), F.count("created_at").alias("count"))
+
+    within = {f"within_{span}d": F.sum(F.when(F.col("delay") < span * DAY, F.col("count"))) for span in SPANS}
+    weeks = values_at_ranks(
+        delays,
+        ["signup_week"],
+        "delay",
+        {"lower": rank_at(1, 2), "upper": lambda size: floor_div(size, 2) + 1},
+        F.sum("members").alias("signups"),
+        *(or_zero(count).alias(name) for name, count in within.items()),
     )
-    middle = {"lower": rank_at(1, 2), "upper": lambda size: floor_div(size, 2) + 1}
-    medians = values_at_ranks(delays, ["signup_week"], "delay", middle)
-    weeks = signups.groupBy(week).agg(F.count("*").alias("signups"))
-    return (
-        weeks.join(converted, "signup_week", "left")
-        .join(medians, "signup_week", "left")
-        .select(
-            *weeks.columns,
-            *(or_zero(name).alias(name) for name in counts),
-            ((F.col("lower") + F.col("upper")) / (2 * SECOND)).alias("median_delay_seconds"),
-        )
+    median = (F.col("lower") + F.col("upper")) / (2 * SECOND)
+    return weeks.select(
+        "signup_week", "signups", F.col("size").alias("converted"), *within, median.alias("median_delay_seconds")
     )

@@ -47,7 +47,7 @@ def rollup(orders: DataFrame) -> DataFrame:
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Exact ``revenue`` for every day from the first order to the last, 0 on days without any."""
-    daily = orders.dropna(subset="order_date").groupBy("order_date").agg(revenue().alias("revenue"))
+    daily = orders.where(F.isnotnull("order_date")).groupBy("order_date").agg(revenue().alias("revenue"))
     return calendar_of(daily, "order_date").join(daily, "order_date", "left").withColumn("revenue", or_zero("revenue"))
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -49,6 +50,13 @@ def from_epoch_nanos(nanos: Column) -> Column:
     return moment(EPOCH) + _one_microsecond() * floor_div(nanos, 1000)
 
 
+def as_timestamp(rows: DataFrame, name: str) -> Column:
+    """A time column of ``rows`` without a zone. Whole numbers are nanoseconds, as in Parquet written by pandas."""
+    if isinstance(rows.schema[name].dataType, LongType):
+        return from_epoch_nanos(F.col(name)).alias(name)
+    return F.col(name).cast("timestamp_ntz")
+
+
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """The number of month boundaries between two dates."""
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("long")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orecart.functions.sales import as_double, money_sum, or_zero, ratio, revenue, segment_of, status_group
 from orecart.functions.text import upper_case
 from orecart.models.gold import customer_spend
-from orecart.operators.compare import differing_columns, differs, if_new, if_old, in_consecutive_pairs
+from orecart.operators.compare import consecutive_states, differing_columns
 from orecart.operators.distinct import count_and_sum
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.tables import ORDERS_TABLE, TableSpec
@@ -26,8 +26,7 @@ PAIR = (SNAPSHOT_DATE, "previous_date")
 def _old_and_new(snapshots: DataFrame, table: TableSpec, days: Sequence[date]) -> DataFrame:
     """Per pair of dates and key, the version that stands for it on each side. One aggregation does both jobs."""
     version = F.struct(*table.precedence(snapshots.drop(SNAPSHOT_DATE).columns))
-    paired = in_consecutive_pairs(snapshots.dropna(subset=table.key), days)
-    return paired.groupBy(table.key, *PAIR).agg(F.max(if_old(version)).alias("old"), F.max(if_new(version)).alias("new"))
+    return consecutive_states(snapshots.where(F.isnotnull(table.key)), [table.key], version, days)
 
 
 def change_feed(snapshots: DataFrame, table: TableSpec, days: Sequence[date]) -> DataFrame:
@@ -37,15 +36,15 @@ def change_feed(snapshots: DataFrame, table: TableSpec, days: Sequence[date]) ->
     values, and an update names its ``changed_columns``.
     """
     values = table.value_columns(snapshots.columns)
-    kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").when(differs(values), "update")
-    feed = _old_and_new(snapshots, table, days).select(
+    changed = _old_and_new(snapshots, table, days).where(~F.equal_null("old", "new"))
+    kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return changed.select(
         SNAPSHOT_DATE,
         table.key,
         *(F.coalesce("new", "old")[name].alias(name) for name in values),
         kind.alias("change_type"),
         differing_columns(values).alias("changed_columns"),
     )
-    return feed.dropna(subset="change_type")
 
 
 def status_transitions(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -62,8 +61,8 @@ def status_transitions(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def segment_migration(users: DataFrame, orders: DataFrame, days: Sequence[date]) -> DataFrame:
     """How many customers moved between segments, and how their spend changed. A missing user is ``Absent``."""
-    paired = in_consecutive_pairs(customer_spend(users, orders), days).dropna(subset="previous_date")
-    spend = paired.groupBy("user_id", *PAIR).agg(F.max(if_old("spend")).alias("old"), F.max(if_new("spend")).alias("new"))
+    customers = customer_spend(users, orders)
+    spend = consecutive_states(customers, ["user_id"], F.col("spend"), days).dropna(subset="previous_date")
     before, after = (F.when(F.isnull(side), "Absent").otherwise(segment_of(F.col(side))) for side in ("old", "new"))
     return spend.groupBy(*PAIR, before.alias("from_segment"), after.alias("to_segment")).agg(
         F.count("*").alias("user_count"), as_double(money_sum("new") - money_sum("old")).alias("spend_change")
@@ -74,12 +73,9 @@ def sales_restatements(orders: DataFrame, days: Sequence[date]) -> DataFrame:
     """Days that were already over at one run and whose orders or revenue read differently at the next."""
     past = orders.where(F.col("order_date") < F.col(SNAPSHOT_DATE))
     reported = count_and_sum(past, [SNAPSHOT_DATE, "order_date"], {"orders": "order_id"}, revenue().alias("revenue"))
-    closed = in_consecutive_pairs(reported, days).where(F.col("order_date") < F.col("previous_date"))
-    both = closed.groupBy(*PAIR, "order_date").agg(
-        or_zero(F.sum(if_old("orders"))).alias("old_orders"),
-        or_zero(F.sum(if_new("orders"))).alias("new_orders"),
-        money_sum(if_old("revenue")).alias("old_revenue"),
-        money_sum(if_new("revenue")).alias("new_revenue"),
+    compared = consecutive_states(reported, ["order_date"], F.struct("orders", "revenue"), days)
+    both = compared.where(F.col("order_date") < F.col("previous_date")).withColumns(
+        {f"{side}_{name}": or_zero(f"{side}.{name}") for side in ("old", "new") for name in ("orders", "revenue")}
     )
     change = F.col("new_revenue") - F.col("old_revenue")
     restated = both.where((F.col("old_orders") != F.col("new_orders")) | (change != 0))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,11 @@ from orecart.operators.compare import differing_columns, differs, side_by_side
 from orecart.operators.latest import newest_versions
 from orecart.operators.timeline import calendar_of
 from orecart.schemas import SNAPSHOT_DATE
-from orecart.session import small_frame
+from orecart.session import small_frame, stacked
 from orecart.tables import TableSpec
 
+LOAD_FIGURES = ("row_count", "repeated_rows", "new_keys")
+
 
 def drift(snapshot: DataFrame, loads: DataFrame, table: TableSpec) -> DataFrame:
     """The keys on which incremental ``loads`` disagree with a full ``snapshot`` of the same moment.
@@ -73,30 +74,23 @@ def load_calendar(loads: Mapping[TableSpec, DataFrame]) -> DataFrame:
     ``state`` is ``loaded``, ``missing`` or ``off_schedule``. Many ``repeated_rows`` betray a load that
     was retried, and ``new_keys`` shows how much of a load was more than overlap.
     """
-    figures = reduce(DataFrame.unionByName, (_load_figures(rows, table) for table, rows in loads.items()))
-    dates = reduce(DataFrame.union, (rows.select(SNAPSHOT_DATE) for rows in loads.values())).distinct()
+    counts = stacked(_load_counts(rows, table) for table, rows in loads.items()).where(F.isnotnull(SNAPSHOT_DATE))
+    figures = counts.groupBy("table_name", SNAPSHOT_DATE).agg(*(F.sum(name).alias(name) for name in LOAD_FIGURES))
     names = F.explode(F.lit([table.name for table in loads]))
-    expected = calendar_of(dates, SNAPSHOT_DATE).withColumn("table_name", names)
+    expected = calendar_of(figures, SNAPSHOT_DATE).withColumn("table_name", names)
 
     scheduled, ran = F.weekday(SNAPSHOT_DATE).isin(*SCHEDULED_WEEKDAYS), F.col("row_count").isNotNull()
     state = F.when(~scheduled, "off_schedule").when(ran, "loaded").otherwise("missing")
-    return (
-        expected.join(figures, ["table_name", SNAPSHOT_DATE], "left")
-        .where(scheduled | ran)
-        .select(
-            "table_name",
-            SNAPSHOT_DATE,
-            state.alias("state"),
-            *(or_zero(name).alias(name) for name in ("row_count", "repeated_rows", "new_keys")),
-        )
+    audited = expected.join(figures, ["table_name", SNAPSHOT_DATE], "left").where(scheduled | ran)
+    return audited.select(
+        "table_name", SNAPSHOT_DATE, state.alias("state"), *(or_zero(name).alias(name) for name in LOAD_FIGURES)
     )
 
 
-def _load_figures(loads: DataFrame, table: TableSpec) -> DataFrame:
-    copies = loads.groupBy(*loads.columns).agg(F.count("*").alias("_copies"))
-    sizes = copies.groupBy(SNAPSHOT_DATE).agg(
-        F.sum("_copies").alias("row_count"), F.sum(F.col("_copies") - 1).alias("repeated_rows")
-    )
-    debuts = loads.dropna(subset=table.key).groupBy(table.key).agg(F.min(SNAPSHOT_DATE).alias(SNAPSHOT_DATE))
-    new_keys = debuts.groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("new_keys"))
-    return sizes.join(new_keys, SNAPSHOT_DATE, "left").withColumn("table_name", F.lit(table.name))
+def _load_counts(loads: DataFrame, table: TableSpec) -> DataFrame:
+    """One row for each distinct row and one for each key, which add up to the figures of their load."""
+    copies = loads.groupBy(*loads.columns).agg(F.count("*").alias("row_count"))
+    sizes = copies.select(SNAPSHOT_DATE, "row_count", (F.col("row_count") - 1).alias("repeated_rows"))
+    debuts = loads.where(F.isnotnull(table.key)).groupBy(table.key).agg(F.min(SNAPSHOT_DATE).alias(SNAPSHOT_DATE))
+    new_keys = debuts.select(SNAPSHOT_DATE, F.lit(1).alias("new_keys"))
+    return stacked([sizes, new_keys]).withColumn("table_name", F.lit(table.name))

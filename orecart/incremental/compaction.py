@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orecart.errors import ChecksFailed
-from orecart.operators.latest import keyless, newest_versions
+from orecart.operators.latest import fold_loads, keyless
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import for_each
 from orecart.sources.lake import DatedTable, Lake
@@ -34,8 +34,7 @@ def compact_loads(lake: Lake, table: TableSpec, cutoff: date) -> bool:
     if not folded or _usable_base(lake, table, cutoff) == cutoff:
         return False
     loads, bases = read_loads(lake, table, cutoff), _bases(lake, table)
-    kept = newest_versions(loads, table).unionByName(keyless(loads, table))
-    stored = bases.write_unmarked(cutoff, kept.withColumnRenamed(SNAPSHOT_DATE, LOADED_ON))
+    stored = bases.write_unmarked(cutoff, fold_loads(loads, table).withColumnRenamed(SNAPSHOT_DATE, LOADED_ON))
 
     keys = loads.select(table.key)
     wanted = keys.dropna().distinct().unionByName(keyless(keys, table))

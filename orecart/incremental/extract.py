@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orecart.errors import ConfigError
-from orecart.functions.times import moment
+from orecart.functions.times import as_timestamp, moment
 from orecart.sources.exports import Source
 from orecart.sources.lake import DatedTable, Lake
 from orecart.tables import TableSpec
@@ -30,6 +30,11 @@ class Extent(NamedTuple):
     rows: int
     newest: str | None
 
+    def less(self, lookback: timedelta) -> datetime | None:
+        """The moment ``lookback`` before the newest; None if there is no newest or the calendar ends first."""
+        newest = datetime.fromisoformat(self.newest) if self.newest else None
+        return newest - lookback if newest and newest - datetime.min >= lookback else None
+
 
 def land_increment(lake: Lake, source: Source, table: TableSpec, run_date: date) -> None:
     """Replace the bronze folder of ``run_date`` by the source rows that are new.
@@ -43,13 +48,14 @@ def land_increment(lake: Lake, source: Source, table: TableSpec, run_date: date)
     bronze, time = lake.bronze(table.name), F.col(table.time_column)
     earlier = _extent_before(bronze, table.time_column, run_date)
 
+    since = earlier.less(table.lookback)
     is_new = time < moment(run_date + ONE_DAY)
-    if earlier.newest:
-        is_new &= time > moment(datetime.fromisoformat(earlier.newest)) - F.lit(table.lookback)
+    if since:
+        is_new &= time > moment(since)
     if not earlier.rows:
         is_new |= time.isNull()
 
-    stored = bronze.write_unmarked(run_date, source.read(table).where(is_new))
+    stored = bronze.write_unmarked(run_date, source.read(table, since).where(is_new))
     notes = {"watermark": earlier.newest, "extent": _measure(stored, table.time_column)}
     bronze.mark_complete(run_date, stored.schema, notes)
 
@@ -71,7 +77,7 @@ def catch_up(lake: Lake, source: Source, table: TableSpec, start: date, end: dat
 
 
 def _measure(rows: DataFrame, time_column: str) -> Extent:
-    count, newest = rows.agg(F.count("*"), F.max(time_column).cast("timestamp_ntz")).first()
+    count, newest = rows.agg(F.count("*"), F.max(as_timestamp(rows, time_column))).first()
     return Extent(count, newest.isoformat(timespec="microseconds") if newest else None)
 
 

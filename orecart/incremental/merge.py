@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +72,7 @@ class Merge(ABC):
     target: CurrentTable
     incoming: DataFrame
     day: date
+    _compared: DataFrame | None = field(default=None, init=False)
 
     is_full = False
 
@@ -80,6 +80,11 @@ class Merge(ABC):
     def compare(self, stored: DataFrame) -> DataFrame:
         """For each key that has to be written: the structs ``old`` and ``new``, and the ``action``."""
 
+    def prepare(self) -> None:
+        """Work out what changes, which every later step reuses."""
+        if self._compared is None and self.target.stored.head():
+            self._compared = materialize(self.compare(self.target.stored.read()))
+
     def commit(self) -> int:
         """Write the changed keys in one step and return the merge's number. A repeat changes no row."""
         target = self.target
@@ -112,9 +117,10 @@ class Merge(ABC):
     def _rejected(self) -> DataFrame:
         return keyless(self.incoming, self.target.table)
 
-    @cached_property
+    @property
     def _pairs(self) -> DataFrame:
-        return materialize(self.compare(self.target.stored.read()))
+        self.prepare()
+        return self._compared
 
     def _replaces_rejects_of(self, day: date) -> bool:
         return day <= self.day if self.is_full else day == self.day

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +18,8 @@ from orecart.incremental.refresh import LiveCustomers, LiveDailySales, LiveModel
 from orecart.models.silver import standardise_orders, standardise_users
 from orecart.operators.latest import current_rows, deduplicate
 from orecart.plans.daily import run_day
-from orecart.plans.ingest import land_history
 from orecart.schemas import ORDER_LOADS, SNAPSHOT_DATE, STG_ORDERS, STG_USERS, USER_LOADS
-from orecart.session import small_frame
+from orecart.session import small_frame, stacked
 from orecart.shop import RUN_DATE, ShopExport, scratch_lake
 from orecart.tables import DEFAULT_LOOKBACK, ORDERS_TABLE, SHOP_TABLES, USERS_TABLE, TableSpec
 
@@ -31,7 +29,7 @@ COMPACTION_CUTOFF = date(2026, 7, 24)
 
 
 def _latest_date(*loads: DataFrame) -> date:
-    dates = reduce(DataFrame.union, (rows.select(SNAPSHOT_DATE) for rows in loads))
+    dates = stacked(rows.select(SNAPSHOT_DATE) for rows in loads)
     return dates.agg(F.max(SNAPSHOT_DATE)).first()[0] or RUN_DATE
 
 
@@ -49,8 +47,8 @@ def _through(loads: DataFrame, day: date) -> DataFrame:
 
 def extract_order_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Land the orders that are new on the run date, given the loads so far; return them with the watermark."""
-    shop, lake = ShopExport(spark, folder), scratch_lake(spark)
-    land_history(lake, {"orders": shop.order_increments})
+    shop = ShopExport(spark, folder)
+    lake = shop.increment_lake("orders")
     land_increment(lake, shop.source, ORDERS_TABLE, RUN_DATE)
     bronze = lake.bronze("orders")
     return bronze.read_dates([RUN_DATE]).withColumn("watermark", moment(watermarks(bronze, [RUN_DATE])[RUN_DATE]))
@@ -109,9 +107,8 @@ def run_day_incremental(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, lookback: timedelta = DEFAULT_LOOKBACK
 ) -> DataFrame:
     """Run a whole day on top of the earlier loads, extracting only what is new; return its daily sales fact."""
-    shop, lake = ShopExport(spark, folder), scratch_lake(spark)
-    earlier = {"users": _before(shop.user_increments, run_date), "orders": _before(shop.order_increments, run_date)}
-    land_history(lake, earlier)
+    shop = ShopExport(spark, folder)
+    lake = shop.increment_lake()
     tables = [replace(table, incremental=True, lookback=lookback) for table in SHOP_TABLES]
     run_day(lake, shop.source, run_date, tables)
     return lake.gold("fct_daily_sales").read(run_date)
@@ -159,9 +156,9 @@ def load_calendar_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_order_increments(spark: SparkSession, folder: str, cutoff: date = COMPACTION_CUTOFF) -> DataFrame:
     """Fold the order loads through ``cutoff`` into one; return that base and the later loads."""
-    loads, lake = ShopExport(spark, folder).order_increments, scratch_lake(spark)
-    land_history(lake, {"orders": loads})
+    shop = ShopExport(spark, folder)
+    lake = shop.increment_lake("orders")
     if not lake.bronze("orders").folder_dates():
-        return loads.withColumn(LOADED_ON, F.col(SNAPSHOT_DATE))
+        return shop.order_increments.withColumn(LOADED_ON, F.col(SNAPSHOT_DATE))
     compact_loads(lake, ORDERS_TABLE, cutoff)
     return read_compacted(lake, ORDERS_TABLE).select(*ORDER_LOADS.names, LOADED_ON)

@@ -99,13 +99,13 @@ def apply_merges(merges: Sequence[Merge], models: Sequence[LiveModel]) -> None:
     spark, day = merges[0].incoming.sparkSession, merges[0].day
     by_table = {merge.target.table.name: merge for merge in merges}
     new = [model for model in models if model.stored.head() is None]
+    existing = [model for model in models if model not in new]
 
     def store(model: LiveModel, rows: DataFrame) -> None:
         model.stored.upsert(rows.withColumn("refreshed_on", F.lit(day)))
 
-    for model in models:
-        if model not in new:
-            store(model, model.changes(by_table))
+    for_each(spark, Merge.prepare, merges)
+    for_each(spark, lambda model: store(model, model.changes(by_table)), existing)
     for_each(spark, Merge.commit, merges)
     if new:
         tables = {name: merge.target.source_rows() for name, merge in by_table.items()}

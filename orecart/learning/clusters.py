@@ -17,6 +17,9 @@ from orecart.sources.scratch import materialize
 MEASURES = ("recency_days", "frequency", "monetary")
 # K-means can settle on a poor grouping, so it is started several times and the tightest result is kept.
 STARTS = 4
+# Buyers are merged into weighted cells of this many standard deviations, so that the many passes of
+# k-means go over a grid whose size hardly depends on the number of buyers.
+CELL_WIDTH = 0.1
 
 
 def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5) -> DataFrame:
@@ -38,14 +41,13 @@ def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5) -> Data
 
 
 def _centres(buyers: DataFrame, point: list[Column], clusters: int) -> list[list[float]]:
-    points = buyers.select(array_to_vector(F.array(*point)).alias("features")).persist()
-    try:
-        fits = for_each(
-            buyers.sparkSession,
-            lambda seed: KMeans(k=clusters, seed=seed, maxIter=60, tol=5e-3).fit(points),
-            range(STARTS),
-        )
-    finally:
-        points.unpersist()
+    cell = [F.round(axis / CELL_WIDTH).alias(f"cell_{number}") for number, axis in enumerate(point)]
+    cells = materialize(buyers.groupBy(*cell).agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("n")))
+    weighted = cells.select(array_to_vector("mean").alias("features"), "n")
+    fits = for_each(
+        buyers.sparkSession,
+        lambda seed: KMeans(k=clusters, seed=seed, maxIter=60, tol=5e-3, weightCol="n").fit(weighted),
+        range(STARTS),
+    )
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])

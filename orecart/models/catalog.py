@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,36 +14,59 @@ from orecart.models.gold import customer_dimension, daily_sales_fact
 from orecart.models.silver import stage_orders, stage_users
 from orecart.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique
 from orecart.schemas import DAILY_SALES, DIM_USERS, ORDERS, STG_ORDERS, STG_USERS, USERS
-from orecart.sources.lake import GOLD, LAYERS, SILVER, layer_name
+from orecart.sources.lake import BRONZE, GOLD, SILVER, layer_name
 
 
 @dataclass(frozen=True)
 class Model:
-    """A table that is computed from tables of the layer before it.
+    """A table that is computed from tables of an earlier layer.
 
     Attributes:
         schema: The columns that readers of the model can rely on.
-        inputs: The tables that ``build`` takes, in order, each with the columns it needs.
+        inputs: The tables of ``input_layer`` that ``build`` takes, in order, each with the columns it needs.
         build: The transformation. It must keep rows of different ``snapshot_date`` apart.
     """
 
     layer: str
     name: str
     schema: StructType
+    input_layer: str
     inputs: Mapping[str, Sequence[str]]
     build: Callable[..., DataFrame]
 
-    @property
-    def input_layer(self) -> str:
-        return LAYERS[LAYERS.index(self.layer) - 1]
 
-
-STG_USERS_MODEL = Model(SILVER, "stg_users", STG_USERS, {"users": USERS.names}, stage_users)
-STG_ORDERS_MODEL = Model(SILVER, "stg_orders", STG_ORDERS, {"orders": ORDERS.names}, stage_orders)
+STG_USERS_MODEL = Model(
+    layer=SILVER,
+    name="stg_users",
+    schema=STG_USERS,
+    input_layer=BRONZE,
+    inputs={"users": USERS.names},
+    build=stage_users,
+)
+STG_ORDERS_MODEL = Model(
+    layer=SILVER,
+    name="stg_orders",
+    schema=STG_ORDERS,
+    input_layer=BRONZE,
+    inputs={"orders": ORDERS.names},
+    build=stage_orders,
+)
 DIM_USERS_MODEL = Model(
-    GOLD, "dim_users", DIM_USERS, {"stg_users": STG_USERS.names, "stg_orders": STG_ORDERS.names}, customer_dimension
+    layer=GOLD,
+    name="dim_users",
+    schema=DIM_USERS,
+    input_layer=SILVER,
+    inputs={"stg_users": STG_USERS.names, "stg_orders": STG_ORDERS.names},
+    build=customer_dimension,
+)
+DAILY_SALES_MODEL = Model(
+    layer=GOLD,
+    name="fct_daily_sales",
+    schema=DAILY_SALES,
+    input_layer=SILVER,
+    inputs={"stg_orders": STG_ORDERS.names},
+    build=daily_sales_fact,
 )
-DAILY_SALES_MODEL = Model(GOLD, "fct_daily_sales", DAILY_SALES, {"stg_orders": STG_ORDERS.names}, daily_sales_fact)
 MODELS = (STG_USERS_MODEL, STG_ORDERS_MODEL, DIM_USERS_MODEL, DAILY_SALES_MODEL)
 
 # The default data tests, under the short names by which the publishing gate reports them.
@@ -68,16 +91,36 @@ def models_of(layer: str) -> list[Model]:
 
 
 def checks_of(layer: str) -> list[Check]:
+    """The data tests of the silver or the gold layer."""
     return [check for check in CHECKS.values() if check.layer == layer_name(layer)]
 
 
+def model_named(name: str) -> Model:
+    """The model called ``name``, or :class:`ConfigError`."""
+    for model in MODELS:
+        if model.name == name:
+            return model
+    raise ConfigError(f"unknown model {name}; the models are {', '.join(model.name for model in MODELS)}")
+
+
 def with_upstream(names: Sequence[str]) -> list[Model]:
     """The named models and those that they read, in an order in which they can be built."""
-    unknown = set(names) - {model.name for model in MODELS}
-    if unknown:
-        raise ConfigError(f"unknown model(s) {', '.join(sorted(unknown))}")
-    wanted = set(names)
+    wanted = {model_named(name).name for name in names}
     for model in reversed(MODELS):
         if model.name in wanted:
             wanted.update(model.inputs)
     return [model for model in MODELS if model.name in wanted]
+
+
+def straight_from_bronze(model: Model) -> Model:
+    """A gold model that stages its inputs as it reads them.
+
+    Silver is as large as bronze. Where only the gold of old dates is wanted, this saves writing it.
+    """
+    staging = [model_named(name) for name in model.inputs]
+
+    def build(*raw: DataFrame) -> DataFrame:
+        return model.build(*(stage.build(rows) for stage, rows in zip(staging, raw, strict=True)))
+
+    inputs = {name: columns for stage in staging for name, columns in stage.inputs.items()}
+    return replace(model, input_layer=BRONZE, inputs=inputs, build=build)

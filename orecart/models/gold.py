@@ -11,6 +11,7 @@ from orecart.functions.sales import (
     as_double,
     completed_amount,
     has_status,
+    money_sum,
     or_zero,
     ratio,
     revenue,
@@ -19,6 +20,7 @@ from orecart.functions.sales import (
 from orecart.operators.distinct import count_and_sum
 from orecart.operators.skew import lookup
 from orecart.schemas import run_key
+from orecart.session import stacked
 
 STATUS_COUNTS = {f"{status.lower()}_orders": status for status in STATUSES}
 DISTINCT_COUNTS = {"total_orders": "order_id", "unique_buyers": "user_id"}
@@ -64,14 +66,20 @@ def customer_dimension(users: DataFrame, orders: DataFrame, unique_users: bool =
 
 
 def customer_spend(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Exact ``spend`` and ``customer_segment`` with one row per non-null user id, so that it is safe to join."""
+    """Exact ``spend`` and ``customer_segment`` with one row per non-null user id, so that it is safe to join.
+
+    Users and orders meet in a single aggregation, which no repeated user or heavy buyer can unbalance.
+    """
     keys = [*run_key(users), "user_id"]
-    known = users.where(F.col("user_id").isNotNull()).select(*keys).distinct()
-    spent = orders.groupBy(*keys).agg(revenue().alias("spend"))
-    spend = or_zero("spend")
-    return known.join(spent, keys, "left").select(
-        *keys, spend.alias("spend"), segment_of(spend).alias("customer_segment")
+    accounts = users.select(*keys, F.lit(True).alias("is_known"))
+    purchases = orders.where(has_status(COMPLETED)).select(*keys, "order_amount")
+    customers = (
+        stacked([accounts, purchases])
+        .where(F.isnotnull("user_id"))
+        .groupBy(*keys)
+        .agg(F.bool_or("is_known").alias("is_known"), money_sum("order_amount").alias("spend"))
     )
+    return customers.where("is_known").select(*keys, "spend", segment_of(F.col("spend")).alias("customer_segment"))
 
 
 def additive_measures() -> list[Column]:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from orecart.functions.text import names_where
 from orecart.schemas import SNAPSHOT_DATE
-from orecart.session import small_frame
+from orecart.session import stacked
+
+# How many run dates one aggregation compares. Each of them widens the rows that it shuffles.
+DATES_PER_PASS = 12
 
 
 def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -54,29 +57,34 @@ def differing_columns(names: Sequence[str]) -> Column:
     return F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), changed)
 
 
-def in_consecutive_pairs(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Put each row into the two comparisons that it takes part in.
+def consecutive_states(
+    rows: DataFrame, keys: Sequence[str], state: Column, days: Sequence[date], dates_per_pass: int = DATES_PER_PASS
+) -> DataFrame:
+    """Each key's ``state`` on each of the sorted ``days`` as ``new``, and on its ``previous_date`` as ``old``.
 
-    A row counts under its own ``snapshot_date`` with ``is_new`` true, and under the next of ``days``
-    with ``is_new`` false. ``previous_date`` is the earlier date of the pair, null for the first.
-    Grouping by ``snapshot_date`` then compares all pairs of dates in one shuffle.
+    A side is null where the key is absent, as all keys are before the first date. Of several rows on
+    one date the greatest state counts. A key's dates travel through the shuffle as one row, so a date
+    is moved once although it takes part in two comparisons, and copies of a key are reduced beforehand.
     """
-    roles = []
-    for previous, day in zip([None, *days], days):
-        roles.append((day, day, previous, True))
-        if previous:
-            roles.append((previous, day, previous, False))
-    schema = f"_stored_on date, {SNAPSHOT_DATE} date, previous_date date, is_new boolean"
-    # Two rows per run date.
-    pairs = F.broadcast(small_frame(rows.sparkSession, roles, schema))
-    return rows.withColumnRenamed(SNAPSHOT_DATE, "_stored_on").join(pairs, "_stored_on").drop("_stored_on")
-
-
-def if_old(value: Column | str) -> Column:
-    """``value`` for rows on the earlier side of a pair of dates, else null."""
-    return F.when(~F.col("is_new"), F.col(value) if isinstance(value, str) else value)
-
-
-def if_new(value: Column | str) -> Column:
-    """``value`` for rows on the later side of a pair of dates, else null."""
-    return F.when(F.col("is_new"), F.col(value) if isinstance(value, str) else value)
+    pairs = list(zip([None, *days], days)) or [(None, None)]
+    stated = rows.select(*keys, SNAPSHOT_DATE, state.alias("_state"))
+    starts = range(0, len(pairs), dates_per_pass)
+    return stacked(_paired_states(stated, keys, pairs[start : start + dates_per_pass]) for start in starts)
+
+
+def _paired_states(stated: DataFrame, keys: Sequence[str], pairs: Sequence[tuple]) -> DataFrame:
+    days = [pairs[0][0], *(day for _, day in pairs)]
+    dates = [F.lit(day).cast("date") for day in days]
+    stored_on, state = F.col(SNAPSHOT_DATE), F.col("_state")
+    states = F.array(*(F.max(F.when(stored_on == day, state)) for day in dates))
+    timelines = stated.where(stored_on.isin(dates)).groupBy(*keys).agg(states.alias("_states"))
+
+    calendar, step = F.array(*dates), F.col("_step")
+    compared = timelines.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(len(pairs))))).select(
+        *keys,
+        calendar[step].alias(SNAPSHOT_DATE),
+        calendar[step - 1].alias("previous_date"),
+        F.col("_states")[step - 1].alias("old"),
+        F.col("_states")[step].alias("new"),
+    )
+    return compared.where(F.isnotnull("old") | F.isnotnull("new"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orecart.operators.compare import fields, side_by_side, with_keys
@@ -15,12 +15,17 @@ from orecart.tables import TableSpec
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], *extras: Column) -> DataFrame:
     """Per key, the whole row that is greatest by ``precedence``, followed by the ``extras`` aggregates.
 
-    Nulls rank lowest and text ranks by code point. This is an aggregation and not a window, so each
-    task reduces its own copies of a key before the shuffle, however many there are.
+    Nulls rank lowest and text ranks by code point. Each task reduces its own copies of a key to one
+    row before the shuffle, however many there are: Spark does so for a rank filter as it does for an
+    aggregation. The rank filter is the faster, but it cannot run on a stream or add aggregates.
     """
     ranked = [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in keys]
+    if not extras and not rows.isStreaming:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, ranked)))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_winner"), *extras)
-    columns = [F.col(name) if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns]
+    columns = [name if name in keys else f"_winner.{name}" for name in rows.columns]
     return winners.select(*columns, *winners.columns[len(keys) + 1 :])
 
 
@@ -50,11 +55,13 @@ def deduplicate(snapshot: DataFrame, table: TableSpec) -> DataFrame:
     return kept.unionByName(keyless(snapshot, table).withColumn("source_rows", F.lit(1).cast("long")))
 
 
-def current_rows(loads: DataFrame, table: TableSpec) -> DataFrame:
-    """The table that a series of incremental ``loads`` adds up to, with the date each row was ``first_loaded``.
+def fold_loads(loads: DataFrame, table: TableSpec) -> DataFrame:
+    """The table that a series of incremental ``loads`` adds up to. Rows without a key all pass through."""
+    return newest_versions(loads, table).unionByName(keyless(loads, table))
 
-    Rows without a key all pass through.
-    """
+
+def current_rows(loads: DataFrame, table: TableSpec) -> DataFrame:
+    """The rows of :func:`fold_loads`, each with the date on which its key was ``first_loaded``."""
     kept = newest_versions(loads, table, F.min(SNAPSHOT_DATE).alias("first_loaded"))
     return kept.unionByName(keyless(loads, table).withColumn("first_loaded", F.col(SNAPSHOT_DATE)))
 

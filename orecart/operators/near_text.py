@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from orecart.functions.times import floor_div
 from orecart.operators.skew import lookup
+from orecart.session import shuffle_partitions
 from orecart.sources.scratch import materialize
 
-CROWDED_GROUP = 64
+# About where comparing the texts that share a piece starts to cost more than listing their deletions.
+CROWDED_GROUP = 256
 LONG_TEXT = 128
 
 
@@ -39,15 +41,41 @@ def near_pairs(
     """
     sizes = texts.groupBy("group").count().where(F.col("count") > 1)
     crowding = sizes.select("group", (F.col("count") > crowded_group).alias("crowded"))
-    rivals = materialize(lookup(texts, crowding, ["group"], "inner"))
+    rivals = materialize(lookup(texts, crowding, ["group"], "inner").withColumn("id", F.monotonically_increasing_id()))
 
     # The shorter text of a pair decides which kind of signature finds it.
     crowded, length = F.col("crowded"), F.length("text")
-    deletions = _deletions(rivals.where(crowded & (length <= long_text + max_edits)), max_edits)
-    uncrowded = rivals.where(~crowded | (length > long_text))
-    by_deletions = _matches(deletions, deletions, max_edits)
-    by_pieces = _matches(_pieces(uncrowded, max_edits, slack=0), _pieces(uncrowded, max_edits, max_edits), max_edits)
-    return by_deletions.unionByName(by_pieces).distinct()
+    candidates = _sharing_a_piece(rivals.where(~crowded | (length > long_text)), max_edits)
+    crowd = rivals.where(crowded & (length <= long_text + max_edits))
+    if not crowd.isEmpty():
+        candidates = candidates.unionByName(_sharing_a_deletion(crowd, max_edits))
+
+    compared = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
+    return compared.where((_rank("text_a") < _rank("text_b")) & (F.col("distance") >= 0)).distinct()
+
+
+def _rank(text: str) -> Column:
+    return F.struct(F.length(text).alias("length"), F.col(text).alias("text"))
+
+
+def _meet(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join signatures. Spark cannot foresee how many one text has, and left to itself might broadcast them."""
+    return left.join(right.hint("merge"), keys)
+
+
+def _sharing_a_piece(texts: DataFrame, max_edits: int) -> DataFrame:
+    shorter = _pieces(texts, max_edits, slack=0).withColumnRenamed("text", "text_a")
+    longer = _pieces(texts, max_edits, slack=max_edits).withColumnRenamed("text", "text_b")
+    return _meet(shorter, longer, ["signature", "group"]).drop("signature")
+
+
+def _sharing_a_deletion(texts: DataFrame, max_edits: int) -> DataFrame:
+    # There are so many signatures that they carry only an id; texts are fetched for the few that meet.
+    signatures = _deletions(texts, max_edits)
+    met = _meet(signatures.toDF("id_a", "signature"), signatures.toDF("id_b", "signature"), ["signature"])
+    pairs = met.where(F.col("id_a") != F.col("id_b")).select("id_a", "id_b").distinct()
+    first, second = (texts.select("id", "group", "text").toDF(f"id_{side}", "group", f"text_{side}") for side in "ab")
+    return pairs.join(first, "id_a").join(second, ["id_b", "group"]).select("group", "text_a", "text_b")
 
 
 def _each(first: Column | int, last: Column | int) -> Column:
@@ -70,26 +98,13 @@ def _pieces(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
 
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Whatever is left of a text after deleting up to ``max_edits`` code points."""
+    """A signature for whatever is left of a text after deleting up to ``max_edits`` code points."""
     rest, cut = F.col("rest"), F.col("cut")
     # Dealt evenly first, because each row is about to become hundreds.
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "group", "text")
-    variants = spread.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+    variants = spread.select("id", F.xxhash64("group"), "text", F.lit(1)).toDF("id", "group", "rest", "cut")
     for _ in range(max_edits):
         # Cuts move left to right so that no set of places is tried twice; a cut past the end deletes nothing.
-        variants = variants.select("group", "text", "rest", _each(cut, F.length(rest) + 1).alias("cut"))
+        variants = variants.select("id", "group", "rest", _each(cut, F.length(rest) + 1).alias("cut"))
         variants = variants.withColumn("rest", F.concat(F.left(rest, cut - 1), F.substr(rest, cut + 1)))
-    return variants.select("group", "text", F.xxhash64("group", "rest").alias("signature"))
-
-
-def _matches(shorter: DataFrame, longer: DataFrame, max_edits: int) -> DataFrame:
-    met = shorter.withColumnRenamed("text", "text_a").join(
-        longer.withColumnRenamed("text", "text_b"), ["signature", "group"]
-    )
-
-    def rank(text: str) -> Column:
-        return F.struct(F.length(text).alias("length"), F.col(text).alias("text"))
-
-    distance = F.levenshtein("text_a", "text_b", max_edits).alias("distance")
-    compared = met.where(rank("text_a") < rank("text_b")).select("group", "text_a", "text_b", distance)
-    return compared.where(F.col("distance") >= 0)
+    return variants.select("id", F.xxhash64("group", "rest").alias("signature"))

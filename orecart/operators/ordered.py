@@ -70,12 +70,16 @@ def rank_at(numerator: int, denominator: int) -> Callable[[Column], Column]:
 
 
 def values_at_ranks(
-    histogram: DataFrame, by: Sequence[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
+    histogram: DataFrame,
+    by: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Callable[[Column], Column]],
+    *extras: Column,
 ) -> DataFrame:
-    """Exact order statistics: per group its ``size`` and the value at each of ``ranks``.
+    """Exact order statistics: per group its ``size``, the value at each of ``ranks`` and the ``extras`` aggregates.
 
     Args:
-        histogram: One row per group and non-null ``value``, with how often it occurs as ``count``.
+        histogram: One row per group and ``value``, with how often it occurs as ``count``; 0 for null.
         ranks: For each result column, the rank (from 1, ascending) as a function of the group's size.
     """
     counted = running_totals(histogram, by, [value], ["count"])
@@ -83,4 +87,5 @@ def values_at_ranks(
     return counted.groupBy(*by).agg(
         F.max(size).alias("size"),
         *(F.min(F.when(reached >= rank(size), F.col(value))).alias(name) for name, rank in ranks.items()),
+        *extras,
     )

@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from orecart.functions.times import epoch_micros, floor_div, micros, micros_between
 
 
-def merge_spans(spans: DataFrame, member: str, gap: timedelta, *totals: Column) -> DataFrame:
-    """Merge each member's spans (``session_start``, ``session_end``) that lie at most ``gap`` apart.
+def session_parts(spans: DataFrame, member: str, gap: timedelta, *totals: Column) -> DataFrame:
+    """Chain each member's spans (``session_start``, ``session_end``) that lie at most ``gap`` apart.
 
     A span may be a single event or an earlier session. Spans that start in the same slot of length
-    ``gap`` must share a session, so they are added up first; the window of even the busiest member
-    then holds one row per slot, not one per event.
+    ``gap`` must share a session, so they are added up into one part first; the window of even the
+    busiest member then holds one row per slot, not one per event.
 
-    Args:
-        totals: Aggregates that keep the name of their column and can be applied to their own results.
+    Returns:
+        The parts with their ``totals`` aggregates and their own ``session_end``. Their
+        ``session_start`` is that of the whole session, so grouping by it gives the sessions.
     """
-    merged = (F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *totals)
-    slot = floor_div(epoch_micros(F.col("session_start")), micros(gap))
-    slots = spans.groupBy(member, slot.alias("_slot")).agg(*merged)
+    start = F.col("session_start")
+    slot = floor_div(epoch_micros(start), micros(gap)).alias("_slot")
+    bounds = F.min(start).alias("session_start"), F.max("session_end").alias("session_end")
+    parts = spans.groupBy(member, slot).agg(*bounds, *totals)
 
     in_order = Window.partitionBy(member).orderBy("_slot")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = slots.withColumn("_break", micros_between(reached, F.col("session_start")) > micros(gap))
-    session = F.count_if("_break").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return breaks.withColumn("_session", session).groupBy(member, "_session").agg(*merged).drop("_session")
+    opening = F.when(micros_between(reached, start) <= micros(gap), None).otherwise(start)
+    last_opening = F.max("_opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return parts.withColumn("_opening", opening).withColumn("session_start", last_opening).drop("_slot", "_opening")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orecart.operators.compare import with_keys, without_keys
-from orecart.session import for_each, shuffle_partitions
+from orecart.session import shuffle_partitions
 
 # The session setting for the number of rows from which a key is worth spreading over several tasks.
 HOT_KEY_ROWS = "orecart.hotKeyRows"
@@ -53,19 +53,19 @@ class HotKeys:
         if not self:
             joined = rows.join(table, self.keys, how)
         else:
-            joined = self.deal(rows, "_salt").join(self.copy(table, "_salt"), [*self.keys, "_salt"], how).drop("_salt")
+            joined = self._dealt(rows).join(self._copied(table), [*self.keys, "_salt"], how).drop("_salt")
         return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
-    def deal(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Add the column ``salt``: one of the slices of the row's key, which is 0 if the key is not hot."""
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Each row in one of the slices of its key. A key that is not hot has a single slice."""
         # The partition number spreads even identical rows and, unlike a random number, is the same on a retry.
         spread = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
-        return self._with_slices(rows).withColumn(salt, F.pmod(spread, "_slices")).drop("_slices")
+        return self._with_slices(rows).withColumn("_salt", F.pmod(spread, "_slices")).drop("_slices")
 
-    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Each row once for every slice of its key, to meet all rows that :meth:`deal` has spread."""
+    def _copied(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every slice of its key."""
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        return self._with_slices(rows).withColumn(salt, every_slice).drop("_slices")
+        return self._with_slices(rows).withColumn("_salt", every_slice).drop("_slices")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         hot = F.broadcast(self.listing.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
@@ -102,19 +102,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The columns of ``rows`` come first and keep their order.
     """
     return find_hot_keys(rows, keys).join(rows, table, how)
-
-
-def match_many(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> DataFrame:
-    """The same rows as the inner join of ``left`` and ``right``, either or both of which may have hot keys.
-
-    The slices of a key on the two sides form a grid, and each cell of it is joined on its own.
-    """
-    hot_left, hot_right = for_each(left.sparkSession, lambda rows: find_hot_keys(rows, keys, hot_rows), [left, right])
-    salts = []
-    if hot_left:
-        salts.append("_left_slice")
-        left, right = hot_left.deal(left, salts[-1]), hot_left.copy(right, salts[-1])
-    if hot_right:
-        salts.append("_right_slice")
-        left, right = hot_right.copy(left, salts[-1]), hot_right.deal(right, salts[-1])
-    return left.join(right, [*keys, *salts]).drop(*salts)

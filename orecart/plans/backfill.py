@@ -47,6 +47,11 @@ def missing_inputs(lake: Lake, start: date | None = None, end: date | None = Non
     return {day: [name for name in names if day not in landed[name]] for day in days}
 
 
+def buildable_dates(lake: Lake, start: date | None = None, end: date | None = None) -> list[date]:
+    """The dates in the range for which every input of silver has landed, oldest first."""
+    return [day for day, lacking in missing_inputs(lake, start, end).items() if not lacking]
+
+
 def backfill(
     lake: Lake,
     start: date | None = None,

@@ -34,6 +34,17 @@ def run_day(
     due = [table for table in tables if not (resume and lake.bronze(table.name).receipt(run_date))]
     ingest = ingest_tables(lake, source, run_date, due)
     ingest.raise_on_failure()
+    return RunReport(written=ingest.landed) + build_day(lake, run_date, tables, resume, enforce_checks)
+
+
+def build_day(
+    lake: Lake,
+    run_date: date,
+    tables: Sequence[TableSpec] = SHOP_TABLES,
+    resume: bool = False,
+    enforce_checks: bool = False,
+) -> RunReport:
+    """Build and test silver and gold for a date that has landed; see :func:`run_day`."""
 
     def build(layer: str) -> RunReport:
         return build_models(lake, models_of(layer), [run_date], tables, only_stale=resume)
@@ -41,8 +52,9 @@ def run_day(
     def check(layer: str) -> RunReport:
         return check_layer(lake, layer, [run_date], enforce_checks, only_stale=resume)
 
-    report = RunReport(written=ingest.landed) + build(SILVER)
+    silver = build(SILVER)
     if enforce_checks:
-        return report + check(SILVER) + build(GOLD) + check(GOLD)
+        return silver + check(SILVER) + build(GOLD) + check(GOLD)
+    # Tests that only report need not hold gold up.
     silver_tests, gold = together(lake.spark, lambda: check(SILVER), lambda: build(GOLD) + check(GOLD))
-    return report + silver_tests + gold
+    return silver + silver_tests + gold

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from orecart.errors import ChecksFailed, ConfigError
 from orecart.incremental.compaction import read_loads
 from orecart.models.catalog import Model, checks_of, models_of
-from orecart.operators.latest import current_rows, deduplicate
+from orecart.operators.latest import deduplicate, fold_loads
 from orecart.quality.checks import run_checks
 from orecart.schemas import SNAPSHOT_DATE, with_run_date
-from orecart.session import for_each, small_frame
-from orecart.sources.lake import BRONZE, GOLD, SILVER, DatedTable, Lake, layer_name
+from orecart.session import for_each, small_frame, stacked
+from orecart.sources.lake import BRONZE, GOLD, SILVER, Lake, built_from, layer_name
 from orecart.tables import SHOP_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def build_models(
         for_each(lake.spark, _Build.write, builds)
         written += [build.model.name for build in builds if build.days]
         if builds:
-            for_each(lake.spark, lambda day, layer=layer: _mark_ready(lake, layer, day), days)
+            for_each(lake.spark, partial(_mark_ready, lake, layer), days)
     return RunReport(written=written)
 
 
@@ -118,8 +118,8 @@ def check_layer(
         return RunReport()
     tested = [lake.table(layer, model.name) for model in models_of(layer)]
     results = lake.table(layer, CHECK_RESULTS)
-    notes = {day: {"inputs": {table.name: table.require(day).write_id for table in tested}} for day in days}
-    due = [day for day in days if not (only_stale and _has_notes(results, day, notes[day]))]
+    notes = {day: built_from(day, *tested) for day in days}
+    due = [day for day in days if not (only_stale and results.has_notes(day, notes[day]))]
     if due:
         stored = {table.name: table.read_dates(due) for table in tested}
         results.write_dates(due, run_checks(checks_of(layer), stored, due), notes)
@@ -154,42 +154,43 @@ def _mark_ready(lake: Lake, layer: str, day: date) -> None:
         files.write_json(path, writes)
 
 
-def _has_notes(table: DatedTable, day: date, notes: dict) -> bool:
-    receipt = table.receipt(day)
-    return receipt is not None and receipt.notes == notes
-
-
 class _Build:
     """The write of one model. Creating it checks the inputs and picks the dates; nothing runs yet."""
 
     def __init__(self, lake: Lake, model: Model, days: Sequence[date], tables: Sequence[TableSpec], only_stale: bool):
         self.lake = lake
         self.model = model
-        self.specs = {table.name: table for table in tables if model.input_layer == BRONZE}
-        self.inputs = {name: lake.table(model.input_layer, name) for name in model.inputs}
+        configured = {table.name: table for table in tables if model.input_layer == BRONZE}
+        self.inputs = [configured.get(name, TableSpec(name)) for name in model.inputs]
         self.target = lake.table(model.layer, model.name)
-        self.notes = {day: {"inputs": {name: self._input_id(name, day) for name in model.inputs}} for day in days}
-        self.days = [day for day in days if not (only_stale and _has_notes(self.target, day, self.notes[day]))]
+        versions = {table.name: self._input_versions(table, days) for table in self.inputs}
+        self.notes = {day: {"inputs": {name: versions[name][day] for name in versions}} for day in days}
+        self.days = [day for day in days if not (only_stale and self.target.has_notes(day, self.notes[day]))]
 
     def write(self) -> None:
         if self.days:
-            rows = self.model.build(*(self._input_rows(name) for name in self.model.inputs))
+            rows = self.model.build(*map(self._input_rows, self.inputs))
             self.target.write_dates(self.days, rows.select(*self.model.schema.names, SNAPSHOT_DATE), self.notes)
 
-    def _input_id(self, name: str, day: date) -> str:
-        write_id, spec = self.inputs[name].require(day).write_id, self.specs.get(name)
-        if spec and spec.incremental:
-            history = "".join(receipt.write_id for receipt in self.inputs[name].receipts(end=day).values())
-            return hashlib.sha256(history.encode()).hexdigest()
-        return f"{write_id} deduplicated" if spec and spec.deduplicate else write_id
-
-    def _input_rows(self, name: str) -> DataFrame:
-        columns, spec = self.model.inputs[name], self.specs.get(name)
-        if spec and spec.incremental:
-            tables = (
-                current_rows(read_loads(self.lake, spec, day, columns), spec).withColumn(SNAPSHOT_DATE, F.lit(day))
+    def _input_versions(self, table: TableSpec, days: Sequence[date]) -> dict[date, str]:
+        """For each date, a text that changes whenever the rows that the model gets from ``table`` may have."""
+        stored = self.lake.table(self.model.input_layer, table.name)
+        versions = {day: stored.require(day).write_id for day in days}
+        if table.incremental and days:
+            history = hashlib.sha256()
+            for day, receipt in stored.receipts(end=max(days)).items():
+                history.update(receipt.write_id.encode())
+                versions[day] = history.hexdigest()
+        elif table.deduplicate:
+            versions = {day: f"{write_id} deduplicated" for day, write_id in versions.items()}
+        return versions
+
+    def _input_rows(self, table: TableSpec) -> DataFrame:
+        columns = self.model.inputs[table.name]
+        if table.incremental:
+            return stacked(
+                fold_loads(read_loads(self.lake, table, day, columns), table).withColumn(SNAPSHOT_DATE, F.lit(day))
                 for day in self.days
             )
-            return reduce(DataFrame.unionByName, tables)
-        rows = self.inputs[name].read_dates(self.days, columns)
-        return deduplicate(rows, spec) if spec and spec.deduplicate else rows
+        rows = self.lake.table(self.model.input_layer, table.name).read_dates(self.days, columns)
+        return deduplicate(rows, table) if table.deduplicate else rows

@@ -2,38 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orecart.functions.sales import or_zero
-from orecart.models.catalog import (
-    DAILY_SALES_MODEL,
-    DIM_USERS_MODEL,
-    STG_ORDERS_MODEL,
-    STG_USERS_MODEL,
-    Model,
-    with_upstream,
-)
+from orecart.models.catalog import model_named, with_upstream
 from orecart.models.legacy import type_orders, type_users
 from orecart.plans import daily
-from orecart.plans.backfill import backfill
-from orecart.plans.ingest import ingest_tables, land_history
+from orecart.plans.backfill import backfill, buildable_dates
+from orecart.plans.ingest import ingest_tables, land_table
 from orecart.plans.layers import build_models, read_model, run_layer
 from orecart.plans.legacy import stage_legacy_orders, stage_legacy_users
 from orecart.plans.sampling import sample_environment
-from orecart.plans.totals import bronze_summary, day_totals, gold_summary, silver_summary
-from orecart.schemas import SNAPSHOT_DATE
+from orecart.plans.totals import GOLD_SUMMARY, SILVER_SUMMARY, bronze_summary, day_totals, gold_summary, silver_summary
+from orecart.session import small_frame
 from orecart.shop import RUN_DATE, ShopExport, scratch_lake
-from orecart.sources.lake import GOLD, SILVER, Lake
+from orecart.sources.lake import GOLD, SILVER
 from orecart.tables import ORDERS_TABLE, SHOP_TABLES, USERS_TABLE, TableSpec
 
 
 def _landed(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
     lake = scratch_lake(spark)
-    ingest_tables(lake, ShopExport(spark, folder).source, RUN_DATE, [table]).raise_on_failure()
+    land_table(lake, ShopExport(spark, folder).source, table, RUN_DATE)
     bronze = lake.bronze(table.name)
     return bronze.read_dates([RUN_DATE]).withColumn("folder", F.lit(bronze.folder(RUN_DATE)))
 
@@ -56,55 +46,58 @@ def ingest_configured_tables(spark: SparkSession, folder: str, environment: str
     return bronze_summary(lake, report.landed, RUN_DATE)
 
 
-def _built(spark: SparkSession, folder: str, model: Model) -> DataFrame:
-    lake, models = scratch_lake(spark), with_upstream([model.name])
-    tables = [table for table in SHOP_TABLES if any(table.name in needed.inputs for needed in models)]
-    ingest_tables(lake, ShopExport(spark, folder).source, RUN_DATE, tables).raise_on_failure()
-    build_models(lake, models, [RUN_DATE])
-    return read_model(lake, model, [RUN_DATE]).drop(SNAPSHOT_DATE)
+def _staged(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    lake, model = scratch_lake(spark), model_named(f"stg_{table.name}")
+    land_table(lake, ShopExport(spark, folder).source, table, RUN_DATE)
+    build_models(lake, [model], [RUN_DATE])
+    return lake.silver(model.name).read(RUN_DATE)
 
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders of the run date: every row, with its status in upper case and its order date."""
-    return _built(spark, folder, STG_ORDERS_MODEL)
+    return _staged(spark, folder, ORDERS_TABLE)
 
 
 def stg_users(spark: SparkSession, folder: str) -> DataFrame:
     """Silver users of the run date: every row, with its address in lower case and its sign-up day."""
-    return _built(spark, folder, STG_USERS_MODEL)
+    return _staged(spark, folder, USERS_TABLE)
 
 
-def dim_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold customer dimension of the run date, built through bronze and silver."""
-    return _built(spark, folder, DIM_USERS_MODEL)
+def _gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    lake = ShopExport(spark, folder).todays_lake()
+    build_models(lake, with_upstream([name]), [RUN_DATE])
+    return lake.gold(name).read(RUN_DATE)
 
 
-def fct_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold daily sales fact of the run date, built through bronze and silver."""
-    return _built(spark, folder, DAILY_SALES_MODEL)
+def dim_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold customer dimension of the run date, built from the silver that is written first."""
+    return _gold(spark, folder, "dim_users")
 
 
-def _layer_report(
-    spark: SparkSession, folder: str, layer: str, summary: Callable[[Lake, date], DataFrame]
-) -> DataFrame:
-    shop, lake = ShopExport(spark, folder), scratch_lake(spark)
-    days = shop.shared_dates()
-    run_date = max(days, default=date.max)
-    land_history(lake, shop.snapshots, [run_date])
-    if layer == GOLD:
-        run_layer(lake, SILVER, run_date, commands=["run"])
-    run_layer(lake, layer, run_date)
-    return summary(lake, run_date).where(F.lit(run_date in days))
+def fct_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold daily sales fact of the run date, built from the silver that is written first."""
+    return _gold(spark, folder, "fct_daily_sales")
 
 
 def run_silver_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test silver for the latest date that both tables have, and describe each model."""
-    return _layer_report(spark, folder, SILVER, silver_summary)
+    lake = ShopExport(spark, folder).snapshot_lake()
+    run_date = max(buildable_dates(lake), default=None)
+    if run_date is None:
+        return small_frame(spark, [], SILVER_SUMMARY)
+    run_layer(lake, SILVER, run_date)
+    return silver_summary(lake, run_date)
 
 
 def run_gold_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test gold for the latest date that both tables have, and describe each model."""
-    return _layer_report(spark, folder, GOLD, gold_summary)
+    lake = ShopExport(spark, folder).snapshot_lake()
+    run_date = max(buildable_dates(lake), default=None)
+    if run_date is None:
+        return small_frame(spark, [], GOLD_SUMMARY)
+    run_layer(lake, SILVER, run_date, commands=["run"])
+    run_layer(lake, GOLD, run_date)
+    return gold_summary(lake, run_date)
 
 
 def run_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,21 +107,20 @@ def run_day(spark: SparkSession, folder: str) -> DataFrame:
     return day_totals(lake, RUN_DATE).drop("written_by")
 
 
-def _backfilled(spark: SparkSession, folder: str, model: Model) -> DataFrame:
-    lake = scratch_lake(spark)
-    land_history(lake, ShopExport(spark, folder).snapshots)
-    backfill(lake, models=with_upstream([model.name])).raise_on_failure()
-    return read_model(lake, model)
+def _backfilled(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    lake = ShopExport(spark, folder).snapshot_lake()
+    backfill(lake, models=with_upstream([name])).raise_on_failure()
+    return read_model(lake, model_named(name))
 
 
 def backfill_dim_users(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension of every run date for which both tables have a snapshot."""
-    return _backfilled(spark, folder, DIM_USERS_MODEL)
+    return _backfilled(spark, folder, "dim_users")
 
 
 def backfill_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The daily sales fact of every run date for which both tables have a snapshot."""
-    return _backfilled(spark, folder, DAILY_SALES_MODEL)
+    return _backfilled(spark, folder, "fct_daily_sales")
 
 
 def type_legacy_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orecart.functions.sales import as_double, completed_amount, money_sum, or_zero
+from orecart.functions.sales import as_double, money_sum, or_zero, revenue
 from orecart.models.silver import stage_orders
 from orecart.schemas import MONEY_TOTAL, SNAPSHOT_DATE
-from orecart.session import small_frame
+from orecart.session import date_frame, stacked
 from orecart.sources.lake import BRONZE, GOLD, SILVER, DatedTable, Lake
 
 DAILY_TABLES = {
@@ -25,61 +24,63 @@ DAILY_TABLES = {
 }
 GOLD_REVENUE = {"dim_users": "lifetime_spend", "fct_daily_sales": "total_revenue"}
 
+_MODEL_HEADING = f"model string, {SNAPSHOT_DATE} date, folder string, row_count bigint"
+SILVER_SUMMARY = (
+    f"{_MODEL_HEADING}, recased_rows bigint, first_day date, last_day date, null_keys bigint, repeated_keys bigint"
+)
+GOLD_SUMMARY = f"{_MODEL_HEADING}, total_orders bigint, completed_orders bigint, revenue double"
 
-def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
 
+def _published_sum(name: str) -> Column:
+    """Aggregate: the total of money that gold publishes as doubles, added up in cents."""
+    return as_double(money_sum(F.col(name).cast(MONEY_TOTAL)))
 
-def _revenue(name: str) -> Column:
-    if name in GOLD_REVENUE:
-        return as_double(money_sum(F.col(GOLD_REVENUE[name]).cast(MONEY_TOTAL)))
-    return as_double(money_sum(completed_amount()) if name in ("orders", "stg_orders") else F.lit(None))
 
+def totals_by_date(lake: Lake, days: Sequence[date], counted: Mapping[str, str]) -> DataFrame:
+    """For each of ``days``, empty ones included: the sizes of some tables and the sales fact's ``total_revenue``.
 
-def table_totals(table: DatedTable, days: Sequence[date]) -> DataFrame:
-    """``row_count`` and completed ``revenue`` of each of ``days``, empty ones included.
-
-    Revenue is null for a table that holds no money.
+    Args:
+        counted: For each result column, the table whose rows it counts.
     """
-    dates = small_frame(table.spark, [(day,) for day in days], f"{SNAPSHOT_DATE} date")
-    if not days:
-        return dates.withColumns({"row_count": F.lit(0).cast("long"), "revenue": F.lit(0.0)})
-    rows = table.read_dates(days)
-    rows = (stage_orders(rows) if table.name == "orders" else rows).withColumn("_stored", F.lit(True))
-    return (
-        rows.unionByName(dates, allowMissingColumns=True)
-        .groupBy(SNAPSHOT_DATE)
-        .agg(F.count("_stored").alias("row_count"), _revenue(table.name).alias("revenue"))
-    )
+    blank = {"counted_as": F.lit(None).cast("string"), "total_revenue": F.lit(None).cast("double")}
+    parts = [date_frame(lake.spark, days).withColumns(blank)]
+    if days:
+        parts.append(lake.gold("fct_daily_sales").read_dates(days, ["total_revenue"]))
+        for column, name in counted.items():
+            rows = lake.table(DAILY_TABLES[name], name).read_dates(days, columns=[])
+            parts.append(rows.withColumn("counted_as", F.lit(column)))
+    sizes = [F.count_if(F.col("counted_as") == column).alias(column) for column in counted]
+    return stacked(parts).groupBy(SNAPSHOT_DATE).agg(*sizes, _published_sum("total_revenue").alias("total_revenue"))
 
 
 def sales_totals(lake: Lake, days: Sequence[date]) -> DataFrame:
     """For each of ``days``: the size of the orders in every layer, and the revenue that reaches gold."""
-    bronze, silver, gold = (
-        table_totals(lake.table(layer, name), days).withColumnRenamed("row_count", f"{layer}_rows")
-        for layer, name in ((BRONZE, "orders"), (SILVER, "stg_orders"), (GOLD, "fct_daily_sales"))
-    )
-    sizes = bronze.drop("revenue").join(silver.drop("revenue"), SNAPSHOT_DATE)
-    return sizes.join(gold.withColumnRenamed("revenue", "total_revenue"), SNAPSHOT_DATE)
+    counted = {"bronze_rows": "orders", "silver_rows": "stg_orders", "gold_rows": "fct_daily_sales"}
+    return totals_by_date(lake, days, counted)
 
 
-def day_totals(lake: Lake, day: date, with_spend: bool = True) -> DataFrame:
-    """Size and revenue of all six tables of a run date, and the attempt that each was ``written_by``.
+def day_totals(lake: Lake, day: date) -> DataFrame:
+    """Size and completed revenue of all six tables of a run date, and the attempt that each was ``written_by``.
 
-    Args:
-        with_spend: Also total the customer dimension, whose spend need not equal the revenue of the others.
+    Revenue is null for the tables that hold no money. That of the customer dimension need not equal
+    the others, because it leaves out unknown users and counts repeated ones again.
     """
-    tables = [lake.table(layer, name) for name, layer in DAILY_TABLES.items()]
-    return _stacked(
-        table_totals(table, [day]).select(
-            F.lit(table.layer).alias("layer"),
-            F.lit(table.name).alias("table_name"),
-            F.lit(table.folder(day)).alias("folder"),
-            F.lit(table.require(day).attempt).cast("long").alias("written_by"),
-            "row_count",
-            F.when(F.lit(with_spend or table.name != "dim_users"), F.col("revenue")).alias("revenue"),
-        )
-        for table in tables
+    return stacked(_table_totals(lake.table(layer, name), day) for name, layer in DAILY_TABLES.items())
+
+
+def _table_totals(table: DatedTable, day: date) -> DataFrame:
+    rows, money = table.read(day), F.lit(None)
+    if table.name in GOLD_REVENUE:
+        money = _published_sum(GOLD_REVENUE[table.name])
+    elif "order_amount" in rows.columns:
+        rows, money = stage_orders(rows) if table.layer == BRONZE else rows, revenue()
+    return rows.select(
+        F.lit(table.layer).alias("layer"),
+        F.lit(table.name).alias("table_name"),
+        F.lit(table.folder(day)).alias("folder"),
+        F.lit(table.require(day).attempt).cast("long").alias("written_by"),
+        F.count("*").alias("row_count"),
+        as_double(money).alias("revenue"),
     )
 
 
@@ -98,7 +99,7 @@ def bronze_summary(lake: Lake, names: Sequence[str], day: date) -> DataFrame:
             sum(F.count_if(F.col(name).isNull()) for name in numbered.columns).alias("null_cells"),
         )
 
-    return _stacked(summary(lake.bronze(name)) for name in names)
+    return stacked(summary(lake.bronze(name)) for name in names)
 
 
 def _model_heading(table: DatedTable, day: date) -> list[Column]:
@@ -132,12 +133,12 @@ def silver_summary(lake: Lake, day: date) -> DataFrame:
 
 def gold_summary(lake: Lake, day: date) -> DataFrame:
     """For each gold model: its size and the orders and revenue that it accounts for."""
-    return _stacked(
+    return stacked(
         table.read(day).select(
             *_model_heading(table, day),
             F.count("*").alias("row_count"),
             *(or_zero(F.sum(name)).alias(name) for name in ("total_orders", "completed_orders")),
-            _revenue(table.name).alias("revenue"),
+            _published_sum(GOLD_REVENUE[table.name]).alias("revenue"),
         )
         for table in map(lake.gold, GOLD_REVENUE)
     )

@@ -14,7 +14,7 @@ from orecart.sources.scratch import materialize
 MAX_TYPOS = 2
 # An address held by more accounts than this is a placeholder and says nothing about who they are.
 MAX_ACCOUNTS_PER_ADDRESS = 20
-# How many accounts with one name and address are paired up in one task.
+# From this many accounts with one name and address, their pairs are formed in several tasks.
 ACCOUNTS_PER_TILE = 256
 
 
@@ -24,27 +24,23 @@ def similar_accounts(users: DataFrame, max_typos: int = MAX_TYPOS, tile_size: in
     Case and surplus spaces are ignored. Distinct addresses are matched first and only then turned into
     pairs of ids, so the work grows with the input and the result, however common a name is.
     """
+    address = ["group", "text"]
     name = F.regexp_replace(comparable("full_name"), " +", " ")
     cleaned = users.select("user_id", name.alias("group"), comparable("email").alias("text"))
-    accounts = materialize(cleaned.where(F.isnotnull("user_id") & (F.col("group") != "") & (F.col("text") != "")).distinct())
-    addresses = accounts.groupBy("group", "text").count()
+    usable = F.isnotnull("user_id") & (F.col("group") != "") & (F.col("text") != "")
+    accounts = materialize(cleaned.where(usable).distinct())
 
-    near = near_pairs(addresses.drop("count"), max_typos)
-    shared = addresses.where(F.col("count") > 1)
-    same = shared.select("group", F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("distance"))
-    matches = near.unionByName(same).withColumnRenamed("text_a", "text")
+    addresses = accounts.groupBy(*address).count()
+    near = near_pairs(addresses.drop("count"), max_typos).withColumnRenamed("text_a", "text")
+    shared = addresses.where(F.col("count") > 1).select(*address, F.col("text").alias("text_b"))
+    matches = near.unionByName(shared.withColumn("distance", F.lit(0)))
 
-    hot = find_hot_keys(accounts, ["group", "text"])
-    halves = hot.join(accounts, matches, "inner").select(
+    # The accounts of a much-used address are dealt into tiles, and each tile meets its partners in its own task.
+    tiles = find_hot_keys(accounts, address, hot_rows=tile_size)
+    partners = tiles.join(accounts, matches, "inner").select(
         "group", F.col("text_b").alias("text"), F.col("user_id").alias("other_id"), "distance"
     )
-
-    # The accounts of a much-used address are dealt into tiles, and each tile meets its partners in its own task.
-    tiled = addresses.where(F.col("count") > tile_size).select("group", "text", F.ceil(F.col("count") / tile_size).alias("tiles"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    left = hot.join(halves, tiled).withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("tiles")
-    right = hot.join(accounts, tiled).withColumn("tile", F.pmod(F.xxhash64("user_id"), tiles)).drop("tiles")
-    pairs = left.join(right, ["group", "text", "tile"]).where(F.col("user_id") != F.col("other_id"))
+    pairs = tiles.join(accounts, partners, "inner").where(F.col("user_id") != F.col("other_id"))
     return pairs.groupBy(
         F.least("user_id", "other_id").alias("user_id_a"), F.greatest("user_id", "other_id").alias("user_id_b")
     ).agg(F.min("distance").cast("long").alias("email_distance"))

@@ -5,22 +5,22 @@ Null fails only ``not_null``, so that one bad value is reported once.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orecart.functions.sales import or_zero
 from orecart.schemas import SNAPSHOT_DATE
-from orecart.session import small_frame
-
-RESULT_COLUMNS = ("layer", "table_name", "column_name", "check_name", "failures", "passed")
+from orecart.session import date_frame, stacked
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A test of one column. Subclasses say how many failures one distinct value causes."""
 
     layer: str
@@ -28,10 +28,12 @@ class Check:
     column: str
 
     name = "check"
+    # Whether the check looks beyond a single row, so that the column has to be grouped by value first.
+    compares_rows = False
 
+    @abstractmethod
     def failures(self, value: Column, rows: Column) -> Column:
         """The failures of a ``value`` that occurs in so many ``rows``; null for none."""
-        raise NotImplementedError
 
     def prepare(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Add to the column's distinct ``values`` whatever :meth:`failures` needs from other tables."""
@@ -51,6 +53,7 @@ class Unique(Check):
     """Counts the values that occur more than once."""
 
     name = "unique"
+    compares_rows = True
 
     def failures(self, value: Column, rows: Column) -> Column:
         return F.when(value.isNotNull() & (rows > 1), 1)
@@ -76,6 +79,7 @@ class Relationship(Check):
     parent_column: str
 
     name = "relationships"
+    compares_rows = True
 
     @property
     def _found(self) -> str:
@@ -92,36 +96,42 @@ class Relationship(Check):
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame], days: Sequence[date]) -> DataFrame:
     """One row per run date and check, with its number of ``failures`` and whether it ``passed``.
 
-    Each tested column is read and grouped once, however many checks it has. All checks work on its
+    Each tested column is read once, however many checks it has. Checks that compare rows work on its
     distinct values, so a value that fills half the table costs one row per task.
 
     Args:
         tables: The tested tables and their parents by name, each with ``snapshot_date``.
         days: The run dates to report. A date without rows passes every check.
     """
-    by_column: dict[tuple[str, str], dict[int, Check]] = {}
-    for number, check in enumerate(checks):
-        by_column.setdefault((check.table, check.column), {})[number] = check
-    found = reduce(
-        DataFrame.unionByName,
-        (_column_failures(tables, table, column, numbered) for (table, column), numbered in by_column.items()),
-    )
-    planned = small_frame(
-        found.sparkSession,
-        [(day, n, check.layer, check.table, check.column, check.name) for day in days for n, check in enumerate(checks)],
-        f"{SNAPSHOT_DATE} date, number int, layer string, table_name string, column_name string, check_name string",
+    counters = {f"failures_{number}": check for number, check in enumerate(checks)}
+    by_column = defaultdict(dict)
+    for counter, check in counters.items():
+        by_column[check.table, check.column][counter] = check
+    found = [_column_failures(tables, table, column, own) for (table, column), own in by_column.items()]
+
+    totals = (
+        stacked([date_frame(found[0].sparkSession, days), *found])
+        .where(F.col(SNAPSHOT_DATE).isin(*days))
+        .groupBy(SNAPSHOT_DATE)
+        .agg(*(or_zero(F.sum(counter)).alias(counter) for counter in counters))
     )
-    failures = F.coalesce("failures", F.lit(0))
-    results = planned.join(found, [SNAPSHOT_DATE, "number"], "left")
-    return results.withColumns({"failures": failures, "passed": failures == 0}).select(SNAPSHOT_DATE, *RESULT_COLUMNS)
+    results = F.array(*(_result(check, F.col(counter)) for counter, check in counters.items()))
+    return totals.select(SNAPSHOT_DATE, F.inline(results)).withColumn("passed", F.col("failures") == 0)
 
 
-def _column_failures(tables: Mapping[str, DataFrame], table: str, column: str, checks: dict[int, Check]) -> DataFrame:
-    values = tables[table].groupBy(SNAPSHOT_DATE, F.col(column).alias("value")).count()
+def _column_failures(tables: Mapping[str, DataFrame], table: str, column: str, checks: dict[str, Check]) -> DataFrame:
+    """Rows with a counter for each of the column's ``checks``, which add up to its failures."""
+    values = tables[table].select(SNAPSHOT_DATE, F.col(column).alias("value"))
+    if any(check.compares_rows for check in checks.values()):
+        values = values.groupBy(*values.columns).count()
+    else:
+        values = values.withColumn("count", F.lit(1))
     for check in checks.values():
         values = check.prepare(values, tables)
-    counts = [
-        F.struct(F.lit(number).alias("number"), F.sum(check.failures(F.col("value"), F.col("count"))).alias("failures"))
-        for number, check in checks.items()
-    ]
-    return values.groupBy(SNAPSHOT_DATE).agg(F.array(*counts).alias("counts")).select(SNAPSHOT_DATE, F.inline("counts"))
+    counts = (check.failures(F.col("value"), F.col("count")).alias(counter) for counter, check in checks.items())
+    return values.select(SNAPSHOT_DATE, *counts)
+
+
+def _result(check: Check, failures: Column) -> Column:
+    heading = {"layer": check.layer, "table_name": check.table, "column_name": check.column, "check_name": check.name}
+    return F.struct(*(F.lit(text).alias(name) for name, text in heading.items()), failures.alias("failures"))

@@ -10,6 +10,7 @@ from orecart.functions.sales import as_double, money_sum, or_zero, revenue
 from orecart.functions.text import names_where
 from orecart.models.gold import order_stats_per_user
 from orecart.schemas import SNAPSHOT_DATE, run_key
+from orecart.session import stacked
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -76,25 +77,33 @@ def revenue_bridge(orders: DataFrame, users: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Nulls, exact cardinality, the weight of the commonest value and text quality, per run date and column.
 
-    One scan counts the values of all columns at once, each in its own type.
+    Each column is read on its own and its values are counted in their own type, which on Parquet
+    costs the same bytes as one scan and keeps the shuffled rows narrow.
     """
     by = run_key(rows)
-    names = [name for name in rows.columns if name not in by]
-    texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
-    column_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
-    values = rows.groupingSets([[*by, name] for name in names], *by, *names).agg(
-        F.count("*").alias("_rows"), column_name.alias("column_name")
-    )
-
-    # In each row only the column that was grouped by can have a value.
-    count, missing = F.col("_rows"), F.least(F.lit(True), *(F.isnull(name) for name in names))
-    text = F.coalesce(*texts, F.lit(None).cast("string"))
-    blanks = or_zero(F.sum(F.when(F.trim(text) == "", count)))
+    values = stacked(_counted_values(rows, by, name) for name in rows.columns if name not in by)
+    count, missing = F.col("count"), F.col("missing")
     return values.groupBy(*by, "column_name").agg(
         F.sum(count).alias("row_count"),
         or_zero(F.sum(F.when(missing, count))).alias("null_count"),
         F.count_if(~missing).alias("distinct_count"),
         or_zero(F.max(F.when(~missing, count))).alias("top_count"),
-        F.when(F.col("column_name").isin(texts), blanks).alias("blank_count"),
-        F.max(F.length(text)).cast("long").alias("max_length"),
+        F.sum("blanks").alias("blank_count"),
+        F.max("length").alias("max_length"),
+    )
+
+
+def _counted_values(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+    """One row per distinct value of a column, saying what the profile needs to know about it."""
+    blanks = length = F.lit(None)
+    if isinstance(rows.schema[name].dataType, StringType):
+        blanks, length = F.when(F.trim("value") == "", F.col("count")).otherwise(0), F.length("value")
+    counted = rows.groupBy(*by, F.col(name).alias("value")).count()
+    return counted.select(
+        *by,
+        F.lit(name).alias("column_name"),
+        "count",
+        F.isnull("value").alias("missing"),
+        blanks.cast("long").alias("blanks"),
+        length.cast("long").alias("length"),
     )

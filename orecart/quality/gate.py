@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orecart.functions.text import names_where
 from orecart.models.catalog import CHECKS, models_of
 from orecart.operators.timeline import with_latest_date
-from orecart.plans.backfill import missing_inputs
+from orecart.plans.backfill import buildable_dates
 from orecart.plans.layers import CHECK_RESULTS, build_models, check_layer, is_ready
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import small_frame
@@ -26,7 +26,7 @@ def publish_passing_dates(
 
     A date that fails writes no gold, so readers keep the last good one. Its test results are kept.
     """
-    days = [day for day, lacking in missing_inputs(lake, start, end).items() if not lacking]
+    days = buildable_dates(lake, start, end)
     build_models(lake, models_of(SILVER), days, tables, only_stale=True)
     failed = {row[SNAPSHOT_DATE] for row in check_layer(lake, SILVER, days, only_stale=True).failed_checks}
     passed = [day for day in days if day not in failed]

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orecart.plans.daily import run_day
-from orecart.plans.ingest import land_history
+from orecart.plans.daily import build_day
 from orecart.plans.layers import CHECK_RESULTS
 from orecart.quality import diagnostics
 from orecart.quality.accounts import identity_groups, similar_accounts
@@ -24,15 +23,14 @@ def _for_both_tables(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the run date and report the failures of every default test of silver and gold."""
-    lake = scratch_lake(spark)
-    run_day(lake, ShopExport(spark, folder).source, RUN_DATE)
+    lake = ShopExport(spark, folder).todays_lake()
+    build_day(lake, RUN_DATE)
     return lake.silver(CHECK_RESULTS).read(RUN_DATE).unionByName(lake.gold(CHECK_RESULTS).read(RUN_DATE))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Test every stored run date, publish gold for those that pass, and report what readers are served."""
-    lake = scratch_lake(spark)
-    land_history(lake, ShopExport(spark, folder).snapshots)
+    lake = ShopExport(spark, folder).snapshot_lake()
     publish_passing_dates(lake)
     return gate_report(lake)
 

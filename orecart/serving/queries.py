@@ -7,29 +7,29 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orecart.models.catalog import DAILY_SALES_MODEL, DIM_USERS_MODEL, Model, models_of, with_upstream
-from orecart.plans.backfill import backfill
-from orecart.plans.ingest import land_history
+from orecart.models.catalog import DAILY_SALES_MODEL, DIM_USERS_MODEL, Model, straight_from_bronze
+from orecart.plans.backfill import buildable_dates
 from orecart.plans.layers import build_models
 from orecart.serving.analyst import AnalystSession
 from orecart.serving.catalog import GoldCatalog
 from orecart.serving.dashboards import MONTHLY_OVERVIEW, SEGMENTS_BY_SIGNUP_MONTH, SEGMENTS_OVER_TIME
-from orecart.shop import ShopExport, scratch_lake
-from orecart.sources.lake import SILVER
+from orecart.shop import ShopExport
 
 AS_OF = date(2026, 8, 2)
 
 
-def _catalog_over_bronze(spark: SparkSession, folder: str, *models: Model) -> GoldCatalog:
-    lake = scratch_lake(spark)
-    land_history(lake, ShopExport(spark, folder).snapshots)
-    return GoldCatalog(lake, f"scratch_gold_{uuid4().hex}", models)
+def _empty_catalog(spark: SparkSession, folder: str, *models: Model) -> GoldCatalog:
+    return GoldCatalog(ShopExport(spark, folder).snapshot_lake(), f"scratch_gold_{uuid4().hex}", models)
 
 
-def _published(spark: SparkSession, folder: str, *models: Model) -> GoldCatalog:
-    catalog = _catalog_over_bronze(spark, folder, *models)
-    backfill(catalog.lake, models=with_upstream([model.name for model in models])).raise_on_failure()
+def _build_and_publish(catalog: GoldCatalog, days: list[date]) -> None:
+    build_models(catalog.lake, [straight_from_bronze(model) for model in catalog.models], days)
     catalog.publish()
+
+
+def _published(spark: SparkSession, folder: str, *models: Model) -> GoldCatalog:
+    catalog = _empty_catalog(spark, folder, *models)
+    _build_and_publish(catalog, buildable_dates(catalog.lake))
     return catalog
 
 
@@ -46,12 +46,10 @@ def serve_daily_sales_as_of(spark: SparkSession, folder: str, as_of: date = AS_O
 
 def serve_segment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Segment sizes on every run date, from one table that was published before its newest date was built."""
-    catalog = _catalog_over_bronze(spark, folder, DIM_USERS_MODEL)
-    staged = backfill(catalog.lake, models=models_of(SILVER))
-    staged.raise_on_failure()
-    for days in (staged.built[:-1], staged.built[-1:]):
-        build_models(catalog.lake, [DIM_USERS_MODEL], days)
-        catalog.publish()
+    catalog = _empty_catalog(spark, folder, DIM_USERS_MODEL)
+    days = buildable_dates(catalog.lake)
+    _build_and_publish(catalog, days[:-1])
+    _build_and_publish(catalog, days[-1:])
     return AnalystSession(catalog).query(SEGMENTS_OVER_TIME)
 
 

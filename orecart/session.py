@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 from typing import TypeVar
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orecart.schemas import SNAPSHOT_DATE
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,6 +28,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Parquet written by pandas holds nanosecond times, which Spark otherwise refuses to open.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # A task seldom holds more than a few run dates, and can then write them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -49,6 +54,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def date_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    """One row for each of ``days``, as ``snapshot_date``."""
+    return small_frame(spark, [(day,) for day in days], f"{SNAPSHOT_DATE} date")
+
+
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``. Columns are matched by name, and are null in a part that lacks them."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -6,6 +6,7 @@ scratch storage, so they can be run at any time without touching a real one.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from orecart.models.silver import stage_orders, stage_users
 from orecart.schemas import ORDER_LOADS, ORDERS, USER_LOADS, USERS
 from orecart.session import for_each
+from orecart.sources.archive import Archive, ArchivedLake, with_earlier_loads
 from orecart.sources.exports import ParquetSource
 from orecart.sources.lake import DEFAULT_ENVIRONMENT, Lake, run_dates
 from orecart.sources.scratch import scratch_folder
@@ -77,11 +79,28 @@ class ShopExport:
         """An old load of ``users`` or ``orders``, with whatever types its files have."""
         return self.source.read(TableSpec(f"legacy_{table}"))
 
+    def todays_lake(self) -> Lake:
+        """A fresh lake whose bronze shows today's tables as the snapshots of the run date."""
+        tables = {"users": self.users, "orders": self.orders}
+        archives = {name: Archive.of_snapshot(rows, RUN_DATE) for name, rows in tables.items()}
+        return ArchivedLake(scratch_lake(self.spark), archives)
+
+    def snapshot_lake(self, *tables: str) -> Lake:
+        """A fresh lake whose bronze shows the full loads of the named tables, or of both."""
+        return self._lake_over(self.snapshots, tables)
+
+    def increment_lake(self, *tables: str) -> Lake:
+        """A fresh lake whose bronze shows the incremental loads of the named tables, or of both."""
+        return self._lake_over({"users": self.user_increments, "orders": self.order_increments}, tables)
+
     def shared_dates(self) -> list[date]:
         """The run dates for which both tables have a full load, oldest first."""
         users, orders = for_each(self.spark, run_dates, self.snapshots.values())
         return sorted(set(users) & set(orders))
 
+    def _lake_over(self, loads: Mapping[str, DataFrame], tables: Sequence[str]) -> Lake:
+        return with_earlier_loads(scratch_lake(self.spark), {name: loads[name] for name in tables or loads})
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orecart.schemas import SNAPSHOT_DATE, with_run_date
-from orecart.session import for_each, small_frame
+from orecart.session import for_each, small_frame, stacked
 from orecart.sources.lake import DatedTable
 
 log = logging.getLogger(__name__)
@@ -56,7 +55,7 @@ def read_conformed(table: DatedTable, wanted: T.StructType, days: Sequence[date]
         for scan in table.scans(stored)
     ]
     nothing = small_frame(table.spark, [], with_run_date(wanted))
-    return ConformedHistory(reduce(DataFrame.unionByName, parts, nothing), changes)
+    return ConformedHistory(stacked([nothing, *parts]), changes)
 
 
 def _changes(day: date, stored: T.StructType, wanted: T.StructType) -> list[ColumnChange]:
@@ -66,7 +65,8 @@ def _changes(day: date, stored: T.StructType, wanted: T.StructType) -> list[Colu
         for column in wanted
         if found.get(column.name) != column.dataType.simpleString()
     ]
-    return changes + [ColumnChange(day, name, "added", kind) for name, kind in found.items() if name not in wanted.names]
+    added = [name for name in found if name not in wanted.names]
+    return changes + [ColumnChange(day, name, "added", found[name]) for name in added]
 
 
 def _conformed(stored: T.StructType, wanted: T.StructField) -> Column:

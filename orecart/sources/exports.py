@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,13 @@ from orecart.tables import TableSpec
 class Source(Protocol):
     """Anything that can present a source table as a DataFrame."""
 
-    def read(self, table: TableSpec) -> DataFrame:
-        """Every row and column of ``table``, with the source's own types."""
+    def read(self, table: TableSpec, since: datetime | None = None) -> DataFrame:
+        """Every row and column of ``table``, with the source's own types.
+
+        Args:
+            since: Says that the caller is going to keep only rows with a later time. A source may
+                divide its work accordingly, but leaves the filtering to the caller.
+        """
 
 
 @dataclass(frozen=True)
@@ -30,5 +36,5 @@ class ParquetSource:
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, table: TableSpec) -> DataFrame:
+    def read(self, table: TableSpec, since: datetime | None = None) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{self.file_names.get(table.name, table.name)}.parquet")

@@ -74,7 +74,8 @@ class KeyedTable:
 
     def preview(self, changes: DataFrame) -> DataFrame:
         """The table as it would be after :meth:`upsert`."""
-        return self._apply(self.read(changes.drop(REMOVED).schema), changes)
+        rows = self.read(changes.drop(REMOVED).schema)
+        return without_keys(rows, changes, self.keys).unionByName(_kept(changes))
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, all or nothing. The first call creates the table and fixes its columns.
@@ -123,12 +124,8 @@ class KeyedTable:
             return base
         change_schema = extended(schema, **{REMOVED: BooleanType(), _VERSION: LongType()})
         changes = self.spark.read.schema(change_schema).parquet(*folders)
-        if len(folders) > 1:
-            changes = latest_per_key(changes, self.keys, [_VERSION])
-        return self._apply(base, changes.drop(_VERSION))
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return without_keys(rows, changes, self.keys).unionByName(_kept(changes))
+        newest = latest_per_key(changes, self.keys, [_VERSION]) if len(folders) > 1 else changes
+        return without_keys(base, changes, self.keys).unionByName(_kept(newest.drop(_VERSION)))
 
 
 def _kept(changes: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ replaces its receipt too, so a write that stops halfway is never mistaken for a
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -23,10 +23,12 @@ from pyspark.sql.types import IntegerType, StructType
 
 from orecart.errors import ConfigError, MissingSnapshot
 from orecart.schemas import SNAPSHOT_DATE, extended, require_columns
-from orecart.session import for_each
+from orecart.session import for_each, stacked
 from orecart.sources.files import Files
 from orecart.tables import folder_name
 
+log = logging.getLogger(__name__)
+
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 DEFAULT_ENVIRONMENT = "dev"
 # The folder that names the source system.
@@ -49,7 +51,7 @@ def date_parts(day: Column) -> dict[str, Column]:
 
 def with_date_parts(rows: DataFrame) -> DataFrame:
     """Replace ``snapshot_date`` by the partition columns."""
-    _reject_date_parts(rows.columns)
+    _reject_date_parts(name for name in rows.columns if name != SNAPSHOT_DATE)
     return rows.withColumns(date_parts(F.col(SNAPSHOT_DATE))).drop(SNAPSHOT_DATE)
 
 
@@ -61,9 +63,12 @@ def read_dated_folders(spark: SparkSession, root: str, schema: StructType, folde
     return rows.withColumn(SNAPSHOT_DATE, F.make_date(*DATE_PARTS)).drop(*DATE_PARTS)
 
 
+def _date_part_clashes(columns: Iterable[str]) -> list[str]:
+    return [name for name in columns if name.lower() in (*DATE_PARTS, SNAPSHOT_DATE)]
+
+
 def _reject_date_parts(columns: Iterable[str]) -> None:
-    clashes = [name for name in columns if name.lower() in DATE_PARTS]
-    if clashes:
+    if clashes := _date_part_clashes(columns):
         raise ConfigError(f"column(s) {', '.join(clashes)} clash with the date folders; use one date at a time")
 
 
@@ -123,10 +128,6 @@ class Lake:
         if "{environment}" not in self._template or "{layer}" not in self._template:
             raise ConfigError(f"the root template {root!r} must name both {{environment}} and {{layer}}")
 
-    def in_environment(self, environment: str) -> Lake:
-        """The same lake layout in another environment."""
-        return Lake(self.spark, self.root, environment, self.domain, self.attempt)
-
     def layer_root(self, layer: str) -> str:
         return self._template.format(environment=self.environment, layer=layer_name(layer))
 
@@ -187,6 +188,11 @@ class DatedTable:
             raise MissingSnapshot(f"{self.layer} table {self.name} is not complete for {day}")
         return receipt
 
+    def has_notes(self, day: date, notes: Mapping[str, Any]) -> bool:
+        """Whether the date is complete and was written with these ``notes``, such as those of :func:`built_from`."""
+        receipt = self.receipt(day)
+        return receipt is not None and receipt.notes == notes
+
     def folder_dates(self, start: date | None = None, end: date | None = None) -> list[date]:
         """The dates from ``start`` through ``end`` that have a folder, complete or not."""
         paths = self._files.glob(f"{self.root}/year=*/month=*/day=*")
@@ -224,7 +230,7 @@ class DatedTable:
             for scan in scans:
                 require_columns(scan, columns)
             scans = [scan.select(*columns, SNAPSHOT_DATE) for scan in scans]
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+        return stacked(scans)
 
     def scans(self, schemas: Mapping[date, StructType]) -> list[DataFrame]:
         """One scan with ``snapshot_date`` for each set of dates that share a schema."""
@@ -239,43 +245,33 @@ class DatedTable:
         self.mark_complete(day, rows.schema, notes)
 
     def write_unmarked(self, day: date, rows: DataFrame) -> DataFrame:
-        """Replace one date and return what was stored, to be examined before :meth:`mark_complete`."""
-        self._void_receipt(day)
-        rows.write.parquet(self.path(day), mode="overwrite", compression="snappy")
+        """Replace one date and return what was stored, to be examined before :meth:`mark_complete`.
+
+        A complete date stays readable while its replacement is computed, and survives if that fails.
+        """
+        if self.receipt(day) and not _date_part_clashes(rows.columns):
+            self._swap_in([day], rows.withColumn(SNAPSHOT_DATE, F.lit(day)))
+        else:
+            self._overwrite(day, rows)
         return self._read_folder(day, rows.schema)
 
     def write_dates(
         self, days: Sequence[date], rows: DataFrame, notes: Mapping[date, Mapping[str, Any]] | None = None
     ) -> None:
         """Replace ``days`` in a single job, each by the rows that carry it as ``snapshot_date``."""
-        notes = notes or {}
-        if len(days) <= 1:
-            for day in days:
-                self.write(day, rows.where(F.col(SNAPSHOT_DATE) == day).drop(SNAPSHOT_DATE), notes.get(day))
-            return
-
-        # Spark swaps in only the dates that have rows. Once every existing folder holds a receipt file,
-        # void or not, a file that survives the write shows that its date has no rows and must be emptied.
-        for day in days:
-            if self.receipt(day) is None:
-                self._void_receipt(day)
-        writer = with_date_parts(rows.where(F.col(SNAPSHOT_DATE).isin(*days))).write
-        writer.option("partitionOverwriteMode", "DYNAMIC").parquet(
-            self.root, mode="overwrite", partitionBy=list(DATE_PARTS), compression="snappy"
-        )
-        no_rows = rows.drop(SNAPSHOT_DATE).limit(0)
-
-        def finish(day: date) -> None:
-            if self._files.exists(self._receipt_path(day)) or not self._files.exists(self.path(day)):
-                self.write_unmarked(day, no_rows)
-            self.mark_complete(day, no_rows.schema, notes.get(day))
-
-        for_each(self.spark, finish, days)
+        wanted = rows.where(F.col(SNAPSHOT_DATE).isin(*days))
+        undated = wanted.drop(SNAPSHOT_DATE)
+        if len(days) > 1:
+            self._swap_in(days, wanted)
+        elif days:
+            self.write_unmarked(days[0], undated)
+        for_each(self.spark, lambda day: self.mark_complete(day, undated.schema, (notes or {}).get(day)), days)
 
     def mark_complete(self, day: date, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
         """Let readers see the date. A bronze date is also announced to whoever watches for arrivals."""
         receipt = Receipt(uuid4().hex, schema.jsonValue(), self.lake.attempt, dict(notes or {}))
         self._files.write_json(self._receipt_path(day), asdict(receipt))
+        log.info("%s table %s is complete for %s", self.layer, self.name, day)
         if self.layer == BRONZE:
             notice = f"{self.lake.control_path(BRONZE, 'arrivals')}/{receipt.write_id}.json"
             self._files.publish_json(notice, {"table_name": self.name, SNAPSHOT_DATE: day.isoformat()})
@@ -287,6 +283,23 @@ class DatedTable:
         if self._files.exists(self.path(day)):
             self._files.write_json(self._receipt_path(day), None)
 
+    def _overwrite(self, day: date, rows: DataFrame) -> None:
+        self._void_receipt(day)
+        rows.write.parquet(self.path(day), mode="overwrite", compression="snappy")
+
+    def _swap_in(self, days: Sequence[date], rows: DataFrame) -> None:
+        """Let Spark write beside the table and exchange the folders of ``days`` once its job has succeeded."""
+        # Spark exchanges only the dates that have rows. Once every existing folder holds a receipt file,
+        # void or not, a file that survives the write shows that its date has no rows and must be emptied.
+        for day in days:
+            if self.receipt(day) is None:
+                self._void_receipt(day)
+        writer = with_date_parts(rows).write.option("partitionOverwriteMode", "DYNAMIC")
+        writer.parquet(self.root, mode="overwrite", partitionBy=list(DATE_PARTS), compression="snappy")
+        for day in days:
+            if self._files.exists(self._receipt_path(day)) or not self._files.exists(self.path(day)):
+                self._overwrite(day, rows.drop(SNAPSHOT_DATE).limit(0))
+
     def _read_folder(self, day: date, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path(day))
 
@@ -294,3 +307,8 @@ class DatedTable:
         if len(days) == 1:
             return self._read_folder(days[0], schema).withColumn(SNAPSHOT_DATE, F.lit(days[0]))
         return read_dated_folders(self.spark, self.root, schema, [self.path(day) for day in days])
+
+
+def built_from(day: date, *inputs: DatedTable) -> dict[str, Any]:
+    """Notes that name the present writes of ``inputs``. They stop matching once one of those is written again."""
+    return {"inputs": {table.name: table.require(day).write_id for table in inputs}}

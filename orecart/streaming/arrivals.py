@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orecart.plans.backfill import build_dates, missing_inputs
 from orecart.plans.layers import is_ready
-from orecart.plans.totals import table_totals
+from orecart.plans.totals import totals_by_date
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import small_frame
 from orecart.sources.lake import BRONZE, GOLD, Lake, run_dates
@@ -47,10 +46,9 @@ class ArrivalWatcher(StreamJob):
             for day, lacking in missing_inputs(lake).items()
         }
         built = [day for day, state in states.items() if state == "built"]
-        dimension = table_totals(lake.gold("dim_users"), built).select(SNAPSHOT_DATE, F.col("row_count").alias("dim_rows"))
-        fact = table_totals(lake.gold("fct_daily_sales"), built).toDF(SNAPSHOT_DATE, "fact_rows", "total_revenue")
+        gold = totals_by_date(lake, built, {"dim_rows": "dim_users", "fact_rows": "fct_daily_sales"})
         dates = small_frame(self.spark, states.items(), f"{SNAPSHOT_DATE} date, state string")
-        return dates.join(dimension, SNAPSHOT_DATE, "left").join(fact, SNAPSHOT_DATE, "left")
+        return dates.join(gold, SNAPSHOT_DATE, "left")
 
     def _build(self, notices: DataFrame, _number: int) -> None:
         announced = run_dates(notices)

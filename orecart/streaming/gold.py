@@ -23,9 +23,10 @@ from orecart.functions.times import SECOND, micros, micros_between
 from orecart.models.gold import ADDITIVE_MEASURES, DISTINCT_COUNTS, additive_measures, fact_columns
 from orecart.models.silver import stage_orders
 from orecart.operators.compare import with_keys
-from orecart.operators.latest import latest_per_key, newest_versions, superseding
-from orecart.operators.sessions import merge_spans
+from orecart.operators.latest import superseding
+from orecart.operators.sessions import session_parts
 from orecart.schemas import DAILY_SALES, ORDER_LOADS, ORDERS, USERS
+from orecart.session import stacked
 from orecart.sources.keyed import REMOVED, KeyedTable
 from orecart.sources.lake import GOLD
 from orecart.sources.scratch import materialize
@@ -87,8 +88,7 @@ class CustomerSegments(UpsertJob):
         orders = KeyedTable(self.spark, self.lake.control_path(self.layer, f"state/{self.name}"), ["order_id"])
         if orders.has_batch(number):
             return
-        arrived = materialize(newest_versions(batch, ORDERS_TABLE))
-        pairs = materialize(superseding(orders.read(ORDER_LOADS), arrived, ORDERS_TABLE))
+        pairs = materialize(superseding(orders.read(ORDER_LOADS), batch, ORDERS_TABLE))
         added, withdrawn = (pairs.dropna(subset=side).select("order_id", f"{side}.*") for side in ("new", "old"))
         effects = self._effects(added, 1).unionByName(self._effects(withdrawn, -1))
 
@@ -163,25 +163,31 @@ class OrderSessions(UpsertJob):
     def read(self) -> DataFrame:
         return super().read().withColumn("revenue", as_double("revenue"))
 
-    def _merge(self, spans: DataFrame) -> DataFrame:
-        totals = F.sum("order_rows").alias("order_rows"), money_sum("revenue").alias("revenue")
-        return merge_spans(spans, "user_id", self.gap, *totals)
-
     def _changed_sessions(self, spans: DataFrame) -> DataFrame:
-        if self.stored.head() is None:
-            return self._merge(spans)
-        arrived = materialize(self._merge(spans))
-        reach = arrived.groupBy("user_id").agg(
+        totals = (
+            F.sum("order_rows").alias("order_rows"),
+            money_sum("revenue").alias("revenue"),
+            F.bool_or("has_news").alias("has_news"),
+        )
+        near = self._stored_near(spans).withColumn("stored_start", F.col("session_start"))
+        both = stacked([spans.withColumn("has_news", F.lit(True)), near])
+        parts = session_parts(both, "user_id", self.gap, *totals, F.max("stored_start").alias("stored_start"))
+
+        # A stored session that now belongs to one with an earlier start also leaves a mark under its old key.
+        is_absorbed = F.col("stored_start") != F.col("session_start")
+        marks = F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False]))
+        marked = parts.withColumn(REMOVED, F.explode(marks))
+        start = F.when(F.col(REMOVED), F.col("stored_start")).otherwise(F.col("session_start")).alias("session_start")
+        sessions = marked.groupBy("user_id", start, REMOVED).agg(F.max("session_end").alias("session_end"), *totals)
+        return sessions.where(F.col("has_news") | F.col(REMOVED)).drop("has_news")
+
+    def _stored_near(self, spans: DataFrame) -> DataFrame:
+        reach = spans.groupBy("user_id").agg(
             (F.min("session_start") - F.lit(self.gap)).alias("earliest"),
             (F.max("session_end") + F.lit(self.gap)).alias("latest"),
         )
         is_near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        near = self.stored.read().join(reach, "user_id").where(is_near).drop("earliest", "latest")
-
-        # Every session that took part is removed, unless a merged one starts at the same moment.
-        merged = self._merge(near.unionByName(arrived)).withColumn("stays", F.lit(True))
-        outcome = latest_per_key(merged.unionByName(near.withColumn("stays", F.lit(False))), self.keys, ["stays"])
-        return outcome.withColumn(REMOVED, ~F.col("stays")).drop("stays")
+        return self.stored.read(self.schema).join(reach, "user_id").where(is_near).drop("earliest", "latest")
 
 
 class FirstDayOrders(StreamJob):

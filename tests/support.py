@@ -68,7 +68,7 @@ class FrameSource:
 
     tables: dict
 
-    def read(self, table):
+    def read(self, table, since=None):
         return self.tables[table.name]
 
 

@@ -103,8 +103,8 @@ def test_a_base_is_ignored_once_one_of_its_loads_lands_again(spark, lake):
 
 def test_readers_do_not_switch_to_a_base_that_lost_an_order(spark, lake, monkeypatch):
     land_history(lake, {"orders": orders_frame(spark, LOADS)})
-    expected, fold = current_orders(lake), compaction.newest_versions
-    monkeypatch.setattr(compaction, "newest_versions", lambda *given: fold(*given).where("order_id <> 3"))
+    expected, fold = current_orders(lake), compaction.fold_loads
+    monkeypatch.setattr(compaction, "fold_loads", lambda *given: fold(*given).where("order_id <> 3"))
     with pytest.raises(ChecksFailed):
         compact_loads(lake, ORDERS_TABLE, TUESDAY)
     assert current_orders(lake) == expected
