@@ -70,7 +70,8 @@ def cohort_retention(orders: DataFrame, users: DataFrame) -> DataFrame:
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
 
     # One row per buyer and month, so that the heaviest buyer is as cheap to join as any.
-    monthly = orders.groupBy("user_id", period_start("order_date", "month").alias("month")).agg(revenue().alias("spent"))
+    month = period_start("order_date", "month").alias("month")
+    monthly = orders.groupBy("user_id", month).agg(revenue().alias("spent"))
     aged = monthly.join(members, "user_id").withColumn("month_offset", months_apart("cohort_month", "month"))
     cells = (
         aged.where(F.col("month_offset") >= 0)

@@ -50,7 +50,9 @@ class Moments(NamedTuple):
     def limits(self, deviations: int) -> tuple[int, int]:
         """The part of the present range that lies within so many standard deviations of the mean."""
         reach = isqrt(deviations**2 * (self.rows * self.squares - self.total**2))
-        return max(self.lowest, -((reach - self.total) // self.rows)), min(self.highest, (self.total + reach) // self.rows)
+        # The mean less and plus the reach, each rounded inwards to a whole cent.
+        low, high = -((reach - self.total) // self.rows), (self.total + reach) // self.rows
+        return max(self.lowest, low), min(self.highest, high)
 
 
 def plausible_ranges(orders: DataFrame, deviations: int = OUTLIER_DEVIATIONS) -> DataFrame:
@@ -61,7 +63,8 @@ def plausible_ranges(orders: DataFrame, deviations: int = OUTLIER_DEVIATIONS) ->
     limits follow from those in whole-number arithmetic, so an amount on the limit is never misjudged.
     """
     month = period_start("order_date", "month").alias("order_month")
-    histogram = materialize(orders.dropna(subset="order_amount").groupBy(month, cents("order_amount").alias("cents")).count())
+    priced = orders.dropna(subset="order_amount")
+    histogram = materialize(priced.groupBy(month, cents("order_amount").alias("cents")).count())
 
     shrinking = _moments(histogram)
     sizes = {month: moments.rows for month, moments in shrinking.items()}

@@ -71,7 +71,8 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
     values = buyers.select(*(merit.cast(MONEY_TOTAL).alias(score) for score, merit in merits.items()))
     histogram = values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
     steps = {f"step_{level}": rank_at(level, SCORE_LEVELS) for level in range(1, SCORE_LEVELS)}
-    bounds = {row.score: [row[step] for step in steps] for row in values_at_ranks(histogram, ["score"], "merit", steps).collect()}
+    found = values_at_ranks(histogram, ["score"], "merit", steps).collect()
+    bounds = {row.score: [row[step] for step in steps] for row in found}
 
     lowest = F.lit(1).cast("long")
     scores = {

@@ -55,15 +55,12 @@ def value_quantiles(orders: DataFrame) -> DataFrame:
     sketched = priced.groupBy(*keys).agg(
         F.count("*").alias("order_rows"), F.kll_sketch_agg_bigint(cents("order_amount"), KLL_SIZE).alias("sketch")
     )
-    return sketched.select(
-        *keys,
-        "order_rows",
-        *(from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(q))).alias(name) for name, q in QUANTILES.items()),
-    )
+    estimates = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return sketched.select(*keys, "order_rows", *(from_cents(value).alias(name) for name, value in estimates.items()))
 
 
 def heavy_buyers(orders: DataFrame, share: float = 0.003) -> DataFrame:
-    """The buyers estimated to hold at least ``share`` of a run date's orders, in one pass without a shuffle by buyer."""
+    """The buyers estimated to hold at least ``share`` of a run date's orders, without a shuffle by buyer."""
     # No more buyers than this can reach the share, even allowing for the sketch's error.
     places = min(int(2 / share), TRACKED_BUYERS)
     leaders = F.call_function("approx_top_k", F.col("user_id"), F.lit(places), F.lit(TRACKED_BUYERS))

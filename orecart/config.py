@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from orecart.errors import ConfigError
+from orecart.sources.archive import with_earlier_loads
 from orecart.sources.database import DatabaseSource
 from orecart.sources.exports import ParquetSource, Source
 from orecart.sources.lake import DEFAULT_DOMAIN, DEFAULT_ENVIRONMENT, Lake
@@ -22,10 +23,15 @@ from orecart.tables import SHOP_TABLES, TableSpec
 class Config:
     """One deployment of the pipeline.
 
+    In ``root``, ``environment``, ``source`` and ``archives``, ``${NAME}`` or ``${NAME:-default}`` stands
+    for an environment variable, which keeps secrets out of the file.
+
     Attributes:
         source: The arguments of a :class:`ParquetSource` if it names a ``folder``, else those of a
-            :class:`DatabaseSource`. ``${NAME}`` stands for an environment variable, which keeps secrets
-            out of the file.
+            :class:`DatabaseSource`.
+        archives: For a table name, the Parquet path of earlier loads that bronze shows without copying them.
+        marts: The built-in marts that this deployment builds and serves.
+        sql_marts: Its own marts, each a Spark SQL statement under the name of its table.
     """
 
     root: str
@@ -33,11 +39,18 @@ class Config:
     domain: str = DEFAULT_DOMAIN
     source: Mapping[str, Any] = field(default_factory=dict, repr=False)
     tables: tuple[TableSpec, ...] = SHOP_TABLES
+    archives: Mapping[str, str] = field(default_factory=dict)
+    marts: Sequence[str] = ()
+    sql_marts: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if len({table.name for table in self.tables}) < len(self.tables):
             raise ConfigError("a table is listed twice")
 
+    @property
+    def mart_names(self) -> list[str]:
+        return [*self.marts, *self.sql_marts]
+
     @classmethod
     def load(cls, path: str) -> Config:
         """Read a TOML file."""
@@ -51,15 +64,21 @@ class Config:
             raise ConfigError(f"cannot use {path}: {error}") from error
 
     def table(self, name: str) -> TableSpec:
+        """The entry of one source table."""
         for table in self.tables:
             if table.name == name:
                 return table
         raise ConfigError(f"no table {name} is configured")
 
     def open_lake(self, spark: SparkSession, environment: str | None = None, attempt: int = 1) -> Lake:
-        return Lake(spark, self.root, environment or self.environment, self.domain, attempt)
+        """The lake of the configured environment or of the given one."""
+        environment = environment or _with_environment(self.environment)
+        lake = Lake(spark, _with_environment(self.root), environment, self.domain, attempt)
+        archived = {name: spark.read.parquet(_with_environment(path)) for name, path in self.archives.items()}
+        return with_earlier_loads(lake, archived) if archived else lake
 
     def open_source(self, spark: SparkSession) -> Source:
+        """The source. Its secrets are looked up only now, so jobs that do not read it need none."""
         settings = _with_environment(dict(self.source))
         try:
             if "folder" in settings:
@@ -71,10 +90,12 @@ class Config:
 
 def _with_environment(value: Any) -> Any:
     def variable(match: re.Match) -> str:
-        if not os.environ.get(match[1]):
-            raise ConfigError(f"the environment variable {match[1]} is not set")
-        return os.environ[match[1]]
+        name, default = match.groups()
+        text = os.environ.get(name) or default
+        if text is None:
+            raise ConfigError(f"the environment variable {name} is not set")
+        return text
 
     if isinstance(value, dict):
         return {key: _with_environment(item) for key, item in value.items()}
-    return re.sub(r"\$\{(\w+)\}", variable, value) if isinstance(value, str) else value
+    return re.sub(r"\$\{(\w+)(?::-([^}]*))?\}", variable, value) if isinstance(value, str) else value

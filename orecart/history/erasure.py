@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orecart.errors import ChecksFailed
+from orecart.errors import ChecksFailed, ConfigError
 from orecart.functions.sales import or_zero
 from orecart.operators.skew import lookup
 from orecart.schemas import SNAPSHOT_DATE
-from orecart.session import for_each, small_frame
+from orecart.session import for_each, small_frame, stacked
+from orecart.sources.archive import ArchivedLake
 from orecart.sources.lake import BRONZE, DatedTable, Lake
 from orecart.sources.scratch import materialize, scratch_folder
 
@@ -31,24 +32,48 @@ class Exposure(NamedTuple):
     rows_affected: int
 
 
-def erase_deleted_accounts(lake: Lake, current_users: DataFrame) -> list[Exposure]:
+def erase_deleted_accounts(lake: Lake, current_users: DataFrame, dry_run: bool = False) -> list[Exposure]:
     """Erase every user id that bronze has and ``current_users`` lacks, rewriting only the dates that hold one.
 
     The job can be restarted at any point. Orders are done first, because the user rows are what says
     which ids to erase.
+
+    Args:
+        dry_run: Only count what would be erased. Erasure cannot be undone, and an extract that is
+            incomplete by mistake looks just like many deleted accounts.
     """
+    if isinstance(lake, ArchivedLake):
+        raise ConfigError("archives are never changed; land their loads in the lake before erasing accounts")
     users, orders = tables = lake.bronze("users"), lake.bronze("orders")
-    for table in tables:
-        _finish_rewrite(table)
+    if not dry_run:
+        for table in tables:
+            _finish_rewrite(table)
     stored_ids = _user_ids(users, users.dates()).select("user_id").dropna().distinct()
     erased = materialize(stored_ids.join(current_users.select("user_id").distinct(), "user_id", "left_anti"))
-    found = dict(zip(tables, for_each(lake.spark, lambda table: _exposure(table, table.dates(), erased), tables)))
-
-    for table, clean in ((orders, _without_buyer), (users, _without_rows)):
-        days = [exposure.snapshot_date for exposure in found[table] if exposure.rows_affected]
-        if days:
-            _rewrite(table, days, erased, clean)
-    return [exposure for table in tables for exposure in found[table]]
+    in_users, in_orders = for_each(lake.spark, lambda table: _exposure(table, table.dates(), erased), tables)
+
+    if not dry_run:
+        _rewrite(orders, in_orders, erased, _without_buyer)
+        _rewrite(users, in_users, erased, _without_rows)
+    return in_users + in_orders
+
+
+def erasure_report(lake: Lake, exposures: Sequence[Exposure]) -> DataFrame:
+    """Each date of both tables as it was before an erasure, and as it is stored now."""
+    keys = ["table_name", SNAPSHOT_DATE]
+    stored = stacked(
+        _user_ids(table, table.dates()).withColumn("table_name", F.lit(table.name))
+        for table in map(lake.bronze, ("users", "orders"))
+    )
+    after = stored.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_if(F.isnull("user_id")).alias("nulls"))
+    schema = f"table_name string, {SNAPSHOT_DATE} date, rows_before bigint, rows_affected bigint"
+    before = small_frame(lake.spark, exposures, schema)
+    return before.join(after, keys, "left").select(
+        *before.columns,
+        or_zero("rows").alias("rows_after"),
+        or_zero("nulls").alias("null_user_rows"),
+        (F.col("rows_affected") > 0).alias("rewritten"),
+    )
 
 
 def _without_buyer(orders: DataFrame, erased: DataFrame) -> DataFrame:
@@ -75,8 +100,14 @@ def _exposure(table: DatedTable, days: Sequence[date], erased: DataFrame) -> lis
 
 
 def _rewrite(
-    table: DatedTable, days: list[date], erased: DataFrame, clean: Callable[[DataFrame, DataFrame], DataFrame]
+    table: DatedTable,
+    exposures: Sequence[Exposure],
+    erased: DataFrame,
+    clean: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
+    days = [exposure.snapshot_date for exposure in exposures if exposure.rows_affected]
+    if not days:
+        return
     # Bronze cannot be rebuilt from anything, so the clean copy is safely stored before a date is replaced.
     copy = scratch_folder(table.spark, f"erasure-{table.name}")
     clean(table.read_dates(days), erased).write.parquet(copy)

@@ -5,23 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orecart.functions.sales import or_zero
-from orecart.functions.text import lower_case
 from orecart.history import changes
-from orecart.history.erasure import erase_deleted_accounts
+from orecart.history.erasure import erase_deleted_accounts, erasure_report
+from orecart.history.recording import changes_table, record_changes, user_states
 from orecart.history.snapshots import pending_aging, snapshot_sizes, with_segment_as_of
 from orecart.history.versions import VersionHistory
 from orecart.models.gold import customer_spend
 from orecart.models.silver import stage_orders
-from orecart.operators.latest import versions_per_date
 from orecart.plans.ingest import land_history
 from orecart.schemas import ORDER_LOADS, SNAPSHOT_DATE
 from orecart.session import small_frame
 from orecart.shop import ShopExport, scratch_lake
 from orecart.sources.lake import run_dates
-from orecart.tables import ORDERS_TABLE, USERS_TABLE
+from orecart.tables import ORDERS_TABLE, USERS_TABLE, TableSpec
 
 HISTORY_START, HISTORY_END = date(2025, 6, 30), date(2026, 8, 3)
 
@@ -37,23 +34,32 @@ def read_order_history(
     return snapshot_sizes(bronze.read_dates(days) if days else small_frame(spark, [], ORDER_LOADS))
 
 
+def _stored_changes(shop: ShopExport, table: TableSpec) -> DataFrame:
+    lake = shop.snapshot_lake(table.name)
+    days = record_changes(lake, table)
+    if not days:
+        return changes.change_feed(shop.snapshots[table.name], table, days)
+    feed = changes_table(lake, table).read_dates(days)
+    return feed.select(SNAPSHOT_DATE, *feed.drop(SNAPSHOT_DATE).columns)
+
+
 def order_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the inserts, updates and deletes between consecutive order snapshots."""
-    snapshots = ShopExport(spark, folder).order_snapshots
-    days, stored = run_dates(snapshots), scratch_lake(spark).silver("orders_changes")
-    feed = changes.change_feed(snapshots, ORDERS_TABLE, days)
-    stored.write_dates(days, feed)
-    return stored.read_dates(days).select(*feed.columns) if days else feed
+    return _stored_changes(ShopExport(spark, folder), ORDERS_TABLE)
+
+
+def user_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the sign-ups, edits and deletions between consecutive user snapshots."""
+    return _stored_changes(ShopExport(spark, folder), USERS_TABLE)
 
 
 def user_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of every user with its validity. An address that only changes case is no new version."""
+    """Every version of every user with its validity, after merging the newest date into the stored history."""
     snapshots = ShopExport(spark, folder).user_snapshots
-    states = versions_per_date(snapshots, USERS_TABLE).withColumn("email", lower_case("email"))
-    days, history = run_dates(snapshots), VersionHistory(scratch_lake(spark), USERS_TABLE)
-    history.start(states, days[:-1])
-    for day in days[-1:]:
-        history.merge(states, day)
+    states, days = user_states(snapshots), run_dates(snapshots)
+    history = VersionHistory(scratch_lake(spark), USERS_TABLE)
+    history.extend(states, days[:-1])
+    history.extend(states, days[-1:])
     return history.read()
 
 
@@ -91,18 +97,4 @@ def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
     """Erase deleted accounts from a stored copy of all snapshots; report each date before and after."""
     shop, lake = ShopExport(spark, folder), scratch_lake(spark)
     land_history(lake, shop.snapshots)
-    exposures = erase_deleted_accounts(lake, shop.users)
-
-    keys = ["table_name", SNAPSHOT_DATE]
-    heading = f"table_name string, {SNAPSHOT_DATE} date"
-    stored = small_frame(spark, [], f"{heading}, user_id bigint")
-    for table in map(lake.bronze, {exposure.table_name for exposure in exposures}):
-        stored = stored.unionByName(table.read_dates(table.dates(), ["user_id"]).withColumn("table_name", F.lit(table.name)))
-    after = stored.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_if(F.isnull("user_id")).alias("nulls"))
-    before = small_frame(spark, exposures, f"{heading}, rows_before bigint, rows_affected bigint")
-    return before.join(after, keys, "left").select(
-        *before.columns,
-        or_zero("rows").alias("rows_after"),
-        or_zero("nulls").alias("null_user_rows"),
-        (F.col("rows_affected") > 0).alias("rewritten"),
-    )
+    return erasure_report(lake, erase_deleted_accounts(lake, shop.users))

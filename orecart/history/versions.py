@@ -25,6 +25,7 @@ def versions_of(states: DataFrame, table: TableSpec, days: Sequence[date]) -> Da
     """The versions found in the ``states`` of the sorted ``days``. A key's window has one row per date."""
     values = table.value_columns(states.columns)
     following = small_frame(states.sparkSession, zip(days, [*days[1:], None]), f"{SNAPSHOT_DATE} date, _next date")
+    # One row per run date.
     dated = states.join(F.broadcast(following), SNAPSHOT_DATE)
 
     in_order = Window.partitionBy(table.key).orderBy(SNAPSHOT_DATE)
@@ -43,19 +44,28 @@ class VersionHistory:
 
     def __init__(self, lake: Lake, table: TableSpec):
         self.table = table
-        self.stored = KeyedTable(lake.spark, lake.table_path(SILVER, f"{table.name}_versions"), [table.key, "valid_from"])
+        path = lake.table_path(SILVER, f"{table.name}_versions")
+        self.stored = KeyedTable(lake.spark, path, [table.key, "valid_from"])
 
     def read(self) -> DataFrame:
         return self.stored.read()
 
-    def start(self, states: DataFrame, days: Sequence[date]) -> None:
-        """Begin the history with many past dates at once."""
-        self.stored.upsert(versions_of(states, self.table, days))
+    def uncovered(self, days: Sequence[date]) -> list[date]:
+        """Those of ``days`` that lie after the last date that was merged."""
+        head = self.stored.head()
+        return [day for day in days if head is None or day.toordinal() > head.batch]
+
+    def extend(self, states: DataFrame, days: Sequence[date]) -> None:
+        """Add the sorted ``days``: all in one job if the history is new, else one after the other."""
+        if self.stored.head() is None:
+            self.stored.upsert(versions_of(states, self.table, days), days[-1].toordinal() if days else None)
+        for day in self.uncovered(days):
+            self.merge(states, day)
 
     def merge(self, states: DataFrame, day: date) -> None:
         """Close the versions that end on ``day`` and open those that begin. Doing it again changes nothing."""
         if self.stored.head() is None:
-            self.start(states, [day])
+            self.extend(states, [day])
             return
         key, values = self.table.key, self.table.value_columns(states.columns)
         today = states.where(F.col(SNAPSHOT_DATE) == day).select(key, *values)
@@ -71,4 +81,5 @@ class VersionHistory:
             .withField("version_no", F.coalesce("old.version_no", F.lit(0)) + 1)
         )
         changed = pairs.where(~(is_open & present) | differs(values))
-        self.stored.upsert(changed.select(key, F.inline(F.array_compact(F.array(F.when(is_open, closed), opened)))))
+        versions = F.array_compact(F.array(F.when(is_open, closed), opened))
+        self.stored.upsert(changed.select(key, F.inline(versions)), day.toordinal())

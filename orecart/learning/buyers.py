@@ -24,7 +24,7 @@ MAX_LOG_SPEND = 40.0
 
 
 def repeat_purchase(orders: DataFrame, cutoff: date, horizon: timedelta = HORIZON) -> DataFrame:
-    """For each buyer before ``cutoff``: the ``probability`` of an order within ``horizon``, and if they ``reordered``."""
+    """For each buyer before ``cutoff``: whether they ``reordered`` within ``horizon``, and its ``probability``."""
     past, present = _buyers_then_and_now(orders, cutoff, horizon)
     probability = fit_probability(past, _activity(), F.col("reordered"))
     return present.select("user_id", "reordered", probability.alias("probability"))

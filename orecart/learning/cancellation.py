@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orecart.functions.sales import CANCELLED, COMPLETED, has_status, or_zero
+from orecart.functions.sales import CANCELLED, COMPLETED, PENDING, has_status, or_zero
 from orecart.functions.times import moment
 from orecart.learning.regression import fit_probability
-from orecart.operators.skew import find_hot_keys
+from orecart.operators.skew import HotKeys, find_hot_keys
 from orecart.sources.scratch import materialize
 
+ORDER_FACTS = ("order_id", "user_id", "order_amount", "created_at")
 # A buyer's own record counts as much as the shop's average once it has this many orders.
 PRIOR_ORDERS = 5
 # The first hours of the parts of the day after the night.
@@ -24,29 +25,42 @@ LARGEST_AMOUNT = 10_000
 def cancellation_risk(orders: DataFrame, cutoff: date) -> DataFrame:
     """Each settled order from ``cutoff`` on, with whether it was ``cancelled`` and the ``probability`` of that.
 
-    The model sees an order's amount and time of day, and how often its buyer cancelled before ``cutoff``.
+    Only orders before ``cutoff`` are learned from, so this shows how well the model does.
     """
+    settled, is_past = _settled(orders), F.col("created_at") < moment(cutoff)
+    return _scored(settled.where(~is_past), settled.where(is_past), find_hot_keys(orders, ["user_id"]))
+
+
+def pending_order_risk(orders: DataFrame) -> DataFrame:
+    """Each pending order with the ``probability`` that it will be cancelled, learned from all settled ones."""
+    pending = orders.where(has_status(PENDING)).select(*ORDER_FACTS)
+    return _scored(pending, _settled(orders), find_hot_keys(orders, ["user_id"]))
+
+
+def _settled(orders: DataFrame) -> DataFrame:
+    settled = orders.where(has_status(COMPLETED) | has_status(CANCELLED))
+    return settled.select(*ORDER_FACTS, has_status(CANCELLED).alias("cancelled"))
+
+
+def _scored(orders: DataFrame, past: DataFrame, hot: HotKeys) -> DataFrame:
+    """The model sees an order's amount and time of day, and how often its buyer cancelled in the ``past``."""
     cancelled = F.col("cancelled")
-    settled = orders.where(has_status(COMPLETED) | has_status(CANCELLED)).select(
-        "order_id", "user_id", "order_amount", "created_at", has_status(CANCELLED).alias("cancelled")
-    )
-    is_past = F.col("created_at") < moment(cutoff)
-    past, hot = settled.where(is_past).drop("order_id"), find_hot_keys(orders, ["user_id"])
     records = materialize(
         past.groupBy("user_id").agg(F.count("*").alias("orders"), F.count_if(cancelled).alias("cancellations"))
     )
     all_orders, all_cancellations = records.agg(or_zero(F.sum("orders")), or_zero(F.sum("cancellations"))).first()
 
     # An example's own outcome is taken out of its buyer's record, as it will be unknown for a new order.
-    examples = hot.join(past, records).withColumns(
+    examples = hot.join(past.drop("order_id"), records).withColumns(
         {"orders": F.col("orders") - 1, "cancellations": F.col("cancellations") - cancelled.cast("int")}
     )
     probability = fit_probability(examples, _features((all_cancellations + 1) / (all_orders + 2)), cancelled)
-    return hot.join(settled.where(~is_past), records).select(*settled.columns, probability.alias("probability"))
+    return hot.join(orders, records).select(*orders.columns, probability.alias("probability"))
 
 
 def _features(shop_rate: float) -> list[Column]:
     rate = (or_zero("cancellations") + PRIOR_ORDERS * shop_rate) / (or_zero("orders") + PRIOR_ORDERS)
     priced = F.coalesce(F.col("order_amount") > 0, F.lit(False))
     amount = F.when(priced, F.log1p(F.least("order_amount", F.lit(LARGEST_AMOUNT)))).otherwise(0.0)
-    return [F.log(rate / (1 - rate)), amount, priced, *(F.hour("created_at") >= hour for hour in DAY_PARTS)]
+    hour = or_zero(F.hour("created_at"))
+    return [F.log(rate / (1 - rate)), amount, priced, *(hour >= start for start in DAY_PARTS)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,11 @@ def _centres(buyers: DataFrame, point: list[Column], clusters: int) -> list[list
     cell = [F.round(axis / CELL_WIDTH).alias(f"cell_{number}") for number, axis in enumerate(point)]
     cells = materialize(buyers.groupBy(*cell).agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("n")))
     weighted = cells.select(array_to_vector("mean").alias("features"), "n")
-    fits = for_each(
-        buyers.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, maxIter=60, tol=5e-3, weightCol="n").fit(weighted),
-        range(STARTS),
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # Unlike the block solver, the row solver copes with fewer different points than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=60, tol=5e-3, weightCol="n", solver="row").fit(weighted)
+
+    fits = for_each(buyers.sparkSession, fit, range(STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])

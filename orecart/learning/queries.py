@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orecart.learning.buyers import future_spend, repeat_purchase
-from orecart.learning.cancellation import cancellation_risk
+from orecart.learning.cancellation import cancellation_risk, pending_order_risk
 from orecart.learning.clusters import customer_clusters
 from orecart.learning.forecast import forecast_revenue
 from orecart.shop import RUN_DATE, ShopExport
@@ -31,6 +31,11 @@ def predict_cancellation(spark: SparkSession, folder: str, cutoff: date = CUTOFF
     return cancellation_risk(ShopExport(spark, folder).staged_orders, cutoff)
 
 
+def score_pending_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each order that is still pending is to be cancelled."""
+    return pending_order_risk(ShopExport(spark, folder).staged_orders)
+
+
 def forecast_daily_revenue(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
     """Four weeks of daily revenue from ``start``, forecast and actual."""
     return forecast_revenue(ShopExport(spark, folder).staged_orders, start)

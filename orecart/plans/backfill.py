@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from orecart.errors import BuildFailed
-from orecart.models.catalog import MODELS, Model, models_of
+from orecart.models.catalog import MODELS, Model, models_of, straight_from_bronze
 from orecart.plans.layers import build_models, stale_dates
 from orecart.sources.lake import SILVER, Lake
 from orecart.tables import SHOP_TABLES, TableSpec
@@ -70,6 +70,17 @@ def backfill(
     return build_dates(lake, missing_inputs(lake, start, end), models, tables, force)
 
 
+def rebuild_stale(lake: Lake, tables: Sequence[TableSpec] = SHOP_TABLES) -> None:
+    """Build again whatever is stored but older than its inputs. Unlike a backfill, this adds no new date."""
+    for model in MODELS:
+        days = set(lake.table(model.layer, model.name).folder_dates())
+        variants = [model] if model.layer == SILVER else [model, straight_from_bronze(model)]
+        for variant in variants:
+            possible = days.intersection(*(lake.table(variant.input_layer, name).dates() for name in variant.inputs))
+            build_models(lake, [variant], sorted(possible), tables, only_stale=True)
+            days -= possible
+
+
 def build_dates(
     lake: Lake,
     lacking: dict[date, list[str]],

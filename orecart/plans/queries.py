@@ -12,8 +12,8 @@ from orecart.plans import daily
 from orecart.plans.backfill import backfill, buildable_dates
 from orecart.plans.ingest import ingest_tables, land_table
 from orecart.plans.layers import build_models, read_model, run_layer
-from orecart.plans.legacy import stage_legacy_orders, stage_legacy_users
 from orecart.plans.sampling import sample_environment
+from orecart.plans.screening import stage_legacy_orders, stage_legacy_users
 from orecart.plans.totals import GOLD_SUMMARY, SILVER_SUMMARY, bronze_summary, day_totals, gold_summary, silver_summary
 from orecart.session import small_frame
 from orecart.shop import RUN_DATE, ShopExport, scratch_lake

@@ -31,7 +31,8 @@ def sample_environment(target: Lake, source: Source, run_date: date, share: floa
         raise ConfigError(f"the share of users must lie above 0 and at most 1; got {share}")
     chosen = is_chosen(F.col("user_id"), share)
     users = source.read(USERS_TABLE).where(chosen)
-    orders = lookup(source.read(ORDERS_TABLE).where(chosen), users.select("user_id").distinct(), ["user_id"], "left_semi")
+    user_ids = users.select("user_id").distinct()
+    orders = lookup(source.read(ORDERS_TABLE).where(chosen), user_ids, ["user_id"], "left_semi")
     together(
         target.spark,
         lambda: target.bronze(USERS_TABLE.name).write(run_date, users),

@@ -51,7 +51,8 @@ def identity_groups(users: DataFrame, max_accounts: int = MAX_ACCOUNTS_PER_ADDRE
 
     Ids are linked by any chain of addresses that they share in ``users``, which may span many dates.
     """
-    held = materialize(users.dropna(subset="user_id").select("user_id", comparable("email").alias("address")).distinct())
+    addressed = users.dropna(subset="user_id").select("user_id", comparable("email").alias("address"))
+    held = materialize(addressed.distinct())
     usable = held.where(F.col("address") != "")
     holders = usable.groupBy("address").agg(F.min("user_id").alias("first_holder"), F.count("*").alias("accounts"))
     linking = holders.where(F.col("accounts").between(2, max_accounts)).drop("accounts")

@@ -12,17 +12,24 @@ from orecart.functions.text import names_where, upper_case
 from orecart.models.silver import stage_orders
 from orecart.operators.skew import find_hot_keys
 from orecart.session import for_each, together
-from orecart.sources.lake import Lake
+from orecart.sources.lake import Lake, Notes
 from orecart.sources.scratch import materialize
 
 
-def write_split(lake: Lake, name: str, run_date: date, accepted: DataFrame, rejected: DataFrame) -> None:
-    """Replace one date of the silver table ``name`` and of its quarantine."""
+def write_split(
+    lake: Lake, name: str, run_date: date, accepted: DataFrame, rejected: DataFrame, notes: Notes | None = None
+) -> None:
+    """Replace one date of the silver table ``name`` and of its quarantine.
+
+    Silver is marked complete last, so a date that counts as staged never lacks its rejected rows.
+    """
+    silver = lake.silver(name)
     together(
         lake.spark,
-        lambda: lake.silver(name).write(run_date, accepted),
-        lambda: lake.quarantine(name).write(run_date, rejected),
+        lambda: silver.write_unmarked(run_date, accepted),
+        lambda: lake.quarantine(name).write(run_date, rejected, notes),
     )
+    silver.mark_complete(run_date, accepted.schema, notes)
 
 
 def with_reasons(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def with_reasons(orders: DataFrame, users: DataFrame) -> DataFrame:
     return flagged.select(*orders.columns, names_where(rules).alias("reasons"))
 
 
-def split_orders(lake: Lake, orders: DataFrame, users: DataFrame, run_date: date) -> None:
+def split_orders(lake: Lake, orders: DataFrame, users: DataFrame, run_date: date, notes: Notes | None = None) -> None:
     """Write the sound orders as the date's ``stg_orders`` and all others, with their reasons, to its quarantine."""
     judged, sound = with_reasons(orders, users), F.col("reasons") == ""
-    write_split(lake, "stg_orders", run_date, stage_orders(judged.where(sound)), judged.where(~sound))
+    write_split(lake, "stg_orders", run_date, stage_orders(judged.where(sound)), judged.where(~sound), notes)

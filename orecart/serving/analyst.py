@@ -31,7 +31,7 @@ class AnalystSession:
     """
 
     def __init__(self, catalog: GoldCatalog):
-        self._tables = [f"{model.name}_history" for model in catalog.models]
+        self._tables = [catalog.history(name) for name in catalog.tables]
         self._spark = catalog.spark.newSession()
         for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
             self._spark.conf.set(key, catalog.spark.conf.get(key))
@@ -46,7 +46,7 @@ class AnalystSession:
             QueryRefused: If it is not a single query, or reaches for files, the JVM or a shell.
         """
         # A date may have been rebuilt since the last query, which leaves cached file listings behind.
-        for table in self._tables:
+        for table in filter(self._spark.catalog.tableExists, self._tables):
             self._spark.catalog.refreshTable(table)
         # Only a query can stand in brackets, so Spark's own parser turns away every command.
         wrapped = f"SELECT * FROM (\n{sql.strip().removesuffix(';')}\n)"

@@ -6,77 +6,99 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql.types import StructType
+
 from orecart.errors import ConfigError
-from orecart.models.catalog import Model, models_of
+from orecart.models.catalog import models_of
 from orecart.schemas import SNAPSHOT_DATE
-from orecart.sources.lake import GOLD, Lake
-
+from orecart.sources.lake import GOLD, DatedTable, Lake
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+MODEL_SCHEMAS = {model.name: model.schema for model in models_of(GOLD)}
 
 
 class GoldCatalog:
-    """A database with, for each gold model:
+    """A database with, for each served gold table:
 
-    * ``<model>_history``, an external table over all complete run dates, partitioned by ``snapshot_date``;
-    * ``<model>``, a view of the latest of them;
-    * on request ``<model>_as_of_YYYYMMDD``, a view of the date that was the latest on that day.
+    * ``<table>_history``, an external table over all complete run dates, partitioned by ``snapshot_date``;
+    * ``<table>``, a view of the latest of them;
+    * on request ``<table>_as_of_YYYYMMDD``, a view of the date that was the latest on that day.
 
     No data is copied, and a date that is only partly written is not listed.
+
+    Args:
+        tables: The names of the gold models and marts to serve. A mart appears once it has a date.
     """
 
-    def __init__(self, lake: Lake, database: str | None = None, models: Sequence[Model] | None = None):
+    def __init__(self, lake: Lake, database: str | None = None, tables: Sequence[str] = tuple(MODEL_SCHEMAS)):
         self.lake = lake
         self.spark = lake.spark
-        self.database = database or re.sub(r"\W", "_", f"{lake.environment}_gold")
-        self.models = models or models_of(GOLD)
-        if not re.fullmatch(r"\w+", self.database, re.ASCII):
-            raise ConfigError(f"a database name may hold only letters, digits and '_'; got {self.database!r}")
+        self.database = _identifier(database or re.sub(r"\W", "_", f"{lake.environment}_gold"))
+        self.tables = [_identifier(name) for name in tables]
 
     def publish(self) -> None:
         """Create what is missing and show readers the dates that are complete now. Call it after each run."""
         home = _literal(self.lake.control_path(GOLD, "catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
-        for model in self.models:
-            self._define_view(model.name, model, max(self._register_dates(model), default=None))
-
-    def publish_as_of(self, model: Model, day: date) -> str:
-        """Define the view of a published model as analysts saw it on ``day``, and return its name."""
-        name = f"{model.name}_as_of_{day:%Y%m%d}"
-        self._define_view(name, model, max((known for known in self._listed_dates(model) if known <= day), default=None))
-        return name
-
-    def _history(self, model: Model) -> str:
-        return f"{self.database}.{model.name}_history"
-
-    def _listed_dates(self, model: Model) -> set[date]:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._history(model)}").collect()
-        return {date.fromisoformat(row[0].partition("=")[2]) for row in partitions}
-
-    def _register_dates(self, model: Model) -> set[date]:
-        stored, history = self.lake.gold(model.name), self._history(model)
+        for name in self.tables:
+            stored = self.lake.gold(name)
+            days = stored.dates()
+            if days or name in MODEL_SCHEMAS:
+                self._create_history(stored, MODEL_SCHEMAS.get(name) or stored.read(days[-1]).schema)
+                self._register_dates(stored, set(days))
+                self._define_view(name, name, max(days, default=None))
+
+    def publish_as_of(self, name: str, day: date) -> str:
+        """Define the view of a published table as analysts saw it on ``day``, and return the view's name."""
+        view = f"{_identifier(name)}_as_of_{day:%Y%m%d}"
+        self._define_view(view, name, max((known for known in self._listed_dates(name) if known <= day), default=None))
+        return view
+
+    def history(self, name: str) -> str:
+        """The full name of the catalog table that holds all dates of ``name``."""
+        return f"{self.database}.{name}_history"
+
+    def _create_history(self, stored: DatedTable, schema: StructType) -> None:
+        columns = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in schema)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {history} ({model.schema.toDDL()}, {SNAPSHOT_DATE} DATE) "
+            f"CREATE TABLE IF NOT EXISTS {self.history(stored.name)} ({columns}, {SNAPSHOT_DATE} DATE) "
             f"USING parquet PARTITIONED BY ({SNAPSHOT_DATE}) LOCATION {_literal(stored.root)}"
         )
-        complete, listed = set(stored.dates()), self._listed_dates(model)
 
-        def partition(day: date) -> str:
-            return f"PARTITION ({SNAPSHOT_DATE} = DATE '{day}')"
+    def _listed_dates(self, name: str) -> set[date]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.history(name)}").collect()
+        return {date.fromisoformat(row[0].partition("=")[2]) for row in partitions}
 
+    def _register_dates(self, stored: DatedTable, complete: set[date]) -> None:
+        history, listed = self.history(stored.name), self._listed_dates(stored.name)
         if complete - listed:
-            added = " ".join(f"{partition(day)} LOCATION {_literal(stored.path(day))}" for day in complete - listed)
+            added = " ".join(f"{_partition(day)} LOCATION {_literal(stored.path(day))}" for day in complete - listed)
             self.spark.sql(f"ALTER TABLE {history} ADD IF NOT EXISTS {added}")
         if listed - complete:
             # The table is external, so this takes the dates out of the catalog and leaves their files alone.
-            self.spark.sql(f"ALTER TABLE {history} DROP IF EXISTS {', '.join(map(partition, listed - complete))}")
+            self.spark.sql(f"ALTER TABLE {history} DROP IF EXISTS {', '.join(map(_partition, listed - complete))}")
         self.spark.catalog.refreshTable(history)
-        return complete
 
-    def _define_view(self, name: str, model: Model, day: date | None) -> None:
+    def _define_view(self, view: str, name: str, day: date | None) -> None:
         shown = f"{SNAPSHOT_DATE} = DATE '{day}'" if day else "false"
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.database}.{name} AS "
-            f"SELECT {SNAPSHOT_DATE}, {', '.join(model.schema.names)} FROM {self._history(model)} WHERE {shown}"
+            f"CREATE OR REPLACE VIEW {self.database}.{view} AS "
+            f"SELECT {SNAPSHOT_DATE}, * EXCEPT ({SNAPSHOT_DATE}) FROM {self.history(name)} WHERE {shown}"
         )
+
+
+def _identifier(name: str) -> str:
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ConfigError(f"a name in the catalog may hold only letters, digits and '_'; got {name!r}")
+    return name
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition(day: date) -> str:
+    return f"PARTITION ({SNAPSHOT_DATE} = DATE '{day}')"

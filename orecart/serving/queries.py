@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orecart.models.catalog import DAILY_SALES_MODEL, DIM_USERS_MODEL, Model, straight_from_bronze
+from orecart.models.catalog import model_named, straight_from_bronze
 from orecart.plans.backfill import buildable_dates
 from orecart.plans.layers import build_models
 from orecart.serving.analyst import AnalystSession
@@ -18,35 +18,36 @@ from orecart.shop import ShopExport
 AS_OF = date(2026, 8, 2)
 
 
-def _empty_catalog(spark: SparkSession, folder: str, *models: Model) -> GoldCatalog:
-    return GoldCatalog(ShopExport(spark, folder).snapshot_lake(), f"scratch_gold_{uuid4().hex}", models)
+def _empty_catalog(spark: SparkSession, folder: str, *names: str) -> GoldCatalog:
+    return GoldCatalog(ShopExport(spark, folder).snapshot_lake(), f"scratch_gold_{uuid4().hex}", names)
 
 
 def _build_and_publish(catalog: GoldCatalog, days: list[date]) -> None:
-    build_models(catalog.lake, [straight_from_bronze(model) for model in catalog.models], days)
+    build_models(catalog.lake, [straight_from_bronze(model_named(name)) for name in catalog.tables], days)
     catalog.publish()
 
 
-def _published(spark: SparkSession, folder: str, *models: Model) -> GoldCatalog:
-    catalog = _empty_catalog(spark, folder, *models)
+def _published(spark: SparkSession, folder: str, *names: str) -> GoldCatalog:
+    catalog = _empty_catalog(spark, folder, *names)
     _build_and_publish(catalog, buildable_dates(catalog.lake))
     return catalog
 
 
 def serve_latest_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and spend by segment and sign-up month, from the view of the newest customer dimension."""
-    return AnalystSession(_published(spark, folder, DIM_USERS_MODEL)).query(SEGMENTS_BY_SIGNUP_MONTH)
+    return AnalystSession(_published(spark, folder, "dim_users")).query(SEGMENTS_BY_SIGNUP_MONTH)
 
 
 def serve_daily_sales_as_of(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The daily sales fact as analysts saw it on ``as_of``."""
-    catalog = _published(spark, folder, DAILY_SALES_MODEL)
-    return AnalystSession(catalog).query(f"SELECT * FROM {catalog.publish_as_of(DAILY_SALES_MODEL, as_of)}")
+    catalog = _published(spark, folder, "fct_daily_sales")
+    view = catalog.publish_as_of("fct_daily_sales", as_of)
+    return AnalystSession(catalog).query(f"SELECT * FROM {view}")
 
 
 def serve_segment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Segment sizes on every run date, from one table that was published before its newest date was built."""
-    catalog = _empty_catalog(spark, folder, DIM_USERS_MODEL)
+    catalog = _empty_catalog(spark, folder, "dim_users")
     days = buildable_dates(catalog.lake)
     _build_and_publish(catalog, days[:-1])
     _build_and_publish(catalog, days[-1:])
@@ -55,4 +56,4 @@ def serve_segment_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_adhoc_sql(spark: SparkSession, folder: str, sql: str = MONTHLY_OVERVIEW) -> DataFrame:
     """Answer an analyst's ``sql`` over gold; by default, sales and sign-ups by month."""
-    return AnalystSession(_published(spark, folder, DIM_USERS_MODEL, DAILY_SALES_MODEL)).query(sql)
+    return AnalystSession(_published(spark, folder, "dim_users", "fct_daily_sales")).query(sql)

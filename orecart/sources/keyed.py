@@ -83,7 +83,8 @@ class KeyedTable:
         Args:
             changes: At most one row per key. A true value in the optional column ``_removed`` takes
                 the key out of the table.
-            batch: The number of a stream batch. One that was applied before is skipped.
+            batch: A number that rises from update to update, such as that of a stream batch. An update
+                whose number has been reached before is skipped.
         """
         if batch is not None and self.has_batch(batch):
             return

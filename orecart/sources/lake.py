@@ -37,6 +37,9 @@ DEFAULT_DOMAIN = "postgres_ecommerce_db"
 DATE_PARTS = ("year", "month", "day")
 RECEIPT_FILE = "_RECEIPT.json"
 
+# What a job stores in a receipt: anything that JSON can hold.
+Notes = Mapping[str, Any]
+
 
 def partition_path(day: date) -> str:
     """The zero-padded folders of a run date."""
@@ -188,7 +191,7 @@ class DatedTable:
             raise MissingSnapshot(f"{self.layer} table {self.name} is not complete for {day}")
         return receipt
 
-    def has_notes(self, day: date, notes: Mapping[str, Any]) -> bool:
+    def has_notes(self, day: date, notes: Notes) -> bool:
         """Whether the date is complete and was written with these ``notes``, such as those of :func:`built_from`."""
         receipt = self.receipt(day)
         return receipt is not None and receipt.notes == notes
@@ -239,7 +242,7 @@ class DatedTable:
             alike[schema.simpleString()].append(day)
         return [self._scan(days, schemas[days[0]]) for days in alike.values()]
 
-    def write(self, day: date, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def write(self, day: date, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace one date by ``rows``. Without rows the date becomes empty but keeps its columns."""
         self.write_unmarked(day, rows)
         self.mark_complete(day, rows.schema, notes)
@@ -255,9 +258,7 @@ class DatedTable:
             self._overwrite(day, rows)
         return self._read_folder(day, rows.schema)
 
-    def write_dates(
-        self, days: Sequence[date], rows: DataFrame, notes: Mapping[date, Mapping[str, Any]] | None = None
-    ) -> None:
+    def write_dates(self, days: Sequence[date], rows: DataFrame, notes: Mapping[date, Notes] | None = None) -> None:
         """Replace ``days`` in a single job, each by the rows that carry it as ``snapshot_date``."""
         wanted = rows.where(F.col(SNAPSHOT_DATE).isin(*days))
         undated = wanted.drop(SNAPSHOT_DATE)
@@ -267,7 +268,7 @@ class DatedTable:
             self.write_unmarked(days[0], undated)
         for_each(self.spark, lambda day: self.mark_complete(day, undated.schema, (notes or {}).get(day)), days)
 
-    def mark_complete(self, day: date, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
+    def mark_complete(self, day: date, schema: StructType, notes: Notes | None = None) -> None:
         """Let readers see the date. A bronze date is also announced to whoever watches for arrivals."""
         receipt = Receipt(uuid4().hex, schema.jsonValue(), self.lake.attempt, dict(notes or {}))
         self._files.write_json(self._receipt_path(day), asdict(receipt))
@@ -309,6 +310,6 @@ class DatedTable:
         return read_dated_folders(self.spark, self.root, schema, [self.path(day) for day in days])
 
 
-def built_from(day: date, *inputs: DatedTable) -> dict[str, Any]:
+def built_from(day: date, *inputs: DatedTable) -> Notes:
     """Notes that name the present writes of ``inputs``. They stop matching once one of those is written again."""
     return {"inputs": {table.name: table.require(day).write_id for table in inputs}}

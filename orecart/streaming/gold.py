@@ -50,7 +50,8 @@ class DailySales(UpsertJob):
         members = F.posexplode(F.array(*DISTINCT_COUNTS.values(), F.lit(None))).alias("entry", "member")
         only_in_totals = F.when(F.col("entry") == len(DISTINCT_COUNTS), F.col("clean_order_status"))
         entries = orders.select("*", members).withColumn("clean_order_status", only_in_totals)
-        state = entries.groupBy("order_date", "entry", "member").agg(is_first_seen().alias("is_new"), *additive_measures())
+        is_new = is_first_seen().alias("is_new")
+        state = entries.groupBy("order_date", "entry", "member").agg(is_new, *additive_measures())
         return {"days": self.upserting(state, self._changed_days)}
 
     def _changed_days(self, entries: DataFrame) -> DataFrame:
@@ -218,11 +219,13 @@ class FirstDayOrders(StreamJob):
         pairs = (
             signups.join(orders, ["user_id", "day", "lane"])
             .where((delay >= 0) & (delay < micros(timedelta(hours=24))))
-            .select(
-                "user_id", "signup_date", "order_id", "order_amount", "created_at", (delay / SECOND).alias("delay_seconds")
-            )
+            .select("user_id", "signup_date", "order_id", "order_amount", "created_at")
+            .withColumn("delay_seconds", delay / SECOND)
         )
         return {"pairs": pairs.writeStream.format("parquet").option("path", self.path)}
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
+
+
+GOLD_STREAMS = (DailySales, CustomerSegments, OrderWindows, OrderSessions, FirstDayOrders)

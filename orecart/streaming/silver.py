@@ -71,3 +71,6 @@ class CurrentUsers(UpsertJob):
         current = stage_users(newest_versions(loads, USERS_TABLE)).select(*STG_USERS.names, SNAPSHOT_DATE)
         rejects = keyless(loads, USERS_TABLE).writeStream.format("parquet").option("path", self.rejects_path)
         return {"users": self.upserting(current), "rejects": rejects}
+
+
+SILVER_STREAMS = (StagedOrders, NewOrderVersions, CurrentUsers)

@@ -6,8 +6,10 @@ All names, addresses and broken values here are made up for the tests.
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from math import inf, nan
 
-STATUSES = ["completed"] * 6 + ["COMPLETED", "Cancelled", "cancelled", "pending", "Pending", " completed", "annulée", ""]
+OTHER_STATUSES = ["COMPLETED", "Cancelled", "cancelled", "pending", "Pending", " completed", "annulée", ""]
+STATUSES = ["completed"] * 6 + OTHER_STATUSES
 AMOUNTS = ["0", "-15.50", "0.01", "19.99", "19.99", "50", "100", "199.99", "200", "8070207965.70", "900719925474.09"]
 NAMES = ["Ida Irmak", " ida  irmak ", "IDA IRMAK", "Bo Öst", "Мира Ли", "", "  ", "O'Neil\nJr", "x" * 3000]
 ADDRESSES = ["", " ", "none@shop.invalid", "NONE@shop.invalid", "Iñigo@mail.example", "a", "ab", "😀@mail.example"]
@@ -37,8 +39,8 @@ SIGNUP_TEXTS = [
     "   ",
     None,
 ]
-FLOAT_IDS = [7.0, -7.0, 0.0, -0.0, 7.5, 2.0**53 - 1, 2.0**53, -(2.0**53), 1e300, float("inf"), float("nan"), None]
-FLOAT_AMOUNTS = [0.1 + 0.2, 1.005, -1.005, 2.675, 0.004999, 1e-9, 9999999999999998.0, 1e16, float("-inf"), float("nan"), None]
+FLOAT_IDS = [7.0, -7.0, 0.0, -0.0, 7.5, 2.0**53 - 1, 2.0**53, -(2.0**53), 1e300, inf, nan, None]
+FLOAT_AMOUNTS = [0.1 + 0.2, 1.005, -1.005, 2.675, 0.004999, 1e-9, 9999999999999998.0, 1e16, -inf, nan, None]
 NANOSECONDS = [0, -1, 999, -1001, 1772937000000001999, 1725148799999999999, None]
 
 # Around these moments rows crowd together: a change of the clocks, a new year, cut-offs and the run date's end.

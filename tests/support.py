@@ -109,7 +109,8 @@ def rows_of(frame, *columns):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows, doubles being compared to twelve digits."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     got, wanted = (in_order(row.values() for row in table.to_pylist()) for table in (actual, expected))
     assert len(got) == len(wanted)
     for left, right in zip(got, wanted):

@@ -20,6 +20,9 @@ def run(spark, tmp_path, capsys):
     config.write_text(
         f"""
         root = "{tmp_path}/lake"
+        marts = ["sales_trend"]
+        [sql_marts]
+        doubled = "SELECT 2 * total_revenue AS twice FROM {{fct_daily_sales}}"
         [source]
         folder = "{tmp_path}"
         file_names = {{ users = "shop_users", orders = "shop_orders" }}
@@ -37,7 +40,8 @@ def test_a_day_can_be_run_resumed_and_queried(spark, run, tmp_path):
     status, printed = run("--environment Staging day 2026-08-03")
     assert status == 0 and "failed checks: stg_orders.user_id relationships" in printed
     assert "written: none" in run("--environment staging day 2026-08-03 --resume")[1]
-    assert run(f"--environment staging sql --output {tmp_path}/out", "SELECT total_revenue FROM fct_daily_sales")[0] == 0
+    query = "SELECT total_revenue FROM fct_daily_sales"
+    assert run(f"--environment staging sql --output {tmp_path}/out", query)[0] == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(12.5,)]
 
 
@@ -57,14 +61,38 @@ def test_maintenance_commands(spark, run, tmp_path):
     assert run("compact orders 2026-08-03") == (0, "compacted\n")
     assert run("refresh 2026-08-03") == (0, "applied: 2026-08-03\n")
     assert run("adopt") == (0, "adopted users: none\nadopted orders: none\n")
+    assert "built: 2026-08-03" in run("backfill")[1]
     write_rows(tmp_path / "shop_users.parquet", EXPORT_SCHEMAS["shop_users"], [user(2)])
     assert run("sync 2026-08-04")[0] == 0
     assert run("erase") == (0, "rows erased or anonymised: 2\n")
     assert rows_of(Lake(spark, f"{tmp_path}/lake").gold("dim_users").read(MONDAY), "user_id") == [(2,)]
-    assert run("--environment play sample 2026-08-03 --share 1")[0] == 0
+    assert run("sample 2026-08-03 --into play --share 1")[0] == 0
     assert Lake(spark, f"{tmp_path}/lake", "play").bronze("users").read(MONDAY).count() == 1
 
 
+def test_a_quarantined_date_passes_the_gate_and_its_marts_are_served(run):
+    run("ingest 2026-08-03")
+    assert run("quarantine 2026-08-03") == (0, "rows in quarantine: 1\n")
+    assert run("status") == (0, "2026-08-03: stg_users missing, dim_users missing, fct_daily_sales missing\n")
+    assert "true" in run("gate")[1]
+    assert run("status") == (0, "2026-08-03: complete\n")
+    assert "12.5" in run("totals 2026-08-03")[1]
+    assert run("publish") == (0, "published in database dev_gold\n")
+    assert run("marts 2026-08-03") == (0, "written: sales_trend, doubled\n")
+    assert "30.0" in run("sql", "SELECT revenue + twice FROM sales_trend JOIN doubled USING (snapshot_date)")[1]
+
+
+def test_history_and_audit_commands(run):
+    run("ingest 2026-08-03")
+    run("ingest 2026-08-05")
+    assert run("history --end 2026-08-04")[1].count("2026-08-03") == 3
+    assert "missing" in run("audit calendar orders")[1]
+    assert "lookback_days" in run("audit late orders")[1]
+    assert "differing_columns" in run("audit drift users")[1]
+    assert "built: 2026-08-05\n" in run("backfill --gold-only --start 2026-08-04")[1]
+    assert run("legacy users 2026-08-03 --strict") == (0, "rows in quarantine: 0\n")
+
+
 def test_streams_and_reports(run, tmp_path):
     assert run("stream fct_daily_sales") == (1, "orecart: streamed_fct_daily_sales needs an inbox of orders\n")
     (tmp_path / "inbox").mkdir()
@@ -87,6 +115,14 @@ def test_the_example_configuration_takes_secrets_from_the_environment(spark, mon
     assert config.open_source(spark).options == {"user": "reader", "password": "open$esame"}
 
 
+def test_the_environment_can_come_from_a_variable_with_a_default(spark, monkeypatch):
+    config = Config("/lake", environment="${SHOP_STAGE:-dev}")
+    monkeypatch.delenv("SHOP_STAGE", raising=False)
+    assert config.open_lake(spark).environment == "dev"
+    monkeypatch.setenv("SHOP_STAGE", " Prod ")
+    assert config.open_lake(spark).environment == "prod"
+
+
 @pytest.mark.parametrize(
     "tables",
     [

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,12 +12,25 @@ from orecart.models.catalog import STG_USERS_MODEL
 from orecart.models.silver import stage_orders
 from orecart.plans.backfill import backfill
 from orecart.plans.daily import run_day
-from orecart.plans.ingest import ingest_tables
+from orecart.plans.ingest import adopt_folders, ingest_tables
 from orecart.plans.layers import build_models, is_ready, run_layer
+from orecart.plans.status import lake_status
 from orecart.plans.totals import DAILY_TABLES, day_totals, sales_totals
 from orecart.sources.lake import Lake
 from orecart.tables import ORDERS_TABLE, SHOP_TABLES, USERS_TABLE, TableSpec
-from tests.support import MONDAY, THURSDAY, TUESDAY, WEDNESDAY, files_in, order, orders_frame, rows_of, shop_source, user
+from tests.support import (
+    MONDAY,
+    THURSDAY,
+    TUESDAY,
+    WEDNESDAY,
+    at,
+    files_in,
+    order,
+    orders_frame,
+    rows_of,
+    shop_source,
+    user,
+)
 
 
 @pytest.fixture
@@ -70,7 +84,8 @@ def test_a_failed_model_keeps_its_layer_from_being_ready_and_stops_the_next(lake
 
 def test_failed_checks_are_reported_and_stop_the_day_only_on_request(lake, doubled):
     report = run_day(lake, doubled, MONDAY)
-    assert [(row.column_name, row.check_name, row.failures) for row in report.failed_checks] == [("order_id", "unique", 1)]
+    failures = [(row.column_name, row.check_name, row.failures) for row in report.failed_checks]
+    assert failures == [("order_id", "unique", 1)]
     assert sorted(report.written) == sorted(DAILY_TABLES)
     with pytest.raises(ChecksFailed, match="order_id unique"):
         run_day(lake, doubled, TUESDAY, enforce_checks=True)
@@ -135,3 +150,34 @@ def test_backfill_skips_incomplete_dates_isolates_bad_ones_and_finishes_on_resta
     assert (second.built, second.up_to_date) == ([TUESDAY], [MONDAY, WEDNESDAY])
     assert built.items() <= files_in(lake.layer_root("gold")).items()
     assert backfill(lake, TUESDAY, WEDNESDAY, force=True).built == [TUESDAY, WEDNESDAY]
+
+
+def test_bronze_that_pandas_wrote_can_be_adopted_and_built(lake):
+    frames = {
+        "users": {"user_id": [1], "full_name": ["Ann"], "email": ["A@shop.example"], "signup_date": ["2026-08-01"]},
+        "orders": {
+            "order_id": [1, 2],
+            "user_id": [1, None],
+            "order_status": ["completed"] * 2,
+            "order_amount": [0.1 + 0.2, None],
+            "created_at": pd.Series(["2026-08-03 23:59:59.999999999", None], dtype="datetime64[ns]"),
+        },
+    }
+    for name, columns in frames.items():
+        folder = Path(lake.bronze(name).path(MONDAY))
+        folder.mkdir(parents=True)
+        pd.DataFrame(columns).to_parquet(folder / f"{name}.parquet", index=False)
+        adopt_folders(lake.bronze(name))
+    backfill(lake).raise_on_failure()
+    dimension = rows_of(lake.gold("dim_users").read(MONDAY), "email", "lifetime_spend", "first_order_date")
+    assert dimension == [("a@shop.example", 0.3, at("2026-08-03 23:59:59.999999"))]
+
+
+def test_the_status_tells_missing_partial_and_stale_tables_apart(lake, sound):
+    run_day(lake, sound, MONDAY)
+    ingest_tables(lake, sound, MONDAY, [USERS_TABLE])
+    lake.bronze("orders").write_unmarked(TUESDAY, sound.tables["orders"])
+    assert lake_status(lake) == {
+        MONDAY: dict.fromkeys(DAILY_TABLES, "complete") | {"stg_users": "stale", "dim_users": "stale"},
+        TUESDAY: dict.fromkeys(DAILY_TABLES, "missing") | {"orders": "partial"},
+    }

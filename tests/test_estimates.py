@@ -31,7 +31,8 @@ def tuples(folder, sql):
 def test_distinct_counts_from_daily_sketches_are_close(export):
     exact = tuples(
         export[1],
-        """SELECT grain, date_trunc(grain, created_at)::DATE, count(*), count(DISTINCT order_id), count(DISTINCT user_id)
+        """SELECT grain, date_trunc(grain, created_at)::DATE,
+                  count(*), count(DISTINCT order_id), count(DISTINCT user_id)
            FROM (SELECT *, unnest(['day', 'week', 'month', 'year']) AS grain FROM shop_orders)
            WHERE created_at IS NOT NULL GROUP BY ALL""",
     )
@@ -49,7 +50,8 @@ def test_estimated_quantiles_are_real_amounts_near_their_rank(export):
                   list(order_amount ORDER BY order_amount)
            FROM order_snapshots WHERE order_amount IS NOT NULL GROUP BY ALL""",
     )
-    for row, (*key, amounts) in zip(rows_of(queries.approx_order_value_quantiles(*export)), sorted(groups), strict=True):
+    estimated = rows_of(queries.approx_order_value_quantiles(*export))
+    for row, (*key, amounts) in zip(estimated, sorted(groups), strict=True):
         assert row[:3] == (*key, len(amounts))
         assert list(row[3:]) == sorted(row[3:])
         for estimate, quantile in zip(row[3:], QUANTILES.values()):
@@ -80,7 +82,8 @@ def test_heavy_buyers_are_found_and_light_ones_are_not(export):
 
 
 def test_heavy_buyers_stand_out_among_far_more_buyers_than_the_sketch_holds(spark):
-    orders = spark.range(1_000_000).selectExpr("CASE WHEN id % 250 = 0 THEN -1 WHEN id % 601 = 0 THEN -2 ELSE id END user_id")
+    buyer = "CASE WHEN id % 250 = 0 THEN -1 WHEN id % 601 = 0 THEN -2 ELSE id END AS user_id"
+    orders = spark.range(1_000_000).selectExpr(buyer)
     [(user_id, _, estimate)] = rows_of(heavy_buyers(orders))
     assert user_id == -1 and abs(estimate - 4000) < 500
 

@@ -1,12 +1,17 @@
 """Version history, the change feed and erasure."""
 
+from dataclasses import replace
+
 import pytest
 
+from orecart.errors import ConfigError
 from orecart.history.changes import change_feed
 from orecart.history.erasure import erase_deleted_accounts
+from orecart.history.recording import changes_table, record_changes, record_user_versions
 from orecart.history.versions import VersionHistory, versions_of
+from orecart.models.catalog import DIM_USERS_MODEL, straight_from_bronze
 from orecart.operators.latest import versions_per_date
-from orecart.plans.backfill import backfill
+from orecart.plans.backfill import backfill, rebuild_stale
 from orecart.plans.ingest import land_history
 from orecart.schemas import ORDERS
 from orecart.shop import ShopExport
@@ -54,7 +59,8 @@ def test_merging_date_by_date_and_twice_equals_building_at_once(spark, lake):
 def test_replaying_the_feed_rebuilds_every_date(spark, awkward_export):
     snapshots = ShopExport(spark, awkward_export).order_snapshots
     days, state = run_dates(snapshots), {}
-    feed, kept = change_feed(snapshots, ORDERS_TABLE, days).collect(), versions_per_date(snapshots, ORDERS_TABLE).collect()
+    feed = change_feed(snapshots, ORDERS_TABLE, days).collect()
+    kept = versions_per_date(snapshots, ORDERS_TABLE).collect()
     for day in days:
         for change in (row for row in feed if row.snapshot_date == day):
             assert (change.change_type == "insert") == (state.pop(change.order_id, None) is None)
@@ -63,17 +69,49 @@ def test_replaying_the_feed_rebuilds_every_date(spark, awkward_export):
         assert in_order(state.values()) == in_order(row[:-1] for row in kept if row.snapshot_date == day)
 
 
+def test_the_feed_is_written_only_for_dates_whose_snapshots_are_new(spark, lake):
+    def land(day, *rows):
+        lake.bronze("orders").write(day, orders_frame(spark, rows))
+
+    land(MONDAY, order(1))
+    land(WEDNESDAY, order(1, status="cancelled"))
+    land(THURSDAY)
+    assert record_changes(lake, ORDERS_TABLE) == [MONDAY, WEDNESDAY, THURSDAY]
+    assert record_changes(lake, ORDERS_TABLE) == []
+    land(TUESDAY, order(1, status="cancelled"))
+    assert record_changes(lake, ORDERS_TABLE) == [TUESDAY, WEDNESDAY]
+
+    feed = changes_table(lake, ORDERS_TABLE)
+    changes = rows_of(feed.read_dates(feed.dates()), "snapshot_date", "change_type")
+    assert changes == [(MONDAY, "insert"), (TUESDAY, "update"), (THURSDAY, "delete")]
+    with pytest.raises(ConfigError):
+        record_changes(lake, replace(ORDERS_TABLE, incremental=True))
+
+
+def test_the_version_history_follows_bronze(spark, lake):
+    assert record_user_versions(lake) == []
+    users = loaded(MONDAY, user(1)) + loaded(TUESDAY, user(1, email="ANN@shop.example")) + loaded(THURSDAY, user(2))
+    land_history(lake, {"users": users_frame(spark, users)})
+    assert record_user_versions(lake, end=MONDAY) == [MONDAY]
+    assert record_user_versions(lake) == [TUESDAY, THURSDAY]
+    assert record_user_versions(lake) == []
+    periods = rows_of(VersionHistory(lake, USERS_TABLE).read(), "user_id", "valid_from", "valid_to")
+    assert periods == [(1, MONDAY, THURSDAY), (2, THURSDAY, None)]
+
+
 @pytest.fixture
 def lake_with_deleted_user(spark, lake):
     users = loaded(MONDAY, user(1)) + loaded(TUESDAY, user(1), user(2), user(None)) + loaded(WEDNESDAY, user(2))
-    orders = loaded(MONDAY, order(1)) + loaded(TUESDAY, order(1), order(2, 2)) + loaded(WEDNESDAY, order(2, 2), order(3, 9))
+    orders = loaded(MONDAY, order(1)) + loaded(TUESDAY, order(1), order(2, 2))
+    orders += loaded(WEDNESDAY, order(2, 2), order(3, 9))
     land_history(lake, {"users": users_frame(spark, users), "orders": orders_frame(spark, orders)})
     return lake
 
 
 def assert_erased(lake):
     days = [MONDAY, TUESDAY, WEDNESDAY]
-    users, orders = (rows_of(lake.bronze(name).read_dates(days), "snapshot_date", "user_id") for name in ("users", "orders"))
+    users = rows_of(lake.bronze("users").read_dates(days), "snapshot_date", "user_id")
+    orders = rows_of(lake.bronze("orders").read_dates(days), "snapshot_date", "user_id")
     assert users == [(MONDAY, 1), (TUESDAY, None), (TUESDAY, 1)]
     assert orders == [(MONDAY, 1), (TUESDAY, None), (TUESDAY, 1), (WEDNESDAY, None), (WEDNESDAY, 9)]
 
@@ -89,6 +127,22 @@ def test_erasure_rewrites_only_affected_dates_and_a_backfill_follows_it(spark, l
     assert rows_of(lake.gold("fct_daily_sales").read(TUESDAY), "total_revenue") == [(20.0,)]
 
 
+def test_a_dry_run_counts_and_changes_nothing(spark, lake_with_deleted_user):
+    before = files_in(lake_with_deleted_user.root)
+    exposures = erase_deleted_accounts(lake_with_deleted_user, users_frame(spark, [user(1)]), dry_run=True)
+    assert sum(exposure.rows_affected for exposure in exposures) == 4
+    assert files_in(lake_with_deleted_user.root) == before
+
+
+def test_rebuilding_after_an_erasure_publishes_no_further_date(spark, lake_with_deleted_user):
+    lake = lake_with_deleted_user
+    backfill(lake, TUESDAY, TUESDAY, [straight_from_bronze(DIM_USERS_MODEL)])
+    erase_deleted_accounts(lake, users_frame(spark, [user(1)]))
+    rebuild_stale(lake)
+    assert lake.gold("dim_users").dates() == [TUESDAY]
+    assert rows_of(lake.gold("dim_users").read(TUESDAY), "user_id") == [(None,), (1,)]
+
+
 @pytest.mark.parametrize("stops_in", ["orders", "users"])
 def test_erasure_that_stops_while_replacing_a_date_loses_nothing(spark, lake_with_deleted_user, monkeypatch, stops_in):
     lake, write_dates = lake_with_deleted_user, DatedTable.write_dates

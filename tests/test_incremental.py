@@ -90,7 +90,8 @@ def test_compaction_reads_less_and_changes_neither_bronze_nor_any_result(spark,
     assert [compact_loads(lake, ORDERS_TABLE, day) for day in (TUESDAY, TUESDAY, WEDNESDAY)] == [True, False, True]
     assert [current_orders(lake, day) for day in days] == expected
     assert files_in(lake.bronze("orders").root) == bronze
-    opened = {(Path(path).parents[3].name, Path(path).parent.name) for path in read_loads(lake, ORDERS_TABLE).inputFiles()}
+    files = map(Path, read_loads(lake, ORDERS_TABLE).inputFiles())
+    opened = {(file.parents[3].name, file.parent.name) for file in files}
     assert opened == {("orders_compacted", "day=05"), ("orders", "day=06")}
 
 
@@ -121,7 +122,8 @@ def test_merging_a_load_again_or_late_changes_no_order(spark, lake):
     merged = merge(TUESDAY)
     assert [row[-1] for row in merged] == ["updated", "untouched", "inserted"]
     assert merge(TUESDAY) == merge(MONDAY) == [(*row[:-1], "untouched") for row in merged]
-    assert rows_of(current.rejects.read_dates([MONDAY, TUESDAY]), "order_id", "loaded_on") == [(None, MONDAY), (None, TUESDAY)]
+    rejects = current.rejects.read_dates([MONDAY, TUESDAY])
+    assert rows_of(rejects, "order_id", "loaded_on") == [(None, MONDAY), (None, TUESDAY)]
 
 
 def test_a_full_extract_marks_deletes_and_lets_users_return(spark, lake):
@@ -150,7 +152,8 @@ def spend_by_user(lake):
 @pytest.fixture
 def refreshed_lake(spark, lake):
     orders = [order(n, n, amount=f"{n}.00", created=f"2026-07-0{n} 09:00") for n in (1, 2, 3, 4)]
-    ingest_tables(lake, shop_source(spark, [user(1), user(2), user(4)], [*orders, order(None, 4, created=None)]), MONDAY)
+    orders.append(order(None, 4, created=None))
+    ingest_tables(lake, shop_source(spark, [user(1), user(2), user(4)], orders), MONDAY)
     assert refresh_from_bronze(lake, THURSDAY) == [MONDAY]
     return lake
 

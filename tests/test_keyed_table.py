@@ -31,7 +31,8 @@ def test_it_behaves_like_a_dictionary_across_folds(spark, table):
         table.upsert(changes(spark, batch))
         assert rows_of(table.read()) == in_order(expected.items())
     superseded = table.superseded_folders()
-    assert superseded and not any(folder.split(":")[-1] in path for folder in superseded for path in table.read().inputFiles())
+    opened = table.read().inputFiles()
+    assert superseded and not any(folder.split(":")[-1] in path for folder in superseded for path in opened)
 
 
 def test_an_update_leaves_existing_files_and_open_readers_alone(spark, table):

@@ -81,19 +81,34 @@ def test_a_bulk_write_empties_its_dates_without_rows_and_ignores_other_dates(spa
     assert rows_of(table.read_dates(days), "order_id", "snapshot_date") == [(4, THURSDAY)]
 
 
-def test_missing_failed_and_torn_dates_cannot_be_read(spark, lake):
+def failing_rows(spark):
+    return spark.range(2).where(F.raise_error("broken source").isNull())
+
+
+def test_a_failed_rerun_keeps_the_date_as_it_was(spark, lake):
+    table = lake.bronze("orders")
+    table.write(MONDAY, orders_frame(spark, [order(1)]))
+    before = files_in(table.root)
+    with pytest.raises(Exception, match="broken source"):
+        table.write(MONDAY, failing_rows(spark))
+    assert files_in(table.root) == before
+    assert rows_of(table.read(MONDAY)) == [order(1)]
+
+
+def test_missing_failed_unmarked_and_torn_dates_cannot_be_read(spark, lake):
     table, rows = lake.bronze("orders"), orders_frame(spark, [order(1)])
-    for day in (TUESDAY, WEDNESDAY):
+    for day in (WEDNESDAY, THURSDAY):
         table.write(day, rows)
     with pytest.raises(Exception, match="broken source"):
-        table.write(TUESDAY, spark.range(2).where(F.raise_error("broken source").isNull()))
+        table.write(TUESDAY, failing_rows(spark))
+    table.write_unmarked(THURSDAY, rows)
     # A receipt cut short on purpose, as a writer that is killed would leave it.
     receipt = Path(table.path(WEDNESDAY), RECEIPT_FILE)
     receipt.write_text(receipt.read_text()[:20])
     receipt.with_name(f".{RECEIPT_FILE}.crc").unlink(missing_ok=True)
 
     assert table.dates() == []
-    for day in (MONDAY, TUESDAY, WEDNESDAY):
+    for day in (MONDAY, TUESDAY, WEDNESDAY, THURSDAY):
         with pytest.raises(MissingSnapshot):
             table.read(day)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orecart.learning import queries
 from orecart.learning.buyers import future_spend, repeat_purchase
-from orecart.learning.cancellation import cancellation_risk
+from orecart.learning.cancellation import cancellation_risk, pending_order_risk
 from orecart.learning.clusters import MEASURES, customer_clusters
 from orecart.learning.forecast import forecast_revenue
 from orecart.models.silver import stage_orders
@@ -31,6 +31,10 @@ FACTS = {
             WHERE upper(order_status) IN ('COMPLETED', 'CANCELLED') AND created_at >= '2026-05-01'""",
         1,
     ),
+    "score_pending_orders": (
+        "SELECT order_id, user_id, order_amount, created_at FROM shop_orders WHERE upper(order_status) = 'PENDING'",
+        1,
+    ),
     "forecast_daily_revenue": (
         f"""SELECT order_date, coalesce(sum(order_amount) FILTER ({COMPLETED}), 0)::DOUBLE AS actual_revenue
             FROM (SELECT DATE '2026-07-01' + unnest(range(28))::INT AS order_date)
@@ -72,6 +76,14 @@ def test_cancellations_are_told_apart(spark, data_dir, scale, least):
     assert area_under_roc(rows.cancelled, rows.probability) >= least
 
 
+def test_pending_orders_whose_outcome_is_held_back_are_told_apart(spark, data_dir):
+    orders = ShopExport(spark, str(data_dir / "sf0.1")).staged_orders.where("clean_order_status <> 'PENDING'")
+    hidden = F.when(F.col("order_date") >= queries.CUTOFF, "PENDING").otherwise(F.col("clean_order_status"))
+    rows = pending_order_risk(orders.withColumn("clean_order_status", hidden)).toPandas()
+    cancelled = orders.where("clean_order_status = 'CANCELLED'").select("order_id").toPandas().order_id
+    assert area_under_roc(rows.order_id.isin(cancelled), rows.probability) >= 0.65
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_predicted_spend_ranks_buyers_and_beats_predicting_nothing(spark, data_dir, scale):
     rows = queries.predict_customer_spend(spark, str(data_dir / scale)).toPandas()
@@ -117,7 +129,9 @@ def test_rows_from_the_cutoff_on_do_not_change_a_prediction(spark, data_dir, mod
 
 def test_the_forecast_continues_a_trend_past_an_absurd_amount(spark):
     start = date(2026, 7, 6)
-    mondays = [order(n, amount=f"{100 - 10 * n}.00", created=f"{start - timedelta(weeks=n)} 12:00") for n in range(1, 9)]
+    mondays = [
+        order(n, amount=f"{100 - 10 * n}.00", created=f"{start - timedelta(weeks=n)} 12:00") for n in range(1, 9)
+    ]
     orders = stage_orders(orders_frame(spark, [*mondays, order(0, amount="8000000000.00", created="2026-06-22 13:00")]))
     forecast = [value for _, value in rows_of(forecast_revenue(orders, start, 14), "order_date", "forecast_revenue")]
     assert forecast == pytest.approx([100, 0, 0, 0, 0, 0, 0, 110, 0, 0, 0, 0, 0, 0])

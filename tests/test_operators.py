@@ -2,17 +2,22 @@
 
 import random
 from collections import Counter
+from datetime import date
 from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from orecart.operators.compare import consecutive_states
 from orecart.operators.components import component_roots
+from orecart.operators.distinct import count_and_sum
+from orecart.operators.latest import latest_per_key
 from orecart.operators.near_text import near_pairs
 from orecart.operators.ordered import rank_at, running_totals, values_at_ranks
 from orecart.operators.skew import find_hot_keys, lookup
 from orecart.quality.accounts import identity_groups, similar_accounts
 from orecart.session import small_frame
+from orecart.shop import ShopExport
 from tests.support import in_order, rows_of, user, users_frame
 
 
@@ -38,12 +43,44 @@ def test_a_third_of_all_rows_does_not_meet_in_one_task_even_if_they_are_identica
     assert sizes.agg(F.max("rows")).first()[0] < 30_000
 
 
+def test_ids_packed_into_words_are_counted_exactly(spark):
+    dice = random.Random(1)
+    ids = [None, -(2**63), 2**63 - 1, *range(-70, 70), *(dice.getrandbits(62) for _ in range(20))]
+    rows = [(dice.choice(["a", "b", None]), dice.choice(ids), dice.choice(ids)) for _ in range(900)]
+    frame = small_frame(spark, [*rows, ("without ids", None, None)], "name string, x bigint, y bigint")
+    counted = count_and_sum(frame, ["name"], {"xs": "x", "ys": "y"}, F.count("*").alias("rows"))
+    expected = frame.groupBy("name").agg(F.count_distinct("x"), F.count_distinct("y"), F.count("*"))
+    assert rows_of(counted) == rows_of(expected)
+
+
+def test_the_latest_row_is_the_same_with_and_without_further_aggregates(spark, awkward_export):
+    loads = ShopExport(spark, awkward_export).user_increments
+    counted = latest_per_key(loads, ["user_id"], ["email"], F.count("*").alias("rows"))
+    assert rows_of(latest_per_key(loads, ["user_id"], ["email"])) == rows_of(counted.drop("rows"))
+
+
+@pytest.mark.parametrize("dates_per_pass", [1, 3, 12])
+def test_consecutive_dates_are_compared_across_passes(spark, dates_per_pass):
+    dice, days = random.Random(2), [date(2026, 1, day) for day in (1, 2, 5, 6, 7, 20, 31)]
+    rows = [(dice.randrange(9), dice.choice([*days, date(2026, 1, 3)]), dice.randrange(99)) for _ in range(80)]
+    frame = small_frame(spark, rows, "id int, snapshot_date date, n int")
+    greatest = {(key, day): value for key, day, value in sorted(rows)}
+    expected = [
+        (key, day, previous, greatest.get((key, previous)), greatest.get((key, day)))
+        for key in range(9)
+        for previous, day in zip([None, *days], days)
+    ]
+    compared = consecutive_states(frame, ["id"], F.col("n"), days, dates_per_pass)
+    assert rows_of(compared) == in_order(row for row in expected if row[-2:] != (None, None))
+
+
 def test_running_totals_carry_across_slices(strained_spark):
     dice = random.Random(3)
     groups = {"large": [dice.randint(-5, 9) for _ in range(300)], None: [4, 5], "small": [1]}
     rows = [(name, place, value) for name, values in groups.items() for place, value in enumerate(values)]
     dice.shuffle(rows)
-    walked = running_totals(small_frame(strained_spark, rows, "name string, place int, n int"), ["name"], ["place"], ["n"])
+    frame = small_frame(strained_spark, rows, "name string, place int, n int")
+    walked = running_totals(frame, ["name"], ["place"], ["n"])
     assert rows_of(walked, "name", "place", "running_n", "total_n", "previous.place") == in_order(
         (name, place, total, sum(values), place - 1 if place else None)
         for name, values in groups.items()
@@ -56,7 +93,8 @@ def test_order_statistics_equal_sorting(strained_spark):
     values = sorted([dice.randint(-50, 50) for _ in range(200)] + [7] * 101)
     histogram = small_frame(strained_spark, Counter(values).items(), "value int, count bigint")
     ranks = {f"p{percent}": rank_at(percent, 100) for percent in (1, 25, 50, 99, 100)}
-    assert rows_of(values_at_ranks(histogram, [], "value", ranks)) == [(301, *(values[n] for n in (3, 75, 150, 297, 300)))]
+    expected = [values[place] for place in (3, 75, 150, 297, 300)]
+    assert rows_of(values_at_ranks(histogram, [], "value", ranks)) == [(301, *expected)]
 
 
 def test_components_of_long_chains_cycles_and_hubs(strained_spark):
@@ -64,7 +102,8 @@ def test_components_of_long_chains_cycles_and_hubs(strained_spark):
     chain, cycle, hub = ids[:130], ids[130:150], ids[150:]
     links = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1]), *((max(hub), spoke) for spoke in hub)]
     roots = component_roots(small_frame(strained_spark, links, "a bigint, b bigint"))
-    assert rows_of(roots) == sorted((node, min(part)) for part in (chain, cycle, hub) for node in part if node > min(part))
+    expected = [(node, min(part)) for part in (chain, cycle, hub) for node in part if node > min(part)]
+    assert rows_of(roots) == sorted(expected)
 
 
 def edit_distance(left, right):

@@ -12,7 +12,7 @@ from orecart.errors import ChecksFailed
 from orecart.models.legacy import type_orders
 from orecart.plans.ingest import land_history
 from orecart.plans.layers import CHECK_RESULTS
-from orecart.plans.legacy import stage_legacy_orders, stage_legacy_users
+from orecart.plans.screening import stage_legacy_orders, stage_legacy_users
 from orecart.quality.checks import AcceptedValues, NotNull, Relationship, Unique, run_checks
 from orecart.quality.gate import gate_report, publish_passing_dates
 from orecart.quality.quarantine import split_orders
@@ -43,8 +43,14 @@ def test_null_fails_only_not_null_and_dates_are_tested_apart(spark):
         "users": users_frame(spark, loaded(MONDAY, user(1), user(1), user(2), user(None))),
     }
     column = "silver", "orders", "user_id"
-    checks = [NotNull(*column), Unique(*column), AcceptedValues(*column, (2, 9)), Relationship(*column, "users", "user_id")]
-    results = rows_of(run_checks(checks, tables, [MONDAY, TUESDAY, WEDNESDAY]), "snapshot_date", "check_name", "failures")
+    checks = [
+        NotNull(*column),
+        Unique(*column),
+        AcceptedValues(*column, (2, 9)),
+        Relationship(*column, "users", "user_id"),
+    ]
+    checked = run_checks(checks, tables, [MONDAY, TUESDAY, WEDNESDAY])
+    results = rows_of(checked, "snapshot_date", "check_name", "failures")
     assert len(results) == 12
     assert [row for row in results if row[-1]] == [
         (MONDAY, "accepted_values", 3),
@@ -57,7 +63,8 @@ def test_null_fails_only_not_null_and_dates_are_tested_apart(spark):
 
 def test_readers_keep_the_last_good_date(spark, lake):
     def land(day, *orders):
-        land_history(lake, {"users": users_frame(spark, loaded(day, user(1))), "orders": orders_frame(spark, loaded(day, *orders))})
+        users = users_frame(spark, loaded(day, user(1)))
+        land_history(lake, {"users": users, "orders": orders_frame(spark, loaded(day, *orders))})
 
     land(MONDAY, order(None, status="lost"))
     land(TUESDAY, order(1))
@@ -137,6 +144,7 @@ def test_profile_matches_counting_by_hand(exports, kind):
                 sizes = counts.total(), counts.pop(None, 0), len(counts), max(counts.values(), default=0)
                 text = None, None
                 if column.type == pa.string():
-                    text = sum(n for value, n in counts.items() if not value.strip(" ")), max(map(len, counts), default=None)
+                    blanks = sum(n for value, n in counts.items() if not value.strip(" "))
+                    text = blanks, max(map(len, counts), default=None)
                 expected.append((name, day, column.name, *sizes, *text))
     assert rows_of(column_profile(spark, folder)) == in_order(expected)

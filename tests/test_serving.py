@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from orecart.errors import QueryRefused
-from orecart.models.catalog import DAILY_SALES_MODEL
 from orecart.plans.backfill import backfill
 from orecart.plans.ingest import ingest_tables
 from orecart.serving.analyst import AnalystSession
@@ -47,7 +46,7 @@ def test_views_follow_complete_dates_without_copying_them(lake):
     catalog.publish()
     assert rows_of(analyst.query(LATEST)) == [(WEDNESDAY, 3.0)]
     assert rows_of(analyst.query(f"{LATEST}_history")) == [(MONDAY, 1.0), (WEDNESDAY, 3.0)]
-    assert catalog.publish_as_of(DAILY_SALES_MODEL, TUESDAY) == "fct_daily_sales_as_of_20260804"
+    assert catalog.publish_as_of("fct_daily_sales", TUESDAY) == "fct_daily_sales_as_of_20260804"
     as_of = analyst.query(f"{LATEST}_as_of_20260804")
     assert rows_of(as_of) == [(MONDAY, 1.0)]
     assert as_of.inputFiles() == fact.read(MONDAY).inputFiles()

@@ -9,9 +9,16 @@ import pytest
 
 from orecart.plans.ingest import ingest_tables
 from orecart.streaming.arrivals import ArrivalWatcher
-from orecart.streaming.gold import CustomerSegments, DailySales, FirstDayOrders, OrderSessions, OrderWindows
+from orecart.streaming.gold import (
+    GOLD_STREAMS,
+    CustomerSegments,
+    DailySales,
+    FirstDayOrders,
+    OrderSessions,
+    OrderWindows,
+)
 from orecart.streaming.job import STATE_SETTINGS
-from orecart.streaming.silver import CurrentUsers, NewOrderVersions, StagedOrders
+from orecart.streaming.silver import SILVER_STREAMS, CurrentUsers, StagedOrders
 from orecart.tables import ORDERS_TABLE, USERS_TABLE
 from tests.support import (
     EXPORT_SCHEMAS,
@@ -57,10 +64,7 @@ def lose_last_commit(lake):
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    "kind",
-    [StagedOrders, NewOrderVersions, CurrentUsers, DailySales, CustomerSegments, OrderWindows, OrderSessions, FirstDayOrders],
-)
+@pytest.mark.parametrize("kind", [*SILVER_STREAMS, *GOLD_STREAMS])
 def test_a_batch_that_is_repeated_after_a_failure_counts_once(arrive, lake, kind):
     arrive(kind, loaded(MONDAY, user(1, signup="2026-08-03 08:00")), loaded(MONDAY, order(1), order(2, 2)))
     job = arrive(kind, loaded(TUESDAY, user(2, signup="2026-08-03 08:00")), loaded(TUESDAY, order(1, 2), order(3)))
