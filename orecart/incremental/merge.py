@@ -58,6 +58,7 @@ class CurrentTable:
         return [day for day in receipts if day >= start]
 
     def with_rejects(self, rows: DataFrame, days: list[date]) -> DataFrame:
+        """``rows`` and the rows without a key that were set aside on ``days``."""
         return rows.unionByName(self.rejects.read_dates(days).select(*rows.columns)) if days else rows
 
 
@@ -77,13 +78,13 @@ class Merge(ABC):
     is_full = False
 
     @abstractmethod
-    def compare(self, stored: DataFrame) -> DataFrame:
+    def compare(self, stored: KeyedTable) -> DataFrame:
         """For each key that has to be written: the structs ``old`` and ``new``, and the ``action``."""
 
     def prepare(self) -> None:
         """Work out what changes, which every later step reuses."""
         if self._compared is None and self.target.stored.head():
-            self._compared = materialize(self.compare(self.target.stored.read()))
+            self._compared = materialize(self.compare(self.target.stored))
 
     def commit(self) -> int:
         """Write the changed keys in one step and return the merge's number. A repeat changes no row."""
@@ -137,11 +138,11 @@ class Merge(ABC):
 class LoadMerge(Merge):
     """Incremental loads: a row replaces the stored one if it outranks it, and absence means nothing."""
 
-    def compare(self, stored: DataFrame) -> DataFrame:
+    def compare(self, stored: KeyedTable) -> DataFrame:
         table = self.target.table
         changed = differs(table.value_columns(self.incoming.columns))
         action = F.when(_was_absent(), INSERTED).when(changed, UPDATED).otherwise(UNCHANGED)
-        return superseding(stored, self.incoming, table).withColumn("action", action)
+        return superseding(stored.rows_for(self.incoming), self.incoming, table).withColumn("action", action)
 
 
 class ExtractMerge(Merge):
@@ -149,13 +150,13 @@ class ExtractMerge(Merge):
 
     is_full = True
 
-    def compare(self, stored: DataFrame) -> DataFrame:
+    def compare(self, stored: KeyedTable) -> DataFrame:
         table = self.target.table
         columns = self.incoming.drop(table.key).columns
         changed, is_absent = differs(table.value_columns(columns)), F.isnull("new")
         action = F.when(is_absent, F.when(~_was_absent(), DELETED)).when(_was_absent(), INSERTED).when(changed, UPDATED)
         last_values = fields("old", columns).withField(SNAPSHOT_DATE, F.lit(self.day))
-        pairs = side_by_side(stored, newest_versions(self.incoming, table), table.key)
+        pairs = side_by_side(stored.read(), newest_versions(self.incoming, table), table.key)
         return pairs.withColumns({"action": action, "new": F.coalesce("new", last_values)}).dropna(subset="action")
 
 

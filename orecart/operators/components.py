@@ -7,10 +7,10 @@ number of edges never grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orecart.operators.skew import find_hot_keys
+from orecart.operators.skew import find_hot_keys, hot_key_rows
 from orecart.sources.scratch import materialize
 
 
@@ -22,29 +22,35 @@ def component_roots(links: DataFrame) -> DataFrame:
     first, second = links.columns
     downward = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
     edges = materialize(downward.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_contract(edges))
-    return edges
+    while True:
+        only_stars, most_edges = _shape(edges)
+        if only_stars:
+            return edges
+        edges = materialize(_contract(edges, may_have_hubs=most_edges >= hot_key_rows(links.sparkSession)))
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every id that points to a smaller one has that one edge and no other."""
+def _shape(edges: DataFrame) -> tuple[bool, int]:
+    """Whether every id that points to a smaller one has no other edge, and the most edges that any id has."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points_down", "id"))
     degrees = ends.groupBy("id").agg(F.max("points_down").alias("points_down"), F.count("*").alias("edges"))
-    return degrees.where((F.col("points_down") == 1) & (F.col("edges") > 1)).isEmpty()
+    in_between = F.count_if((F.col("points_down") == 1) & (F.col("edges") > 1))
+    return degrees.agg(in_between == 0, F.max("edges")).first()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    hubs = find_hot_keys(edges.select(F.explode(F.array("node", "root")).alias("centre")), ["centre"])
+def _contract(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
+    centre, neighbour, least = F.col("centre"), F.col("neighbour"), F.col("least")
+    both_ways = edges.union(edges.select("root", "node")).toDF("centre", "neighbour")
+    hubs = find_hot_keys(both_ways, ["centre"]) if may_have_hubs else None
 
-    def least_below(downward: DataFrame) -> DataFrame:
-        return downward.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
+    def with_least_neighbour(pairs: DataFrame) -> DataFrame:
+        if hubs:
+            return hubs.join(pairs, pairs.groupBy(centre).agg(F.min(neighbour).alias("least")))
+        return pairs.withColumn("least", F.min(neighbour).over(Window.partitionBy(centre)))
 
     # Large star: the greater neighbours of each id move to the least id around it.
-    around = hubs.join(edges.withColumnRenamed("root", "centre"), least_below(edges))
-    lifted = around.select("node", F.coalesce("least", "centre").alias("root")).distinct()
+    lifted = with_least_neighbour(both_ways).where(neighbour > centre).select(neighbour, F.least(least, centre))
 
     # Small star: each id and its smaller neighbours move to the least of them.
-    below = hubs.join(lifted.withColumnRenamed("node", "centre"), least_below(lifted), "inner")
-    mover = F.when(F.col("root") == F.col("least"), F.col("centre")).otherwise(F.col("root"))
-    return below.select(mover.alias("node"), F.col("least").alias("root")).distinct()
+    below = with_least_neighbour(lifted.toDF("centre", "neighbour"))
+    mover = F.when(neighbour == least, centre).otherwise(neighbour)
+    return below.select(mover.alias("node"), least.alias("root")).distinct()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orecart.operators.compare import fields, side_by_side, with_keys
+from orecart.operators.compare import fields, side_by_side
 from orecart.schemas import SNAPSHOT_DATE, run_key
 from orecart.tables import TableSpec
 
@@ -70,10 +70,11 @@ def superseding(stored: DataFrame, loads: DataFrame, table: TableSpec) -> DataFr
     """The keys whose current version ``loads`` would change, with the ``old`` row (if any) and the ``new``.
 
     A version counts only if it outranks the stored one, so loads may be applied in any order and more
-    than once. The stored table is first cut down to the keys in the loads, which for a load of
-    ordinary size takes a scan and no shuffle.
+    than once.
+
+    Args:
+        stored: The current versions, at least those of the keys in ``loads``.
     """
-    concerned = with_keys(stored, loads.select(table.key).distinct(), [table.key])
-    pairs = side_by_side(concerned, newest_versions(loads, table), table.key, "right")
+    pairs = side_by_side(stored, newest_versions(loads, table), table.key, "right")
     rank = table.precedence(loads.columns)
     return pairs.where(F.col("old").isNull() | (fields("new", rank) > fields("old", rank)))

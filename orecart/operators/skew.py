@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orecart.operators.compare import with_keys, without_keys
@@ -73,6 +73,11 @@ class HotKeys:
         return matched.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """From how many rows a key is hot in this session."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
     """Probe the key columns of ``rows`` for the heaviest keys, null included.
 
@@ -84,7 +89,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = N
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
-    hot_rows = hot_rows or int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_rows or hot_key_rows(spark)
     fraction = min(1.0, SIGHTINGS / hot_rows)
     weight = F.col("count") / (hot_rows * fraction)
     counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()

@@ -9,16 +9,24 @@ from pyspark.sql.types import StringType
 from orecart.functions.sales import as_double, money_sum, or_zero, revenue
 from orecart.functions.text import names_where
 from orecart.models.gold import order_stats_per_user
+from orecart.operators.skew import lookup
 from orecart.schemas import SNAPSHOT_DATE, run_key
 from orecart.session import stacked
 
 
+def repeated_values(rows: DataFrame, name: str) -> DataFrame:
+    """The non-null values that occur more than once in a column."""
+    return rows.where(F.isnotnull(name)).groupBy(name).count().where(F.col("count") > 1).select(name)
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each non-null key that occurs more than once, and the columns in which its rows disagree.
 
-    ``differing_columns`` is empty for harmless copies.
+    ``differing_columns`` is empty for harmless copies. The keys are counted on their own first, so that
+    whole rows are compared only for the few that repeat.
     """
-    versions = rows.dropna(subset=key).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    offending = lookup(rows, repeated_values(rows, key), [key], "left_semi")
+    versions = offending.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
 
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -11,6 +11,7 @@ from orecart.functions.sales import STATUSES
 from orecart.functions.text import names_where, upper_case
 from orecart.models.silver import stage_orders
 from orecart.operators.skew import find_hot_keys
+from orecart.quality.diagnostics import repeated_values
 from orecart.session import for_each, together
 from orecart.sources.lake import Lake, Notes
 from orecart.sources.scratch import materialize
@@ -38,7 +39,7 @@ def with_reasons(orders: DataFrame, users: DataFrame) -> DataFrame:
     All copies of a repeated id fail, since nothing says which is right. A missing status, user,
     amount or time breaks no rule.
     """
-    repeated = orders.dropna(subset="order_id").groupBy("order_id").count().where(F.col("count") > 1).drop("count")
+    repeated = repeated_values(orders, "order_id")
     buyers = orders.select("user_id").dropna().distinct()
     strangers = buyers.join(users.select("user_id").distinct(), "user_id", "left_anti")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,15 @@ class Files:
         """The paths that match ``pattern``, sorted."""
         return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or [])
 
+    def last_matches(self, pattern: str) -> Iterator[str]:
+        """The paths that match ``pattern``, greatest first. Only those that are asked for are fetched."""
+        statuses = self._system.globStatus(self._path(pattern)) or []
+        return (statuses[position].getPath().toString() for position in reversed(range(len(statuses))))
+
+    def size(self, folder: str) -> int:
+        """The bytes in all files below ``folder``."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -16,31 +16,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from orecart.errors import MissingSnapshot
-from orecart.operators.compare import without_keys
+from orecart.operators.compare import with_keys, without_keys
 from orecart.operators.latest import latest_per_key
 from orecart.schemas import extended
-from orecart.session import small_frame
+from orecart.session import small_frame, stacked
 from orecart.sources.files import Files
 
 REMOVED = "_removed"
 _VERSION = "_version"
 
+# The whole table is written anew only once its changes have reached this share of its size.
+REWRITE_SHARE = 0.25
+
 
 class Commit(NamedTuple):
-    """The table is the full copy numbered ``base`` plus the changes after it, through ``version``."""
+    """One state of the table: the full copy in the folder ``base``, with the ``changes`` folders applied."""
 
     version: int
     base: int
+    changes: list[int]
     batch: int
     schema: dict
 
 
 class KeyedTable:
-    """One row per value of ``keys``, in which null is a value like any other.
+    """One row per value of ``keys``, in which null is a value like any other. It has one writer at a time.
 
     Args:
-        fold_after: After this many updates a new full copy is written, which keeps reading cheap and
-            spreads the cost of rewriting the table over many updates.
+        fold_after: When there are this many folders of changes they are folded, to keep reading cheap.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16):
@@ -52,11 +55,11 @@ class KeyedTable:
 
     def head(self) -> Commit | None:
         """The last commit that was written whole, or None if the table does not exist yet."""
-        stored = map(self._files.read_json, reversed(self._files.glob(f"{self.path}/commits/*.json")))
+        stored = map(self._files.read_json, self._files.last_matches(f"{self.path}/commits/*.json"))
         return next((Commit(**commit) for commit in stored if commit), None)
 
     def has_batch(self, batch: int) -> bool:
-        """Whether the stream batch with this number was applied."""
+        """Whether the update with this number was applied."""
         head = self.head()
         return head is not None and batch <= head.batch
 
@@ -72,6 +75,21 @@ class KeyedTable:
             raise MissingSnapshot(f"nothing has been stored at {self.path}")
         return small_frame(self.spark, [], schema_if_new)
 
+    def rows_for(self, wanted: DataFrame, schema_if_new: StructType | str | None = None) -> DataFrame:
+        """Those rows of :meth:`read` whose key occurs in ``wanted``.
+
+        The keys are picked before changes are applied, so for a batch of ordinary size the table is
+        scanned but not shuffled.
+        """
+        head = self.head()
+        if head is None:
+            return self.read(schema_if_new)
+        keys = wanted.select(*self.keys).distinct()
+        if not head.changes:
+            return with_keys(self._base(head), keys, self.keys)
+        versions = with_keys(stacked([self._base(head), self._changes(head)]), keys, self.keys)
+        return _kept(self._newest(versions))
+
     def preview(self, changes: DataFrame) -> DataFrame:
         """The table as it would be after :meth:`upsert`."""
         rows = self.read(changes.drop(REMOVED).schema)
@@ -86,29 +104,43 @@ class KeyedTable:
             batch: A number that rises from update to update, such as that of a stream batch. An update
                 whose number has been reached before is skipped.
         """
-        if batch is not None and self.has_batch(batch):
-            return
         head = self.head()
         if head is None:
             rows = _kept(changes)
-            self._commit(rows, Commit(0, 0, -1 if batch is None else batch, rows.schema.jsonValue()))
+            self._commit(rows, Commit(0, 0, [], -1 if batch is None else batch, rows.schema.jsonValue()))
             return
+        if batch is not None:
+            if batch <= head.batch:
+                return
+            head = head._replace(batch=batch)
 
-        head = head._replace(version=head.version + 1, batch=head.batch if batch is None else batch)
+        version = head.version + 1
         rows = changes.select(
             *(F.col(column.name).cast(column.dataType) for column in StructType.fromJson(head.schema)),
             F.col(REMOVED) if REMOVED in changes.columns else F.lit(False).alias(REMOVED),
-            F.lit(head.version).cast("long").alias(_VERSION),
+            F.lit(version).cast("long").alias(_VERSION),
         )
+        head = head._replace(version=version, changes=[*head.changes, version])
         self._commit(rows, head)
-        if head.version - head.base >= self.fold_after:
-            self._commit(self._read(head), head._replace(version=head.version + 1, base=head.version + 1))
+        if len(head.changes) >= self.fold_after:
+            self._fold(head)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer reads. They may expire once older readers are done."""
         head = self.head()
-        folders = self._files.glob(f"{self.path}/rows/*") if head else []
-        return [folder for folder in folders if int(posixpath.basename(folder)) < head.base]
+        if head is None:
+            return []
+        past = set(range(head.version)) - {head.base, *head.changes}
+        return [folder for folder in self._files.glob(f"{self.path}/rows/*") if int(posixpath.basename(folder)) in past]
+
+    def _fold(self, head: Commit) -> None:
+        """Combine the changes with each other while they are small, and with the full copy once they are not."""
+        version = head.version + 1
+        changed_bytes = sum(self._files.size(self._folder(change)) for change in head.changes)
+        if changed_bytes < REWRITE_SHARE * self._files.size(self._folder(head.base)):
+            self._commit(self._newest(self._changes(head)), head._replace(version=version, changes=[version]))
+        else:
+            self._commit(self._read(head), head._replace(version=version, base=version, changes=[]))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/rows/{version:012d}"
@@ -117,17 +149,26 @@ class KeyedTable:
         rows.write.parquet(self._folder(commit.version), mode="overwrite", compression="snappy")
         self._files.write_json(f"{self.path}/commits/{commit.version:012d}.json", commit._asdict())
 
+    def _base(self, head: Commit) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(self._folder(head.base))
+
+    def _changes(self, head: Commit) -> DataFrame:
+        schema = extended(StructType.fromJson(head.schema), **{REMOVED: BooleanType(), _VERSION: LongType()})
+        return self.spark.read.schema(schema).parquet(*map(self._folder, head.changes))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, [_VERSION])
+
     def _read(self, head: Commit) -> DataFrame:
-        schema = StructType.fromJson(head.schema)
-        base = self.spark.read.schema(schema).parquet(self._folder(head.base))
-        folders = [self._folder(version + 1) for version in range(head.base, head.version)]
-        if not folders:
-            return base
-        change_schema = extended(schema, **{REMOVED: BooleanType(), _VERSION: LongType()})
-        changes = self.spark.read.schema(change_schema).parquet(*folders)
-        newest = latest_per_key(changes, self.keys, [_VERSION]) if len(folders) > 1 else changes
-        return without_keys(base, changes, self.keys).unionByName(_kept(newest.drop(_VERSION)))
+        if not head.changes:
+            return self._base(head)
+        changes = self._changes(head)
+        newest = self._newest(changes) if len(head.changes) > 1 else changes
+        return without_keys(self._base(head), changes, self.keys).unionByName(_kept(newest))
 
 
 def _kept(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in changes.columns else changes
+    """The rows that are not removed, without the columns that only changes have."""
+    if REMOVED not in changes.columns:
+        return changes
+    return changes.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED, _VERSION)

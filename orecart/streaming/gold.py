@@ -22,7 +22,6 @@ from orecart.functions.sales import (
 from orecart.functions.times import SECOND, micros, micros_between
 from orecart.models.gold import ADDITIVE_MEASURES, DISTINCT_COUNTS, additive_measures, fact_columns
 from orecart.models.silver import stage_orders
-from orecart.operators.compare import with_keys
 from orecart.operators.latest import superseding
 from orecart.operators.sessions import session_parts
 from orecart.schemas import DAILY_SALES, ORDER_LOADS, ORDERS, USERS
@@ -89,11 +88,11 @@ class CustomerSegments(UpsertJob):
         orders = KeyedTable(self.spark, self.lake.control_path(self.layer, f"state/{self.name}"), ["order_id"])
         if orders.has_batch(number):
             return
-        pairs = materialize(superseding(orders.read(ORDER_LOADS), batch, ORDERS_TABLE))
+        pairs = materialize(superseding(orders.rows_for(batch, ORDER_LOADS), batch, ORDERS_TABLE))
         added, withdrawn = (pairs.dropna(subset=side).select("order_id", f"{side}.*") for side in ("new", "old"))
         effects = self._effects(added, 1).unionByName(self._effects(withdrawn, -1))
 
-        standing = with_keys(self.stored.read(self.schema), effects.select("user_id").distinct(), ["user_id"])
+        standing = self.stored.rows_for(effects, self.schema)
         buyers = standing.unionByName(effects).groupBy("user_id").agg(
             F.sum("total_orders").alias("total_orders"),
             F.sum("completed_orders").alias("completed_orders"),

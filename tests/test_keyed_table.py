@@ -30,11 +30,24 @@ def test_it_behaves_like_a_dictionary_across_folds(spark, table):
         assert rows_of(table.preview(changes(spark, batch))) == in_order(expected.items())
         table.upsert(changes(spark, batch))
         assert rows_of(table.read()) == in_order(expected.items())
+        picked = table.rows_for(changes(spark, dict.fromkeys([None, 1, 2, 99])))
+        assert rows_of(picked) == in_order(item for item in expected.items() if item[0] in (None, 1, 2))
     superseded = table.superseded_folders()
     opened = table.read().inputFiles()
     assert superseded and not any(folder.split(":")[-1] in path for folder in superseded for path in opened)
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, table):
+    table.upsert(spark.range(5000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    full_copy = set(table.read().inputFiles())
+    for batch in ({1: "a", 2: None}, {1: "b", 3: None}, {3: "back"}, {4: None}):
+        table.upsert(changes(spark, batch))
+    assert len(table.head().changes) == 2
+    assert full_copy <= set(table.read().inputFiles())
+    assert rows_of(table.read().where("id BETWEEN 1 AND 4")) == [(1, "b"), (3, "back")]
+    assert table.read().count() == 4998
+
+
 def test_an_update_leaves_existing_files_and_open_readers_alone(spark, table):
     table.upsert(changes(spark, {1: "old", 2: "old"}))
     before, reader = files_in(table.path), table.read()

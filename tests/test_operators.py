@@ -97,11 +97,12 @@ def test_order_statistics_equal_sorting(strained_spark):
     assert rows_of(values_at_ranks(histogram, [], "value", ranks)) == [(301, *expected)]
 
 
-def test_components_of_long_chains_cycles_and_hubs(strained_spark):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_components_of_long_chains_cycles_and_hubs(request, session):
     ids = random.Random(5).sample(range(-500, 500), 200)
     chain, cycle, hub = ids[:130], ids[130:150], ids[150:]
     links = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1]), *((max(hub), spoke) for spoke in hub)]
-    roots = component_roots(small_frame(strained_spark, links, "a bigint, b bigint"))
+    roots = component_roots(small_frame(request.getfixturevalue(session), links, "a bigint, b bigint"))
     expected = [(node, min(part)) for part in (chain, cycle, hub) for node in part if node > min(part)]
     assert rows_of(roots) == sorted(expected)
 
