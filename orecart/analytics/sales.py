@@ -117,7 +117,7 @@ def monthly_by_segment(orders: DataFrame, users: DataFrame) -> DataFrame:
     dated = orders.withColumn("order_month", period_start("order_date", "month"))
     monthly = materialize(dated.groupBy("order_month", "user_id").agg(revenue().alias("spend")))
     spent = monthly.groupBy("user_id").agg(segment_of(money_sum("spend")).alias("customer_segment"))
-    segments = materialize(spent.join(users.select("user_id").distinct(), "user_id", "left_semi"))
+    segments = materialize(spent.join(users.select("user_id").distinct(), "user_id"))
     unknown = {"customer_segment": "Unknown"}
 
     buyers = monthly.join(segments, "user_id", "left").fillna(unknown)

@@ -30,4 +30,4 @@ class ChecksFailed(PipelineError):
 
 
 class QueryRefused(PipelineError):
-    """An analyst's SQL does something other than read tables."""
+    """An analyst's SQL is not valid, or does something other than read tables."""

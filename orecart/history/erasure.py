@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orecart.errors import ChecksFailed, ConfigError
 from orecart.functions.sales import or_zero
+from orecart.operators.compare import unmatched_values
 from orecart.operators.skew import lookup
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import for_each, small_frame, stacked
@@ -48,8 +49,7 @@ def erase_deleted_accounts(lake: Lake, current_users: DataFrame, dry_run: bool =
     if not dry_run:
         for table in tables:
             _finish_rewrite(table)
-    stored_ids = _user_ids(users, users.dates()).select("user_id").dropna().distinct()
-    erased = materialize(stored_ids.join(current_users.select("user_id").distinct(), "user_id", "left_anti"))
+    erased = materialize(unmatched_values(_user_ids(users, users.dates()), current_users, "user_id"))
     in_users, in_orders = for_each(lake.spark, lambda table: _exposure(table, table.dates(), erased), tables)
 
     if not dry_run:

@@ -142,7 +142,9 @@ class LoadMerge(Merge):
         table = self.target.table
         changed = differs(table.value_columns(self.incoming.columns))
         action = F.when(_was_absent(), INSERTED).when(changed, UPDATED).otherwise(UNCHANGED)
-        return superseding(stored.rows_for(self.incoming), self.incoming, table).withColumn("action", action)
+        # Stored, their size is known, so that Spark can leave the table unshuffled if they are few.
+        arrived = materialize(newest_versions(self.incoming, table))
+        return superseding(stored.rows_for(arrived), arrived, table).withColumn("action", action)
 
 
 class ExtractMerge(Merge):

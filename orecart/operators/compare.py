@@ -31,6 +31,16 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _match_keys(rows, others, keys, "left_anti")
 
 
+def unmatched_values(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+    """The distinct non-null values of a column that occur in ``rows`` and not in ``others``.
+
+    This is one aggregation. Spark may move an anti join ahead of the step that makes values distinct,
+    and would then send all rows of a hot value to one task.
+    """
+    both = stacked([rows.select(name), others.select(name, F.lit(1).alias("_other"))]).where(F.isnotnull(name))
+    return both.groupBy(name).agg(F.max("_other").alias("_other")).where(F.isnull("_other")).select(name)
+
+
 def side_by_side(old: DataFrame, new: DataFrame, key: str, how: str = "full") -> DataFrame:
     """``key`` with each side's row as the structs ``old`` and ``new``, null where a side lacks the key.
 

@@ -66,15 +66,11 @@ def current_rows(loads: DataFrame, table: TableSpec) -> DataFrame:
     return kept.unionByName(keyless(loads, table).withColumn("first_loaded", F.col(SNAPSHOT_DATE)))
 
 
-def superseding(stored: DataFrame, loads: DataFrame, table: TableSpec) -> DataFrame:
-    """The keys whose current version ``loads`` would change, with the ``old`` row (if any) and the ``new``.
+def superseding(stored: DataFrame, arrived: DataFrame, table: TableSpec) -> DataFrame:
+    """The keys whose ``arrived`` version outranks the ``stored`` one, with the ``old`` row (if any) and the ``new``.
 
-    A version counts only if it outranks the stored one, so loads may be applied in any order and more
-    than once.
-
-    Args:
-        stored: The current versions, at least those of the keys in ``loads``.
+    So loads may be applied in any order and more than once. Each side has one row per key.
     """
-    pairs = side_by_side(stored, newest_versions(loads, table), table.key, "right")
-    rank = table.precedence(loads.columns)
+    pairs = side_by_side(stored, arrived, table.key, "right")
+    rank = table.precedence(arrived.columns)
     return pairs.where(F.col("old").isNull() | (fields("new", rank) > fields("old", rank)))

@@ -6,13 +6,14 @@ and that is what nearly every join here looks like. So hot keys are found first
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orecart.operators.compare import with_keys, without_keys
 from orecart.session import shuffle_partitions
 
 # The session setting for the number of rows from which a key is worth spreading over several tasks.
@@ -21,56 +22,65 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 
 # How often a key that is just hot shows up in the probe.
 SIGHTINGS = 200
+# Slices are hashed to tasks, so there must be several per task for the tasks to come out even.
+SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that need more than one task.
+    """The keys that need more than one task. It is false if there are none.
 
     Attributes:
-        listing: The keys with their number of ``_slices``, or None if no key is hot. It has at most
-            two rows per shuffle partition, whatever the size of the data, so it is safe to broadcast.
+        fingerprint: SQL for a hash of the key. Should another key share it, that one is merely spread too.
+        slices: For the fingerprint of each hot key, over how many slices its rows are spread. There are
+            at most two keys per shuffle partition, whatever the size of the data.
     """
 
     keys: list[str]
-    listing: DataFrame | None
+    fingerprint: str
+    slices: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return self.listing is not None
+        return bool(self.slices)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
-        return with_keys(rows, F.broadcast(self.listing), self.keys) if self else rows.limit(0)
+        return rows.where(self._is_among(self.slices)) if self else rows.limit(0)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return without_keys(rows, F.broadcast(self.listing), self.keys) if self else rows
+        return rows.where(~self._is_among(self.slices)) if self else rows
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """:func:`lookup`, for when the hot keys are known already or were found on cheaper rows."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
-        if not self:
-            joined = rows.join(table, self.keys, how)
+        if self:
+            slices = self._slices_of_key()
+            dealt = rows.withColumn("_salt", salt(rows.columns, slices))
+            copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+            joined = dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
         else:
-            joined = self._dealt(rows).join(self._copied(table), [*self.keys, "_salt"], how).drop("_salt")
+            joined = rows.join(table, self.keys, how)
         return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        """Each row in one of the slices of its key. A key that is not hot has a single slice."""
-        # The partition number spreads even identical rows and, unlike a random number, is the same on a retry.
-        spread = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
-        return self._with_slices(rows).withColumn("_salt", F.pmod(spread, "_slices")).drop("_slices")
+    def _is_among(self, fingerprints: Iterable[int]) -> Column:
+        return F.expr(f"{self.fingerprint} IN ({', '.join(f'{number}L' for number in fingerprints)})")
+
+    def _slices_of_key(self) -> Column:
+        # An expression and not a join, which would spoil Spark's estimate of the size of both sides.
+        alike = defaultdict(list)
+        for fingerprint, slices in self.slices.items():
+            alike[slices].append(fingerprint)
+        return F.coalesce(*(F.when(self._is_among(keys), slices) for slices, keys in alike.items()), F.lit(1))
 
-    def _copied(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every slice of its key."""
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        return self._with_slices(rows).withColumn("_salt", every_slice).drop("_slices")
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        hot = F.broadcast(self.listing.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
-        matched = rows.join(hot, [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys], "left")
-        return matched.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
+def salt(columns: Sequence[str], slices: Column | int) -> Column:
+    """A number below ``slices`` that, unlike a random one, is the same when a task is retried.
+
+    The number of the task goes into it, so identical rows stay as widely spread as they were read.
+    """
+    return F.pmod(F.hash(*columns).cast("long") + F.spark_partition_id(), slices).cast("int")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -87,17 +97,24 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = N
     Args:
         hot_rows: From how many rows a key is hot, in place of the session's setting.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    hot_rows = hot_rows or hot_key_rows(spark)
-    fraction = min(1.0, SIGHTINGS / hot_rows)
-    weight = F.col("count") / (hot_rows * fraction)
-    counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    heaviest = counted.where(weight >= 1).orderBy(F.desc("count")).limit(2 * partitions)
-    sliced = heaviest.select(*keys, F.least(F.ceil(4 * weight), F.lit(4 * partitions)).alias("_slices"))
-    # Both sides of a join must see the very same list, so it is fixed here and not left in the plan.
-    listing = sliced.toArrow()
-    return HotKeys(list(keys), spark.createDataFrame(listing, sliced.schema) if listing.num_rows else None)
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot_rows = hot_rows or hot_key_rows(rows.sparkSession)
+    sightings = min(SIGHTINGS, hot_rows)
+    typed_keys = (f"TRY_CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    fingerprint = f"xxhash64({', '.join(typed_keys)})"
+
+    counted = rows.select(*keys).sample(sightings / hot_rows, seed=0).groupBy(F.expr(fingerprint)).count()
+    heaviest = dict(counted.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(2 * partitions))
+
+    # A key gets as many tasks as its size calls for, but no more than its share of all of them.
+    tasks_per_sighting = min(1 / sightings, partitions / max(sum(heaviest.values()), 1))
+    slices = {key: _power_of_two(SLICES_PER_TASK * tasks_per_sighting * seen) for key, seen in heaviest.items()}
+    return HotKeys(list(keys), fingerprint, slices)
+
+
+def _power_of_two(least: float) -> int:
+    """Rounding up to these leaves few different numbers of slices, and so few tests per row."""
+    return 1 << (ceil(least) - 1).bit_length()
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

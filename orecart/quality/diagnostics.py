@@ -44,10 +44,15 @@ def orphan_orders(orders: DataFrame, users: DataFrame, user_history: DataFrame)
 
     The cause is ``no_user`` for a null id, ``deleted`` if ``user_history`` once had the id, else ``unknown``.
     """
-    orphans = order_stats_per_user(orders).join(users.select("user_id").distinct(), "user_id", "left_anti")
-    last_seen = user_history.groupBy("user_id").agg(F.max(SNAPSHOT_DATE).alias("last_seen"))
+    sightings = [users.select("user_id", F.lit(True).alias("exists")), user_history.select("user_id", SNAPSHOT_DATE)]
+    accounts = (
+        stacked(sightings)
+        .groupBy("user_id")
+        .agg(F.bool_or("exists").alias("exists"), F.max(SNAPSHOT_DATE).alias("last_seen"))
+    )
+    orphans = order_stats_per_user(orders).join(accounts, "user_id", "left").where(F.isnull("exists"))
     cause = F.when(F.isnull("user_id"), "no_user").when(F.isnull("last_seen"), "unknown").otherwise("deleted")
-    return orphans.join(last_seen, "user_id", "left").select(
+    return orphans.select(
         "user_id",
         cause.alias("cause"),
         "last_seen",

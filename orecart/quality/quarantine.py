@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orecart.functions.sales import STATUSES
 from orecart.functions.text import names_where, upper_case
 from orecart.models.silver import stage_orders
+from orecart.operators.compare import unmatched_values
 from orecart.operators.skew import find_hot_keys
 from orecart.quality.diagnostics import repeated_values
 from orecart.session import for_each, together
@@ -40,8 +41,7 @@ def with_reasons(orders: DataFrame, users: DataFrame) -> DataFrame:
     amount or time breaks no rule.
     """
     repeated = repeated_values(orders, "order_id")
-    buyers = orders.select("user_id").dropna().distinct()
-    strangers = buyers.join(users.select("user_id").distinct(), "user_id", "left_anti")
+    strangers = unmatched_values(orders, users, "user_id")
 
     # Only the offending ids are joined back. Stored, their size is known, so that Spark can leave the
     # orders unshuffled in the usual case that they are few.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from typing import Any
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame
 
 from orecart.errors import QueryRefused
@@ -43,7 +43,7 @@ class AnalystSession:
         """The result of one query, in which ``:name`` stands for a parameter.
 
         Raises:
-            QueryRefused: If it is not a single query, or reaches for files, the JVM or a shell.
+            QueryRefused: If it is not a single valid query, or reaches for files, the JVM or a shell.
         """
         # A date may have been rebuilt since the last query, which leaves cached file listings behind.
         for table in filter(self._spark.catalog.tableExists, self._tables):
@@ -54,6 +54,8 @@ class AnalystSession:
             result = self._spark.sql(wrapped, parameters)
         except ParseException as error:
             raise QueryRefused(f"expected a single query: {error.getMessage()}") from error
+        except AnalysisException as error:
+            raise QueryRefused(error.getMessage()) from error
         plan = self._spark.sql(f"EXPLAIN EXTENDED {wrapped}", parameters).first()[0]
         if found := FORBIDDEN.search(plan):
             raise QueryRefused(f"{found.group().rstrip('(#')} is not available to analysts")

@@ -76,7 +76,7 @@ class KeyedTable:
         return small_frame(self.spark, [], schema_if_new)
 
     def rows_for(self, wanted: DataFrame, schema_if_new: StructType | str | None = None) -> DataFrame:
-        """Those rows of :meth:`read` whose key occurs in ``wanted``.
+        """Those rows of :meth:`read` whose key occurs in ``wanted``, which has one row per key.
 
         The keys are picked before changes are applied, so for a batch of ordinary size the table is
         scanned but not shuffled.
@@ -84,10 +84,9 @@ class KeyedTable:
         head = self.head()
         if head is None:
             return self.read(schema_if_new)
-        keys = wanted.select(*self.keys).distinct()
         if not head.changes:
-            return with_keys(self._base(head), keys, self.keys)
-        versions = with_keys(stacked([self._base(head), self._changes(head)]), keys, self.keys)
+            return with_keys(self._base(head), wanted, self.keys)
+        versions = with_keys(stacked([self._base(head), self._changes(head)]), wanted, self.keys)
         return _kept(self._newest(versions))
 
     def preview(self, changes: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ from orecart.functions.sales import (
 from orecart.functions.times import SECOND, micros, micros_between
 from orecart.models.gold import ADDITIVE_MEASURES, DISTINCT_COUNTS, additive_measures, fact_columns
 from orecart.models.silver import stage_orders
-from orecart.operators.latest import superseding
+from orecart.operators.latest import newest_versions, superseding
 from orecart.operators.sessions import session_parts
+from orecart.operators.skew import salt
 from orecart.schemas import DAILY_SALES, ORDER_LOADS, ORDERS, USERS
 from orecart.session import stacked
 from orecart.sources.keyed import REMOVED, KeyedTable
@@ -88,11 +89,12 @@ class CustomerSegments(UpsertJob):
         orders = KeyedTable(self.spark, self.lake.control_path(self.layer, f"state/{self.name}"), ["order_id"])
         if orders.has_batch(number):
             return
-        pairs = materialize(superseding(orders.rows_for(batch, ORDER_LOADS), batch, ORDERS_TABLE))
+        known = orders.rows_for(batch.select("order_id").distinct(), ORDER_LOADS)
+        pairs = materialize(superseding(known, newest_versions(batch, ORDERS_TABLE), ORDERS_TABLE))
         added, withdrawn = (pairs.dropna(subset=side).select("order_id", f"{side}.*") for side in ("new", "old"))
         effects = self._effects(added, 1).unionByName(self._effects(withdrawn, -1))
 
-        standing = self.stored.rows_for(effects, self.schema)
+        standing = self.stored.rows_for(effects.select("user_id").distinct(), self.schema)
         buyers = standing.unionByName(effects).groupBy("user_id").agg(
             F.sum("total_orders").alias("total_orders"),
             F.sum("completed_orders").alias("completed_orders"),
@@ -198,7 +200,8 @@ class FirstDayOrders(StreamJob):
         "user_id bigint, signup_date timestamp_ntz, order_id bigint, order_amount decimal(18,2), "
         "created_at timestamp_ntz, delay_seconds double"
     )
-    # Over how many tasks one buyer's orders of one day are dealt. It is part of the stored state.
+    # Over how many tasks one buyer's orders of one day are dealt. Each sign-up is stored once per lane,
+    # so the number must not be raised after the job's first start.
     lanes = 4
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -212,7 +215,7 @@ class FirstDayOrders(StreamJob):
             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
         )
         orders = self.arriving("orders", ORDERS).withColumns(
-            {"day": F.col("created_at").cast("date"), "lane": F.pmod(F.hash("order_id", "created_at"), self.lanes)}
+            {"day": F.col("created_at").cast("date"), "lane": salt(["order_id", "created_at"], self.lanes)}
         )
         delay = micros_between(F.col("signup_date"), F.col("created_at"))
         pairs = (

@@ -26,7 +26,7 @@ def test_a_salted_join_equals_a_plain_one(strained_spark, how):
     keys = [1] * 40 + [None] * 30 + [2] * 20 + list(range(3, 12))
     rows = small_frame(strained_spark, [(key, n % 7) for n, key in enumerate(keys)], "id bigint, n int")
     table = small_frame(strained_spark, [(1, "a"), (1, "b"), (None, "c"), (5, "d")], "id bigint, label string")
-    assert rows_of(find_hot_keys(rows, ["id"]).listing, "id") == [(None,), (1,), (2,)]
+    assert rows_of(find_hot_keys(rows, ["id"]).only(rows).select("id").distinct()) == [(None,), (1,), (2,)]
     assert rows_of(lookup(rows, table, ["id"], how)) == rows_of(rows.join(table, "id", how))
 
 
@@ -43,6 +43,11 @@ def test_a_third_of_all_rows_does_not_meet_in_one_task_even_if_they_are_identica
     assert sizes.agg(F.max("rows")).first()[0] < 30_000
 
 
+def test_the_copies_of_a_salted_table_are_bounded_by_the_number_of_tasks(strained_spark):
+    hot = find_hot_keys(strained_spark.range(100_000).select((F.col("id") % 50).alias("key")), ["key"])
+    assert len(hot.slices) == 6 and sum(hot.slices.values()) <= 12 * 3
+
+
 def test_ids_packed_into_words_are_counted_exactly(spark):
     dice = random.Random(1)
     ids = [None, -(2**63), 2**63 - 1, *range(-70, 70), *(dice.getrandbits(62) for _ in range(20))]

@@ -3,7 +3,6 @@
 from uuid import uuid4
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from orecart.errors import QueryRefused
 from orecart.plans.backfill import backfill
@@ -93,10 +92,15 @@ def test_dashboards_run(catalog, name):
     ],
 )
 def test_anything_but_reading_tables_is_turned_away(catalog, sql):
-    with pytest.raises((QueryRefused, AnalysisException)):
+    with pytest.raises(QueryRefused):
         AnalystSession(catalog).query(sql.format(root=catalog.lake.gold("dim_users").root))
 
 
+def test_a_mistyped_column_is_named(catalog):
+    with pytest.raises(QueryRefused, match="`segment` cannot be resolved"):
+        AnalystSession(catalog).query("SELECT segment FROM dim_users")
+
+
 def test_settings_and_environment_are_not_substituted(catalog):
     text = "${env:PATH} ${spark.checkpoint.dir}"
     assert rows_of(AnalystSession(catalog).query(f"SELECT '{text}'")) == [(text,)]
