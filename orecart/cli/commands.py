@@ -17,7 +17,7 @@ from orecart.incremental.audits import drift, late_arrivals, load_calendar
 from orecart.incremental.compaction import compact_loads
 from orecart.incremental.refresh import refresh_from_bronze, sync_from_source
 from orecart.marts import build_marts, choose_marts
-from orecart.models.catalog import MODELS, models_of, straight_from_bronze
+from orecart.models.catalog import MODELS, straight_from_bronze, with_upstream
 from orecart.plans import layers
 from orecart.plans.backfill import backfill as backfill_dates
 from orecart.plans.backfill import rebuild_stale
@@ -31,6 +31,7 @@ from orecart.quality.gate import gate_report, publish_passing_dates
 from orecart.reports import ready_made_queries
 from orecart.serving.analyst import AnalystSession
 from orecart.serving.dashboards import DASHBOARDS
+from orecart.sources.lake import GOLD
 from orecart.streaming.arrivals import ArrivalWatcher
 from orecart.streaming.gold import GOLD_STREAMS
 from orecart.streaming.job import StreamJob
@@ -58,10 +59,12 @@ def argument(name: str, **options: Any) -> Argument:
 
 
 def flag(name: str, meaning: str) -> Argument:
+    """An option that is either given or not."""
     return argument(name, action="store_true", help=meaning)
 
 
 def date_argument(name: str) -> Argument:
+    """An argument that holds a date."""
     return argument(name, type=date.fromisoformat, help="YYYY-MM-DD")
 
 
@@ -106,12 +109,17 @@ def layer(context: Context, name: str, run_date: date, commands: Sequence[str],
 
 @command(
     *DATE_RANGE,
+    argument("--select", nargs="+", default=[model.name for model in MODELS], help="these models and what they read"),
     flag("--force", "also rebuild dates that are up to date"),
     flag("--gold-only", "build gold straight from bronze, without storing silver"),
 )
-def backfill(context: Context, start: date | None, end: date | None, force: bool, gold_only: bool) -> None:
+def backfill(
+    context: Context, start: date | None, end: date | None, select: Sequence[str], force: bool, gold_only: bool
+) -> None:
     """Bring silver and gold up to date for a range of landed dates."""
-    models = [straight_from_bronze(model) for model in models_of("gold")] if gold_only else MODELS
+    models = with_upstream(select)
+    if gold_only:
+        models = [straight_from_bronze(model) for model in models if model.layer == GOLD]
     outcome = backfill_dates(context.lake, start, end, models, context.tables, force)
     _list("built", outcome.built)
     _list("up to date", outcome.up_to_date)

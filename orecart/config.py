@@ -49,6 +49,7 @@ class Config:
 
     @property
     def mart_names(self) -> list[str]:
+        """The built-in and the SQL marts of this deployment."""
         return [*self.marts, *self.sql_marts]
 
     @classmethod

@@ -66,4 +66,5 @@ def cents(amount: str) -> Column:
 
 
 def from_cents(whole_cents: Column) -> Column:
+    """The reverse of :func:`cents`."""
     return (whole_cents.cast("decimal(20,0)") / 100).cast(MONEY)

@@ -48,6 +48,7 @@ class VersionHistory:
         self.stored = KeyedTable(lake.spark, path, [table.key, "valid_from"])
 
     def read(self) -> DataFrame:
+        """Every stored version, with ``valid_from``, ``valid_to``, ``is_current`` and ``version_no``."""
         return self.stored.read()
 
     def uncovered(self, days: Sequence[date]) -> list[date]:

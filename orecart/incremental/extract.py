@@ -6,6 +6,7 @@ newest row already in bronze. Older changes and deletes are not seen; a periodic
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from orecart.sources.exports import Source
 from orecart.sources.lake import DatedTable, Lake
 from orecart.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
 ONE_DAY = timedelta(days=1)
 # Loads are scheduled from Monday to Friday.
 SCHEDULED_WEEKDAYS = range(5)
@@ -52,6 +55,8 @@ def land_increment(lake: Lake, source: Source, table: TableSpec, run_date: date)
     is_new = time < moment(run_date + ONE_DAY)
     if since:
         is_new &= time > moment(since)
+        if since.date() >= run_date:
+            log.warning("%s has rows dated as late as %s, so earlier new ones are missed", table.name, earlier.newest)
     if not earlier.rows:
         is_new |= time.isNull()
 

@@ -59,6 +59,7 @@ def catch_up_user_increments(spark: SparkSession, folder: str) -> DataFrame:
     lake = scratch_lake(spark)
     days = catch_up(lake, ShopExport(spark, folder).source, USERS_TABLE, CATCH_UP_START, RUN_DATE)
     bronze = lake.bronze("users")
+    # One row per load.
     marks = small_frame(spark, watermarks(bronze, days).items(), f"{SNAPSHOT_DATE} date, watermark timestamp_ntz")
     return bronze.read_dates(days).join(F.broadcast(marks), SNAPSHOT_DATE).select(*USER_LOADS.names, "watermark")
 

@@ -35,6 +35,7 @@ class LiveModel(ABC):
         self.stored = KeyedTable(lake.spark, lake.table_path(GOLD, self.name), [self.key])
 
     def read(self) -> DataFrame:
+        """The model as of its last refresh."""
         return self.stored.read()
 
     @abstractmethod

@@ -50,6 +50,7 @@ class SilverView:
 
     @property
     def last_two(self) -> list[date]:
+        """The previous staged date, if there is one, and this one."""
         return self.days[-2:]
 
     def users_on(self, days: Sequence[date]) -> DataFrame:

@@ -69,6 +69,12 @@ DAILY_SALES_MODEL = Model(
 )
 MODELS = (STG_USERS_MODEL, STG_ORDERS_MODEL, DIM_USERS_MODEL, DAILY_SALES_MODEL)
 
+# The layer of every table that a daily run builds or builds from.
+DAILY_TABLES = {
+    **{name: model.input_layer for model in MODELS for name in model.inputs},
+    **{model.name: model.layer for model in MODELS},
+}
+
 # The default data tests, under the short names by which the publishing gate reports them.
 CHECKS: dict[str, Check] = {
     "order_id_not_null": NotNull(SILVER, "stg_orders", "order_id"),

@@ -57,7 +57,7 @@ class HotKeys:
             raise ValueError(f"a {how} join cannot be salted")
         if self:
             slices = self._slices_of_key()
-            dealt = rows.withColumn("_salt", salt(rows.columns, slices))
+            dealt = rows.withColumn("_salt", _salt(rows.columns, slices))
             copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
             joined = dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
         else:
@@ -75,7 +75,7 @@ class HotKeys:
         return F.coalesce(*(F.when(self._is_among(keys), slices) for slices, keys in alike.items()), F.lit(1))
 
 
-def salt(columns: Sequence[str], slices: Column | int) -> Column:
+def _salt(columns: Sequence[str], slices: Column) -> Column:
     """A number below ``slices`` that, unlike a random one, is the same when a task is retried.
 
     The number of the task goes into it, so identical rows stay as widely spread as they were read.

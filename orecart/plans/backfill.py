@@ -34,6 +34,7 @@ class BackfillReport:
     failed: dict[date, Exception] = field(default_factory=dict)
 
     def raise_on_failure(self) -> None:
+        """Raise :class:`BuildFailed` if any date failed."""
         if self.failed:
             days = ", ".join(map(str, self.failed))
             raise BuildFailed(f"could not build {days}") from next(iter(self.failed.values()))

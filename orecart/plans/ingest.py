@@ -27,6 +27,7 @@ class IngestReport:
     failed: dict[str, Exception]
 
     def raise_on_failure(self) -> None:
+        """Raise :class:`IngestFailed` if any table failed."""
         if self.failed:
             raise IngestFailed(f"could not land {', '.join(self.failed)}") from next(iter(self.failed.values()))
 

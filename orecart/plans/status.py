@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from orecart.models.catalog import with_upstream
+from orecart.models.catalog import DAILY_TABLES, with_upstream
 from orecart.plans.backfill import buildable_dates
 from orecart.plans.layers import stale_dates
-from orecart.plans.totals import DAILY_TABLES
 from orecart.sources.lake import BRONZE, Lake
 from orecart.tables import SHOP_TABLES, TableSpec
 

@@ -9,19 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orecart.functions.sales import as_double, money_sum, or_zero, revenue
+from orecart.models.catalog import DAILY_TABLES
 from orecart.models.silver import stage_orders
 from orecart.schemas import MONEY_TOTAL, SNAPSHOT_DATE
 from orecart.session import date_frame, stacked
-from orecart.sources.lake import BRONZE, GOLD, SILVER, DatedTable, Lake
-
-DAILY_TABLES = {
-    "users": BRONZE,
-    "orders": BRONZE,
-    "stg_users": SILVER,
-    "stg_orders": SILVER,
-    "dim_users": GOLD,
-    "fct_daily_sales": GOLD,
-}
+from orecart.sources.lake import BRONZE, DatedTable, Lake
+
 GOLD_REVENUE = {"dim_users": "lifetime_spend", "fct_daily_sales": "total_revenue"}
 
 _MODEL_HEADING = f"model string, {SNAPSHOT_DATE} date, folder string, row_count bigint"

@@ -32,6 +32,8 @@ class ColumnChange(NamedTuple):
 
 
 class ConformedHistory(NamedTuple):
+    """The rows of several dates in one schema, and how the stored schemas differ from it."""
+
     rows: DataFrame
     changes: list[ColumnChange]
 

@@ -54,6 +54,7 @@ class Files:
             stream.close()
 
     def write_json(self, path: str, value: Any) -> None:
+        """Create or replace the file at ``path``."""
         stream = self._system.create(self._path(path), True)
         try:
             stream.write(json.dumps(value).encode())

@@ -132,9 +132,11 @@ class Lake:
             raise ConfigError(f"the root template {root!r} must name both {{environment}} and {{layer}}")
 
     def layer_root(self, layer: str) -> str:
+        """The folder or bucket of a layer in this environment."""
         return self._template.format(environment=self.environment, layer=layer_name(layer))
 
     def table_path(self, layer: str, name: str) -> str:
+        """The folder that holds all dates of a table."""
         return f"{self.layer_root(layer)}/{self.domain}/{folder_name('a table', name)}"
 
     def control_path(self, layer: str, name: str) -> str:
@@ -142,9 +144,11 @@ class Lake:
         return f"{self.layer_root(layer)}/control/{self.domain}/{name}"
 
     def files(self, layer: str) -> Files:
+        """The file system of a layer, which need not be that of the others."""
         return Files(self.spark, self.layer_root(layer))
 
     def table(self, layer: str, name: str) -> DatedTable:
+        """A table of a layer, whether or not anything has been written to it."""
         return DatedTable(self, layer, name)
 
     def bronze(self, name: str) -> DatedTable:

@@ -24,7 +24,6 @@ from orecart.models.gold import ADDITIVE_MEASURES, DISTINCT_COUNTS, additive_mea
 from orecart.models.silver import stage_orders
 from orecart.operators.latest import newest_versions, superseding
 from orecart.operators.sessions import session_parts
-from orecart.operators.skew import salt
 from orecart.schemas import DAILY_SALES, ORDER_LOADS, ORDERS, USERS
 from orecart.session import stacked
 from orecart.sources.keyed import REMOVED, KeyedTable
@@ -214,9 +213,9 @@ class FirstDayOrders(StreamJob):
             .withColumn("day", F.explode(F.array(signup_day, F.date_add(signup_day, 1))))
             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
         )
-        orders = self.arriving("orders", ORDERS).withColumns(
-            {"day": F.col("created_at").cast("date"), "lane": salt(["order_id", "created_at"], self.lanes)}
-        )
+        # A row's place in its file spreads even identical rows, and is the same when a batch is repeated.
+        lane = F.pmod("_metadata.row_index", self.lanes).cast("int")
+        orders = self.arriving("orders", ORDERS).withColumns({"day": F.col("created_at").cast("date"), "lane": lane})
         delay = micros_between(F.col("signup_date"), F.col("created_at"))
         pairs = (
             signups.join(orders, ["user_id", "day", "lane"])

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import accumulate, pairwise, product
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orecart.session import for_each
+from orecart.session import together
 from orecart.sources.files import Files
 from orecart.streaming.job import StreamJob
 
@@ -16,35 +18,32 @@ from orecart.streaming.job import StreamJob
 def replay(job: StreamJob, tables: Mapping[str, DataFrame], runs: Sequence[int] = (2, 1)) -> None:
     """Deliver every row of ``tables`` to the job's inboxes in instalments, and process each as it arrives.
 
-    Rows are dealt to instalments by their hash, so each holds old and new ones alike.
+    Each row goes into exactly one instalment, chosen by its hash, so each holds old and new rows alike.
 
     Args:
         runs: How many instalments each run of the job takes. Between runs the job is stopped and then
             started again from its stored progress, as it would be between maintenance windows.
     """
-    label, count = f"replay-{uuid4().hex}", sum(runs)
+    instalments = list(product(tables, range(sum(runs))))
+    label = f"replay-{uuid4().hex}"
 
-    def waiting(name: str) -> str:
-        return f"{job.inboxes[name]}-{label}"
+    def waiting(name: str, number: int) -> str:
+        return f"{job.inboxes[name]}-{label}/{number}"
 
-    def prepare(name: str) -> None:
+    def prepare(name: str, number: int) -> None:
+        # A few more scans cost less than the sort that one partitioned write would need.
         rows = tables[name]
-        rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), count)).write.parquet(
-            waiting(name), partitionBy="instalment"
-        )
-        Files(job.spark, job.inboxes[name]).make_folder(job.inboxes[name])
-
-    def deliver(name: str, number: int) -> None:
-        files, instalment = Files(job.spark, job.inboxes[name]), f"{waiting(name)}/instalment={number}"
-        if files.exists(instalment):
-            files.move(instalment, f"{job.inboxes[name]}/{label}-{number}")
-
-    for_each(job.spark, prepare, tables)
-    numbers = iter(range(count))
-    for length in runs:
+        rows.where(F.pmod(F.xxhash64(*rows.columns), sum(runs)) == number).write.parquet(waiting(name, number))
+
+    together(job.spark, *(partial(prepare, *instalment) for instalment in instalments))
+    inboxes = {name: Files(job.spark, job.inboxes[name]) for name in tables}
+    for name, files in inboxes.items():
+        files.make_folder(job.inboxes[name])
+
+    for first, end in pairwise(accumulate(runs, initial=0)):
         with job.running() as queries:
-            for _, number in zip(range(length), numbers):
-                for name in tables:
-                    deliver(name, number)
+            for number in range(first, end):
+                for name, files in inboxes.items():
+                    files.move(waiting(name, number), f"{job.inboxes[name]}/{label}-{number}")
                 for query in queries:
                     query.processAllAvailable()

@@ -64,6 +64,7 @@ class CurrentUsers(UpsertJob):
 
     @property
     def rejects_path(self) -> str:
+        """Where the rows without a user id are kept."""
         return self.lake.quarantine(self.name).root
 
     def writers(self) -> dict[str, DataStreamWriter]:

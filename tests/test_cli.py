@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 
 from orecart.cli import main
+from orecart.cli.commands import COMMANDS
 from orecart.config import Config
 from orecart.errors import ConfigError
+from orecart.marts import MARTS
+from orecart.reports import ready_made_queries
 from orecart.sources.lake import Lake
 from tests.support import EXPORT_SCHEMAS, MONDAY, order, rows_of, user, write_export, write_rows
 
@@ -89,7 +92,8 @@ def test_history_and_audit_commands(run):
     assert "missing" in run("audit calendar orders")[1]
     assert "lookback_days" in run("audit late orders")[1]
     assert "differing_columns" in run("audit drift users")[1]
-    assert "built: 2026-08-05\n" in run("backfill --gold-only --start 2026-08-04")[1]
+    assert "built: 2026-08-05\n" in run("backfill --gold-only --start 2026-08-04 --select dim_users")[1]
+    assert "2026-08-05: stg_users missing, stg_orders missing, fct_daily_sales missing\n" in run("status")[1]
     assert run("legacy users 2026-08-03 --strict") == (0, "rows in quarantine: 0\n")
 
 
@@ -103,6 +107,14 @@ def test_streams_and_reports(run, tmp_path):
     assert run("report nonsense .")[0] == 1
 
 
+def test_every_command_query_and_mart_is_documented():
+    root = Path(__file__).parents[1]
+    readme, catalogue = ((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/queries.md"))
+    commands = [action.__name__.replace("_", "-") for action in COMMANDS]
+    assert [name for name in commands if f"`{name}" not in readme] == []
+    assert [name for name in [*ready_made_queries(), *MARTS] if f"`{name}`" not in catalogue] == []
+
+
 def test_the_example_configuration_takes_secrets_from_the_environment(spark, monkeypatch):
     config = Config.load(Path(__file__).parents[1] / "orecart.example.toml")
     assert config.table("orders").lookback == timedelta(hours=24)

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orecart.errors import BuildFailed, ChecksFailed, ConfigError, IngestFailed, MissingColumn, MissingSnapshot
-from orecart.models.catalog import STG_USERS_MODEL
+from orecart.models.catalog import DAILY_TABLES, STG_USERS_MODEL
 from orecart.models.silver import stage_orders
 from orecart.plans.backfill import backfill
 from orecart.plans.daily import run_day
 from orecart.plans.ingest import adopt_folders, ingest_tables
 from orecart.plans.layers import build_models, is_ready, run_layer
 from orecart.plans.status import lake_status
-from orecart.plans.totals import DAILY_TABLES, day_totals, sales_totals
+from orecart.plans.totals import day_totals, sales_totals
 from orecart.sources.lake import Lake
 from orecart.tables import ORDERS_TABLE, SHOP_TABLES, USERS_TABLE, TableSpec
 from tests.support import (

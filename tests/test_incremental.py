@@ -56,6 +56,13 @@ def test_an_increment_lies_strictly_between_the_lookback_and_the_end_of_the_day(
     assert watermarks(lake.bronze("orders"), [MONDAY, TUESDAY]) == {MONDAY: None, TUESDAY: at("2026-08-03 12:00")}
 
 
+def test_a_watermark_in_the_future_is_pointed_out(spark, lake, caplog):
+    lake.bronze("orders").write(MONDAY, orders_frame(spark, [order(1, created="2026-08-30 12:00")]))
+    land_increment(lake, shop_source(spark, orders=[order(2)]), ORDERS_TABLE, TUESDAY)
+    assert landed_ids(lake, TUESDAY) == []
+    assert "2026-08-30" in caplog.text
+
+
 def test_catching_up_skips_weekends_and_goes_on_with_the_first_missing_date(spark, lake):
     source, friday = shop_source(spark, orders=[order(1, created="2026-08-04 08:00")]), date(2026, 7, 31)
     assert catch_up(lake, source, ORDERS_TABLE, friday, MONDAY) == [friday, MONDAY]

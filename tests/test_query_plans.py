@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orecart.analytics import queries as analytics
 from orecart.history.changes import change_feed
 from orecart.incremental.queries import current_orders_as_of
 from orecart.models.gold import customer_dimension, customer_spend, daily_sales_fact
+from orecart.operators.compare import unmatched_values
 from orecart.operators.latest import newest_versions
+from orecart.operators.skew import lookup
 from orecart.shop import ShopExport
 from orecart.sources.lake import run_dates
 from orecart.tables import ORDERS_TABLE
@@ -58,6 +61,17 @@ def test_spend_per_customer_takes_one_shuffle_and_no_join(shop, plan_of):
     assert shuffles(plan) == 1 and "Join" not in plan
 
 
+def test_unknown_buyers_are_found_without_joining_raw_orders(shop, plan_of):
+    plan = plan_of(unmatched_values(shop.orders, shop.users, "user_id"))
+    assert shuffles(plan) == 1 and "Join" not in plan
+
+
+def test_salting_leaves_a_small_table_small_enough_to_broadcast(spark, plan_of):
+    rows = spark.range(3_000_000).select(F.greatest("id", F.lit(1_000_000)).alias("id"))
+    plan = plan_of(lookup(rows, spark.range(200_000), ["id"]))
+    assert "_salt" in plan and shuffles(plan) == 0
+
+
 def test_copies_of_a_key_are_reduced_before_the_shuffle(shop, plan_of):
     before_shuffle = plan_of(newest_versions(shop.order_increments, ORDERS_TABLE)).partition("Exchange ")[2]
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)

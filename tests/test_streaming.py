@@ -116,10 +116,15 @@ def test_a_late_order_joins_two_sessions_and_leaves_no_stale_row(arrive):
     assert sessions("09:30", "08:45") == [(at("2026-08-03 08:45"), 4), (at("2026-08-03 10:30:00.000001"), 1)]
 
 
-def test_an_order_that_arrives_before_its_user_still_matches(arrive):
+@pytest.mark.parametrize("arrivals", [("orders", "users"), ("users", "orders")])
+def test_an_order_and_its_user_match_whichever_arrives_first(arrive, arrivals):
     times = ["2026-08-01 09:59:59", "2026-08-01 10:00", "2026-08-02 09:59:59.999999", "2026-08-02 10:00"]
-    arrive(FirstDayOrders, orders=loaded(MONDAY, *(order(n, created=time) for n, time in enumerate(times))))
-    job = arrive(FirstDayOrders, users=loaded(MONDAY, user(1, signup="2026-08-01 10:00")))
+    rows = {
+        "orders": loaded(MONDAY, *(order(n, created=time) for n, time in enumerate(times))),
+        "users": loaded(MONDAY, user(1, signup="2026-08-01 10:00")),
+    }
+    for table in arrivals:
+        job = arrive(FirstDayOrders, **{table: rows[table]})
     assert rows_of(job.read(), "order_id", "delay_seconds") == [(1, 0.0), (2, 86399.999999)]
 
 
