@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 from math import isqrt
@@ -54,6 +55,11 @@ class Moments(NamedTuple):
         low, high = -((reach - self.total) // self.rows), (self.total + reach) // self.rows
         return max(self.lowest, low), min(self.highest, high)
 
+    def range_and_mean(self) -> tuple[Decimal, Decimal, float]:
+        """The least, the greatest and the mean amount, as money."""
+        mean = Fraction(self.total, 100 * self.rows)
+        return Decimal(self.lowest).scaleb(-2), Decimal(self.highest).scaleb(-2), float(mean)
+
 
 def plausible_ranges(orders: DataFrame, deviations: int = OUTLIER_DEVIATIONS) -> DataFrame:
     """Each month's range of amounts after extreme ones have been removed again and again.
@@ -70,18 +76,20 @@ def plausible_ranges(orders: DataFrame, deviations: int = OUTLIER_DEVIATIONS) ->
     sizes = {month: moments.rows for month, moments in shrinking.items()}
     settled, passes = [], 0
     while shrinking:
-        limits = {month: kept.limits(deviations) for month, kept in shrinking.items()}
+        narrower = {}
         for month, kept in shrinking.items():
-            if limits[month] == (kept.lowest, kept.highest):
-                bounds = (Decimal(bound).scaleb(-2) for bound in limits.pop(month))
-                mean = float(Fraction(kept.total, 100 * kept.rows))
-                settled.append((month, passes, kept.rows, sizes[month] - kept.rows, *bounds, mean))
-        shrinking = _moments(_within(histogram, limits)) if limits else {}
+            limits = kept.limits(deviations)
+            if limits == (kept.lowest, kept.highest):
+                settled.append((month, passes, kept.rows, sizes[month] - kept.rows, *kept.range_and_mean()))
+            else:
+                narrower[month] = limits
+        shrinking = _moments(_within(histogram, narrower)) if narrower else {}
         passes += 1
     return small_frame(orders.sparkSession, settled, _RANGE_SCHEMA)
 
 
-def _within(histogram: DataFrame, limits: dict) -> DataFrame:
+def _within(histogram: DataFrame, limits: dict[date | None, tuple[int, int]]) -> DataFrame:
+    """The amounts of the given months that lie within their limits."""
     rows = [(month, *bounds) for month, bounds in limits.items()]
     # One row per month.
     bounds = F.broadcast(small_frame(histogram.sparkSession, rows, "month date, low bigint, high bigint"))
@@ -89,7 +97,7 @@ def _within(histogram: DataFrame, limits: dict) -> DataFrame:
     return joined.where(F.col("cents").between(F.col("low"), F.col("high")))
 
 
-def _moments(histogram: DataFrame) -> dict:
+def _moments(histogram: DataFrame) -> dict[date | None, Moments]:
     amount, count = F.col("cents"), F.col("count").cast("decimal(17,0)")
     upper, lower = floor_div(amount, _HALF), F.pmod(amount, F.lit(_HALF))
     terms = (amount, upper * upper, upper * lower, lower * lower)

@@ -1,4 +1,9 @@
-"""A silver table with the current version of each source row, kept up to date by upserts."""
+"""A silver table with the current version of each source row, kept up to date by upserts.
+
+A merge has two steps. ``prepare`` compares the incoming rows with the stored ones, and ``commit``
+writes those that differ. In between, a gold table can ask which rows will come and go, and what the
+source table will look like, to recompute just its affected part.
+"""
 
 from __future__ import annotations
 

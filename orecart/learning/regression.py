@@ -9,6 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orecart.sources.scratch import materialize
+
 # With fewer examples than this, their mean predicts better than a model would.
 MIN_EXAMPLES = 50
 RIDGE = 1e-3
@@ -33,19 +35,15 @@ def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family:
     """
     steps = [F.round(feature.cast("double"), 1).alias(f"x{number}") for number, feature in enumerate(features)]
     mean = F.sum(label.cast("decimal(12,6)")).cast("double") / F.count("*")
-    cells = examples.groupBy(*steps).agg(mean.alias("label"), F.count("*").alias("weight"))
-    vectors = VectorAssembler(inputCols=cells.columns[:-2], outputCol="features").transform(cells)
-    training = vectors.select("features", "label", "weight").persist()
-    try:
-        size, total, lowest, highest = training.agg(
-            F.sum("weight"), F.sum(F.col("label") * F.col("weight")), F.min("label"), F.max("label")
-        ).first()
-        if not size or size < MIN_EXAMPLES or lowest == highest:
-            return F.lit(round(total / size, 6) if size else 0.0)
-        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE).fit(training)
-    finally:
-        training.unpersist()
-
+    cells = materialize(examples.groupBy(*steps).agg(mean.alias("label"), F.count("*").alias("weight")))
+    size, total, lowest, highest = cells.agg(
+        F.sum("weight"), F.sum(F.col("label") * F.col("weight")), F.min("label"), F.max("label")
+    ).first()
+    if not size or size < MIN_EXAMPLES or lowest == highest:
+        return F.lit(round(total / size, 6) if size else 0.0)
+
+    training = VectorAssembler(inputCols=cells.columns[: len(steps)], outputCol="features").transform(cells)
+    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE).fit(training)
     terms = (feature.cast("double") * round(float(weight), 6) for feature, weight in zip(features, model.coefficients))
     score = sum(terms, F.lit(round(model.intercept, 6)))
     return 1 / (1 + F.exp(-score)) if family == "binomial" else score

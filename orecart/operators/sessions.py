@@ -1,4 +1,4 @@
-"""Join spans of time into sessions."""
+"""Join spans of time into sessions, without sorting all events of a busy member in one task."""
 
 from __future__ import annotations
 

@@ -17,13 +17,12 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     # Turkish has its own rules for the case of i, which must not reach any result.
     locale = "-Duser.language=tr -Duser.country=TR"
-    # Many small jobs finish sooner without the optimising compiler.
-    short_lived = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"{locale} {short_lived} -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{locale} -XX:+UseParallelGC -Xmn512m -Dderby.system.home={home}",
         "spark.checkpoint.dir": str(home / "checkpoints"),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
