@@ -20,6 +20,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with the scheme and authority of this file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, sorted."""
         return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or [])
@@ -55,9 +59,12 @@ class Files:
 
     def write_json(self, path: str, value: Any) -> None:
         """Create or replace the file at ``path``."""
+        self.write_bytes(path, json.dumps(value).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._system.create(self._path(path), True)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
