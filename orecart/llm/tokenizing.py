@@ -141,6 +141,8 @@ class CachingTokenizer:
         verdicts = self._cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[: len(verdicts)] = verdicts == CUT_BEFORE
+        # The last byte of a text is followed by the next text, which proves nothing.
+        is_edge[chunk.offsets - 1] = False
         is_edge[1 : len(data)] |= verdicts == CUT_BETWEEN
         is_edge[chunk.offsets] = True
         edges = np.flatnonzero(is_edge)
