@@ -62,7 +62,8 @@ def _groups(docs: DataFrame, words: int, similarity: float, block_shingles: int)
     worded = sets.where(F.col("size") > 0)
 
     # The document with the least id stands for all that have the same set.
-    distinct = worded.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
+    equal = worded.groupBy("digest", "size")
+    distinct = equal.agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
     hopeful = with_ids(docs, settle(_with_few_own_shingles(distinct, threshold)))
     ordered = settle(_shared_by_rarity(settle(shingle_sets(hopeful, words)), threshold))
     links = _links(ordered, threshold, block_shingles)
@@ -87,8 +88,8 @@ def _largest_partner(threshold: Fraction) -> Column:
 def _with_few_own_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ids of the sets, except those that have too many shingles of their own to link with any other.
 
-    Most documents have no near duplicate, and a share of their shingles is enough to prove it. A set for which it is not
-    enough merely goes on to the join.
+    Most documents have no near duplicate, and a share of their shingles is enough to prove it. A set for which it is
+    not enough merely goes on to the join.
     """
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     owners = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets"))
@@ -100,8 +101,8 @@ def _with_few_own_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _shared_by_rarity(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each set that can link: the shingles that others have too, rarest first, and the cost of its prefix.
 
-    A set's own shingles are the rarest, so they use up part of its prefix and need not be kept. ``prefix`` is the length
-    of what remains, and ``scanned`` the entries in the inverted lists of those shingles.
+    A set's own shingles are the rarest, so they use up part of its prefix and need not be kept. ``prefix`` is the
+    length of what remains, and ``scanned`` the entries in the inverted lists of those shingles.
     """
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     counts = postings.groupBy("shingle").count().where(F.col("count") > 1)
@@ -109,11 +110,9 @@ def _shared_by_rarity(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ranked = counted.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
     prefix = (F.size("ranked") - _needed(threshold) + 1).cast("int")
     scanned = F.aggregate(F.slice("ranked.count", 1, F.greatest(prefix, F.lit(0))), F.lit(0.0), lambda a, b: a + b)
-    return (
-        ranked.join(sets.select("doc_id", "size"), "doc_id")
-        .where(prefix > 0)
-        .select("doc_id", "size", F.col("ranked.shingle").alias("shared"), prefix.alias("prefix"), scanned.alias("scanned"))
-    )
+    hopeful = ranked.join(sets.select("doc_id", "size"), "doc_id").where(prefix > 0)
+    shared = F.col("ranked.shingle").alias("shared")
+    return hopeful.select("doc_id", "size", shared, prefix.alias("prefix"), scanned.alias("scanned"))
 
 
 def size_boundary(ordered: DataFrame) -> int:
@@ -142,9 +141,11 @@ def cheapest_boundary(costs: Mapping[int, tuple[float, float]]) -> int:
 def _keys(ordered: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     """Rows of ``key``, such that any two linked sets have one in common."""
     longer = F.col("longer")
-    subsets = F.flatten(
-        F.transform(longer, lambda a, n: F.transform(F.slice(longer, n + 2, F.size(longer)), lambda b: F.xxhash64(a, b)))
-    )
+
+    def with_each_later(shingle: Column, place: Column) -> Column:
+        return F.transform(F.slice(longer, place + 2, F.size(longer)), lambda later: F.xxhash64(shingle, later))
+
+    subsets = F.flatten(F.transform(longer, with_each_later))
     nothing = F.array().cast("array<long>")
     # Sets so small that one common shingle may link them need not have a common subset.
     scans = (_largest_partner(threshold) > boundary) | (_needed(threshold) < 2)
@@ -167,13 +168,14 @@ def _neighbourhoods(keyed: DataFrame, threshold: Fraction) -> DataFrame:
 
     Near copies share most of their keys, but these lead to few pivots, so a set is sent to few places.
     """
-    own = F.col("size") - F.col("n_shared")
-    lists = keyed.groupBy("key").agg(F.min(F.struct(own.alias("own"), "doc_id")).alias("best"), F.count("*").alias("sets"))
+    own = (F.col("size") - F.col("n_shared")).alias("own")
+    lists = keyed.groupBy("key").agg(F.min(F.struct(own, "doc_id")).alias("best"), F.count("*").alias("sets"))
     listed = lookup(keyed, lists.where(F.col("sets") > 1), ["key"], "inner")
     # A union has all shingles of the set and the partner's own ones. This spares texts that share only a template.
     least_union = F.col("size") + F.col("best.own")
     hopeful = listed.where(F.col("n_shared").cast("long") * threshold.denominator >= least_union * threshold.numerator)
-    return hopeful.groupBy(F.col("best.doc_id").alias("pivot"), "doc_id", "n_shared").agg(F.collect_list("key").alias("keys"))
+    pivot = F.col("best.doc_id").alias("pivot")
+    return hopeful.groupBy(pivot, "doc_id", "n_shared").agg(F.collect_list("key").alias("keys"))
 
 
 def _links(ordered: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:

@@ -98,7 +98,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, width: int) ->
         columns = offered[:, part].astype(number, order="C")
         mass = _remaining_norms(columns)
         for n, (best_ids, best_scores) in enumerate(best):
-            alive, scores = prune(asked[:, n], asked_mass[:, n], columns, mass, ids[part] != query_ids[n], best_scores, k)
+            eligible = ids[part] != query_ids[n]
+            alive, scores = prune(asked[:, n], asked_mass[:, n], columns, mass, eligible, best_scores, k)
             found_ids = np.concatenate([best_ids, ids[part][alive]])
             found_scores = np.concatenate([best_scores, scores.astype(np.int64)])
             top = np.lexsort((found_ids, -found_scores))[:k]
