@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orecart.errors import ConfigError
 from orecart.functions.sales import cents, from_cents, status_group
 from orecart.operators.timeline import in_periods
 from orecart.schemas import run_key
@@ -61,8 +62,10 @@ def value_quantiles(orders: DataFrame) -> DataFrame:
 
 def heavy_buyers(orders: DataFrame, share: float = 0.003) -> DataFrame:
     """The buyers estimated to hold at least ``share`` of a run date's orders, without a shuffle by buyer."""
+    if not 2 / TRACKED_BUYERS <= share <= 1:
+        raise ConfigError(f"the sketch can find shares from {2 / TRACKED_BUYERS} to 1; got {share}")
     # No more buyers than this can reach the share, even allowing for the sketch's error.
-    places = min(int(2 / share), TRACKED_BUYERS)
+    places = int(2 / share)
     leaders = F.call_function("approx_top_k", F.col("user_id"), F.lit(places), F.lit(TRACKED_BUYERS))
     dates = orders.dropna(subset="user_id").groupBy(*run_key(orders))
     listed = dates.agg(F.count("*").alias("snapshot_rows"), leaders.alias("leaders")).select("*", F.inline("leaders"))

@@ -18,8 +18,6 @@ ORDER_FACTS = ("order_id", "user_id", "order_amount", "created_at")
 PRIOR_ORDERS = 5
 # The first hours of the parts of the day after the night.
 DAY_PARTS = (6, 12, 18)
-# Amounts beyond this are taken for typing errors and count as this much.
-LARGEST_AMOUNT = 10_000
 
 
 def cancellation_risk(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -61,6 +59,6 @@ def _scored(orders: DataFrame, past: DataFrame, hot: HotKeys) -> DataFrame:
 def _features(shop_rate: float) -> list[Column]:
     rate = (or_zero("cancellations") + PRIOR_ORDERS * shop_rate) / (or_zero("orders") + PRIOR_ORDERS)
     priced = F.coalesce(F.col("order_amount") > 0, F.lit(False))
-    amount = F.when(priced, F.log1p(F.least("order_amount", F.lit(LARGEST_AMOUNT)))).otherwise(0.0)
+    amount = F.when(priced, F.log1p("order_amount")).otherwise(0.0)
     hour = or_zero(F.hour("created_at"))
     return [F.log(rate / (1 - rate)), amount, priced, *(hour >= start for start in DAY_PARTS)]

@@ -17,9 +17,6 @@ from orecart.sources.scratch import materialize
 MEASURES = ("recency_days", "frequency", "monetary")
 # K-means can settle on a poor grouping, so it is started several times and the tightest result is kept.
 STARTS = 4
-# Buyers are merged into weighted cells of this many standard deviations, so that the many passes of
-# k-means go over a grid whose size hardly depends on the number of buyers.
-CELL_WIDTH = 0.1
 
 
 def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5) -> DataFrame:
@@ -41,9 +38,8 @@ def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5) -> Data
 
 
 def _centres(buyers: DataFrame, point: list[Column], clusters: int) -> list[list[float]]:
-    cell = [F.round(axis / CELL_WIDTH).alias(f"cell_{number}") for number, axis in enumerate(point)]
-    cells = materialize(buyers.groupBy(*cell).agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("n")))
-    weighted = cells.select(array_to_vector("mean").alias("features"), "n")
+    points = materialize(buyers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("n")))
+    weighted = points.select(array_to_vector("point").alias("features"), "n")
 
     def fit(seed: int) -> KMeansModel:
         # Unlike the block solver, the row solver copes with fewer different points than clusters.

@@ -3,52 +3,66 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from itertools import combinations
-from statistics import fmean, median
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orecart.functions.sales import COMPLETED, as_double, has_status, or_zero, revenue
 from orecart.functions.times import moment
 from orecart.session import small_frame
 
-HISTORY_WEEKS = 26
+# A week that is this much older than the last one with sales counts a quarter as much.
+RECENT_WEEKS = 26
+# Slopes are taken between all weeks at up to this many distances, so their number grows in step with the history.
+DISTANCES = 128
 
 
 def forecast_revenue(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
     """``forecast_revenue`` for ``days`` days from ``start``, made from earlier orders, beside ``actual_revenue``."""
 
-    def daily(first: date, end: date) -> DataFrame:
-        period = (F.col("created_at") >= moment(first)) & (F.col("created_at") < moment(end))
+    def daily(period: Column) -> DataFrame:
         completed = orders.where(period & has_status(COMPLETED))
         return completed.groupBy("order_date").agg(F.count("*").alias("orders"), as_double(revenue()).alias("revenue"))
 
-    # However many orders there are, the model is fitted to one row for each day of half a year.
-    origin = start - timedelta(weeks=HISTORY_WEEKS)
-    history = {(row.order_date - origin).days: row for row in daily(origin, start).collect()}
+    # However many orders there are, the model is fitted to one row for each day with sales.
+    is_past = F.col("created_at") < moment(start)
+    history = daily(is_past).select(F.datediff("order_date", F.lit(start)), "orders", "revenue").collect()
     estimates = [(start + timedelta(days=ahead), value) for ahead, value in enumerate(_extrapolate(history, days))]
 
     forecast = small_frame(orders.sparkSession, estimates, "order_date date, forecast_revenue double")
-    compared = forecast.join(daily(start, start + timedelta(days=days)), "order_date", "left")
+    actual = daily(~is_past & (F.col("created_at") < moment(start + timedelta(days=days))))
+    compared = forecast.join(actual, "order_date", "left")
     return compared.select("order_date", or_zero("revenue").alias("actual_revenue"), "forecast_revenue")
 
 
-def _extrapolate(history: dict[int, Row], days: int) -> list[float]:
-    """Continue the days of ``history``, which are numbered from 0 and lack those without sales.
+def _extrapolate(history: list[Row], days: int) -> list[float]:
+    """Continue ``history``: the orders and revenue of every day with sales, numbered up to -1.
 
-    The trend is a Theil-Sen line, and weekdays are weighed by their orders, not their revenue. So
-    neither a promotion, an outage nor an absurd amount bends the forecast.
+    The trend is a Theil-Sen line in which recent weeks weigh more, and weekdays are weighed by their orders, not
+    their revenue. So neither a promotion, an outage nor an absurd amount bends the forecast. After a time without
+    any sales, the shop is expected to go on where it stopped.
     """
     if not history:
         return [0.0] * days
-    # A week in which the shop had not opened yet is left out, unless it is the only one.
-    first_week = min(-(-min(history) // 7), HISTORY_WEEKS - 1)
-    weeks = {week: [history.get(7 * week + day) for day in range(7)] for week in range(first_week, HISTORY_WEEKS)}
-    totals = {week: sum(row.revenue for row in rows if row) for week, rows in weeks.items()}
-    slope = median([(totals[b] - totals[a]) / (b - a) for a, b in combinations(totals, 2)] or [0.0])
-    level = median(total - slope * week for week, total in totals.items())
-
-    counts = [[row.orders if row else 0 for row in rows] for rows in weeks.values() if any(rows)] or [[1] * 7]
-    shares = [fmean(week[day] / sum(week) for week in counts) for day in range(7)]
-    return [max(0.0, level + slope * (HISTORY_WEEKS + ahead // 7)) * shares[ahead % 7] for ahead in range(days)]
+    numbers, orders, revenues = map(np.array, zip(*sorted(history)))
+    weeks = numbers // 7 - numbers[0] // 7
+    totals = np.bincount(weeks, revenues)
+    ages = np.arange(len(totals))[::-1]
+    weights = (1 + (ages / RECENT_WEEKS) ** 2) ** -2
+
+    slope = 0.0
+    if len(totals) > 1:
+        distances = np.unique(np.geomspace(1, len(totals) - 1, DISTANCES).round().astype(int))
+        slopes = np.concatenate([(totals[apart:] - totals[:-apart]) / apart for apart in distances])
+        slope = _median(slopes, np.concatenate([weights[apart:] * weights[:-apart] for apart in distances]))
+    # Where most weeks have no sales, the median says nothing about the others.
+    level = _median(totals + slope * ages, weights) or np.average(totals, weights=weights)
+
+    shares = np.bincount(numbers % 7, weights[weeks] * orders / np.bincount(weeks, orders)[weeks], minlength=7)
+    ahead = np.arange(days)
+    return (np.maximum(0, level + slope * (ahead // 7 + 1)) * shares[ahead % 7] / shares.sum()).tolist()
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")

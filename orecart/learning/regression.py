@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from orecart.sources.scratch import materialize
 
-# With fewer examples than this, their mean predicts better than a model would.
-MIN_EXAMPLES = 50
 RIDGE = 1e-3
 
 
@@ -27,23 +25,18 @@ def fit_value(examples: DataFrame, features: Sequence[Column], value: Column) ->
 
 
 def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
-    """Features are never null and lie on scales, mostly logarithmic, where a tenth is a small step.
+    """Features are never null. Only where there is nothing to fit, no example or one label, is the result constant.
 
-    Examples that agree to that step are merged into one weighted cell, so the solver's repeated passes
-    go over the cells and not over the data. Labels are added exactly and the coefficients are rounded,
-    so the same examples give the same model however they are partitioned.
+    The coefficients are rounded, so the same examples give the same model however they are partitioned.
     """
-    steps = [F.round(feature.cast("double"), 1).alias(f"x{number}") for number, feature in enumerate(features)]
-    mean = F.sum(label.cast("decimal(12,6)")).cast("double") / F.count("*")
-    cells = materialize(examples.groupBy(*steps).agg(mean.alias("label"), F.count("*").alias("weight")))
-    size, total, lowest, highest = cells.agg(
-        F.sum("weight"), F.sum(F.col("label") * F.col("weight")), F.min("label"), F.max("label")
-    ).first()
-    if not size or size < MIN_EXAMPLES or lowest == highest:
-        return F.lit(round(total / size, 6) if size else 0.0)
-
-    training = VectorAssembler(inputCols=cells.columns[: len(steps)], outputCol="features").transform(cells)
-    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE).fit(training)
+    inputs = [feature.cast("double").alias(f"x{number}") for number, feature in enumerate(features)]
+    stored = materialize(examples.select(*inputs, label.cast("double").alias("label")))
+    lowest, highest = stored.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return F.lit(lowest or 0.0)
+
+    training = VectorAssembler(inputCols=stored.columns[:-1], outputCol="features").transform(stored)
+    model = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(training)
     terms = (feature.cast("double") * round(float(weight), 6) for feature, weight in zip(features, model.coefficients))
     score = sum(terms, F.lit(round(model.intercept, 6)))
     return 1 / (1 + F.exp(-score)) if family == "binomial" else score

@@ -11,6 +11,7 @@ from orecart.learning.buyers import future_spend, repeat_purchase
 from orecart.learning.cancellation import cancellation_risk, pending_order_risk
 from orecart.learning.clusters import MEASURES, customer_clusters
 from orecart.learning.forecast import forecast_revenue
+from orecart.learning.regression import fit_value
 from orecart.models.silver import stage_orders
 from orecart.shop import RUN_DATE, ShopExport
 from tests.support import EXPORT_KINDS, assert_same_table, order, orders_frame, rows_of, run_sql
@@ -137,6 +138,18 @@ def test_the_forecast_continues_a_trend_past_an_absurd_amount(spark):
     assert forecast == pytest.approx([100, 0, 0, 0, 0, 0, 0, 110, 0, 0, 0, 0, 0, 0])
 
 
+def test_old_history_alone_gives_a_forecast(spark):
+    old = [order(n, created=f"{date(2024, 1, 1) + timedelta(days=n)} 12:00") for n in range(70)]
+    forecast = forecast_revenue(stage_orders(orders_frame(spark, old)), date(2026, 7, 6))
+    assert [value for (value,) in rows_of(forecast, "forecast_revenue")] == pytest.approx([10] * 28)
+
+
+def test_a_few_examples_with_small_differences_are_enough_to_fit(spark):
+    examples = spark.range(5).select((F.col("id") / 100).alias("x"))
+    fitted = examples.select(fit_value(examples, [F.col("x")], F.col("x") * 100))
+    assert [value for (value,) in rows_of(fitted)] == pytest.approx(range(5), abs=0.01)
+
+
 def test_fewer_different_buyers_than_clusters(spark):
     orders = stage_orders(orders_frame(spark, [order(n, n, amount="5.00" if n < 3 else "500.00") for n in range(5)]))
     assert rows_of(customer_clusters(orders, RUN_DATE), "user_id", "cluster_id") == list(enumerate([0, 0, 0, 1, 1]))
