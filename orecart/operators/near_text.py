@@ -1,14 +1,14 @@
 """Find all texts of a group that are a few edits apart, without comparing all pairs.
 
-Each text is given signatures such that two close texts are sure to share one. Only texts that meet on
-a signature are compared. Two kinds are used, both exact:
-
-* Pieces (Li et al., "Pass-Join", 2011). Cut a text into one more piece than there are edits, and one
-  piece survives unchanged, near its old place. They are few, but many addresses share a piece such as
-  the domain, which in a crowded group would come close to all pairs again.
-* Deletions (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). Two close texts become
-  equal when that many characters are deleted from each. There are hundreds per text, but only texts that
-  really are alike share one. Crowded groups use them, except for texts so long that there would be too many.
+Texts are sorted into buckets such that two close texts are sure to share one, the shorter on its short side and the
+other on its long side. Only the two sides of a bucket are compared, and a crowded bucket is divided again. All three
+steps are exact:
+
+* Pieces (Li et al., "Pass-Join", 2011). Cut a text into one more piece than there are edits, and one piece survives
+  unchanged, near its old place. Taking it out of both texts leaves them just as close, so the rest can be cut again.
+* What all texts of a bucket begin or end with, such as a domain, is taken off without changing any distance.
+* Deletions (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). Two close texts become equal when
+  that many characters are deleted from each. This finishes the crowded buckets once little is left of their texts.
 """
 
 from __future__ import annotations
@@ -18,93 +18,127 @@ from pyspark.sql import functions as F
 
 from orecart.functions.times import floor_div
 from orecart.operators.skew import lookup
-from orecart.session import shuffle_partitions
+from orecart.session import stacked
 from orecart.sources.scratch import materialize
 
-# About where comparing the texts that share a piece starts to cost more than listing their deletions.
-CROWDED_GROUP = 256
-LONG_TEXT = 128
+# A bucket is divided again if it has more pairs than this for each of its texts.
+PAIRS_PER_TEXT = 16
+SHORT_TEXT = 12
 
 
 def near_pairs(
-    texts: DataFrame, max_edits: int, crowded_group: int = CROWDED_GROUP, long_text: int = LONG_TEXT
+    texts: DataFrame, max_edits: int, pairs_per_text: int = PAIRS_PER_TEXT, short_text: int = SHORT_TEXT
 ) -> DataFrame:
     """Every pair of different texts in a group that is at most ``max_edits`` apart.
 
     Args:
         texts: Distinct rows of ``group`` and ``text``, both non-null.
-        crowded_group: Groups with more texts than this use deletion signatures.
-        long_text: Texts with more code points than this use pieces in any group.
+        pairs_per_text: From where a bucket is crowded.
+        short_text: From how few code points deletions are used. Neither of these two changes the result.
 
     Returns:
         ``group``, ``text_a``, ``text_b`` and their ``distance`` in code points, each pair once.
     """
-    sizes = texts.groupBy("group").count().where(F.col("count") > 1)
-    crowding = sizes.select("group", (F.col("count") > crowded_group).alias("crowded"))
-    rivals = materialize(lookup(texts, crowding, ["group"], "inner").withColumn("id", F.monotonically_increasing_id()))
+    shared = texts.groupBy("group").count().where(F.col("count") > 1).select("group")
+    rivals = materialize(lookup(texts, shared, ["group"], "inner").withColumn("id", F.monotonically_increasing_id()))
+    pairs = candidate_pairs(rivals, max_edits, pairs_per_text, short_text).distinct()
+    first, second = (rivals.select("id", "group", "text").toDF(f"id_{side}", "group", f"text_{side}") for side in "ab")
+    compared = pairs.join(first, "id_a").join(second, ["id_b", "group"]).where(_rank("text_a") < _rank("text_b"))
+    distance = F.levenshtein("text_a", "text_b", max_edits).alias("distance")
+    return compared.select("group", "text_a", "text_b", distance).where(F.col("distance") >= 0)
 
-    # The shorter text of a pair decides which kind of signature finds it.
-    crowded, length = F.col("crowded"), F.length("text")
-    candidates = _sharing_a_piece(rivals.where(~crowded | (length > long_text)), max_edits)
-    crowd = rivals.where(crowded & (length <= long_text + max_edits))
-    if not crowd.isEmpty():
-        candidates = candidates.unionByName(_sharing_a_deletion(crowd, max_edits))
 
-    compared = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
-    return compared.where((_rank("text_a") < _rank("text_b")) & (F.col("distance") >= 0)).distinct()
+def candidate_pairs(
+    texts: DataFrame, max_edits: int, pairs_per_text: int = PAIRS_PER_TEXT, short_text: int = SHORT_TEXT
+) -> DataFrame:
+    """``id_a`` and ``id_b``, once for each bucket in which they meet, of rows with ``id``, ``group`` and ``text``."""
+    # A text is on the short side among those of its length, and on the long side for that and each lesser length.
+    longer_by = F.explode(F.lit([None, *range(max_edits + 1)]).cast("array<int>"))
+    sided = texts.select("id", "group", F.col("text").alias("rest"), longer_by.alias("longer_by"))
+    crowd = sided.withColumn("bucket", F.xxhash64("group", _length())).drop("group").where(_length() >= 0)
+
+    finished = []
+    while True:
+        members = materialize(_by_pieces(crowd, max_edits))
+        crowded = materialize(_crowded_buckets(members, pairs_per_text))
+        if crowded.isEmpty():
+            finished.append(members)
+            break
+        ends = materialize(_common_ends(lookup(members, crowded, ["bucket"], "left_semi")))
+        marked = lookup(members, ends, ["bucket"])
+        finished.append(marked.where(F.isnull("head")))
+        middle = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+        trimmed = marked.dropna(subset="head").withColumn("rest", middle).select(*members.columns)
+        is_short = _length() <= max(short_text, max_edits)
+        finished.append(_by_deletions(trimmed.where(is_short), max_edits))
+        crowd = trimmed.where(~is_short)
+
+    members = stacked(part.select("bucket", "id", F.isnull("longer_by").alias("is_short")) for part in finished)
+    short = members.where("is_short").select("bucket", F.col("id").alias("id_a"))
+    long = members.where(~F.col("is_short")).select("bucket", F.col("id").alias("id_b"))
+    # Spark cannot foresee how many buckets one text is in, and left to itself might broadcast them.
+    met = short.join(long.hint("merge"), "bucket")
+    return met.where(F.col("id_a") != F.col("id_b")).select("id_a", "id_b")
 
 
 def _rank(text: str) -> Column:
     return F.struct(F.length(text).alias("length"), F.col(text).alias("text"))
 
 
-def _meet(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join signatures. Spark cannot foresee how many one text has, and left to itself might broadcast them."""
-    return left.join(right.hint("merge"), keys)
+def _length() -> Column:
+    """The length of the texts on the short side of a row's bucket."""
+    return F.length("rest") - F.zeroifnull("longer_by")
+
+
+def _each(first: Column | int, last: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
-def _sharing_a_piece(texts: DataFrame, max_edits: int) -> DataFrame:
-    shorter = _pieces(texts, max_edits, slack=0).withColumnRenamed("text", "text_a")
-    longer = _pieces(texts, max_edits, slack=max_edits).withColumnRenamed("text", "text_b")
-    return _meet(shorter, longer, ["signature", "group"]).drop("signature")
+def _by_pieces(members: DataFrame, max_edits: int) -> DataFrame:
+    """Divide buckets by each piece of the short side, and by whatever could be that piece on the long side."""
+    piece, shift, longer_by = F.col("piece"), F.col("shift"), F.col("longer_by")
+    # Some unchanged piece has no more edits before it than there are pieces, and likewise after it.
+    is_possible = (F.abs(shift) <= piece) & (F.abs(longer_by - shift) <= max_edits - piece)
+    places = members.withColumn("piece", _each(0, max_edits)).withColumn("shift", _each(-max_edits, max_edits))
+    places = places.where(F.coalesce(is_possible, shift == 0))
+
+    start, end = ((floor_div(_length() * n, max_edits + 1) + shift).cast("int") for n in (piece, piece + 1))
+    return places.where((start >= 0) & (end <= F.length("rest"))).select(
+        "id",
+        F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
+        "longer_by",
+        F.xxhash64("bucket", piece, F.substr("rest", start + 1, end - start)).alias("bucket"),
+    )
 
 
-def _sharing_a_deletion(texts: DataFrame, max_edits: int) -> DataFrame:
-    # There are so many signatures that they carry only an id; texts are fetched for the few that meet.
-    signatures = _deletions(texts, max_edits)
-    met = _meet(signatures.toDF("id_a", "signature"), signatures.toDF("id_b", "signature"), ["signature"])
-    pairs = met.where(F.col("id_a") != F.col("id_b")).select("id_a", "id_b").distinct()
-    first, second = (texts.select("id", "group", "text").toDF(f"id_{side}", "group", f"text_{side}") for side in "ab")
-    return pairs.join(first, "id_a").join(second, ["id_b", "group"]).select("group", "text_a", "text_b")
+def _crowded_buckets(members: DataFrame, pairs_per_text: int) -> DataFrame:
+    pairs = F.count_if(F.isnull("longer_by")).cast("double") * F.count("longer_by")
+    buckets = members.groupBy("bucket").agg((pairs > pairs_per_text * F.count("*")).alias("is_crowded"))
+    return buckets.where("is_crowded").select("bucket")
 
 
-def _each(first: Column | int, last: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+def _common_ends(members: DataFrame) -> DataFrame:
+    """Each ``bucket``, with how many code points all its texts share at the ``head`` and at the ``tail``."""
 
+    def common_start(text: Column) -> Column:
+        # What the least and the greatest text begin with, all between them do.
+        differences = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: ~a.eqNullSafe(b))
+        return F.array_position(F.array_append(differences, True), True).cast("int") - 1
 
-def _pieces(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
-    """A text's own pieces, or with ``slack`` whatever could be a piece of a text up to that much shorter."""
-    places = (
-        texts.withColumn("shorter_by", _each(0, slack))
-        .withColumn("shift", _each(-slack, slack))
-        .where(F.abs("shift") + F.abs(F.col("shorter_by") - F.col("shift")) <= slack)
-        .withColumn("piece", _each(0, max_edits))
+    ends = members.groupBy("bucket", _length().alias("length")).agg(
+        common_start(F.col("rest")).alias("head"), common_start(F.reverse("rest")).alias("tail")
     )
-    length = F.length("text") - F.col("shorter_by")
-    start = floor_div(length * F.col("piece"), max_edits + 1)
-    end = floor_div(length * (F.col("piece") + 1), max_edits + 1)
-    content = F.substring("text", (start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
-    return places.select("group", "text", F.xxhash64("group", length, "piece", content).alias("signature"))
+    head = F.least("head", "length")
+    return ends.select("bucket", head.alias("head"), F.least("tail", F.col("length") - head).alias("tail"))
 
 
-def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
-    """A signature for whatever is left of a text after deleting up to ``max_edits`` code points."""
+def _by_deletions(members: DataFrame, max_edits: int) -> DataFrame:
+    """Divide buckets by whatever is left of a text after deleting up to ``max_edits`` code points."""
     rest, cut = F.col("rest"), F.col("cut")
-    # Dealt evenly first, because each row is about to become hundreds.
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
-    variants = spread.select("id", F.xxhash64("group"), "text", F.lit(1)).toDF("id", "group", "rest", "cut")
+    # Made distinct, which also deals them evenly before each row becomes many.
+    variants = members.distinct().withColumn("cut", F.lit(1))
     for _ in range(max_edits):
         # Cuts move left to right so that no set of places is tried twice; a cut past the end deletes nothing.
-        variants = variants.select("id", "group", "rest", _each(cut, F.length(rest) + 1).alias("cut"))
+        variants = variants.withColumn("cut", _each(cut, F.length(rest) + 1))
         variants = variants.withColumn("rest", F.concat(F.left(rest, cut - 1), F.substr(rest, cut + 1)))
-    return variants.select("id", F.xxhash64("group", "rest").alias("signature"))
+    return variants.withColumn("bucket", F.xxhash64("bucket", "rest"))

@@ -12,7 +12,7 @@ from orecart.operators.compare import consecutive_states
 from orecart.operators.components import component_roots
 from orecart.operators.distinct import count_and_sum
 from orecart.operators.latest import latest_per_key
-from orecart.operators.near_text import near_pairs
+from orecart.operators.near_text import candidate_pairs, near_pairs
 from orecart.operators.ordered import rank_at, running_totals, values_at_ranks
 from orecart.operators.skew import find_hot_keys, lookup
 from orecart.quality.accounts import identity_groups, similar_accounts
@@ -122,17 +122,27 @@ def edit_distance(left, right):
 
 
 @pytest.mark.parametrize(
-    ("max_edits", "crowded_group", "long_text"), [(2, 1000, 99), (2, 1, 99), (2, 1, 5), (1, 1, 5), (3, 1, 5)]
+    ("max_edits", "pairs_per_text", "short_text"), [(2, 1000, 99), (2, 1, 99), (2, 1, 3), (1, 1, 3), (3, 1, 5)]
 )
-def test_both_kinds_of_signature_find_every_near_pair(spark, max_edits, crowded_group, long_text):
+def test_pieces_and_deletions_find_every_near_pair(spark, max_edits, pairs_per_text, short_text):
     dice = random.Random(6)
     texts = {(dice.choice("xy"), "".join(dice.choices("ab😀", k=dice.randint(1, 9)))) for _ in range(300)}
-    found = near_pairs(small_frame(spark, texts, "group string, text string"), max_edits, crowded_group, long_text)
+    texts |= {("z", f"a😀{text}ab") for group, text in texts if group == "x"}
+    found = near_pairs(small_frame(spark, texts, "group string, text string"), max_edits, pairs_per_text, short_text)
     pairs = combinations(sorted(texts, key=lambda row: (len(row[1]), row[1])), 2)
     compared = ((group, a, b, edit_distance(a, b)) for (group, a), (other, b) in pairs if group == other)
     assert rows_of(found) == sorted(row for row in compared if row[-1] <= max_edits)
 
 
+@pytest.mark.parametrize("pattern", ["{0}{1}@{2}.example", "{0}@{2}.{1}"])
+def test_the_candidates_among_long_addresses_of_one_name_grow_in_step_with_them(spark, pattern):
+    dice, domain = random.Random(7), "mail-" * 30
+    for count in (1000, 2000):
+        parts = ([f"{dice.getrandbits(20):05x}" for _ in range(2)] for _ in range(count))
+        rows = [(n, "ann", pattern.format(*own, domain)) for n, own in enumerate(parts)]
+        assert candidate_pairs(small_frame(spark, rows, "id long, group string, text string"), 2).count() < 10 * count
+
+
 def test_accounts_of_a_much_used_address_are_all_paired_across_tiles(strained_spark):
     users = users_frame(strained_spark, [user(n, email=f"ann{n // 20}@shop.example") for n in range(30)])
     expected = [(a, b, int(a // 20 != b // 20)) for a, b in combinations(range(30), 2)]
