@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from orecart.cli.context import Context
-from orecart.errors import ConfigError
+from orecart.errors import BuildFailed, ConfigError
 from orecart.history.erasure import erase_deleted_accounts
 from orecart.history.recording import record_changes, record_user_versions
 from orecart.incremental import extract
@@ -18,9 +18,10 @@ from orecart.incremental.compaction import compact_loads
 from orecart.incremental.refresh import refresh_from_bronze, sync_from_source
 from orecart.marts import build_marts, choose_marts
 from orecart.models.catalog import MODELS, straight_from_bronze, with_upstream
-from orecart.plans import layers
+from orecart.plans import layers, retention
+from orecart.plans.adoption import take_over
+from orecart.plans.backfill import BackfillReport, rebuild_stale
 from orecart.plans.backfill import backfill as backfill_dates
-from orecart.plans.backfill import rebuild_stale
 from orecart.plans.daily import run_day
 from orecart.plans.ingest import adopt_folders, ingest_tables
 from orecart.plans.sampling import sample_environment
@@ -29,11 +30,11 @@ from orecart.plans.status import lake_status
 from orecart.plans.totals import day_totals
 from orecart.quality.gate import gate_report, publish_passing_dates
 from orecart.reports import ready_made_queries
-from orecart.serving.analyst import AnalystSession
+from orecart.serving.analyst import AnalystSession, discreet_errors
 from orecart.serving.dashboards import DASHBOARDS
-from orecart.sources.lake import GOLD
+from orecart.sources.lake import GOLD, SILVER
 from orecart.streaming.arrivals import ArrivalWatcher
-from orecart.streaming.gold import GOLD_STREAMS
+from orecart.streaming.gold import GOLD_STREAMS, FirstDayOrders
 from orecart.streaming.job import StreamJob
 from orecart.streaming.silver import SILVER_STREAMS
 
@@ -72,6 +73,7 @@ RUN_DATE = date_argument("run_date")
 TABLE = argument("table", help="a configured source table")
 DATE_RANGE = (date_argument("--start"), date_argument("--end"))
 ENFORCE_CHECKS = flag("--enforce-checks", "fail if a data test fails")
+STEPS = argument("--commands", nargs="+", choices=layers.COMMANDS, default=layers.COMMANDS)
 EVERY = argument("--every", help="keep running and look for files this often, such as '1 minute'")
 DELIVERY = (
     argument("--output", help="write the whole result to this new Parquet folder instead of showing it"),
@@ -92,46 +94,45 @@ def day(context: Context, run_date: date, resume: bool, enforce_checks: bool) ->
 def ingest(context: Context, run_date: date) -> None:
     """Land every configured table in bronze."""
     outcome = ingest_tables(context.lake, context.source, run_date, context.tables)
-    _list("landed", outcome.landed)
+    _list("landed", (f"{name} ({rows} rows)" for name, rows in outcome.rows.items()))
     outcome.raise_on_failure()
 
 
-@command(
-    argument("name", help="silver or gold"),
-    RUN_DATE,
-    argument("--commands", nargs="+", choices=layers.COMMANDS, default=layers.COMMANDS),
-    ENFORCE_CHECKS,
-)
+@command(argument("name", help="silver or gold"), RUN_DATE, STEPS, ENFORCE_CHECKS)
 def layer(context: Context, name: str, run_date: date, commands: Sequence[str], enforce_checks: bool) -> None:
     """Build and test the silver or the gold layer for one date."""
     _summarise(layers.run_layer(context.lake, name, run_date, commands, context.tables, enforce_checks))
 
 
+@command(argument("name", choices=[known.name for known in MODELS]), RUN_DATE, STEPS, ENFORCE_CHECKS)
+def model(context: Context, name: str, run_date: date, commands: Sequence[str], enforce_checks: bool) -> None:
+    """Build and test one model for one date from its stored inputs, leaving all others as they are."""
+    _summarise(layers.run_model(context.lake, name, run_date, commands, context.tables, enforce_checks))
+
+
 @command(
     *DATE_RANGE,
-    argument("--select", nargs="+", default=[model.name for model in MODELS], help="these models and what they read"),
+    argument("--select", nargs="+", default=[known.name for known in MODELS], help="these models and what they read"),
     flag("--force", "also rebuild dates that are up to date"),
     flag("--gold-only", "build gold straight from bronze, without storing silver"),
 )
 def backfill(
     context: Context, start: date | None, end: date | None, select: Sequence[str], force: bool, gold_only: bool
 ) -> None:
-    """Bring silver and gold up to date for a range of landed dates."""
+    """Bring silver, gold and their test results up to date for a range of landed dates."""
     models = with_upstream(select)
     if gold_only:
-        models = [straight_from_bronze(model) for model in models if model.layer == GOLD]
-    outcome = backfill_dates(context.lake, start, end, models, context.tables, force)
-    _list("built", outcome.built)
-    _list("up to date", outcome.up_to_date)
-    _list("waiting", outcome.waiting)
-    _list("failed", outcome.failed)
-    outcome.raise_on_failure()
+        models = [straight_from_bronze(chosen) for chosen in models if chosen.layer == GOLD]
+    _summarise_dates(backfill_dates(context.lake, start, end, models, context.tables, force))
 
 
 @command(EVERY)
 def watch(context: Context, every: str | None) -> None:
-    """Build each date as soon as both of its bronze tables have landed."""
-    _run_stream(ArrivalWatcher(context.lake, context.tables), every)
+    """Build and test each date as soon as both of its bronze tables have landed."""
+    watcher = ArrivalWatcher(context.lake, context.tables)
+    _run_stream(watcher, every)
+    if failures := watcher.failures():
+        raise BuildFailed("; ".join(f"could not build {failed}: {reason}" for failed, reason in failures.items()))
 
 
 @command(*DATE_RANGE, *DELIVERY)
@@ -180,10 +181,11 @@ def refresh(context: Context, run_date: date) -> None:
     _list("applied", refresh_from_bronze(context.lake, run_date))
 
 
-@command(RUN_DATE)
-def sync(context: Context, run_date: date) -> None:
+@command(RUN_DATE, *DELIVERY)
+def sync(context: Context, run_date: date, output: str | None, rows: int) -> None:
     """Correct the current tables and their gold from a full extract, picking up missed changes and deletes."""
-    sync_from_source(context.lake, context.source, run_date)
+    changes = sync_from_source(context.lake, context.source, run_date)
+    _deliver(changes.where("corrected_orders > 0 OR old_revenue <> new_revenue"), output, rows)
 
 
 @command(TABLE, date_argument("cutoff"))
@@ -211,24 +213,55 @@ def audit(context: Context, kind: str, table: str, output: str | None, rows: int
     argument("--users", help="inbox of user files"),
     argument("--orders", help="inbox of order files"),
     argument("--max-bytes", type=int, help="upper limit on the input of one batch"),
+    argument("--lanes", type=int, help="for first_day_orders: over how many tasks one buyer's day is spread"),
     EVERY,
 )
 def stream(
-    context: Context, job: str, users: str | None, orders: str | None, max_bytes: int | None, every: str | None
+    context: Context,
+    job: str,
+    users: str | None,
+    orders: str | None,
+    max_bytes: int | None,
+    lanes: int | None,
+    every: str | None,
 ) -> None:
     """Keep a table current from Parquet files that arrive in inbox folders."""
     inboxes = {name: folder for name, folder in (("users", users), ("orders", orders)) if folder}
-    _run_stream(STREAMS[job](context.lake, inboxes, max_bytes), every)
+    if lanes is not None and STREAMS[job] is not FirstDayOrders:
+        raise ConfigError(f"{job} has no lanes")
+    options = {} if lanes is None else {"lanes": lanes}
+    _run_stream(STREAMS[job](context.lake, inboxes, max_bytes, **options), every)
 
 
 # Upkeep
 
 
-@command(*DATE_RANGE)
-def adopt(context: Context, start: date | None, end: date | None) -> None:
+@command(*DATE_RANGE, flag("--build", "also build silver and gold, setting aside rows that cannot be typed"))
+def adopt(context: Context, start: date | None, end: date | None, build: bool) -> None:
     """Declare bronze folders that another tool wrote to be complete."""
     for table in context.tables:
         _list(f"adopted {table.name}", adopt_folders(context.lake.bronze(table.name), start, end))
+    if build:
+        _summarise_dates(take_over(context.lake, start, end, context.tables))
+
+
+@command(
+    date_argument("as_of"),
+    argument("--silver-days", type=int, help="how many days silver is kept (default: for ever)"),
+    argument("--gold-days", type=int, help="how many days gold and the marts are kept (default: for ever)"),
+)
+def expire(context: Context, as_of: date, silver_days: int | None, gold_days: int | None) -> None:
+    """Take old run dates of silver and gold away from readers. Bronze and the served date stay."""
+    days = {name: kept for name, kept in ((SILVER, silver_days), (GOLD, gold_days)) if kept is not None}
+    expired = retention.expire_dates(context.lake, as_of, days, context.config.mart_names)
+    _list("expired", (f"{name} {run_date}" for name, run_date in expired))
+
+
+@command()
+def leftovers(context: Context) -> None:
+    """List, one to a line, the paths in the lake that nothing reads any more and that may be deleted."""
+    for path in retention.leftovers(context.lake):
+        print(path)
 
 
 @command(TABLE, RUN_DATE, flag("--strict", "fail instead of setting rows aside"))
@@ -248,16 +281,20 @@ def erase(context: Context, dry_run: bool) -> None:
         return
     print(f"rows erased or anonymised: {affected}")
     rebuild_stale(context.lake, context.tables)
+    if context.config.object_store:
+        print("the replaced files still hold these accounts; delete what 'leftovers' lists")
 
 
 @command(
     RUN_DATE,
     argument("--into", default="dev", help="the environment to fill (default: %(default)s)"),
     argument("--share", type=float, default=0.1, help="the share of users (default: %(default)s)"),
+    flag("--replace", "also if that replaces a load which is no sample"),
 )
-def sample(context: Context, run_date: date, into: str, share: float) -> None:
+def sample(context: Context, run_date: date, into: str, share: float, replace: bool) -> None:
     """Land a share of the users, with all their orders, in a development environment."""
-    sample_environment(context.config.open_lake(context.spark, into, context.attempt), context.source, run_date, share)
+    target = context.config.open_lake(context.spark, into, context.attempt)
+    sample_environment(target, context.source, run_date, share, replace)
 
 
 # Reading
@@ -288,7 +325,8 @@ def publish(context: Context) -> None:
 def sql(context: Context, query: str, output: str | None, rows: int) -> None:
     """Publish gold and answer a query or a named dashboard from it."""
     context.catalog.publish()
-    _deliver(AnalystSession(context.catalog).query(DASHBOARDS.get(query, query)), output, rows)
+    with discreet_errors():
+        _deliver(AnalystSession(context.catalog).query(DASHBOARDS.get(query, query)), output, rows)
 
 
 @command(argument("name", nargs="?"), argument("folder", nargs="?"), *DELIVERY)
@@ -324,4 +362,18 @@ def _list(label: str, items: Iterable) -> None:
 
 def _summarise(outcome: layers.RunReport) -> None:
     _list("written", outcome.written)
-    _list("failed checks", [f"{row.table_name}.{row.column_name} {row.check_name}" for row in outcome.failed_checks])
+    _list("failed checks", map(_check_name, outcome.failed_checks))
+
+
+def _summarise_dates(outcome: BackfillReport) -> None:
+    _list("built", outcome.built)
+    _list("up to date", outcome.up_to_date)
+    _list("waiting", outcome.waiting)
+    _list("refused by the gate", outcome.refused)
+    _list("failed", outcome.failed)
+    _list("failed checks", (f"{_check_name(row)} on {row.snapshot_date}" for row in outcome.failed_checks))
+    outcome.raise_on_failure()
+
+
+def _check_name(result: Row) -> str:
+    return f"{result.table_name}.{result.column_name} {result.check_name}"

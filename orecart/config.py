@@ -16,6 +16,7 @@ from orecart.sources.archive import with_earlier_loads
 from orecart.sources.database import DatabaseSource
 from orecart.sources.exports import ParquetSource, Source
 from orecart.sources.lake import DEFAULT_DOMAIN, DEFAULT_ENVIRONMENT, Lake
+from orecart.sources.object_store import ObjectStoreLake
 from orecart.tables import SHOP_TABLES, TableSpec
 
 
@@ -27,6 +28,7 @@ class Config:
     for an environment variable, which keeps secrets out of the file.
 
     Attributes:
+        object_store: The storage cannot rename a folder in one step, so a date is replaced by adding a write.
         source: The arguments of a :class:`ParquetSource` if it names a ``folder``, else those of a
             :class:`DatabaseSource`.
         archives: For a table name, the Parquet path of earlier loads that bronze shows without copying them.
@@ -37,6 +39,7 @@ class Config:
     root: str
     environment: str = DEFAULT_ENVIRONMENT
     domain: str = DEFAULT_DOMAIN
+    object_store: bool = False
     source: Mapping[str, Any] = field(default_factory=dict, repr=False)
     tables: tuple[TableSpec, ...] = SHOP_TABLES
     archives: Mapping[str, str] = field(default_factory=dict)
@@ -74,7 +77,8 @@ class Config:
     def open_lake(self, spark: SparkSession, environment: str | None = None, attempt: int = 1) -> Lake:
         """The lake of the configured environment or of the given one."""
         environment = environment or _with_environment(self.environment)
-        lake = Lake(spark, _with_environment(self.root), environment, self.domain, attempt)
+        kind = ObjectStoreLake if self.object_store else Lake
+        lake = kind(spark, _with_environment(self.root), environment, self.domain, attempt)
         archived = {name: spark.read.parquet(_with_environment(path)) for name, path in self.archives.items()}
         return with_earlier_loads(lake, archived) if archived else lake
 

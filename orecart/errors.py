@@ -17,6 +17,10 @@ class MissingColumn(PipelineError):
     """An input lacks a column that a model needs."""
 
 
+class ConflictingTypes(PipelineError):
+    """Dates that are read together hold a column in different types."""
+
+
 class IngestFailed(PipelineError):
     """At least one source table could not be landed."""
 

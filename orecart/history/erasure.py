@@ -6,22 +6,27 @@ receipts, so the next backfill rebuilds exactly the silver and gold that still n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orecart.errors import ChecksFailed, ConfigError
+from orecart.functions.conversion import exactly
 from orecart.functions.sales import or_zero
 from orecart.operators.compare import unmatched_values
 from orecart.operators.skew import lookup
-from orecart.schemas import SNAPSHOT_DATE
+from orecart.schemas import SNAPSHOT_DATE, USERS
 from orecart.session import for_each, small_frame, stacked
 from orecart.sources.archive import ArchivedLake
-from orecart.sources.lake import BRONZE, DatedTable, Lake
-from orecart.sources.scratch import materialize, scratch_folder
+from orecart.sources.lake import BRONZE, DatedTable, Lake, dates_by_schema
+from orecart.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 class Exposure(NamedTuple):
@@ -37,7 +42,7 @@ def erase_deleted_accounts(lake: Lake, current_users: DataFrame, dry_run: bool =
     """Erase every user id that bronze has and ``current_users`` lacks, rewriting only the dates that hold one.
 
     The job can be restarted at any point. Orders are done first, because the user rows are what says
-    which ids to erase.
+    which ids to erase. Every date keeps its own columns and types.
 
     Args:
         dry_run: Only count what would be erased. Erasure cannot be undone, and an extract that is
@@ -49,12 +54,13 @@ def erase_deleted_accounts(lake: Lake, current_users: DataFrame, dry_run: bool =
     if not dry_run:
         for table in tables:
             _finish_rewrite(table)
-    erased = materialize(unmatched_values(_user_ids(users, users.dates()), current_users, "user_id"))
+    remaining = current_users.select(_account(current_users))
+    erased = materialize(unmatched_values(_user_ids(users, users.dates()), remaining, "_account"))
     in_users, in_orders = for_each(lake.spark, lambda table: _exposure(table, table.dates(), erased), tables)
 
     if not dry_run:
-        _rewrite(orders, in_orders, erased, _without_buyer)
-        _rewrite(users, in_users, erased, _without_rows)
+        _rewrite(orders, {day: rows for _, day, rows, hit in in_orders if hit}, erased, _without_buyer)
+        _rewrite(users, {day: rows - hit for _, day, rows, hit in in_users if hit}, erased, _without_rows)
     return in_users + in_orders
 
 
@@ -65,7 +71,7 @@ def erasure_report(lake: Lake, exposures: Sequence[Exposure]) -> DataFrame:
         _user_ids(table, table.dates()).withColumn("table_name", F.lit(table.name))
         for table in map(lake.bronze, ("users", "orders"))
     )
-    after = stored.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_if(F.isnull("user_id")).alias("nulls"))
+    after = stored.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_if("is_null").alias("nulls"))
     schema = f"table_name string, {SNAPSHOT_DATE} date, rows_before bigint, rows_affected bigint"
     before = small_frame(lake.spark, exposures, schema)
     return before.join(after, keys, "left").select(
@@ -76,45 +82,54 @@ def erasure_report(lake: Lake, exposures: Sequence[Exposure]) -> DataFrame:
     )
 
 
+def _account(rows: DataFrame) -> Column:
+    """The account that a row names, whatever type its ``user_id`` has; null if that is no id."""
+    return exactly(rows, USERS["user_id"]).alias("_account")
+
+
 def _without_buyer(orders: DataFrame, erased: DataFrame) -> DataFrame:
-    marked = lookup(orders, erased.withColumn("_erased", F.lit(True)), ["user_id"])
-    return marked.withColumn("user_id", F.when(F.isnull("_erased"), F.col("user_id"))).drop("_erased")
+    marked = lookup(orders.select("*", _account(orders)), erased.withColumn("_erased", F.lit(True)), ["_account"])
+    return marked.withColumn("user_id", F.when(F.isnull("_erased"), F.col("user_id"))).drop("_account", "_erased")
 
 
 def _without_rows(users: DataFrame, erased: DataFrame) -> DataFrame:
-    return lookup(users, erased, ["user_id"], "left_anti")
+    return lookup(users.select("*", _account(users)), erased, ["_account"], "left_anti").drop("_account")
 
 
 def _user_ids(table: DatedTable, days: Sequence[date]) -> DataFrame:
-    if not days:
-        return small_frame(table.spark, [], f"user_id bigint, {SNAPSHOT_DATE} date")
-    return table.read_dates(days, ["user_id"])
+    scans = table.scans(table.schemas(days))
+    nothing = small_frame(table.spark, [], f"_account bigint, is_null boolean, {SNAPSHOT_DATE} date")
+    parts = [scan.select(_account(scan), F.isnull("user_id").alias("is_null"), SNAPSHOT_DATE) for scan in scans]
+    return stacked([nothing, *parts])
 
 
 def _exposure(table: DatedTable, days: Sequence[date], erased: DataFrame) -> list[Exposure]:
-    per_user = _user_ids(table, days).groupBy(SNAPSHOT_DATE, "user_id").count()
-    marked = per_user.join(erased.withColumn("_erased", F.lit(True)), "user_id", "left")
+    per_user = _user_ids(table, days).groupBy(SNAPSHOT_DATE, "_account").count()
+    marked = per_user.join(erased.withColumn("_erased", F.lit(True)), "_account", "left")
     affected = or_zero(F.sum(F.when(F.col("_erased"), F.col("count"))))
     per_date = marked.groupBy(SNAPSHOT_DATE).agg(F.sum("count"), affected)
     return sorted(Exposure(table.name, *row) for row in per_date.collect())
 
 
 def _rewrite(
-    table: DatedTable,
-    exposures: Sequence[Exposure],
-    erased: DataFrame,
-    clean: Callable[[DataFrame, DataFrame], DataFrame],
+    table: DatedTable, sizes: Mapping[date, int], erased: DataFrame, clean: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    days = [exposure.snapshot_date for exposure in exposures if exposure.rows_affected]
-    if not days:
-        return
-    # Bronze cannot be rebuilt from anything, so the clean copy is safely stored before a date is replaced.
-    copy = scratch_folder(table.spark, f"erasure-{table.name}")
-    clean(table.read_dates(days), erased).write.parquet(copy)
-    notes = {day.isoformat(): table.require(day).notes for day in days}
-    table.lake.files(BRONZE).write_json(_journal(table), {"copy": copy, "notes": notes})
-    _finish_rewrite(table)
-    if any(exposure.rows_affected for exposure in _exposure(table, days, erased)):
+    """Replace the dates of ``sizes``, which says how many rows each must have afterwards, a schema at a time."""
+    files = table.lake.files(BRONZE)
+    for days in dates_by_schema(table.schemas(sizes)):
+        # Bronze cannot be rebuilt from anything, so the clean copy is stored and checked before a date is replaced.
+        rows, copy = table.read_dates(days), table.lake.control_path(BRONZE, f"erasure/{uuid4().hex}")
+        files.claim(copy)
+        clean(rows, erased).write.parquet(copy)
+        stored = table.spark.read.parquet(copy)
+        counted = dict(stored.groupBy(SNAPSHOT_DATE).count().collect())
+        if stored.dtypes != rows.dtypes or any(counted.get(day, 0) != sizes[day] for day in days):
+            files.remove_own(copy)
+            raise ChecksFailed(f"the clean copy of {table.name} has other columns or rows than it should")
+        notes = {day.isoformat(): table.require(day).notes for day in days}
+        files.write_json(_journal(table), {"copy": copy, "notes": notes})
+        _finish_rewrite(table)
+    if sizes and any(exposure.rows_affected for exposure in _exposure(table, list(sizes), erased)):
         raise ChecksFailed(f"erased accounts remain in {table.name}")
 
 
@@ -125,6 +140,8 @@ def _finish_rewrite(table: DatedTable) -> None:
         notes = {date.fromisoformat(day): noted for day, noted in pending["notes"].items()}
         table.write_dates(list(notes), table.spark.read.parquet(pending["copy"]), notes)
         files.write_json(_journal(table), None)
+        if not files.remove_own(pending["copy"]):
+            log.warning("the copy %s, which an earlier run made, is no longer needed", pending["copy"])
 
 
 def _journal(table: DatedTable) -> str:

@@ -11,8 +11,9 @@ from orecart.functions.text import lower_case
 from orecart.history.changes import change_feed
 from orecart.history.versions import VersionHistory
 from orecart.operators.latest import versions_per_date
-from orecart.schemas import USERS
-from orecart.sources.lake import DatedTable, Lake
+from orecart.schemas import SOURCE_SCHEMAS, USERS
+from orecart.sources.lake import SILVER, DatedTable, Lake
+from orecart.sources.notes import DatedNotes
 from orecart.tables import USERS_TABLE, TableSpec
 
 
@@ -37,7 +38,8 @@ def record_changes(lake: Lake, table: TableSpec, end: date | None = None) -> lis
     due = [day for day in days if not feed.has_notes(day, notes[day])]
     if due:
         needed = sorted({side for day in due for side in compared[day]})
-        feed.write_dates(due, change_feed(bronze.read_dates(needed), table, needed), notes)
+        snapshots = bronze.read_dates(needed, types=SOURCE_SCHEMAS.get(table.name))
+        feed.write_dates(due, change_feed(snapshots, table, needed), notes)
     return due
 
 
@@ -47,12 +49,23 @@ def user_states(snapshots: DataFrame) -> DataFrame:
 
 
 def record_user_versions(lake: Lake, table: TableSpec = USERS_TABLE, end: date | None = None) -> list[date]:
-    """Add the snapshots through ``end`` that are newer than the stored history of users, and return their dates."""
+    """Add the snapshots through ``end`` that the stored history of users lacks, and return their dates.
+
+    If a date that the history has passed lands again or late, the history is rebuilt from that date on.
+    """
     _require_full_snapshots(table)
     bronze, history = lake.bronze(table.name), VersionHistory(lake, USERS_TABLE)
-    due = history.uncovered(bronze.dates(end=end))
+    progress = DatedNotes(lake, SILVER, "progress/user_versions")
+    writes = {day: receipt.write_id for day, receipt in bronze.receipts(end=end).items()}
+    changed = [day for day in writes if progress.get(day) != writes[day]]
+    if changed:
+        history.forget_from(changed[0])
+    for day in changed:
+        progress.set(day, writes[day])
+
+    due = history.uncovered(list(writes))
     if due:
-        history.extend(user_states(bronze.read_dates(due, USERS.names)), due)
+        history.extend(user_states(bronze.read_dates(due, USERS.names, USERS)), due)
     return due
 
 

@@ -56,6 +56,15 @@ class VersionHistory:
         head = self.stored.head()
         return [day for day in days if head is None or day.toordinal() > head.batch]
 
+    def forget_from(self, day: date) -> None:
+        """Put the history back to what it was before ``day`` was merged."""
+        if self.uncovered([day]):
+            return
+        valid_to = F.when(F.col("valid_to") < day, F.col("valid_to"))
+        earlier = self.read().where(F.col("valid_from") < day)
+        reopened = earlier.withColumns({"valid_to": valid_to, "is_current": valid_to.isNull()})
+        self.stored.replace(reopened, day.toordinal() - 1)
+
     def extend(self, states: DataFrame, days: Sequence[date]) -> None:
         """Add the sorted ``days``: all in one job if the history is new, else one after the other."""
         if self.stored.head() is None:

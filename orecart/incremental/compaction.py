@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orecart.errors import ChecksFailed
 from orecart.operators.latest import fold_loads, keyless
-from orecart.schemas import SNAPSHOT_DATE
+from orecart.schemas import SNAPSHOT_DATE, SOURCE_SCHEMAS
 from orecart.session import for_each
 from orecart.sources.lake import DatedTable, Lake
 from orecart.tables import TableSpec
@@ -54,13 +54,14 @@ def read_compacted(
     """
     bronze, cutoff = lake.bronze(table.name), _usable_base(lake, table, as_of)
     later = [day for day in bronze.dates(end=as_of) if cutoff is None or day > cutoff]
+    types = SOURCE_SCHEMAS.get(table.name)
 
     def unfolded() -> DataFrame:
-        return bronze.read_dates(later, columns).withColumn(LOADED_ON, F.col(SNAPSHOT_DATE))
+        return bronze.read_dates(later, columns, types).withColumn(LOADED_ON, F.col(SNAPSHOT_DATE))
 
     if cutoff is None:
         return unfolded()
-    base = _bases(lake, table).read_dates([cutoff], None if columns is None else [*columns, LOADED_ON])
+    base = _bases(lake, table).read_dates([cutoff], None if columns is None else [*columns, LOADED_ON], types)
     return base.unionByName(unfolded(), allowMissingColumns=True) if later else base
 
 

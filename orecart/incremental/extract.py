@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from orecart.errors import ConfigError
 from orecart.functions.times import as_timestamp, moment
@@ -61,8 +62,8 @@ def land_increment(lake: Lake, source: Source, table: TableSpec, run_date: date)
         is_new |= time.isNull()
 
     stored = bronze.write_unmarked(run_date, source.read(table, since).where(is_new))
-    notes = {"watermark": earlier.newest, "extent": _measure(stored, table.time_column)}
-    bronze.mark_complete(run_date, stored.schema, notes)
+    extent = _measure(stored, table.time_column)
+    bronze.mark_complete(run_date, stored.schema, {"watermark": earlier.newest, "extent": extent}, extent.rows)
 
 
 def watermarks(bronze: DatedTable, days: Sequence[date]) -> dict[date, datetime | None]:
@@ -92,6 +93,7 @@ def _extent_before(bronze: DatedTable, time_column: str, run_date: date) -> Exte
     extents = [Extent(*receipt.notes["extent"]) for receipt in receipts.values() if "extent" in receipt.notes]
     unnoted = [day for day, receipt in receipts.items() if "extent" not in receipt.notes]
     if unnoted:
-        extents.append(_measure(bronze.read_dates(unnoted, [time_column]), time_column))
+        times = bronze.read_dates(unnoted, [time_column], StructType().add(time_column, TimestampNTZType()))
+        extents.append(_measure(times, time_column))
     newest = max((extent.newest for extent in extents if extent.newest), default=None)
     return Extent(sum(extent.rows for extent in extents), newest)

@@ -1,25 +1,29 @@
 """A silver table with the current version of each source row, kept up to date by upserts.
 
-A merge has two steps. ``prepare`` compares the incoming rows with the stored ones, and ``commit``
-writes those that differ. In between, a gold table can ask which rows will come and go, and what the
-source table will look like, to recompute just its affected part.
+A merge compares the incoming rows with the stored ones and then commits those that differ. Before the commit, a gold
+table can ask which rows are about to come and go, so as to recompute just its affected part.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from orecart.operators.compare import differs, fields, side_by_side
 from orecart.operators.latest import keyless, newest_versions, superseding
-from orecart.schemas import SNAPSHOT_DATE
-from orecart.session import together
-from orecart.sources.keyed import KeyedTable
-from orecart.sources.lake import SILVER, Lake
+from orecart.operators.skew import lookup
+from orecart.schemas import SNAPSHOT_DATE, SOURCE_SCHEMAS, extended, with_run_date
+from orecart.session import stacked, together
+from orecart.sources.keyed import REMOVED, KeyedTable
+from orecart.sources.lake import SILVER, Lake, run_dates
+from orecart.sources.ranged import Near
 from orecart.sources.scratch import materialize
 from orecart.tables import TableSpec
 
@@ -35,128 +39,178 @@ class CurrentTable:
 
     def __init__(self, lake: Lake, table: TableSpec):
         name = f"current_{table.name}"
+        self.lake = lake
         self.table = table
-        self.stored = KeyedTable(lake.spark, lake.table_path(SILVER, name), [table.key])
+        self.schema = SOURCE_SCHEMAS[table.name]
+        order = [table.key, table.time_column, "user_id"]
+        self.stored = KeyedTable(lake.spark, lake.table_path(SILVER, name), [table.key], ordered_by=order)
         self.rejects = lake.quarantine(name)
 
     def merge_of_loads(self, loads: DataFrame, load_date: date) -> Merge:
         """The upsert of rows with ``snapshot_date`` that were loaded up to ``load_date``."""
         return LoadMerge(self, loads, load_date)
 
+    def merge_of_bronze(self, days: Sequence[date], applied: Sequence[date]) -> Merge:
+        """The merge of the bronze loads of ``days``. Any of them that was ``applied`` before is taken back first."""
+        return BronzeMerge(self, self.loads_of(days), max(days), days, applied)
+
     def merge_of_extract(self, extract: DataFrame, run_date: date) -> Merge:
         """The merge that makes the table agree with a full ``extract``."""
         return ExtractMerge(self, extract.withColumn(SNAPSHOT_DATE, F.lit(run_date)), run_date)
 
+    def loads_of(self, days: Sequence[date]) -> DataFrame:
+        """The rows that bronze has for these dates."""
+        return self.lake.bronze(self.table.name).read_dates(days, self.schema.names, self.schema)
+
     def outcome(self, merge_no: int, otherwise: str) -> DataFrame:
         """The whole table, with ``action`` saying what that merge did to each row, or else ``otherwise``."""
         action = F.when(F.col("merge_no") == merge_no, F.col("action")).otherwise(otherwise)
         return self.stored.read().withColumn("action", action).drop("merge_no")
 
-    def source_rows(self) -> DataFrame:
-        """The source table as far as it is known: rows that are not deleted, and those without a key."""
-        return self.with_rejects(_living(self.stored.read()), self.reject_dates())
+    def source_rows(self, near: Near | None = None) -> DataFrame:
+        """The source table as far as it is known: rows that are not deleted, and those without a key.
 
-    def reject_dates(self) -> list[date]:
-        """The dates whose rejects count: a full extract holds all rows without a key, and so replaces earlier ones."""
+        Args:
+            near: Only these rows are needed, so others may be left out.
+        """
+        schema = extended(with_run_date(self.schema), action=StringType(), merge_no=LongType())
+        living = self.stored.read(schema, near).where(F.col("action") != DELETED).select(*self.schema.names)
+        return self.with_rejects(living, self.rejects.dates(start=self.last_extract()))
+
+    def last_extract(self) -> date:
+        """The date of the last full extract. It held all rows without a key, and so replaced all earlier ones."""
         receipts = self.rejects.receipts()
-        start = max((day for day, receipt in receipts.items() if receipt.notes.get("is_full")), default=date.min)
-        return [day for day in receipts if day >= start]
+        return max((day for day, receipt in receipts.items() if receipt.notes.get("is_full")), default=date.min)
 
-    def with_rejects(self, rows: DataFrame, days: list[date]) -> DataFrame:
+    def with_rejects(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
         """``rows`` and the rows without a key that were set aside on ``days``."""
         return rows.unionByName(self.rejects.read_dates(days).select(*rows.columns)) if days else rows
 
 
-def _living(stored: DataFrame) -> DataFrame:
-    return stored.where(F.col("action") != DELETED).drop(SNAPSHOT_DATE, "action", "merge_no")
-
-
 @dataclass
 class Merge(ABC):
-    """A merge that can be looked into before it is committed, so that tables built on it can go first."""
+    """Rows that are about to be merged into ``target`` on ``day``."""
 
     target: CurrentTable
     incoming: DataFrame
     day: date
-    _compared: DataFrame | None = field(default=None, init=False)
-
-    is_full = False
 
     @abstractmethod
     def compare(self, stored: KeyedTable) -> DataFrame:
         """For each key that has to be written: the structs ``old`` and ``new``, and the ``action``."""
 
-    def prepare(self) -> None:
-        """Work out what changes, which every later step reuses."""
-        if self._compared is None and self.target.stored.head():
-            self._compared = materialize(self.compare(self.target.stored))
-
     def commit(self) -> int:
         """Write the changed keys in one step and return the merge's number. A repeat changes no row."""
-        target = self.target
-        head = target.stored.head()
+        stored = self.target.stored
+        head = stored.head()
         number = head.version + 1 if head else 0
-        changes, rejected = self._changes(number), self._rejected.withColumnRenamed(SNAPSHOT_DATE, "loaded_on")
-        together(
-            self.incoming.sparkSession,
-            lambda: target.stored.upsert(changes),
-            lambda: target.rejects.write(self.day, rejected, {"is_full": self.is_full}),
-        )
+        changes = self._changes().withColumn("merge_no", F.lit(number).cast("long"))
+        together(self.incoming.sparkSession, lambda: stored.upsert(changes), self._write_rejects)
         return number
 
-    def source_rows(self) -> DataFrame:
-        """What :meth:`CurrentTable.source_rows` will be afterwards."""
-        target = self.target
-        kept_days = [day for day in target.reject_dates() if not self._replaces_rejects_of(day)]
-        kept = target.with_rejects(_living(target.stored.preview(self._changes(None))), kept_days)
-        return kept.unionByName(self._rejected.drop(SNAPSHOT_DATE))
-
-    def touched_rows(self) -> DataFrame:
-        """Every row that may come or go: the incoming ones, and the stored ones that they replace."""
-        key, columns = self.target.table.key, self.incoming.drop(SNAPSHOT_DATE).columns
-        replaced, added = (self._pairs.dropna(subset=side).select(key, f"{side}.*") for side in ("old", "new"))
-        arriving = added.unionByName(self._rejected) if self.is_full else self.incoming
-        dropped_days = [day for day in self.target.reject_dates() if self._replaces_rejects_of(day)]
-        return self.target.with_rejects(arriving.select(*columns).union(replaced.select(*columns)), dropped_days)
-
-    @property
-    def _rejected(self) -> DataFrame:
-        return keyless(self.incoming, self.target.table)
-
-    @property
+    def movements(self) -> DataFrame:
+        """Source rows with their ``effect``: 1 for those that the commit adds and -1 for those that it takes away.
+
+        They are stored, and have to be asked for before the commit.
+        """
+        names = self.target.schema.names
+        parts = (rows.select(*names, F.lit(effect).alias("effect")) for effect, rows in self._moving().items())
+        return materialize(stacked(parts))
+
+    def _moving(self) -> dict[int, DataFrame]:
+        target, names = self.target, self.target.schema.names
+        added = self._changes().where(F.col("action") != DELETED).select(*names)
+        replaced = added.limit(0)
+        if target.stored.head():
+            replaced = self._pairs.where(~_was_absent()).select(target.table.key, "old.*").select(*names)
+        replaced_rejects = [day for day in target.rejects.dates(start=self._last_extract) if self._replaces(day)]
+        return {1: added.union(self._rejected().select(*names)), -1: target.with_rejects(replaced, replaced_rejects)}
+
+    @cached_property
     def _pairs(self) -> DataFrame:
-        self.prepare()
-        return self._compared
+        return materialize(self.compare(self.target.stored))
 
-    def _replaces_rejects_of(self, day: date) -> bool:
-        return day <= self.day if self.is_full else day == self.day
+    @cached_property
+    def _last_extract(self) -> date:
+        return self.target.last_extract()
 
-    def _changes(self, number: int | None) -> DataFrame:
+    def _changes(self) -> DataFrame:
         table = self.target.table
         if self.target.stored.head() is None:
-            rows = newest_versions(self.incoming, table).withColumn("action", F.lit(INSERTED))
-        else:
-            rows = self._pairs.select(table.key, "new.*", "action")
-        return rows.withColumn("merge_no", F.lit(number).cast("long"))
+            return newest_versions(self.incoming, table).withColumn("action", F.lit(INSERTED))
+        return self._pairs.select(table.key, "new.*", "action", F.isnull("new").alias(REMOVED))
+
+    def _replaces(self, day: date) -> bool:
+        """Whether this merge takes the place of the rows without a key that were set aside on ``day``."""
+        return self.day == day > self._last_extract
+
+    def _rejected(self) -> DataFrame:
+        rejected = keyless(self.incoming, self.target.table).withColumnRenamed(SNAPSHOT_DATE, "loaded_on")
+        return rejected.where(F.lit(self._replaces(self.day)))
+
+    def _write_rejects(self) -> None:
+        if self._replaces(self.day):
+            self.target.rejects.write(self.day, self._rejected(), {"is_full": isinstance(self, ExtractMerge)})
 
 
 class LoadMerge(Merge):
     """Incremental loads: a row replaces the stored one if it outranks it, and absence means nothing."""
 
     def compare(self, stored: KeyedTable) -> DataFrame:
-        table = self.target.table
-        changed = differs(table.value_columns(self.incoming.columns))
-        action = F.when(_was_absent(), INSERTED).when(changed, UPDATED).otherwise(UNCHANGED)
         # Stored, their size is known, so that Spark can leave the table unshuffled if they are few.
-        arrived = materialize(newest_versions(self.incoming, table))
-        return superseding(stored.rows_for(arrived), arrived, table).withColumn("action", action)
+        arrived = materialize(newest_versions(self.incoming, self.target.table))
+        return self._with_action(superseding(stored.rows_for(arrived), arrived, self.target.table))
+
+    def _with_action(self, pairs: DataFrame) -> DataFrame:
+        changed = differs(self.target.table.value_columns(self.incoming.columns))
+        action = F.when(F.isnull("new"), DELETED).when(_was_absent(), INSERTED).when(changed, UPDATED)
+        return pairs.withColumn("action", action.otherwise(UNCHANGED))
+
+    def _moving(self) -> dict[int, DataFrame]:
+        # A row that changes nothing still shows that its date and its buyer are up to date.
+        return super()._moving() | {0: self.incoming}
+
+
+@dataclass
+class BronzeMerge(LoadMerge):
+    """The loads of several bronze dates, some of which may replace loads that were applied before.
+
+    A stored row that came from a replaced load gives way to the newest version that bronze has now, or vanishes.
+    """
+
+    days: Sequence[date]
+    applied: Sequence[date]
+
+    def compare(self, stored: KeyedTable) -> DataFrame:
+        table, replaced = self.target.table, [day for day in self.days if day in self.applied]
+        if not replaced:
+            return super().compare(stored)
+
+        def is_taken_back(prefix: str = "") -> Column:
+            is_living = F.col(f"{prefix}action") != DELETED
+            return (F.col(f"{prefix}{SNAPSHOT_DATE}").isin(replaced) & is_living).eqNullSafe(True)
+
+        taken_back = materialize(stored.read().where(is_taken_back()))
+        loads = self.target.loads_of(sorted({*self.applied, *self.days}))
+        remaining = newest_versions(lookup(loads, taken_back.select(table.key), [table.key], "left_semi"), table)
+        restored = self._with_action(side_by_side(taken_back, remaining, table.key, "left"))
+        return super().compare(stored).where(~is_taken_back("old.")).unionByName(restored)
+
+    def _replaces(self, day: date) -> bool:
+        return day in self.days and day > self._last_extract
+
+    def _rejected(self) -> DataFrame:
+        rejected = keyless(self.incoming, self.target.table).withColumn("loaded_on", F.col(SNAPSHOT_DATE))
+        return rejected.where(F.col(SNAPSHOT_DATE).isin(*filter(self._replaces, self.days)))
+
+    def _write_rejects(self) -> None:
+        rejects, rejected = self.target.rejects, self._rejected()
+        rejects.write_dates(sorted({*run_dates(rejected), *filter(self._replaces, rejects.folder_dates())}), rejected)
 
 
 class ExtractMerge(Merge):
     """A full extract, which shows what incremental loads cannot: old rows that changed, and deletes."""
 
-    is_full = True
-
     def compare(self, stored: KeyedTable) -> DataFrame:
         table = self.target.table
         columns = self.incoming.drop(table.key).columns
@@ -166,6 +220,9 @@ class ExtractMerge(Merge):
         pairs = side_by_side(stored.read(), newest_versions(self.incoming, table), table.key)
         return pairs.withColumns({"action": action, "new": F.coalesce("new", last_values)}).dropna(subset="action")
 
+    def _replaces(self, day: date) -> bool:
+        return self._last_extract <= day <= self.day
+
 
 def _was_absent() -> Column:
     return F.isnull("old") | (F.col("old.action") == DELETED)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -13,24 +12,25 @@ from orecart.functions.times import moment
 from orecart.incremental.audits import drift, late_arrivals, load_calendar
 from orecart.incremental.compaction import LOADED_ON, compact_loads, read_compacted
 from orecart.incremental.extract import ONE_DAY, catch_up, land_increment, watermarks
+from orecart.incremental.live import LiveCustomers, LiveDailySales, LiveModel
 from orecart.incremental.merge import UNCHANGED, CurrentTable
-from orecart.incremental.refresh import LiveCustomers, LiveDailySales, LiveModel, apply_load
+from orecart.incremental.refresh import refresh_from_bronze, sync_from_source
 from orecart.models.silver import standardise_orders, standardise_users
 from orecart.operators.latest import current_rows, deduplicate
 from orecart.plans.daily import run_day
 from orecart.schemas import ORDER_LOADS, SNAPSHOT_DATE, STG_ORDERS, STG_USERS, USER_LOADS
-from orecart.session import small_frame, stacked
+from orecart.session import small_frame
 from orecart.shop import RUN_DATE, ShopExport, scratch_lake
-from orecart.tables import DEFAULT_LOOKBACK, ORDERS_TABLE, SHOP_TABLES, USERS_TABLE, TableSpec
+from orecart.sources.lake import Lake
+from orecart.tables import DEFAULT_LOOKBACK, ORDERS_TABLE, SHOP_TABLES, USERS_TABLE
 
 CATCH_UP_START = date(2026, 7, 30)
 AS_OF = date(2026, 8, 2)
 COMPACTION_CUTOFF = date(2026, 7, 24)
 
 
-def _latest_date(*loads: DataFrame) -> date:
-    dates = stacked(rows.select(SNAPSHOT_DATE) for rows in loads)
-    return dates.agg(F.max(SNAPSHOT_DATE)).first()[0] or RUN_DATE
+def _latest_date(loads: DataFrame) -> date:
+    return loads.agg(F.max(SNAPSHOT_DATE)).first()[0] or RUN_DATE
 
 
 def _before(loads: DataFrame, day: date) -> DataFrame:
@@ -115,24 +115,30 @@ def run_day_incremental(
     return lake.gold("fct_daily_sales").read(run_date)
 
 
-def _refreshed(spark: SparkSession, kind: type[LiveModel], loads: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    lake, latest = scratch_lake(spark), _latest_date(*loads.values())
+def _refreshed(lake: Lake, kind: type[LiveModel]) -> DataFrame:
+    latest = max((day for table in SHOP_TABLES for day in lake.bronze(table.name).dates()), default=RUN_DATE)
     model = kind(lake)
-    apply_load(lake, latest - ONE_DAY, {table: _before(rows, latest) for table, rows in loads.items()}, [model])
-    apply_load(lake, latest, {table: _on(rows, latest) for table, rows in loads.items()}, [model])
+    refresh_from_bronze(lake, latest - ONE_DAY, [model])
+    refresh_from_bronze(lake, latest, [model])
     return model.read().withColumn("refreshed", F.col("refreshed_on") == latest).drop("refreshed_on")
 
 
 def refresh_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the newest load to a stored sales fact; return the fact, showing which dates were recounted."""
-    return _refreshed(spark, LiveDailySales, {ORDERS_TABLE: ShopExport(spark, folder).order_increments})
+    return _refreshed(ShopExport(spark, folder).increment_lake("orders"), LiveDailySales)
 
 
 def refresh_dim_users(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the newest load to a stored customer dimension and return the dimension."""
+    return _refreshed(ShopExport(spark, folder).increment_lake(), LiveCustomers).drop("refreshed")
+
+
+def sync_orders_from_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the incrementally kept orders and both gold tables from a full extract; return gold before and after."""
     shop = ShopExport(spark, folder)
-    loads = {USERS_TABLE: shop.user_increments, ORDERS_TABLE: shop.order_increments}
-    return _refreshed(spark, LiveCustomers, loads).drop("refreshed")
+    lake = shop.increment_lake()
+    refresh_from_bronze(lake, date.max)
+    return sync_from_source(lake, shop.source, max([RUN_DATE, *lake.bronze("orders").dates()]), [ORDERS_TABLE])
 
 
 def increment_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,147 +1,113 @@
-"""Keep gold up to date from incremental loads, recomputing only the rows that a load affects."""
+"""Keep the current tables and their gold up to date, changing only the rows that a load or an extract affects."""
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orecart.functions.conversion import with_types
+from orecart.functions.sales import or_zero
+from orecart.incremental.live import LIVE_MODELS, LiveCustomers, LiveDailySales, LiveModel
 from orecart.incremental.merge import CurrentTable, Merge
-from orecart.models.gold import customer_dimension, daily_sales_fact
-from orecart.models.silver import stage_orders, stage_users
-from orecart.operators.compare import with_keys
-from orecart.operators.skew import lookup
-from orecart.schemas import ORDERS, USERS, with_run_date
-from orecart.session import for_each, small_frame
+from orecart.models.silver import stage_orders
+from orecart.schemas import SOURCE_SCHEMAS
+from orecart.session import for_each, stacked
 from orecart.sources.exports import Source
-from orecart.sources.keyed import REMOVED, KeyedTable
 from orecart.sources.lake import GOLD, Lake
-from orecart.sources.scratch import materialize
-from orecart.tables import ORDERS_TABLE, USERS_TABLE, TableSpec
+from orecart.sources.notes import DatedNotes
+from orecart.tables import SHOP_TABLES, TableSpec
 
-SOURCE_SCHEMAS = {USERS_TABLE: USERS, ORDERS_TABLE: ORDERS}
+# Stands in a progress note, in place of a write id, for a load that may have been applied in part.
+BEGUN = "begun"
 
 
-class LiveModel(ABC):
-    """A gold table without run-date folders. Each row notes the load it was last ``refreshed_on``."""
+def apply_merges(merges: Sequence[Merge], models: Sequence[LiveModel]) -> dict[str, DataFrame]:
+    """Commit ``merges``, at most one per table, and bring ``models`` up to date. Always pass the same models.
 
-    name: str
-    key: str
+    A model that does not exist yet is built in full. So are all after a job that stopped halfway, because they may
+    then be behind the current tables in ways that no later merge would show.
 
-    def __init__(self, lake: Lake):
-        self.stored = KeyedTable(lake.spark, lake.table_path(GOLD, self.name), [self.key])
-
-    def read(self) -> DataFrame:
-        """The model as of its last refresh."""
-        return self.stored.read()
-
-    @abstractmethod
-    def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """The model's rows for the given source rows."""
-
-    @abstractmethod
-    def changes(self, merges: Mapping[str, Merge]) -> DataFrame:
-        """The rows to upsert or remove so that the table equals a rebuild after ``merges``."""
-
-
-class LiveDailySales(LiveModel):
-    """``fct_daily_sales``. Distinct counts cannot be patched, so an affected date is counted afresh."""
-
-    name, key = "current_fct_daily_sales", "order_date"
-
-    def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return daily_sales_fact(stage_orders(tables["orders"]))
-
-    def changes(self, merges: Mapping[str, Merge]) -> DataFrame:
-        merge = merges["orders"]
-        # At most one row per calendar day.
-        dates = materialize(stage_orders(merge.touched_rows()).select("order_date").distinct())
-        fact = daily_sales_fact(with_keys(stage_orders(merge.source_rows()), F.broadcast(dates), ["order_date"]))
-        recounted = fact.withColumnRenamed("order_date", "_counted")
-        rows = dates.join(recounted, F.col("order_date").eqNullSafe(F.col("_counted")), "left")
-        return rows.withColumn(REMOVED, F.col("total_orders").isNull()).drop("_counted")
-
-
-class LiveCustomers(LiveModel):
-    """``dim_users``, with one row per user id. The former buyer of a reassigned order is affected too."""
-
-    name, key = "current_dim_users", "user_id"
-
-    def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        users = stage_users(tables["users"].dropna(subset="user_id"))
-        return customer_dimension(users, stage_orders(tables["orders"]), unique_users=True)
-
-    def changes(self, merges: Mapping[str, Merge]) -> DataFrame:
-        users, orders = merges["users"], merges["orders"]
-        touched = users.touched_rows().select("user_id").union(orders.touched_rows().select("user_id"))
-        affected = materialize(touched.dropna().distinct())
-        rebuilt = self.build(
-            {
-                "users": users.source_rows().dropna(subset="user_id").join(affected, "user_id", "left_semi"),
-                "orders": lookup(orders.source_rows(), affected, ["user_id"], "left_semi"),
-            }
-        )
-        return affected.join(rebuilt, "user_id", "left").withColumn(REMOVED, F.isnull("total_orders"))
-
-
-LIVE_MODELS = (LiveDailySales, LiveCustomers)
-
-
-def apply_merges(merges: Sequence[Merge], models: Sequence[LiveModel]) -> None:
-    """Commit ``merges`` of one date and bring ``models`` up to date. Always pass the same models.
-
-    The models are committed before the current tables. If the job stops in between, the same merges
-    find the same rows to replace; once it has finished, they change no figure. A model that does not
-    exist yet is built in full.
+    Returns:
+        The movements of the merges by table name, if any model existed before.
+    """
+    lake, day = merges[0].target.lake, max(merge.day for merge in merges)
+    files, unfinished = lake.files(GOLD), lake.control_path(GOLD, "progress/merging.json")
+    existing = [model for model in models if model.stored.head()]
+    in_step = [] if files.read_json(unfinished) else existing
+    moved = for_each(lake.spark, Merge.movements, merges if existing else [])
+    movements = {merge.target.table.name: rows for merge, rows in zip(merges, moved)}
+
+    def update(model: LiveModel) -> None:
+        if model in in_step:
+            model.refresh(movements, day)
+        else:
+            model.rebuild(day)
+
+    files.write_json(unfinished, True)
+    for_each(lake.spark, Merge.commit, merges)
+    for_each(lake.spark, update, models)
+    files.write_json(unfinished, False)
+    return movements
+
+
+def refresh_from_bronze(lake: Lake, run_date: date, models: Sequence[LiveModel] | None = None) -> list[date]:
+    """Apply the bronze dates through ``run_date`` that are new or have landed again, all at once, and return them.
+
+    Nothing remains of a load that has been replaced: the tables equal a rebuild from bronze as it is now.
+    """
+    models = models or [kind(lake) for kind in LIVE_MODELS]
+    progress = DatedNotes(lake, GOLD, "progress/refresh")
+    noted, due, merges = progress.all(), {}, []
+    for table in SHOP_TABLES:
+        writes = {day: receipt.write_id for day, receipt in lake.bronze(table.name).receipts().items()}
+        applied = {day: noted[day][table.name] for day in writes if table.name in noted.get(day, {})}
+        days = [day for day in writes if day <= run_date and applied.get(day) != writes[day]]
+        if days:
+            merges.append(CurrentTable(lake, table).merge_of_bronze(days, list(applied)))
+        for day in days:
+            due.setdefault(day, {})[table.name] = writes[day]
+
+    for day, writes in due.items():
+        progress.set(day, noted.get(day, {}) | dict.fromkeys(writes, BEGUN))
+    if merges:
+        apply_merges(merges, models)
+    for day, writes in due.items():
+        progress.set(day, noted.get(day, {}) | writes)
+    return sorted(due)
+
+
+def sync_from_source(
+    lake: Lake, source: Source, run_date: date, tables: Sequence[TableSpec] = SHOP_TABLES
+) -> DataFrame:
+    """Correct the current ``tables`` and both models from a full extract, and show what that did to gold.
+
+    Returns:
+        For every ``order_date`` of the sales fact and every ``user_id`` of the dimension, with the name of that
+        ``model``: its old and new orders and revenue, and how many of its orders were inserted, changed or deleted.
     """
-    spark, day = merges[0].incoming.sparkSession, merges[0].day
-    by_table = {merge.target.table.name: merge for merge in merges}
-    new = [model for model in models if model.stored.head() is None]
-    existing = [model for model in models if model not in new]
-
-    def store(model: LiveModel, rows: DataFrame) -> None:
-        model.stored.upsert(rows.withColumn("refreshed_on", F.lit(day)))
-
-    for_each(spark, Merge.prepare, merges)
-    for_each(spark, lambda model: store(model, model.changes(by_table)), existing)
-    for_each(spark, Merge.commit, merges)
-    if new:
-        tables = {name: merge.target.source_rows() for name, merge in by_table.items()}
-        for_each(spark, lambda model: store(model, model.build(tables)), new)
-
-
-def apply_load(lake: Lake, load_date: date, loads: Mapping[TableSpec, DataFrame], models: Sequence[LiveModel]) -> None:
-    """Merge rows that were loaded up to ``load_date`` into the current tables and refresh ``models``."""
-    apply_merges([CurrentTable(lake, table).merge_of_loads(rows, load_date) for table, rows in loads.items()], models)
-
-
-def refresh_from_bronze(lake: Lake, run_date: date) -> list[date]:
-    """Apply, oldest first, each bronze date through ``run_date`` that is new or has landed again; return them."""
-    files, models = lake.files(GOLD), [kind(lake) for kind in LIVE_MODELS]
-    landed = {table: lake.bronze(table.name).receipts(end=run_date) for table in SOURCE_SCHEMAS}
-    applied = []
-    for day in sorted(set().union(*landed.values())):
-        writes = {table.name: receipts[day].write_id for table, receipts in landed.items() if day in receipts}
-        progress = lake.control_path(GOLD, f"progress/refresh/{day}.json")
-        if files.read_json(progress) == writes:
-            continue
-        loads = {table: small_frame(lake.spark, [], with_run_date(schema)) for table, schema in SOURCE_SCHEMAS.items()}
-        for table, schema in SOURCE_SCHEMAS.items():
-            if table.name in writes:
-                loads[table] = lake.bronze(table.name).read_dates([day], schema.names)
-        apply_load(lake, day, loads, models)
-        files.write_json(progress, writes)
-        applied.append(day)
-    return applied
-
-
-def sync_from_source(lake: Lake, source: Source, run_date: date) -> None:
-    """Correct the current tables and both models from a full extract of users and orders."""
-    merges = [
-        CurrentTable(lake, table).merge_of_extract(source.read(table).select(*schema.names), run_date)
-        for table, schema in SOURCE_SCHEMAS.items()
-    ]
-    apply_merges(merges, [kind(lake) for kind in LIVE_MODELS])
+    fact, dimension = models = LiveDailySales(lake), LiveCustomers(lake)
+    before = [model.read() for model in models]
+    merges = []
+    for table in tables:
+        schema = SOURCE_SCHEMAS[table.name]
+        extract = with_types(source.read(table).select(*schema.names), schema)
+        merges.append(CurrentTable(lake, table).merge_of_extract(extract, run_date))
+    corrected = apply_merges(merges, models).get("orders", fact.orders.source_rows().limit(0))
+
+    def comparison(model: LiveModel, old: DataFrame, money: str) -> DataFrame:
+        sides = [
+            rows.select(model.key, F.col("total_orders").alias(f"{side}_orders"), F.col(money).alias(f"{side}_revenue"))
+            for side, rows in (("old", old), ("new", model.read()))
+        ]
+        counts = stage_orders(corrected).groupBy(model.key).agg(F.count_distinct("order_id").alias("corrected_orders"))
+        figures = ("old_orders", "new_orders", "old_revenue", "new_revenue", "corrected_orders")
+        compared = stacked([*sides, counts]).groupBy(model.key).agg(*(F.max(name).alias(name) for name in figures))
+        in_gold = compared.dropna(how="all", subset=["old_orders", "new_orders"])
+        name = F.lit(model.name.removeprefix("current_")).alias("model")
+        return in_gold.select(name, model.key, *(or_zero(figure).alias(figure) for figure in figures))
+
+    both = stacked(map(comparison, models, before, ("total_revenue", "lifetime_spend")))
+    return both.select("model", fact.key, dimension.key, *both.columns[2:-1])

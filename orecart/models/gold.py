@@ -41,18 +41,24 @@ def order_stats_per_user(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_dimension(users: DataFrame, orders: DataFrame, unique_users: bool = False) -> DataFrame:
+def customer_dimension(users: DataFrame, orders: DataFrame) -> DataFrame:
     """The model ``dim_users``: every user row with its order figures and segment.
 
     Users without orders stay, with zeros. Orders of unknown users appear nowhere. Orders are reduced
     to one row per user before the join, so a heavy buyer costs no more than any other.
+    """
+    return with_order_stats(users, order_stats_per_user(orders))
+
+
+def with_order_stats(users: DataFrame, stats: DataFrame, unique_users: bool = False) -> DataFrame:
+    """The rows of ``dim_users`` for staged ``users``, given :func:`order_stats_per_user`.
 
     Args:
         unique_users: No user id repeats, so there is no need to look for ids that must be spread.
     """
     keys = [*run_key(users), "user_id"]
     people = users.select(*keys, "full_name", F.col("clean_email").alias("email"), "signup_date", "signup_day")
-    stats, spend = order_stats_per_user(orders), or_zero("lifetime_spend")
+    spend = or_zero("lifetime_spend")
     joined = people.join(stats, keys, "left") if unique_users else lookup(people, stats, keys)
     return joined.select(
         *people.columns,

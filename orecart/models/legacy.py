@@ -6,17 +6,16 @@ missing values. A value that cannot be trusted is named instead of being silentl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from orecart.functions.conversion import given, is_float, leniently, with_types
 from orecart.functions.text import names_where
-from orecart.functions.times import from_epoch_nanos
 from orecart.models.silver import standardise_orders, standardise_users
-from orecart.schemas import MONEY, ORDERS, STG_ORDERS, STG_USERS, USERS, require_columns
+from orecart.schemas import ORDERS, STG_ORDERS, STG_USERS, USERS, require_columns
 
-# From here on a float cannot tell neighbouring ids apart.
-ID_LIMIT = float(2**53)
-AMOUNT_LIMIT = float(10 ** (MONEY.precision - MONEY.scale))
+SCREENED_NUMBERS = ("order_id", "user_id", "order_amount")
 
 # A date from the year 1, optionally with a time of day and up to six fraction digits.
 ISO_MOMENT = (
@@ -25,30 +24,24 @@ ISO_MOMENT = (
 )
 
 
-def _given(name: str) -> Column:
-    return F.when(~F.isnan(name), F.col(name))
+def is_loosely_typed(table: str, raw: DataFrame) -> bool:
+    """Whether a load of ``users`` has its times as text, or one of ``orders`` has ids or money as floats."""
+    if table == "users":
+        return "signup_date" in raw.columns and isinstance(raw.schema["signup_date"].dataType, StringType)
+    return any(is_float(raw, name) for name in SCREENED_NUMBERS if name in raw.columns)
 
 
 def type_orders(raw: DataFrame) -> DataFrame:
     """Rows in the ``stg_orders`` schema, then ``faults`` and the ``raw`` row as a struct.
 
-    A fractional or oversized user id and an infinite or oversized amount become null and are named
+    A fractional or oversized id and an infinite or oversized amount become null and are named
     in ``faults``, which is null for a sound row. Amounts are rounded to cents, halves away from zero.
     """
     require_columns(raw, ORDERS.names)
-    user, amount = _given("user_id"), _given("order_amount")
-    user_fits = (F.abs(user) < ID_LIMIT) & (user == F.rint(user))
-    amount_fits = F.abs(amount) < AMOUNT_LIMIT
-    typed = raw.select(
-        "order_id",
-        F.when(user_fits, user).cast("long").alias("user_id"),
-        "order_status",
-        F.when(amount_fits, amount).cast(MONEY).alias("order_amount"),
-        from_epoch_nanos(F.col("created_at")).alias("created_at"),
-        F.nullif(names_where({"user_id": ~user_fits, "order_amount": ~amount_fits}), F.lit("")).alias("faults"),
-        F.struct(*raw.columns).alias("raw"),
-    )
-    return standardise_orders(typed).select(*STG_ORDERS.names, "faults", "raw")
+    numbers = {name: leniently(raw, ORDERS[name]) for name in SCREENED_NUMBERS}
+    faults = names_where({name: given(raw, name).isNotNull() & value.isNull() for name, value in numbers.items()})
+    typed = raw.withColumns({**numbers, "faults": F.nullif(faults, F.lit("")), "raw": F.struct(*raw.columns)})
+    return standardise_orders(with_types(typed, ORDERS)).select(*STG_ORDERS.names, "faults", "raw")
 
 
 def type_users(raw: DataFrame) -> DataFrame:
@@ -62,4 +55,4 @@ def type_users(raw: DataFrame) -> DataFrame:
     parsed = F.when(text.rlike(ISO_MOMENT), text).try_cast("timestamp_ntz")
     state = F.when(text.isNull() | (text == ""), "missing").when(parsed.isNotNull(), "ok").otherwise("malformed")
     typed = raw.withColumns({"signup_date": parsed, "raw_signup": F.col("signup_date"), "parse_state": state})
-    return standardise_users(typed).select(*STG_USERS.names, "raw_signup", "parse_state")
+    return standardise_users(with_types(typed, USERS)).select(*STG_USERS.names, "raw_signup", "parse_state")

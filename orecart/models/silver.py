@@ -5,25 +5,18 @@ Nothing is filtered, trimmed or deduplicated here, so silver always has as many
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
+from orecart.functions.conversion import with_types
 from orecart.functions.text import lower_case, upper_case
-from orecart.functions.times import as_timestamp
 from orecart.schemas import ORDERS, USERS, require_columns, run_key
 
 
 def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
-    def converted(wanted: StructField) -> Column | str:
-        if rows.schema[wanted.name].dataType == wanted.dataType:
-            return wanted.name
-        if isinstance(wanted.dataType, TimestampNTZType):
-            return as_timestamp(rows, wanted.name)
-        return F.col(wanted.name).cast(wanted.dataType)
-
     require_columns(rows, schema.names)
-    return rows.select(*map(converted, schema), *run_key(rows))
+    return with_types(rows, schema).select(*schema.names, *run_key(rows))
 
 
 def standardise_orders(orders: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Build silver and gold for a range of run dates, each from its own bronze."""
+"""Build and test silver and gold for a range of run dates, each from its own bronze."""
 
 from __future__ import annotations
 
@@ -7,16 +7,33 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
 from orecart.errors import BuildFailed
-from orecart.models.catalog import MODELS, Model, models_of, straight_from_bronze
-from orecart.plans.layers import build_models, stale_dates
-from orecart.sources.lake import SILVER, Lake
+from orecart.models.catalog import CHECKS, MODELS, Model, checks_of, models_of, straight_from_bronze
+from orecart.plans.layers import (
+    CHECK_RESULTS,
+    build_models,
+    check_layer,
+    check_only,
+    judge_dates,
+    stale_dates,
+    untested_dates,
+)
+from orecart.quality.verdicts import Verdicts
+from orecart.schemas import SNAPSHOT_DATE
+from orecart.session import small_frame, stacked, together
+from orecart.sources.lake import GOLD, SILVER, Lake
+from orecart.sources.notes import DatedNotes
 from orecart.tables import SHOP_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
 
 # Enough dates in one job to fill a cluster, few enough that a stop loses little work.
 DATES_PER_JOB = 32
+# The log has the whole error; a note keeps its beginning.
+REASON_LENGTH = 1000
 
 
 @dataclass
@@ -26,12 +43,16 @@ class BackfillReport:
     Attributes:
         up_to_date: Dates that needed no work.
         waiting: Dates that were skipped, with the bronze tables they lack.
+        refused: Dates that got no gold because the publishing gate holds them back.
+        failed_checks: The result rows of the data tests that failed. They stop nothing.
     """
 
     built: list[date] = field(default_factory=list)
     up_to_date: list[date] = field(default_factory=list)
     waiting: dict[date, list[str]] = field(default_factory=dict)
+    refused: list[date] = field(default_factory=list)
     failed: dict[date, Exception] = field(default_factory=dict)
+    failed_checks: list[Row] = field(default_factory=list)
 
     def raise_on_failure(self) -> None:
         """Raise :class:`BuildFailed` if any date failed."""
@@ -60,6 +81,7 @@ def backfill(
     models: Sequence[Model] = MODELS,
     tables: Sequence[TableSpec] = SHOP_TABLES,
     force: bool = False,
+    test: bool = True,
 ) -> BackfillReport:
     """Bring ``models`` up to date for every landed date from ``start`` through ``end``.
 
@@ -67,8 +89,9 @@ def backfill(
 
     Args:
         force: Also rebuild dates that are up to date, as is needed after a model has changed.
+        test: Run the data tests too. The results are stored for each layer that ``models`` cover in full.
     """
-    return build_dates(lake, missing_inputs(lake, start, end), models, tables, force)
+    return build_dates(lake, missing_inputs(lake, start, end), models, tables, force, test)
 
 
 def rebuild_stale(lake: Lake, tables: Sequence[TableSpec] = SHOP_TABLES) -> None:
@@ -88,14 +111,18 @@ def build_dates(
     models: Sequence[Model] = MODELS,
     tables: Sequence[TableSpec] = SHOP_TABLES,
     force: bool = False,
+    test: bool = True,
 ) -> BackfillReport:
-    """Build those dates of :func:`missing_inputs` that lack nothing.
+    """Build and test those dates of :func:`missing_inputs` that lack nothing.
 
-    Dates are built many to a job. If such a job fails, its dates are tried one by one, so that a bad
-    date is reported and keeps no other from being built.
+    Dates are built many to a job. If such a job fails, its halves are tried apart, so that a bad date is
+    found, is noted among the :func:`failure_notes`, and keeps no other from being built.
     """
-    ready = [day for day, names in lacking.items() if not names]
-    due = ready if force else stale_dates(lake, models, ready, tables)
+    ready, failures = [day for day, names in lacking.items() if not names], failure_notes(lake)
+    due = set(ready if force else stale_dates(lake, models, ready, tables))
+    for layer in (SILVER, GOLD):
+        if test and _covers(models, layer):
+            due.update(untested_dates(lake, layer, [day for day in ready if day not in due]))
     report = BackfillReport(
         up_to_date=[day for day in ready if day not in due],
         waiting={day: names for day, names in lacking.items() if names},
@@ -103,17 +130,78 @@ def build_dates(
     for day, names in report.waiting.items():
         log.warning("skipping %s: bronze lacks %s", day, ", ".join(names))
 
-    batches = [due[first : first + DATES_PER_JOB] for first in range(0, len(due), DATES_PER_JOB)]
+    batches = [sorted(due)[first : first + DATES_PER_JOB] for first in range(0, len(due), DATES_PER_JOB)]
     while batches:
         days = batches.pop(0)
         try:
-            build_models(lake, models, days, tables, only_stale=not force)
+            refused, failed_checks = _build_batch(lake, models, days, tables, force, test)
         except Exception as error:
             if len(days) > 1:
-                batches[:0] = [[day] for day in days]
+                batches[:0] = days[: len(days) // 2], days[len(days) // 2 :]
             else:
                 log.exception("could not build %s", days[0])
                 report.failed[days[0]] = error
+                failures.set(days[0], f"{type(error).__name__}: {error}"[:REASON_LENGTH])
         else:
-            report.built += days
+            report.built += [day for day in days if day not in refused]
+            report.refused += refused
+            report.failed_checks += failed_checks
+    if _covers(models, GOLD):
+        for day in (failures.all().keys() & ready) - report.failed.keys():
+            failures.set(day, None)
     return report
+
+
+def failure_notes(lake: Lake) -> DatedNotes:
+    """The dates whose last build failed, each with the reason."""
+    return DatedNotes(lake, SILVER, "failures")
+
+
+def check_overview(lake: Lake) -> DataFrame:
+    """Every data test of every date that has landed in full: its stored ``failures`` and its ``state``.
+
+    That is ``passed``, ``failed`` or, where the date's last build failed or has not happened, ``not_built``.
+    """
+    days, broken = buildable_dates(lake), failure_notes(lake).all()
+    heading, parts, untested = [SNAPSHOT_DATE, "table_name", "column_name", "check_name"], [], []
+    for layer in (SILVER, GOLD):
+        results = lake.table(layer, CHECK_RESULTS)
+        tested = [day for day in results.dates() if day in days and day not in broken]
+        parts += [results.read_dates(tested).select(*heading, "failures")] if tested else []
+        for check in checks_of(layer):
+            untested += [(day, check.table, check.column, check.name, None) for day in days if day not in tested]
+    schema = f"{SNAPSHOT_DATE} date, table_name string, column_name string, check_name string, failures bigint"
+    state = F.when(F.isnull("failures"), "not_built").when(F.col("failures") == 0, "passed").otherwise("failed")
+    return stacked([small_frame(lake.spark, untested, schema), *parts]).withColumn("state", state)
+
+
+def _covers(models: Sequence[Model], layer: str) -> bool:
+    return {model.name for model in models_of(layer)} <= {model.name for model in models}
+
+
+def _build_batch(
+    lake: Lake, models: Sequence[Model], days: Sequence[date], tables: Sequence[TableSpec], force: bool, test: bool
+) -> tuple[list[date], list[Row]]:
+    """Returns the dates that the gate refuses, and the checks that failed."""
+    names = {model.name for model in models}
+
+    def build(layer: str, some: Sequence[date]) -> None:
+        build_models(lake, [model for model in models if model.layer == layer], some, tables, only_stale=not force)
+
+    def failures(layer: str, some: Sequence[date]) -> list[Row]:
+        if not test:
+            return []
+        if _covers(models, layer):
+            return check_layer(lake, layer, some, only_stale=True).failed_checks
+        return check_only(lake, [check for check in checks_of(layer) if check.tables <= names], some).failed_checks
+
+    build(SILVER, days)
+    refused = judge_dates(lake, Verdicts(lake).judged(days), tables)
+
+    def gold() -> list[Row]:
+        admitted = [day for day in days if day not in refused]
+        build(GOLD, admitted)
+        return failures(GOLD, admitted)
+
+    in_silver, in_gold = together(lake.spark, lambda: failures(SILVER, days), gold)
+    return refused, in_silver + in_gold

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from orecart.errors import ChecksFailed
 from orecart.models.catalog import models_of
 from orecart.plans.ingest import ingest_tables
-from orecart.plans.layers import RunReport, build_models, check_layer
+from orecart.plans.layers import RunReport, build_models, check_layer, judge_dates
+from orecart.quality.verdicts import Verdicts
 from orecart.session import together
 from orecart.sources.exports import Source
 from orecart.sources.lake import GOLD, SILVER, Lake
@@ -29,7 +31,8 @@ def run_day(
     Args:
         resume: Finish a run that stopped: keep the tables that are complete and up to date, and write
             only the rest. Otherwise the date is replaced in every layer.
-        enforce_checks: Let a failed data test stop the run. Otherwise it is only reported.
+        enforce_checks: Let a failed data test stop the run. Otherwise it is only reported, unless the date
+            has been through the publishing gate, which it then has to pass again.
     """
     due = [table for table in tables if not (resume and lake.bronze(table.name).receipt(run_date))]
     ingest = ingest_tables(lake, source, run_date, due)
@@ -53,6 +56,8 @@ def build_day(
         return check_layer(lake, layer, [run_date], enforce_checks, only_stale=resume)
 
     silver = build(SILVER)
+    if judge_dates(lake, Verdicts(lake).judged([run_date]), tables):
+        raise ChecksFailed(f"the silver of {run_date} has not passed the gate")
     if enforce_checks:
         return silver + check(SILVER) + build(GOLD) + check(GOLD)
     # Tests that only report need not hold gold up.

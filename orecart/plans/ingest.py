@@ -21,23 +21,37 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The tables that landed, and why each of the others did not."""
+    """The tables that landed with their numbers of ``rows``, and why each of the others did not."""
 
-    landed: list[str]
+    rows: dict[str, int]
     failed: dict[str, Exception]
 
+    @property
+    def landed(self) -> list[str]:
+        return list(self.rows)
+
     def raise_on_failure(self) -> None:
         """Raise :class:`IngestFailed` if any table failed."""
         if self.failed:
             raise IngestFailed(f"could not land {', '.join(self.failed)}") from next(iter(self.failed.values()))
 
 
-def land_table(lake: Lake, source: Source, table: TableSpec, run_date: date) -> None:
-    """Replace the bronze folder of ``run_date`` by the whole table or, if it is incremental, its new rows."""
+def land_table(lake: Lake, source: Source, table: TableSpec, run_date: date) -> int:
+    """Replace the bronze folder of ``run_date`` by the whole table or, if it is incremental, its new rows.
+
+    Returns:
+        How many rows landed, as is also recorded in the receipt.
+    """
+    bronze = lake.bronze(table.name)
     if table.incremental:
         land_increment(lake, source, table, run_date)
     else:
-        lake.bronze(table.name).write(run_date, source.read(table))
+        stored = bronze.write_unmarked(run_date, source.read(table))
+        bronze.mark_complete(run_date, stored.schema, rows=stored.count())
+    rows = bronze.require(run_date).rows
+    if not rows:
+        log.warning("the extract of %s for %s is empty", table.name, run_date)
+    return rows
 
 
 def ingest_tables(
@@ -45,18 +59,17 @@ def ingest_tables(
 ) -> IngestReport:
     """Land all ``tables`` side by side. One that fails is reported and does not hold up the others."""
 
-    def attempt(table: TableSpec) -> Exception | None:
+    def attempt(table: TableSpec) -> int | Exception:
         try:
-            land_table(lake, source, table, run_date)
+            return land_table(lake, source, table, run_date)
         except Exception as error:
             log.exception("could not land %s for %s", table.name, run_date)
             return error
-        return None
 
-    errors = dict(zip((table.name for table in tables), for_each(lake.spark, attempt, tables)))
+    outcomes = dict(zip((table.name for table in tables), for_each(lake.spark, attempt, tables)))
     return IngestReport(
-        landed=[name for name, error in errors.items() if error is None],
-        failed={name: error for name, error in errors.items() if error is not None},
+        rows={name: outcome for name, outcome in outcomes.items() if isinstance(outcome, int)},
+        failed={name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Exception)},
     )
 
 
@@ -75,5 +88,10 @@ def adopt_folders(table: DatedTable, start: date | None = None, end: date | None
     The caller vouches that no writer is still busy in that range.
     """
     days = [day for day in table.folder_dates(start, end) if table.receipt(day) is None]
-    for_each(table.spark, lambda day: table.mark_complete(day, table.file_schema(day)), days)
+
+    def adopt(day: date) -> None:
+        found = table.spark.read.option("recursiveFileLookup", True).parquet(table.path(day))
+        table.mark_complete(day, found.schema, rows=found.count())
+
+    for_each(table.spark, adopt, days)
     return days

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from orecart.errors import ChecksFailed, ConfigError
 from orecart.incremental.compaction import read_loads
-from orecart.models.catalog import Model, checks_of, models_of
+from orecart.models.catalog import CHECKS, Model, checks_of, model_named, models_of
 from orecart.operators.latest import deduplicate, fold_loads
-from orecart.quality.checks import run_checks
-from orecart.schemas import SNAPSHOT_DATE, with_run_date
+from orecart.quality.checks import Check, run_checks
+from orecart.quality.verdicts import Verdicts
+from orecart.schemas import SNAPSHOT_DATE, SOURCE_SCHEMAS, with_run_date
 from orecart.session import for_each, small_frame, stacked
-from orecart.sources.lake import BRONZE, GOLD, SILVER, Lake, built_from, layer_name
+from orecart.sources.lake import BRONZE, GOLD, SILVER, Lake, built_from
+from orecart.sources.notes import DatedNotes
 from orecart.tables import SHOP_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -52,16 +54,39 @@ def run_layer(
     enforce_checks: bool = False,
 ) -> RunReport:
     """Carry out ``commands`` in order for one layer and date: ``run`` builds its models, ``test`` checks them."""
+    check = partial(check_layer, lake, layer, [run_date], enforce_checks)
+    return _carry_out(lake, models_of(layer), run_date, commands, tables, check)
+
+
+def run_model(
+    lake: Lake,
+    name: str,
+    run_date: date,
+    commands: Sequence[str] = COMMANDS,
+    tables: Sequence[TableSpec] = SHOP_TABLES,
+    enforce_checks: bool = False,
+) -> RunReport:
+    """Like :func:`run_layer` for one model, from its inputs as they are stored. No other table is written."""
+    own = [check for check in CHECKS.values() if check.table == name]
+    check = partial(check_only, lake, own, [run_date], enforce_checks)
+    return _carry_out(lake, [model_named(name)], run_date, commands, tables, check)
+
+
+def _carry_out(
+    lake: Lake,
+    models: Sequence[Model],
+    run_date: date,
+    commands: Sequence[str],
+    tables: Sequence[TableSpec],
+    check: Callable[[], RunReport],
+) -> RunReport:
     unknown = [command for command in commands if command not in COMMANDS]
     if unknown:
         raise ConfigError(f"unknown command(s) {', '.join(unknown)}; the commands are {', '.join(COMMANDS)}")
-    report = RunReport()
-    for command in commands:
-        if command == "run":
-            report += build_models(lake, models_of(layer), [run_date], tables)
-        else:
-            report += check_layer(lake, layer, [run_date], enforce_checks)
-    return report
+    if "run" in commands and models[0].layer == GOLD and Verdicts(lake).holds_back(run_date):
+        raise ChecksFailed(f"the silver of {run_date} has not passed the gate")
+    steps = (build_models(lake, models, [run_date], tables) if command == "run" else check() for command in commands)
+    return sum(steps, RunReport())
 
 
 def build_models(
@@ -118,13 +143,41 @@ def check_layer(
         return RunReport()
     tested = [lake.table(layer, model.name) for model in models_of(layer)]
     results = lake.table(layer, CHECK_RESULTS)
-    notes = {day: built_from(day, *tested) for day in days}
-    due = [day for day in days if not (only_stale and results.has_notes(day, notes[day]))]
+    due = untested_dates(lake, layer, days) if only_stale else days
     if due:
         stored = {table.name: table.read_dates(due) for table in tested}
+        notes = {day: built_from(day, *tested) for day in due}
         results.write_dates(due, run_checks(checks_of(layer), stored, due), notes)
+    return _reported(results.read_dates(days), enforce)
+
+
+def untested_dates(lake: Lake, layer: str, days: Sequence[date]) -> list[date]:
+    """Those of the built ``days`` for which the layer's models, as they are now, have no stored test results."""
+    tested, results = [lake.table(layer, model.name) for model in models_of(layer)], lake.table(layer, CHECK_RESULTS)
+    return [day for day in days if not results.has_notes(day, built_from(day, *tested))]
+
+
+def check_only(lake: Lake, checks: Sequence[Check], days: Sequence[date], enforce: bool = False) -> RunReport:
+    """Like :func:`check_layer` for some checks. Their results are not stored, as they do not speak for a layer."""
+    if not (checks and days):
+        return RunReport()
+    stored = {name: lake.table(check.layer, name).read_dates(days) for check in checks for name in check.tables}
+    return _reported(run_checks(checks, stored, days), enforce)
 
-    failed = sorted(results.read_dates(days).where(~F.col("passed")).collect())
+
+def judge_dates(lake: Lake, days: Sequence[date], tables: Sequence[TableSpec] = SHOP_TABLES) -> list[date]:
+    """Bring the silver of ``days`` and its tests up to date, record the gate's verdicts, and return the refused."""
+    build_models(lake, models_of(SILVER), days, tables, only_stale=True)
+    failures = check_layer(lake, SILVER, days, only_stale=True).failed_checks
+    failed = {(row.snapshot_date, row.table_name, row.column_name, row.check_name) for row in failures}
+    for day in days:
+        labels = [label for label, check in CHECKS.items() if (day, check.table, check.column, check.name) in failed]
+        Verdicts(lake).record(day, labels)
+    return sorted({row.snapshot_date for row in failures})
+
+
+def _reported(results: DataFrame, enforce: bool) -> RunReport:
+    failed = sorted(results.where(~F.col("passed")).collect())
     lines = [f"{r.table_name}.{r.column_name} {r.check_name} on {r.snapshot_date}: {r.failures}" for r in failed]
     for line in lines:
         log.warning("check failed: %s", line)
@@ -136,11 +189,7 @@ def check_layer(
 def is_ready(lake: Lake, layer: str, day: date) -> bool:
     """Whether a run finished all models of the layer for ``day``, and none has been touched since."""
     writes = _layer_writes(lake, layer, day)
-    return writes is not None and writes == lake.files(layer).read_json(_ready_path(lake, layer, day))
-
-
-def _ready_path(lake: Lake, layer: str, day: date) -> str:
-    return f"{lake.control_path(layer_name(layer), 'ready')}/{day}.json"
+    return writes is not None and writes == DatedNotes(lake, layer, "ready").get(day)
 
 
 def _layer_writes(lake: Lake, layer: str, day: date) -> dict[str, str] | None:
@@ -149,9 +198,8 @@ def _layer_writes(lake: Lake, layer: str, day: date) -> dict[str, str] | None:
 
 
 def _mark_ready(lake: Lake, layer: str, day: date) -> None:
-    writes, files, path = _layer_writes(lake, layer, day), lake.files(layer), _ready_path(lake, layer, day)
-    if writes and writes != files.read_json(path):
-        files.write_json(path, writes)
+    if writes := _layer_writes(lake, layer, day):
+        DatedNotes(lake, layer, "ready").set(day, writes)
 
 
 class _Build:
@@ -192,5 +240,6 @@ class _Build:
                 fold_loads(read_loads(self.lake, table, day, columns), table).withColumn(SNAPSHOT_DATE, F.lit(day))
                 for day in self.days
             )
-        rows = self.lake.table(self.model.input_layer, table.name).read_dates(self.days, columns)
+        stored = self.lake.table(self.model.input_layer, table.name)
+        rows = stored.read_dates(self.days, columns, SOURCE_SCHEMAS.get(table.name))
         return deduplicate(rows, table) if table.deduplicate else rows

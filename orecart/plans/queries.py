@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orecart.functions.sales import or_zero
-from orecart.models.catalog import model_named, with_upstream
+from orecart.models.catalog import MODELS, model_named, with_upstream
 from orecart.models.legacy import type_orders, type_users
-from orecart.plans import daily
+from orecart.plans import daily, totals
 from orecart.plans.backfill import backfill, buildable_dates
-from orecart.plans.ingest import ingest_tables, land_table
-from orecart.plans.layers import build_models, read_model, run_layer
+from orecart.plans.ingest import ingest_tables, land_history, land_table
+from orecart.plans.layers import build_models, read_model, run_layer, run_model
+from orecart.plans.retention import expire_dates
 from orecart.plans.sampling import sample_environment
 from orecart.plans.screening import stage_legacy_orders, stage_legacy_users
-from orecart.plans.totals import GOLD_SUMMARY, SILVER_SUMMARY, bronze_summary, day_totals, gold_summary, silver_summary
+from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import small_frame
 from orecart.shop import RUN_DATE, ShopExport, scratch_lake
 from orecart.sources.lake import GOLD, SILVER
+from orecart.sources.scratch import materialize
 from orecart.tables import ORDERS_TABLE, SHOP_TABLES, USERS_TABLE, TableSpec
 
+EXPIRY_DATE = date(2026, 8, 30)
+RETENTION_DAYS = {SILVER: 7, GOLD: 30}
+
 
 def _landed(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
     lake = scratch_lake(spark)
@@ -43,12 +50,11 @@ def ingest_configured_tables(spark: SparkSession, folder: str, environment: str
     lake = scratch_lake(spark, environment)
     report = ingest_tables(lake, ShopExport(spark, folder).source, RUN_DATE, SHOP_TABLES)
     report.raise_on_failure()
-    return bronze_summary(lake, report.landed, RUN_DATE)
+    return totals.bronze_summary(lake, report.landed, RUN_DATE)
 
 
 def _staged(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
-    lake, model = scratch_lake(spark), model_named(f"stg_{table.name}")
-    land_table(lake, ShopExport(spark, folder).source, table, RUN_DATE)
+    lake, model = ShopExport(spark, folder).todays_lake(), model_named(f"stg_{table.name}")
     build_models(lake, [model], [RUN_DATE])
     return lake.silver(model.name).read(RUN_DATE)
 
@@ -84,9 +90,9 @@ def run_silver_layer(spark: SparkSession, folder: str) -> DataFrame:
     lake = ShopExport(spark, folder).snapshot_lake()
     run_date = max(buildable_dates(lake), default=None)
     if run_date is None:
-        return small_frame(spark, [], SILVER_SUMMARY)
+        return small_frame(spark, [], totals.SILVER_SUMMARY)
     run_layer(lake, SILVER, run_date)
-    return silver_summary(lake, run_date)
+    return totals.silver_summary(lake, run_date)
 
 
 def run_gold_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,22 +100,36 @@ def run_gold_layer(spark: SparkSession, folder: str) -> DataFrame:
     lake = ShopExport(spark, folder).snapshot_lake()
     run_date = max(buildable_dates(lake), default=None)
     if run_date is None:
-        return small_frame(spark, [], GOLD_SUMMARY)
+        return small_frame(spark, [], totals.GOLD_SUMMARY)
     run_layer(lake, SILVER, run_date, commands=["run"])
     run_layer(lake, GOLD, run_date)
-    return gold_summary(lake, run_date)
+    return totals.gold_summary(lake, run_date)
+
+
+def run_selected_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the latest built date again, then run and test only stg_orders and only dim_users; describe all models."""
+    shop = ShopExport(spark, folder)
+    lake = shop.snapshot_lake()
+    run_date = max(buildable_dates(lake), default=None)
+    if run_date is None:
+        return small_frame(spark, [], totals.MODEL_TOTALS)
+    build_models(lake, MODELS, [run_date])
+    ingest_tables(lake, shop.source, run_date).raise_on_failure()
+    reports = {name: run_model(lake, name, run_date) for name in ("stg_orders", "dim_users")}
+    failures = {name: sum(row.failures for row in report.failed_checks) for name, report in reports.items()}
+    return totals.model_totals(lake, run_date, failures)
 
 
 def run_day(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole day and report the size and revenue of all six tables."""
     lake = scratch_lake(spark)
     daily.run_day(lake, ShopExport(spark, folder).source, RUN_DATE)
-    return day_totals(lake, RUN_DATE).drop("written_by")
+    return totals.day_totals(lake, RUN_DATE).drop("written_by")
 
 
 def _backfilled(spark: SparkSession, folder: str, name: str) -> DataFrame:
     lake = ShopExport(spark, folder).snapshot_lake()
-    backfill(lake, models=with_upstream([name])).raise_on_failure()
+    backfill(lake, models=with_upstream([name]), test=False).raise_on_failure()
     return read_model(lake, model_named(name))
 
 
@@ -123,6 +143,19 @@ def backfill_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _backfilled(spark, folder, "fct_daily_sales")
 
 
+def expire_run_dates(spark: SparkSession, folder: str, as_of: date = EXPIRY_DATE) -> DataFrame:
+    """Store and build all run dates, apply the retention of silver and gold, and size each date before and after."""
+    lake = scratch_lake(spark)
+    land_history(lake, ShopExport(spark, folder).snapshots)
+    backfill(lake, test=False).raise_on_failure()
+    before = materialize(totals.stored_sizes(lake).withColumnRenamed("row_count", "rows_before"))
+    expire_dates(lake, as_of, RETENTION_DAYS)
+    keys = ["layer", "table_name", SNAPSHOT_DATE]
+    return before.join(totals.stored_sizes(lake), keys, "left").select(
+        *keys, F.isnull("row_count").alias("expired"), "rows_before", or_zero("row_count").alias("rows_after")
+    )
+
+
 def type_legacy_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Stage an old load of orders; return silver and quarantine together, typed, with each row's faults."""
     lake = scratch_lake(spark)

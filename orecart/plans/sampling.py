@@ -22,19 +22,27 @@ def is_chosen(user_id: Column, share: float) -> Column:
     return user_id.isNotNull() & (F.pmod(F.xxhash64(user_id.cast("long")), F.lit(LOTS)) < round(share * LOTS))
 
 
-def sample_environment(target: Lake, source: Source, run_date: date, share: float = 0.1) -> None:
+def sample_environment(target: Lake, source: Source, run_date: date, share: float = 0.1, replace: bool = False) -> None:
     """Land every user row and order row of about ``share`` of the users in the bronze layer of ``target``.
 
     Sampling whole users instead of rows keeps all per-user figures true.
+
+    Args:
+        replace: Also land if that replaces a load which is no sample. Bronze cannot be rebuilt.
     """
     if not 0 < share <= 1:
         raise ConfigError(f"the share of users must lie above 0 and at most 1; got {share}")
+    for table in (USERS_TABLE, ORDERS_TABLE):
+        bronze = target.bronze(table.name)
+        receipt = bronze.receipt(run_date)
+        if bronze.folder_dates(run_date, run_date) and not (replace or receipt and "sample" in receipt.notes):
+            raise ConfigError(f"{table.name} of {run_date} in {target.environment} is no sample; ask to replace it")
     chosen = is_chosen(F.col("user_id"), share)
     users = source.read(USERS_TABLE).where(chosen)
     user_ids = users.select("user_id").distinct()
     orders = lookup(source.read(ORDERS_TABLE).where(chosen), user_ids, ["user_id"], "left_semi")
     together(
         target.spark,
-        lambda: target.bronze(USERS_TABLE.name).write(run_date, users),
-        lambda: target.bronze(ORDERS_TABLE.name).write(run_date, orders),
+        lambda: target.bronze(USERS_TABLE.name).write(run_date, users, {"sample": share}),
+        lambda: target.bronze(ORDERS_TABLE.name).write(run_date, orders, {"sample": share}),
     )

@@ -18,19 +18,23 @@ def lake_status(
     """For each date in the range that has any folder, the state of each of the six daily tables.
 
     A table is ``missing``, ``partial`` (a write is under way or has stopped), ``stale`` (older than
-    what it is built from) or ``complete``.
+    what it is built from), ``expired`` or ``complete``.
     """
     landed, states = buildable_dates(lake, start, end), {}
     for name, layer in DAILY_TABLES.items():
         table = lake.table(layer, name)
         stale = [] if layer == BRONZE else _behind_bronze(lake, model_named(name), landed, tables)
         states[name] = dict.fromkeys(table.folder_dates(start, end), "partial")
+        states[name].update({day: "expired" for day in table.expired_dates() if day in states[name]})
         states[name].update({day: "stale" if day in stale else "complete" for day in table.dates(start, end)})
     days = sorted(set().union(*states.values()))
     return {day: {name: states[name].get(day, "missing") for name in DAILY_TABLES} for day in days}
 
 
 def _behind_bronze(lake: Lake, model: Model, days: Sequence[date], tables: Sequence[TableSpec]) -> list[date]:
-    """Gold may have been built through silver or straight from bronze, and is stale only if neither holds."""
+    """Gold may have been built through silver or straight from bronze, and is stale only if neither holds.
+
+    Once its silver has expired, nothing shows any more that it is current.
+    """
     stale = stale_dates(lake, with_upstream([model.name]), days, tables)
     return stale_dates(lake, [straight_from_bronze(model)], stale, tables) if model.layer == GOLD else stale

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orecart.functions.sales import as_double, money_sum, or_zero, revenue
-from orecart.models.catalog import DAILY_TABLES
+from orecart.models.catalog import DAILY_TABLES, MODELS
 from orecart.models.silver import stage_orders
 from orecart.schemas import MONEY_TOTAL, SNAPSHOT_DATE
 from orecart.session import date_frame, stacked
@@ -22,6 +22,7 @@ SILVER_SUMMARY = (
     f"{_MODEL_HEADING}, recased_rows bigint, first_day date, last_day date, null_keys bigint, repeated_keys bigint"
 )
 GOLD_SUMMARY = f"{_MODEL_HEADING}, total_orders bigint, completed_orders bigint, revenue double"
+MODEL_TOTALS = f"model string, {SNAPSHOT_DATE} date, row_count bigint, revenue double, failures bigint"
 
 
 def _published_sum(name: str) -> Column:
@@ -58,10 +59,48 @@ def day_totals(lake: Lake, day: date) -> DataFrame:
     Revenue is null for the tables that hold no money. That of the customer dimension need not equal
     the others, because it leaves out unknown users and counts repeated ones again.
     """
-    return stacked(_table_totals(lake.table(layer, name), day) for name, layer in DAILY_TABLES.items())
+    return stacked(table_totals(lake.table(layer, name), day) for name, layer in DAILY_TABLES.items())
 
 
-def _table_totals(table: DatedTable, day: date) -> DataFrame:
+def model_totals(lake: Lake, day: date, failures: Mapping[str, int]) -> DataFrame:
+    """Size and revenue of each model on a run date, with the test ``failures`` of those that are named there."""
+    return stacked(
+        table_totals(lake.table(model.layer, model.name), day).select(
+            F.col("table_name").alias("model"),
+            F.lit(day).alias(SNAPSHOT_DATE),
+            "row_count",
+            "revenue",
+            F.lit(failures.get(model.name)).cast("long").alias("failures"),
+        )
+        for model in MODELS
+    )
+
+
+def stored_sizes(lake: Lake) -> DataFrame:
+    """The ``row_count`` of every complete date of the six daily tables, empty ones included."""
+    parts = []
+    for name, layer in DAILY_TABLES.items():
+        table, heading = lake.table(layer, name), {"layer": F.lit(layer), "table_name": F.lit(name)}
+        days = table.dates()
+        parts.append(date_frame(lake.spark, days).withColumns({**heading, "is_row": F.lit(False)}))
+        if days:
+            parts.append(table.read_dates(days, columns=[]).withColumns({**heading, "is_row": F.lit(True)}))
+    return stacked(parts).groupBy("layer", "table_name", SNAPSHOT_DATE).agg(F.count_if("is_row").alias("row_count"))
+
+
+def screened_totals(lake: Lake, days: Sequence[date]) -> DataFrame:
+    """For each of ``days``: how many users and orders were set aside, and the size and revenue of gold."""
+    rejected = [date_frame(lake.spark, [])]
+    for table in map(lake.quarantine, ("stg_users", "stg_orders")):
+        if screened := [day for day in table.dates() if day in days]:
+            rejected.append(table.read_dates(screened, columns=[]))
+    gold = totals_by_date(lake, days, {"dim_rows": "dim_users", "fact_rows": "fct_daily_sales"})
+    both = gold.join(stacked(rejected).groupBy(SNAPSHOT_DATE).count(), SNAPSHOT_DATE, "left")
+    return both.select(SNAPSHOT_DATE, or_zero("count").alias("rejected_rows"), *gold.columns[1:])
+
+
+def table_totals(table: DatedTable, day: date) -> DataFrame:
+    """One row of :func:`day_totals`."""
     rows, money = table.read(day), F.lit(None)
     if table.name in GOLD_REVENUE:
         money = _published_sum(GOLD_REVENUE[table.name])

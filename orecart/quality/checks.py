@@ -31,6 +31,11 @@ class Check(ABC):
     # Whether the check looks beyond a single row, so that the column has to be grouped by value first.
     compares_rows = False
 
+    @property
+    def tables(self) -> set[str]:
+        """The tables that the check reads."""
+        return {self.table}
+
     @abstractmethod
     def failures(self, value: Column, rows: Column) -> Column:
         """The failures of a ``value`` that occurs in so many ``rows``; null for none."""
@@ -81,6 +86,10 @@ class Relationship(Check):
     name = "relationships"
     compares_rows = True
 
+    @property
+    def tables(self) -> set[str]:
+        return {self.table, self.parent_table}
+
     @property
     def _found(self) -> str:
         return f"in_{self.parent_table}_{self.parent_column}"

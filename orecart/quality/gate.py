@@ -6,52 +6,39 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orecart.functions.text import names_where
-from orecart.models.catalog import CHECKS, models_of
-from orecart.operators.timeline import with_latest_date
+from orecart.models.catalog import models_of
 from orecart.plans.backfill import buildable_dates
-from orecart.plans.layers import CHECK_RESULTS, build_models, check_layer, is_ready
+from orecart.plans.layers import build_models, is_ready, judge_dates
+from orecart.quality.verdicts import Verdicts
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import small_frame
-from orecart.sources.lake import GOLD, SILVER, Lake
+from orecart.sources.lake import GOLD, Lake
 from orecart.tables import SHOP_TABLES, TableSpec
 
+GATE_REPORT = f"{SNAPSHOT_DATE} date, failed_checks string, published boolean, served_date date"
+
 
 def publish_passing_dates(
     lake: Lake, start: date | None = None, end: date | None = None, tables: Sequence[TableSpec] = SHOP_TABLES
 ) -> list[date]:
     """Stage and test every landed date in the range, build gold for those that pass, and return them.
 
-    A date that fails writes no gold, so readers keep the last good one. Its test results are kept.
+    A refusal binds all other jobs: the date gets no gold, and any that it has is not served, until it lands again
+    and passes. Readers keep the last good date. The test results of every date are kept.
     """
     days = buildable_dates(lake, start, end)
-    build_models(lake, models_of(SILVER), days, tables, only_stale=True)
-    failed = {row[SNAPSHOT_DATE] for row in check_layer(lake, SILVER, days, only_stale=True).failed_checks}
-    passed = [day for day in days if day not in failed]
+    refused = judge_dates(lake, days, tables)
+    passed = [day for day in days if day not in refused]
     build_models(lake, models_of(GOLD), passed, tables, only_stale=True)
     return passed
 
 
 def gate_report(lake: Lake) -> DataFrame:
-    """For each tested date: the checks it failed, whether it is published, and which date readers get instead."""
-    results = lake.silver(CHECK_RESULTS)
-    days = results.dates()
-    if not days:
-        return small_frame(
-            lake.spark, [], f"{SNAPSHOT_DATE} date, failed_checks string, published boolean, served_date date"
-        )
-    tested = F.concat_ws(".", "table_name", "column_name", "check_name")
-    failed = {
-        label: F.bool_or(~F.col("passed") & (tested == f"{check.table}.{check.column}.{check.name}"))
-        for label, check in CHECKS.items()
-    }
-    verdicts = results.read_dates(days).groupBy(SNAPSHOT_DATE).agg(names_where(failed).alias("failed_checks"))
-    published = [day for day in days if is_ready(lake, GOLD, day)]
-    return with_latest_date(verdicts, F.col(SNAPSHOT_DATE), published, "served_date").select(
-        SNAPSHOT_DATE,
-        "failed_checks",
-        F.col("served_date").eqNullSafe(F.col(SNAPSHOT_DATE)).alias("published"),
-        "served_date",
-    )
+    """For each judged date: the checks it failed, whether it is published, and which date readers get instead."""
+    rows, served = [], None
+    for day, failed in Verdicts(lake).failed_checks().items():
+        if not failed and is_ready(lake, GOLD, day):
+            served = day
+        rows.append((day, ",".join(failed), served == day, served))
+    return small_frame(lake.spark, rows, GATE_REPORT)

@@ -41,6 +41,7 @@ ORDERS = extended(
     order_amount=MONEY,
     created_at=T.TimestampNTZType(),
 )
+SOURCE_SCHEMAS = {"users": USERS, "orders": ORDERS}
 USER_LOADS = with_run_date(USERS)
 ORDER_LOADS = with_run_date(ORDERS)
 STG_USERS = extended(USERS, clean_email=T.StringType(), signup_day=T.DateType())

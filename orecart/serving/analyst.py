@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.errors import AnalysisException, ParseException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame
 
 from orecart.errors import QueryRefused
 from orecart.serving.catalog import GoldCatalog
+from orecart.serving.inspection import require_plain_read
 
 SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     # ${env:NAME} would put the process's secrets into the text of a query.
     "spark.sql.variable.substitute": "false",
-    # Plans are inspected as text, so nothing may be left out of them.
-    "spark.sql.debug.maxToStringFields": str(2**31 - 1),
 }
 
-# How the ways to a file path, to the JVM or to a shell appear in an analysed plan.
-FORBIDDEN = re.compile(r"ScriptTransformation|_metadata#|\b(input_file_\w+|(try_)?reflect|java_method)\(")
+# An address with a scheme, or an absolute path of several parts.
+LOCATION = re.compile(r"\b[a-z][a-z0-9+.-]*:/\S*|(?<![\w/])(?:/[^\s/]+){2,}")
 
 
 class AnalystSession:
     """A read-only SQL session whose current database is a :class:`GoldCatalog`.
 
     It shares no temporary views or settings with the pipeline's session. It narrows what SQL can do;
-    it does not replace permissions on the storage or on other databases of the catalog.
+    it does not replace permissions on the storage.
     """
 
     def __init__(self, catalog: GoldCatalog):
@@ -43,20 +45,26 @@ class AnalystSession:
         """The result of one query, in which ``:name`` stands for a parameter.
 
         Raises:
-            QueryRefused: If it is not a single valid query, or reaches for files, the JVM or a shell.
+            QueryRefused: If it is not a single valid query, or does more than read the catalog's tables.
         """
-        # A date may have been rebuilt since the last query, which leaves cached file listings behind.
-        for table in filter(self._spark.catalog.tableExists, self._tables):
-            self._spark.catalog.refreshTable(table)
         # Only a query can stand in brackets, so Spark's own parser turns away every command.
         wrapped = f"SELECT * FROM (\n{sql.strip().removesuffix(';')}\n)"
-        try:
+        with discreet_errors():
+            # A date may have been rebuilt since the last query, which leaves cached file listings behind.
+            for table in filter(self._spark.catalog.tableExists, self._tables):
+                self._spark.catalog.refreshTable(table)
             result = self._spark.sql(wrapped, parameters)
-        except ParseException as error:
-            raise QueryRefused(f"expected a single query: {error.getMessage()}") from error
-        except AnalysisException as error:
-            raise QueryRefused(error.getMessage()) from error
-        plan = self._spark.sql(f"EXPLAIN EXTENDED {wrapped}", parameters).first()[0]
-        if found := FORBIDDEN.search(plan):
-            raise QueryRefused(f"{found.group().rstrip('(#')} is not available to analysts")
+        require_plain_read(result, self._tables)
         return result
+
+
+@contextmanager
+def discreet_errors() -> Iterator[None]:
+    """Turn Spark's errors into :class:`QueryRefused` without plans, traces or paths. Fetch results inside this too."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+        summary = LOCATION.sub("(location withheld)", (message or "the query failed").strip().partition("\n")[0])
+        prefix = "expected a single query: " if isinstance(error, ParseException) else ""
+        raise QueryRefused(prefix + summary) from None

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql.types import StructType
 
 from orecart.errors import ConfigError
 from orecart.models.catalog import models_of
+from orecart.quality.verdicts import Verdicts
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.sources.lake import GOLD, DatedTable, Lake
 
@@ -20,10 +21,10 @@ class GoldCatalog:
     """A database with, for each served gold table:
 
     * ``<table>_history``, an external table over all complete run dates, partitioned by ``snapshot_date``;
-    * ``<table>``, a view of the latest of them;
+    * ``<table>``, a view of the latest of them that all served models have;
     * on request ``<table>_as_of_YYYYMMDD``, a view of the date that was the latest on that day.
 
-    No data is copied, and a date that is only partly written is not listed.
+    No data is copied, and a date that is only partly written or that the gate has refused is not listed.
 
     Args:
         tables: The names of the gold models and marts to serve. A mart appears once it has a date.
@@ -39,18 +40,21 @@ class GoldCatalog:
         """Create what is missing and show readers the dates that are complete now. Call it after each run."""
         home = _literal(self.lake.control_path(GOLD, "catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
-        for name in self.tables:
-            stored = self.lake.gold(name)
-            days = stored.dates()
-            if days or name in MODEL_SCHEMAS:
-                self._create_history(stored, MODEL_SCHEMAS.get(name) or stored.read(days[-1]).schema)
-                self._register_dates(stored, set(days))
-                self._define_view(name, name, max(days, default=None))
+        refused = Verdicts(self.lake).refused()
+        servable = {name: set(self.lake.gold(name).dates()) - refused for name in self.tables}
+        published = [name for name in self.tables if servable[name] or name in MODEL_SCHEMAS]
+        for name in published:
+            stored, days = self.lake.gold(name), servable[name]
+            self._create_history(stored, MODEL_SCHEMAS.get(name) or stored.read(max(days)).schema)
+            self._register_dates(stored, days)
+        for name in published:
+            self._define_view(name, name, _shown_date(name, servable, date.max))
 
     def publish_as_of(self, name: str, day: date) -> str:
         """Define the view of a published table as analysts saw it on ``day``, and return the view's name."""
         view = f"{_identifier(name)}_as_of_{day:%Y%m%d}"
-        self._define_view(view, name, max((known for known in self._listed_dates(name) if known <= day), default=None))
+        listed = {table: self._listed_dates(table) for table in self.tables if table == name or table in MODEL_SCHEMAS}
+        self._define_view(view, name, _shown_date(name, listed, day))
         return view
 
     def history(self, name: str) -> str:
@@ -70,8 +74,12 @@ class GoldCatalog:
 
     def _register_dates(self, stored: DatedTable, complete: set[date]) -> None:
         history, listed = self.history(stored.name), self._listed_dates(stored.name)
+        folders = {day: stored.location(day) for day in complete}
+        for day in complete & listed:
+            if folders[day] != stored.path(day):
+                self.spark.sql(f"ALTER TABLE {history} {_partition(day)} SET LOCATION {_literal(folders[day])}")
         if complete - listed:
-            added = " ".join(f"{_partition(day)} LOCATION {_literal(stored.path(day))}" for day in complete - listed)
+            added = " ".join(f"{_partition(day)} LOCATION {_literal(folders[day])}" for day in complete - listed)
             self.spark.sql(f"ALTER TABLE {history} ADD IF NOT EXISTS {added}")
         if listed - complete:
             # The table is external, so this takes the dates out of the catalog and leaves their files alone.
@@ -86,6 +94,13 @@ class GoldCatalog:
         )
 
 
+def _shown_date(name: str, dates: Mapping[str, set[date]], as_of: date) -> date | None:
+    """The models all show the latest date that they have in common, so that they can be joined; no mart is ahead."""
+    of_models = [dates[table] for table in dates if table in MODEL_SCHEMAS] or [dates[name]]
+    common = max((day for day in set.intersection(*of_models) if day <= as_of), default=date.min)
+    return max((day for day in dates[name] if day <= common), default=None)
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ConfigError(f"a name in the catalog may hold only letters, digits and '_'; got {name!r}")

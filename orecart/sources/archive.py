@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import for_each
 from orecart.sources.lake import BRONZE, DatedTable, Lake, Receipt, layer_name, run_dates
+from orecart.sources.object_store import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,14 @@ class ArchivedLake(Lake):
     def __init__(self, lake: Lake, archives: Mapping[str, Archive]):
         super().__init__(lake.spark, lake.root, lake.environment, lake.domain, lake.attempt)
         self.archives = archives
+        self._stored = lake
 
     def table(self, layer: str, name: str) -> DatedTable:
-        if layer_name(layer) == BRONZE and name in self.archives:
-            return _ArchivedTable(self, name, self.archives[name])
-        return super().table(layer, name)
+        stored = self._stored.table(layer, name)
+        if layer_name(layer) != BRONZE or name not in self.archives:
+            return stored
+        kind = _ArchivedVersionedTable if isinstance(stored, VersionedTable) else _ArchivedTable
+        return kind(self, name, self.archives[name])
 
 
 def with_earlier_loads(lake: Lake, loads: Mapping[str, DataFrame]) -> ArchivedLake:
@@ -87,3 +91,10 @@ class _ArchivedTable(DatedTable):
 
     def _loads(self, days: Sequence[date]) -> DataFrame:
         return self._rows.where(F.col(SNAPSHOT_DATE).isin(*days))
+
+
+class _ArchivedVersionedTable(_ArchivedTable, VersionedTable):
+    """An archive beside dates that are landed on an object store."""
+
+    def _is_archived(self, day: date) -> bool:
+        return day in self._days and not self._has_receipt(self.location(day))

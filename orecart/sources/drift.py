@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orecart.functions.conversion import exactly, or_error
 from orecart.schemas import SNAPSHOT_DATE, with_run_date
 from orecart.session import for_each, small_frame, stacked
 from orecart.sources.lake import DatedTable
@@ -53,7 +54,7 @@ def read_conformed(table: DatedTable, wanted: T.StructType, days: Sequence[date]
         log.info("%s on %s: column %s is %s", table.name, change.snapshot_date, change.column_name, change.change)
 
     parts = [
-        scan.select(*(_conformed(scan.schema, column) for column in wanted), SNAPSHOT_DATE)
+        scan.select(*(_conformed(scan, column) for column in wanted), SNAPSHOT_DATE)
         for scan in table.scans(stored)
     ]
     nothing = small_frame(table.spark, [], with_run_date(wanted))
@@ -71,19 +72,9 @@ def _changes(day: date, stored: T.StructType, wanted: T.StructType) -> list[Colu
     return changes + [ColumnChange(day, name, "added", found[name]) for name in added]
 
 
-def _conformed(stored: T.StructType, wanted: T.StructField) -> Column:
-    if wanted.name not in stored.names:
+def _conformed(scan: DataFrame, wanted: T.StructField) -> Column:
+    if wanted.name not in scan.columns:
         return F.lit(None).cast(wanted.dataType).alias(wanted.name)
-    value, stored_type = F.col(wanted.name), stored[wanted.name].dataType
-    if stored_type == wanted.dataType:
-        return value
-
-    converted = value.try_cast(wanted.dataType)
-    if not isinstance(stored_type, T.StringType):
-        fits = converted.try_cast(stored_type) == value
-    elif isinstance(wanted.dataType, T.DecimalType):
-        fits = converted == value.try_cast(T.DecimalType(38, 38 - wanted.dataType.precision + wanted.dataType.scale))
-    else:
-        fits = converted.isNotNull()
-    complaint = F.concat(F.lit(f"{wanted.name} does not fit {wanted.dataType.simpleString()}: "), value.cast("string"))
-    return F.when(value.isNull() | fits, converted).otherwise(F.raise_error(complaint)).alias(wanted.name)
+    if scan.schema[wanted.name].dataType == wanted.dataType:
+        return F.col(wanted.name)
+    return or_error(F.col(wanted.name), exactly(scan, wanted), wanted).alias(wanted.name)

@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, which are the only ones it may remove.
+_own_folders: set[str] = set()
+
 
 class Files:
     """The file system that holds ``location``. Table rows never pass through this class."""
@@ -40,6 +43,18 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def claim(self, folder: str) -> None:
+        """Note that this run is about to make ``folder``. One that exists already does not become its own."""
+        if not self.exists(folder):
+            _own_folders.add(self.qualified(folder))
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove ``folder`` if this run made it, and say whether it is gone. Any other folder is left alone."""
+        if self.qualified(folder) in _own_folders:
+            self._system.delete(self._path(folder), True)
+            _own_folders.discard(self.qualified(folder))
+        return not self.exists(folder)
+
     def move(self, source: str, target: str) -> None:
         """Give ``source`` the new name ``target``, which must be free."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):

@@ -2,12 +2,12 @@
 
 An update writes only the rows it changes, into a folder of its own, and then a small commit file.
 Readers combine the last full copy with the changes since. Nothing is modified in place, so a job
-that stops at any point leaves the old or the new table, never a mixture.
+that stops at any point leaves the old or the new table, never a mixture. Large folders are kept in
+ranges of the key, so an update reads only the files that its keys can lie in.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ from orecart.operators.latest import latest_per_key
 from orecart.schemas import extended
 from orecart.session import small_frame, stacked
 from orecart.sources.files import Files
+from orecart.sources.ranged import Near, files_near, write_ranged
 
 REMOVED = "_removed"
 _VERSION = "_version"
@@ -28,15 +29,23 @@ _VERSION = "_version"
 # The whole table is written anew only once its changes have reached this share of its size.
 REWRITE_SHARE = 0.25
 
+# The session setting for the size of the files that a lookup either opens or skips.
+FILE_BYTES = "orecart.keyedFileBytes"
+DEFAULT_FILE_BYTES = 16 << 20
+
 
 class Commit(NamedTuple):
-    """One state of the table: the full copy in the folder ``base``, with the ``changes`` folders applied."""
+    """One state of the table: the full copy in the folder ``base``, with the ``changes`` folders applied.
+
+    Those of these folders that are listed as ``ranged`` have an index of their files.
+    """
 
     version: int
     base: int
     changes: list[int]
     batch: int
     schema: dict
+    ranged: Sequence[int] = ()
 
 
 class KeyedTable:
@@ -44,33 +53,46 @@ class KeyedTable:
 
     Args:
         fold_after: When there are this many folders of changes they are folded, to keep reading cheap.
+        ordered_by: The columns that large folders are sorted and indexed by; by default the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16, ordered_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.fold_after = fold_after
+        self.ordered_by = list(dict.fromkeys([*ordered_by, *keys]))
         self._files = Files(spark, path)
+        self._last_seen: Commit | None = None
 
     def head(self) -> Commit | None:
         """The last commit that was written whole, or None if the table does not exist yet."""
-        stored = map(self._files.read_json, self._files.last_matches(f"{self.path}/commits/*.json"))
-        return next((Commit(**commit) for commit in stored if commit), None)
+        head = self._last_seen
+        if head is None:
+            stored = map(self._files.read_json, self._files.last_matches(f"{self.path}/commits/*.json"))
+            head = next((Commit(**commit) for commit in stored if commit), None)
+        while head and (following := self._files.read_json(self._commit_path(head.version + 1))):
+            head = Commit(**following)
+        self._last_seen = head
+        return head
 
     def has_batch(self, batch: int) -> bool:
         """Whether the update with this number was applied."""
         head = self.head()
         return head is not None and batch <= head.batch
 
-    def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
+    def read(self, schema_if_new: StructType | str | None = None, near: Near | None = None) -> DataFrame:
         """The table as of its last commit. Later updates do not change the returned rows.
 
-        A table that does not exist is an error, or else empty if ``schema_if_new`` is given.
+        Args:
+            schema_if_new: Makes a table that does not exist empty, where it would be an error.
+            near: Only these rows are needed, so files without any are skipped. Others may still be returned.
         """
         head = self.head()
         if head:
-            return self._read(head)
+            return self._read(head, near)
         if schema_if_new is None:
             raise MissingSnapshot(f"nothing has been stored at {self.path}")
         return small_frame(self.spark, [], schema_if_new)
@@ -78,21 +100,24 @@ class KeyedTable:
     def rows_for(self, wanted: DataFrame, schema_if_new: StructType | str | None = None) -> DataFrame:
         """Those rows of :meth:`read` whose key occurs in ``wanted``, which has one row per key.
 
-        The keys are picked before changes are applied, so for a batch of ordinary size the table is
-        scanned but not shuffled.
+        The keys are picked before changes are applied, so for a batch of ordinary size nothing else is shuffled.
         """
         head = self.head()
         if head is None:
             return self.read(schema_if_new)
+        leading = next(name for name in self.ordered_by if name in self.keys)
+        paths = self._paths(head, [head.base, *head.changes], Near(wanted.select(leading), leading))
+        base = self._scan(paths.pop(head.base), StructType.fromJson(head.schema))
         if not head.changes:
-            return with_keys(self._base(head), wanted, self.keys)
-        versions = with_keys(stacked([self._base(head), self._changes(head)]), wanted, self.keys)
-        return _kept(self._newest(versions))
+            return with_keys(base, wanted, self.keys)
+        changes = self._scan([path for some in paths.values() for path in some], _schema_of_changes(head))
+        return _kept(self._newest(with_keys(stacked([base, changes]), wanted, self.keys)))
 
-    def preview(self, changes: DataFrame) -> DataFrame:
-        """The table as it would be after :meth:`upsert`."""
-        rows = self.read(changes.drop(REMOVED).schema)
-        return without_keys(rows, changes, self.keys).unionByName(_kept(changes))
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make ``rows`` the whole table, and ``batch`` the number that it has reached."""
+        head = self.head()
+        version = head.version + 1 if head else 0
+        self._commit(rows, Commit(version, version, [], -1 if batch is None else batch, rows.schema.jsonValue()))
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, all or nothing. The first call creates the table and fixes its columns.
@@ -105,8 +130,7 @@ class KeyedTable:
         """
         head = self.head()
         if head is None:
-            rows = _kept(changes)
-            self._commit(rows, Commit(0, 0, [], -1 if batch is None else batch, rows.schema.jsonValue()))
+            self.replace(_kept(changes), batch)
             return
         if batch is not None:
             if batch <= head.batch:
@@ -129,41 +153,67 @@ class KeyedTable:
         head = self.head()
         if head is None:
             return []
-        past = set(range(head.version)) - {head.base, *head.changes}
-        return [folder for folder in self._files.glob(f"{self.path}/rows/*") if int(posixpath.basename(folder)) in past]
+        in_use = {self._files.qualified(self._folder(head, version)) for version in (head.base, *head.changes)}
+        older = (folder for folder in self._files.glob(f"{self.path}/rows/*") if folder < max(in_use))
+        return [folder for folder in older if folder not in in_use]
 
     def _fold(self, head: Commit) -> None:
         """Combine the changes with each other while they are small, and with the full copy once they are not."""
         version = head.version + 1
-        changed_bytes = sum(self._files.size(self._folder(change)) for change in head.changes)
-        if changed_bytes < REWRITE_SHARE * self._files.size(self._folder(head.base)):
+        changed_bytes = sum(self._files.size(self._folder(head, change)) for change in head.changes)
+        if changed_bytes < REWRITE_SHARE * self._files.size(self._folder(head, head.base)):
             self._commit(self._newest(self._changes(head)), head._replace(version=version, changes=[version]))
         else:
             self._commit(self._read(head), head._replace(version=version, base=version, changes=[]))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/rows/{version:012d}"
+    def _folder(self, commit: Commit, version: int) -> str:
+        return f"{self.path}/rows/{version:012d}{'-ranged' if version in commit.ranged else ''}"
 
-    def _commit(self, rows: DataFrame, commit: Commit) -> None:
-        rows.write.parquet(self._folder(commit.version), mode="overwrite", compression="snappy")
-        self._files.write_json(f"{self.path}/commits/{commit.version:012d}.json", commit._asdict())
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
 
-    def _base(self, head: Commit) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(self._folder(head.base))
+    def _commit(self, rows: DataFrame, commit: Commit) -> None:
+        # Written as they come first: that tells their size, and drawing ranges then does not compute them twice.
+        unordered = self._folder(commit, commit.version)
+        self._files.claim(unordered)
+        rows.write.parquet(unordered, mode="overwrite", compression="snappy")
+        files = self._files.size(unordered) // int(self.spark.conf.get(FILE_BYTES, str(DEFAULT_FILE_BYTES)))
+        if files > 1:
+            in_use = [version for version in commit.ranged if version in (commit.base, *commit.changes)]
+            commit = commit._replace(ranged=[*in_use, commit.version])
+            stored = self._scan([unordered], rows.schema)
+            write_ranged(stored, self._folder(commit, commit.version), self.ordered_by, files)
+            self._files.remove_own(unordered)
+        self._files.write_json(self._commit_path(commit.version), commit._asdict())
+
+    def _paths(self, head: Commit, versions: Sequence[int], near: Near | None) -> dict[int, list[str]]:
+        """What has to be opened of the folder of each version."""
+        folders = {version: self._folder(head, version) for version in versions}
+        indexed = [folders[version] for version in versions if version in head.ranged]
+        chosen = files_near(indexed, near) if near and indexed else {}
+        return {version: chosen.get(folder, [folder]) for version, folder in folders.items()}
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def _changes(self, head: Commit) -> DataFrame:
-        schema = extended(StructType.fromJson(head.schema), **{REMOVED: BooleanType(), _VERSION: LongType()})
-        return self.spark.read.schema(schema).parquet(*map(self._folder, head.changes))
+        return self._scan([self._folder(head, version) for version in head.changes], _schema_of_changes(head))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, [_VERSION])
 
-    def _read(self, head: Commit) -> DataFrame:
+    def _read(self, head: Commit, near: Near | None = None) -> DataFrame:
+        base = self._scan(self._paths(head, [head.base], near)[head.base], StructType.fromJson(head.schema))
         if not head.changes:
-            return self._base(head)
+            return base
+        # No change may be skipped: one that is not near may replace a row that is.
         changes = self._changes(head)
         newest = self._newest(changes) if len(head.changes) > 1 else changes
-        return without_keys(self._base(head), changes, self.keys).unionByName(_kept(newest))
+        return without_keys(base, changes, self.keys).unionByName(_kept(newest))
+
+
+def _schema_of_changes(head: Commit) -> StructType:
+    return extended(StructType.fromJson(head.schema), **{REMOVED: BooleanType(), _VERSION: LongType()})
 
 
 def _kept(changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from orecart.errors import ConfigError, MissingSnapshot
+from orecart.errors import ConfigError, ConflictingTypes, MissingSnapshot
+from orecart.functions.conversion import with_types
 from orecart.schemas import SNAPSHOT_DATE, extended, require_columns
 from orecart.session import for_each, stacked
 from orecart.sources.files import Files
@@ -36,6 +37,7 @@ DEFAULT_DOMAIN = "postgres_ecommerce_db"
 
 DATE_PARTS = ("year", "month", "day")
 RECEIPT_FILE = "_RECEIPT.json"
+EXPIRY_MARK = "_EXPIRED"
 
 # What a job stores in a receipt: anything that JSON can hold.
 Notes = Mapping[str, Any]
@@ -80,6 +82,14 @@ def run_dates(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(SNAPSHOT_DATE).distinct().collect())
 
 
+def dates_by_schema(schemas: Mapping[date, StructType]) -> list[list[date]]:
+    """The dates in groups that have the same columns and types."""
+    alike = defaultdict(list)
+    for day, schema in schemas.items():
+        alike[schema.simpleString()].append(day)
+    return list(alike.values())
+
+
 def layer_name(layer: str) -> str:
     """The layer meant by ``layer``, whatever its case and padding."""
     name = layer.strip().lower()
@@ -97,12 +107,14 @@ class Receipt:
         schema: The columns as written, in Spark's JSON form.
         attempt: Which attempt at the run date wrote it.
         notes: What the writing job wants remembered, such as its inputs or its watermark.
+        rows: How many rows it holds, if they were counted, as those of every extract are.
     """
 
     write_id: str
     schema: dict
     attempt: int
     notes: dict[str, Any] = field(default_factory=dict)
+    rows: int | None = None
 
 
 class Lake:
@@ -183,6 +195,10 @@ class DatedTable:
     def path(self, day: date) -> str:
         return f"{self.root}/{partition_path(day)}"
 
+    def location(self, day: date) -> str:
+        """The folder that holds the date's present files and their receipt."""
+        return self.path(day)
+
     def receipt(self, day: date) -> Receipt | None:
         """The date's receipt, or None if the date is missing or only partly written."""
         stored = self._files.read_json(self._receipt_path(day))
@@ -218,33 +234,44 @@ class DatedTable:
 
     def file_schema(self, day: date) -> StructType:
         """The columns that the date's Parquet files declare."""
-        return self.spark.read.option("recursiveFileLookup", True).parquet(self.path(day)).schema
+        return self.spark.read.option("recursiveFileLookup", True).parquet(self.location(day)).schema
 
     def read(self, day: date) -> DataFrame:
         """The rows of one complete date. No other date is listed or opened."""
-        return self._read_folder(day, StructType.fromJson(self.require(day).schema))
+        return self._read_folder(self.location(day), StructType.fromJson(self.require(day).schema))
 
-    def read_dates(self, days: Sequence[date], columns: Sequence[str] | None = None) -> DataFrame:
+    def read_dates(
+        self, days: Sequence[date], columns: Sequence[str] | None = None, types: StructType | None = None
+    ) -> DataFrame:
         """Several complete dates as one table with ``snapshot_date``. No other date is listed or opened.
 
-        Every date must have the given ``columns``. Without them all columns are read, and are null
-        on the dates that lack them.
+        Args:
+            columns: Every date must have these. Without them all columns are read, and are null on the
+                dates that lack them.
+            types: Each date's columns are converted to these by themselves. Any other difference in type raises
+                :class:`ConflictingTypes`, because a common type would change the values of sound dates.
         """
         if not days:
             raise MissingSnapshot(f"no date of {self.layer} table {self.name} to read")
-        scans = self.scans({day: StructType.fromJson(self.require(day).schema) for day in days})
+        scans = self.scans(self.schemas(days))
         if columns is not None:
             for scan in scans:
                 require_columns(scan, columns)
             scans = [scan.select(*columns, SNAPSHOT_DATE) for scan in scans]
+        if types is not None:
+            scans = [with_types(scan, types) for scan in scans]
+        typed_columns = {(name.lower(), kind) for scan in scans for name, kind in scan.dtypes}
+        if conflicts := [name for name, kinds in Counter(name for name, _ in typed_columns).items() if kinds > 1]:
+            raise ConflictingTypes(f"the dates of {self.name} differ in the type of {', '.join(sorted(conflicts))}")
         return stacked(scans)
 
+    def schemas(self, days: Iterable[date]) -> dict[date, StructType]:
+        """The columns that each of these complete dates was written with."""
+        return {day: StructType.fromJson(self.require(day).schema) for day in days}
+
     def scans(self, schemas: Mapping[date, StructType]) -> list[DataFrame]:
         """One scan with ``snapshot_date`` for each set of dates that share a schema."""
-        alike = defaultdict(list)
-        for day, schema in schemas.items():
-            alike[schema.simpleString()].append(day)
-        return [self._scan(days, schemas[days[0]]) for days in alike.values()]
+        return [self._scan(days, schemas[days[0]]) for days in dates_by_schema(schemas)]
 
     def write(self, day: date, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace one date by ``rows``. Without rows the date becomes empty but keeps its columns."""
@@ -260,7 +287,7 @@ class DatedTable:
             self._swap_in([day], rows.withColumn(SNAPSHOT_DATE, F.lit(day)))
         else:
             self._overwrite(day, rows)
-        return self._read_folder(day, rows.schema)
+        return self._read_folder(self.path(day), rows.schema)
 
     def write_dates(self, days: Sequence[date], rows: DataFrame, notes: Mapping[date, Notes] | None = None) -> None:
         """Replace ``days`` in a single job, each by the rows that carry it as ``snapshot_date``."""
@@ -272,23 +299,42 @@ class DatedTable:
             self.write_unmarked(days[0], undated)
         for_each(self.spark, lambda day: self.mark_complete(day, undated.schema, (notes or {}).get(day)), days)
 
-    def mark_complete(self, day: date, schema: StructType, notes: Notes | None = None) -> None:
+    def mark_complete(self, day: date, schema: StructType, notes: Notes | None = None, rows: int | None = None) -> None:
         """Let readers see the date. A bronze date is also announced to whoever watches for arrivals."""
-        receipt = Receipt(uuid4().hex, schema.jsonValue(), self.lake.attempt, dict(notes or {}))
-        self._files.write_json(self._receipt_path(day), asdict(receipt))
+        self._store_receipt(day, self.path(day), schema, notes, rows)
+
+    def expire(self, day: date) -> None:
+        """Take the date away from readers. Its folder goes too if this run made it, and is a leftover if not."""
+        self._void_receipt(day)
+        if not self._files.remove_own(self.path(day)):
+            self._files.write_json(f"{self.path(day)}/{EXPIRY_MARK}", True)
+
+    def expired_dates(self) -> list[date]:
+        """The dates that have expired and whose folders are still there."""
+        marked = (day for day in self.folder_dates() if self._files.exists(f"{self.path(day)}/{EXPIRY_MARK}"))
+        return [day for day in marked if self.receipt(day) is None]
+
+    def leftovers(self) -> list[str]:
+        """The paths that no new reader will open and that the storage's owner may delete."""
+        return [self.path(day) for day in self.expired_dates()]
+
+    def _store_receipt(self, day: date, folder: str, schema: StructType, notes: Notes | None, rows: int | None) -> None:
+        receipt = Receipt(uuid4().hex, schema.jsonValue(), self.lake.attempt, dict(notes or {}), rows)
+        self._files.write_json(f"{folder}/{RECEIPT_FILE}", asdict(receipt))
         log.info("%s table %s is complete for %s", self.layer, self.name, day)
         if self.layer == BRONZE:
             notice = f"{self.lake.control_path(BRONZE, 'arrivals')}/{receipt.write_id}.json"
             self._files.publish_json(notice, {"table_name": self.name, SNAPSHOT_DATE: day.isoformat()})
 
     def _receipt_path(self, day: date) -> str:
-        return f"{self.path(day)}/{RECEIPT_FILE}"
+        return f"{self.location(day)}/{RECEIPT_FILE}"
 
     def _void_receipt(self, day: date) -> None:
         if self._files.exists(self.path(day)):
             self._files.write_json(self._receipt_path(day), None)
 
     def _overwrite(self, day: date, rows: DataFrame) -> None:
+        self._files.claim(self.path(day))
         self._void_receipt(day)
         rows.write.parquet(self.path(day), mode="overwrite", compression="snappy")
 
@@ -297,6 +343,7 @@ class DatedTable:
         # Spark exchanges only the dates that have rows. Once every existing folder holds a receipt file,
         # void or not, a file that survives the write shows that its date has no rows and must be emptied.
         for day in days:
+            self._files.claim(self.path(day))
             if self.receipt(day) is None:
                 self._void_receipt(day)
         writer = with_date_parts(rows).write.option("partitionOverwriteMode", "DYNAMIC")
@@ -305,13 +352,13 @@ class DatedTable:
             if self._files.exists(self._receipt_path(day)) or not self._files.exists(self.path(day)):
                 self._overwrite(day, rows.drop(SNAPSHOT_DATE).limit(0))
 
-    def _read_folder(self, day: date, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path(day))
+    def _read_folder(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
     def _scan(self, days: Sequence[date], schema: StructType) -> DataFrame:
         if len(days) == 1:
-            return self._read_folder(days[0], schema).withColumn(SNAPSHOT_DATE, F.lit(days[0]))
-        return read_dated_folders(self.spark, self.root, schema, [self.path(day) for day in days])
+            return self._read_folder(self.location(days[0]), schema).withColumn(SNAPSHOT_DATE, F.lit(days[0]))
+        return read_dated_folders(self.spark, self.root, schema, [self.location(day) for day in days])
 
 
 def built_from(day: date, *inputs: DatedTable) -> Notes:

@@ -1,4 +1,4 @@
-"""Build silver and gold for a run date as soon as both of its bronze tables have landed.
+"""Build and test silver and gold for a run date as soon as both of its bronze tables have landed.
 
 Each completed bronze write leaves a small notice. The notices are the stream, not the data files, so
 that a half-written date is never picked up, an empty one is, and noticing costs nothing.
@@ -6,14 +6,16 @@ that a half-written date is never picked up, an empty one is, and noticing costs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from orecart.plans.backfill import build_dates, missing_inputs
+from orecart.plans.backfill import build_dates, failure_notes, missing_inputs
 from orecart.plans.layers import is_ready
 from orecart.plans.totals import totals_by_date
+from orecart.quality.verdicts import Verdicts
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import small_frame
 from orecart.sources.lake import BRONZE, GOLD, Lake, run_dates
@@ -24,7 +26,8 @@ from orecart.tables import SHOP_TABLES, TableSpec
 class ArrivalWatcher(StreamJob):
     """Builds each announced date that has all its inputs, and builds it anew when one lands again.
 
-    A date that cannot be built fails the batch after the other dates are done, and is retried on restart.
+    A date that cannot be built is noted with its reason and holds up no other. It is tried again at every start of the
+    watcher, and whenever one of its tables lands again.
     """
 
     layer, name = GOLD, "arrivals"
@@ -34,9 +37,14 @@ class ArrivalWatcher(StreamJob):
         self.tables = tables
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        self._build(self.failures())
         self.lake.files(BRONZE).make_folder(self.inboxes["notices"])
         notices = self.spark.readStream.schema(f"table_name string, {SNAPSHOT_DATE} date").json(self.inboxes["notices"])
-        return {"dates": notices.writeStream.foreachBatch(self._build)}
+        return {"dates": notices.writeStream.foreachBatch(lambda batch, _: self._build(run_dates(batch)))}
+
+    def failures(self) -> dict[date, str]:
+        """The dates that could not be built, with the reasons."""
+        return failure_notes(self.lake).all()
 
     def read(self) -> DataFrame:
         """Every date in bronze with its ``state``, and for the built ones the size and revenue of gold."""
@@ -45,14 +53,14 @@ class ArrivalWatcher(StreamJob):
             day: f"waiting_{lacking[0]}" if lacking else "built" if is_ready(lake, GOLD, day) else "ready"
             for day, lacking in missing_inputs(lake).items()
         }
+        for state, days in (("refused", Verdicts(lake).refused()), ("failed", self.failures())):
+            states.update(dict.fromkeys(days, state))
         built = [day for day, state in states.items() if state == "built"]
         gold = totals_by_date(lake, built, {"dim_rows": "dim_users", "fact_rows": "fct_daily_sales"})
         dates = small_frame(self.spark, states.items(), f"{SNAPSHOT_DATE} date, state string")
         return dates.join(gold, SNAPSHOT_DATE, "left")
 
-    def _build(self, notices: DataFrame, _number: int) -> None:
-        announced = run_dates(notices)
-        if announced:
-            lacking = missing_inputs(self.lake, announced[0], announced[-1])
-            due = {day: names for day, names in lacking.items() if day in announced}
-            build_dates(self.lake, due, tables=self.tables).raise_on_failure()
+    def _build(self, days: Collection[date]) -> None:
+        if days:
+            lacking = missing_inputs(self.lake, min(days), max(days))
+            build_dates(self.lake, {day: names for day, names in lacking.items() if day in days}, tables=self.tables)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType
 
+from orecart.errors import ConfigError
 from orecart.functions.sales import (
     CANCELLED,
     COMPLETED,
@@ -22,48 +27,64 @@ from orecart.functions.sales import (
 from orecart.functions.times import SECOND, micros, micros_between
 from orecart.models.gold import ADDITIVE_MEASURES, DISTINCT_COUNTS, additive_measures, fact_columns
 from orecart.models.silver import stage_orders
+from orecart.operators.distinct import id_words
 from orecart.operators.latest import newest_versions, superseding
 from orecart.operators.sessions import session_parts
-from orecart.schemas import DAILY_SALES, ORDER_LOADS, ORDERS, USERS
-from orecart.session import stacked
+from orecart.schemas import DAILY_SALES, MONEY_TOTAL, ORDER_LOADS, ORDERS, USERS, extended
+from orecart.session import shuffle_partitions, stacked
 from orecart.sources.keyed import REMOVED, KeyedTable
-from orecart.sources.lake import GOLD
+from orecart.sources.lake import GOLD, Lake
+from orecart.sources.ranged import Near
 from orecart.sources.scratch import materialize
-from orecart.streaming.job import StreamJob, UpsertJob, is_first_seen, with_batch_time
+from orecart.streaming.job import StreamJob, UpsertJob
 from orecart.tables import ORDERS_TABLE
 
 
 class DailySales(UpsertJob):
     """``fct_daily_sales``, with exact distinct counts.
 
-    Streams cannot count distinct values, so the state holds one entry per date and order, one per date
-    and buyer, and one with the date's running totals. Entries seen for the first time raise the stored counts.
+    Streams cannot count distinct values, so the job remembers which orders and buyers each date has had, as one bit
+    each in words of 64 ids. Bits that a batch sets for the first time raise the stored counts. All other figures are
+    simply added to those of their date.
     """
 
     layer, name = GOLD, "streamed_fct_daily_sales"
     keys = ("order_date",)
-    schema = DAILY_SALES
+    schema = extended(DAILY_SALES, exact_revenue=MONEY_TOTAL, priced_orders=LongType())
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        orders = with_batch_time(stage_orders(self.arriving("orders", ORDERS)))
-        members = F.posexplode(F.array(*DISTINCT_COUNTS.values(), F.lit(None))).alias("entry", "member")
-        only_in_totals = F.when(F.col("entry") == len(DISTINCT_COUNTS), F.col("clean_order_status"))
-        entries = orders.select("*", members).withColumn("clean_order_status", only_in_totals)
-        is_new = is_first_seen().alias("is_new")
-        state = entries.groupBy("order_date", "entry", "member").agg(is_new, *additive_measures())
-        return {"days": self.upserting(state, self._changed_days)}
-
-    def _changed_days(self, entries: DataFrame) -> DataFrame:
-        newcomer = F.col("is_new") & F.isnotnull("member")
-        days = entries.groupBy("order_date").agg(
-            *(F.count_if(newcomer & (F.col("entry") == n)).alias(name) for n, name in enumerate(DISTINCT_COUNTS)),
-            *(F.sum(name).alias(name) for name in ADDITIVE_MEASURES),
+        apply = partial(self._apply, self.state("order_date", "counted", "word"))
+        return {"days": stage_orders(self.arriving("orders", ORDERS)).writeStream.foreachBatch(apply)}
+
+    def read(self) -> DataFrame:
+        return super().read().select(*DAILY_SALES.names)
+
+    def _apply(self, seen: KeyedTable, orders: DataFrame, number: int) -> None:
+        if seen.has_batch(number):
+            return
+        words = stacked(
+            id_words(orders.dropna(subset=column), ["order_date"], column).withColumn("counted", F.lit(name))
+            for name, column in DISTINCT_COUNTS.items()
         )
-        # One row per calendar day.
-        before = F.broadcast(self.read().select(F.struct("order_date", *DISTINCT_COUNTS).alias("before")))
-        joined = days.join(before, F.col("order_date").eqNullSafe(F.col("before.order_date")), "left")
-        counts = {name: F.col(name) + or_zero(F.col("before")[name]) for name in DISTINCT_COUNTS}
-        return joined.withColumns(counts).select(*fact_columns())
+        known = seen.read(words.schema, Near(orders.select("order_date"), "order_date"))
+        bits, before = F.col("bits"), or_zero("before")
+        both = stacked([words, known.withColumnRenamed("bits", "before")])
+        paired = both.groupBy(*seen.keys).agg(*(F.bit_or(name).alias(name) for name in ("bits", "before")))
+        added = F.bit_count(bits.bitwiseAND(F.bitwise_not(before))).alias("added")
+        grown = materialize(paired.select(*seen.keys, bits.bitwiseOR(before).alias("bits"), added).where("added > 0"))
+
+        counts = (F.when(F.col("counted") == name, F.col("added")).alias(name) for name in DISTINCT_COUNTS)
+        parts = [
+            grown.select("order_date", *counts),
+            orders.groupBy("order_date").agg(*additive_measures(), F.lit(True).alias("has_news")),
+            self.stored.read(self.schema).withColumn("total_revenue", F.col("exact_revenue")),
+        ]
+        sums = (or_zero(F.sum(name)).alias(name) for name in (*DISTINCT_COUNTS, *ADDITIVE_MEASURES))
+        days = stacked(parts).groupBy("order_date").agg(*sums, F.bool_or("has_news").alias("has_news"))
+        exact = F.col("total_revenue").cast(MONEY_TOTAL).alias("exact_revenue")
+        # The fact first: until the words are committed too, a repeated batch finds the same new bits.
+        self.stored.upsert(days.where("has_news").select(*fact_columns(), exact, "priced_orders"), number)
+        seen.upsert(grown.drop("added"), number)
 
 
 class CustomerSegments(UpsertJob):
@@ -78,14 +99,14 @@ class CustomerSegments(UpsertJob):
     schema = "user_id bigint, total_orders bigint, completed_orders bigint, lifetime_spend decimal(30,2)"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"buyers": self.arriving("orders", ORDER_LOADS).writeStream.foreachBatch(self._apply)}
+        apply = partial(self._apply, self.state("order_id"))
+        return {"buyers": self.arriving("orders", ORDER_LOADS).writeStream.foreachBatch(apply)}
 
     def read(self) -> DataFrame:
         spend = F.col("lifetime_spend")
         return super().read().withColumns({"lifetime_spend": as_double(spend), "customer_segment": segment_of(spend)})
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        orders = KeyedTable(self.spark, self.lake.control_path(self.layer, f"state/{self.name}"), ["order_id"])
+    def _apply(self, orders: KeyedTable, batch: DataFrame, number: int) -> None:
         if orders.has_batch(number):
             return
         known = orders.rows_for(batch.select("order_id").distinct(), ORDER_LOADS)
@@ -148,6 +169,7 @@ class OrderSessions(UpsertJob):
         "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, order_rows bigint, "
         "revenue decimal(30,2)"
     )
+    ordered_by = ("session_start", "session_end")
     gap = timedelta(minutes=30)
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -188,22 +210,38 @@ class OrderSessions(UpsertJob):
             (F.max("session_end") + F.lit(self.gap)).alias("latest"),
         )
         is_near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        return self.stored.read(self.schema).join(reach, "user_id").where(is_near).drop("earliest", "latest")
+        # A session that an order comes near extends to the day of one of these two moments.
+        moments = F.array(F.col("session_start") - F.lit(self.gap), F.col("session_end") + F.lit(self.gap))
+        stored = self.stored.read(self.schema, Near(spans.select(F.explode(moments)), "session_start", "session_end"))
+        return stored.join(reach, "user_id").where(is_near).drop("earliest", "latest")
 
 
 class FirstDayOrders(StreamJob):
-    """Each pair of a sign-up and an order of that user in the 24 hours after it, whichever arrives first."""
+    """Each pair of a sign-up and an order of that user in the 24 hours after it, whichever arrives first.
+
+    Args:
+        lanes: Over how many tasks one buyer's orders of one day are dealt. Each sign-up is stored once per lane, so
+            the number is fixed at the job's first start. By default it is the square root of the shuffle partitions.
+    """
 
     layer, name = GOLD, "streamed_first_day_orders"
     schema = (
         "user_id bigint, signup_date timestamp_ntz, order_id bigint, order_amount decimal(18,2), "
         "created_at timestamp_ntz, delay_seconds double"
     )
-    # Over how many tasks one buyer's orders of one day are dealt. Each sign-up is stored once per lane,
-    # so the number must not be raised after the job's first start.
-    lanes = 4
+
+    def __init__(self, lake: Lake, inboxes: Mapping[str, str], max_bytes: int | None = None, lanes: int | None = None):
+        super().__init__(lake, inboxes, max_bytes)
+        self._lanes_path = lake.control_path(self.layer, f"progress/{self.name}/lanes.json")
+        started_with = lake.files(self.layer).read_json(self._lanes_path)
+        self.lanes = started_with or lanes or max(4, isqrt(shuffle_partitions(self.spark)))
+        if self.lanes < 1 or lanes not in (None, self.lanes):
+            raise ConfigError(f"{self.name} needs at least one lane, and the same number at every start")
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        files = self.lake.files(self.layer)
+        if files.read_json(self._lanes_path) is None:
+            files.write_json(self._lanes_path, self.lanes)
         # Joining on the day and a lane as well keeps the orders of a busy account from meeting in one task.
         signup_day = F.col("signup_date").cast("date")
         signups = (

@@ -5,10 +5,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -98,10 +98,15 @@ class UpsertJob(StreamJob):
 
     keys: tuple[str, ...]
     schema: StructType | str
+    ordered_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def stored(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, self.keys)
+        return KeyedTable(self.spark, self.path, self.keys, ordered_by=self.ordered_by)
+
+    def state(self, *keys: str) -> KeyedTable:
+        """A table for what the job has to remember beside its result."""
+        return KeyedTable(self.spark, self.lake.control_path(self.layer, f"state/{self.name}"), keys)
 
     def read(self) -> DataFrame:
         return self.stored.read(self.schema)
@@ -119,20 +124,6 @@ class UpsertJob(StreamJob):
         return rows.writeStream.outputMode("update").foreachBatch(apply)
 
 
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Stamp streaming rows with the time of their batch, for :func:`is_first_seen`."""
-    return rows.withColumn("_batch_time", F.current_timestamp())
-
-
-def is_first_seen() -> Column:
-    """Aggregate: whether an updated group has been seen in no batch but this one.
-
-    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a row that is sent
-    a billion times does not send a billion rows to one task.
-    """
-    return F.min("_batch_time") == F.max("_batch_time")
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need not outlast the start."""

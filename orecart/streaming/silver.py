@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from orecart.models.silver import stage_orders, stage_users
+from orecart.operators.compare import without_keys
 from orecart.operators.latest import keyless, newest_versions
 from orecart.schemas import ORDER_LOADS, ORDERS, SNAPSHOT_DATE, STG_ORDERS, STG_USERS, USER_LOADS, with_run_date
-from orecart.session import small_frame
 from orecart.sources.lake import DATE_PARTS, SILVER, read_dated_folders, with_date_parts
-from orecart.streaming.job import StreamJob, UpsertJob, is_first_seen, with_batch_time
+from orecart.sources.scratch import materialize
+from orecart.streaming.job import StreamJob, UpsertJob
 from orecart.tables import USERS_TABLE
 
 
@@ -30,25 +31,23 @@ class StagedOrders(StreamJob):
         return read_dated_folders(self.spark, self.path, STG_ORDERS)
 
 
-class NewOrderVersions(StreamJob):
-    """Each version of an order once, however often and however much later loads send it again."""
+class NewOrderVersions(UpsertJob):
+    """Each version of an order once, however often and however much later loads send it again.
+
+    The table is its own memory: a batch appends the versions that it lacks. Unlike a stream's ``dropDuplicates``, this
+    combines copies before the shuffle, so a row that is sent a billion times does not flood one task.
+    """
 
     layer, name = SILVER, "streamed_order_versions"
+    keys = tuple(ORDERS.names)
+    schema = ORDERS
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        rows = with_batch_time(self.arriving("orders", ORDERS))
-        versions = rows.groupBy(*ORDERS.names).agg(is_first_seen().alias("is_new"))
-        return {"versions": versions.writeStream.outputMode("update").foreachBatch(self._append)}
+        return {"versions": self.upserting(self.arriving("orders", ORDERS), self._new_versions)}
 
-    def read(self) -> DataFrame:
-        finished = [path.removesuffix("/_DONE") for path in self.lake.files(self.layer).glob(f"{self.path}/*/_DONE")]
-        return self.spark.read.schema(ORDERS).parquet(*finished) if finished else small_frame(self.spark, [], ORDERS)
-
-    def _append(self, batch: DataFrame, number: int) -> None:
-        # A repeated batch replaces its own folder.
-        folder = f"{self.path}/{number:012d}"
-        batch.where("is_new").drop("is_new").write.parquet(folder, mode="overwrite")
-        self.lake.files(self.layer).write_json(f"{folder}/_DONE", True)
+    def _new_versions(self, batch: DataFrame) -> DataFrame:
+        versions = materialize(batch.distinct())
+        return without_keys(versions, self.stored.rows_for(versions, ORDERS), self.keys)
 
 
 class CurrentUsers(UpsertJob):

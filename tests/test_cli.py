@@ -50,12 +50,14 @@ def test_a_day_can_be_run_resumed_and_queried(spark, run, tmp_path):
 
 def test_layers_run_as_separate_commands_and_failures_set_the_exit_status(run):
     assert run("layer silver 2026-08-03") == (1, "orecart: bronze table users is not complete for 2026-08-03\n")
-    assert run("ingest 2026-08-03") == (0, "landed: users, orders\n")
+    assert run("ingest 2026-08-03") == (0, "landed: users (2 rows), orders (2 rows)\n")
     assert run("layer silver 2026-08-03 --commands run") == (0, "written: stg_users, stg_orders\nfailed checks: none\n")
     assert run("layer silver 2026-08-03 --commands test --enforce-checks")[0] == 1
     assert "user_exists" in run("gate")[1]
     assert run("watch")[0] == 0
-    assert "up to date: 2026-08-03" in run("backfill")[1]
+    assert "refused by the gate: 2026-08-03" in run("backfill")[1]
+    assert run("model stg_users 2026-08-03") == (0, "written: stg_users\nfailed checks: none\n")
+    assert run("model dim_users 2026-08-03")[0] == 1
 
 
 def test_maintenance_commands(spark, run, tmp_path):
@@ -69,6 +71,10 @@ def test_maintenance_commands(spark, run, tmp_path):
     assert run("sync 2026-08-04")[0] == 0
     assert run("erase") == (0, "rows erased or anonymised: 2\n")
     assert rows_of(Lake(spark, f"{tmp_path}/lake").gold("dim_users").read(MONDAY), "user_id") == [(2,)]
+    assert run("expire 2030-01-01 --silver-days 0 --gold-days 0") == (0, "expired: none\n")
+    assert run("leftovers") == (0, "")
+    assert "is no sample" in run("sample 2026-08-03")[1]
+    assert run("sample 2026-08-03 --replace")[0] == 0
     assert run("sample 2026-08-03 --into play --share 1")[0] == 0
     assert Lake(spark, f"{tmp_path}/lake", "play").bronze("users").read(MONDAY).count() == 1
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from orecart.errors import BuildFailed, ChecksFailed, ConfigError, IngestFailed, MissingColumn, MissingSnapshot
 from orecart.models.catalog import DAILY_TABLES, STG_USERS_MODEL
 from orecart.models.silver import stage_orders
-from orecart.plans.backfill import backfill
+from orecart.plans.adoption import take_over
+from orecart.plans.backfill import backfill, check_overview, failure_notes
 from orecart.plans.daily import run_day
 from orecart.plans.ingest import adopt_folders, ingest_tables
-from orecart.plans.layers import build_models, is_ready, run_layer
+from orecart.plans.layers import build_models, is_ready, run_layer, run_model
 from orecart.plans.status import lake_status
-from orecart.plans.totals import day_totals, sales_totals
+from orecart.plans.totals import day_totals, sales_totals, screened_totals
 from orecart.sources.lake import Lake
 from orecart.tables import ORDERS_TABLE, SHOP_TABLES, USERS_TABLE, TableSpec
 from tests.support import (
@@ -46,7 +47,7 @@ def doubled(spark):
 def test_a_further_table_needs_only_a_name(spark, lake, sound):
     sound.tables["coupons"] = spark.range(3)
     report = ingest_tables(lake, sound, MONDAY, [*SHOP_TABLES, TableSpec("coupons")])
-    assert report.landed == ["users", "orders", "coupons"]
+    assert report.rows == {"users": 2, "orders": 2, "coupons": 3}
     assert lake.bronze("coupons").read(MONDAY).count() == 3
 
 
@@ -141,6 +142,7 @@ def test_backfill_skips_incomplete_dates_isolates_bad_ones_and_finishes_on_resta
     first = backfill(lake)
     assert (first.built, list(first.failed), first.waiting) == ([MONDAY, WEDNESDAY], [TUESDAY], {THURSDAY: ["users"]})
     assert lake.gold("dim_users").dates() == [MONDAY, WEDNESDAY]
+    assert list(failure_notes(lake).all()) == [TUESDAY]
     with pytest.raises(BuildFailed):
         first.raise_on_failure()
 
@@ -148,10 +150,61 @@ def test_backfill_skips_incomplete_dates_isolates_bad_ones_and_finishes_on_resta
     ingest_tables(lake, sound, TUESDAY, [ORDERS_TABLE])
     second = backfill(lake)
     assert (second.built, second.up_to_date) == ([TUESDAY], [MONDAY, WEDNESDAY])
+    assert failure_notes(lake).all() == {}
     assert built.items() <= files_in(lake.layer_root("gold")).items()
     assert backfill(lake, TUESDAY, WEDNESDAY, force=True).built == [TUESDAY, WEDNESDAY]
 
 
+def test_a_date_with_floats_changes_no_other_date_of_its_backfill(spark, lake):
+    large = [order(2**53, amount="1234567890123456.78"), order(2**53 + 1, amount="0.01")]
+    for day in (MONDAY, TUESDAY):
+        ingest_tables(lake, shop_source(spark, [user(1)], large), day)
+    floats = {name: F.col(name).cast("double") for name in ("order_id", "order_amount")}
+    lake.bronze("orders").write(MONDAY, orders_frame(spark, [order(1)]).withColumns(floats))
+    assert backfill(lake, test=False).built == [MONDAY, TUESDAY]
+    assert [row[:5] for row in rows_of(lake.silver("stg_orders").read(TUESDAY))] == large
+    assert rows_of(lake.gold("fct_daily_sales").read(TUESDAY), "total_orders") == [(2,)]
+
+
+def test_a_backfill_stores_test_results_even_for_dates_that_were_built_without(lake, doubled):
+    ingest_tables(lake, doubled, MONDAY)
+    backfill(lake, test=False)
+    assert set(rows_of(check_overview(lake), "state")) == {("not_built",)}
+    assert [row.check_name for row in backfill(lake).failed_checks] == ["unique"]
+    assert rows_of(check_overview(lake), "state", "failures") == [("failed", 1), *[("passed", 0)] * 7]
+
+
+def test_one_model_is_run_and_tested_without_touching_the_others(lake, sound, doubled):
+    with pytest.raises(MissingSnapshot):
+        run_model(lake, "dim_users", MONDAY)
+    run_day(lake, sound, MONDAY)
+    ingest_tables(lake, doubled, MONDAY)
+    before = files_in(lake.root)
+    assert run_model(lake, "stg_orders", MONDAY, ["test"]).failed_checks == []
+    assert files_in(lake.root) == before
+
+    report = run_model(lake, "stg_orders", MONDAY)
+    assert (report.written, [row.check_name for row in report.failed_checks]) == (["stg_orders"], ["unique"])
+    changed = [path for path, _ in files_in(lake.root).items() ^ before.items()]
+    assert all("stg_orders" in path.parts or "control" in path.parts for path in changed)
+
+
+def test_taking_over_sets_untypable_rows_aside_and_touches_no_adopted_file(lake, sound):
+    orders = sound.tables["orders"].withColumn("user_id", F.col("user_id") / 2)
+    orders.write.parquet(lake.bronze("orders").path(MONDAY))
+    for day in (MONDAY, TUESDAY):
+        sound.tables["users"].write.parquet(lake.bronze("users").path(day))
+    adopted = files_in(lake.root)
+
+    report = take_over(lake)
+    assert (report.built, report.waiting) == ([MONDAY], {TUESDAY: ["orders"]})
+    assert rows_of(screened_totals(lake, [MONDAY])) == [(MONDAY, 1, 2, 1, 5.0)]
+    assert rows_of(lake.quarantine("stg_orders").read(MONDAY), "user_id", "faults") == [(0.5, "user_id")]
+    built = files_in(lake.root)
+    assert adopted.items() <= built.items()
+    assert take_over(lake).up_to_date == [MONDAY] and files_in(lake.root) == built
+
+
 def test_bronze_that_pandas_wrote_can_be_adopted_and_built(lake):
     frames = {
         "users": {"user_id": [1], "full_name": ["Ann"], "email": ["A@shop.example"], "signup_date": ["2026-08-01"]},

@@ -1,8 +1,10 @@
 """Version history, the change feed and erasure."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orecart.errors import ConfigError
 from orecart.history.changes import change_feed
@@ -99,6 +101,18 @@ def test_the_version_history_follows_bronze(spark, lake):
     assert periods == [(1, MONDAY, THURSDAY), (2, THURSDAY, None)]
 
 
+def test_the_version_history_follows_a_snapshot_that_lands_again_or_late(spark, lake):
+    def versions_after_landing(*rows):
+        land_history(lake, {"users": users_frame(spark, rows)})
+        days = record_user_versions(lake)
+        return days, rows_of(VersionHistory(lake, USERS_TABLE).read(), "version_no", "full_name", "valid_to")
+
+    versions_after_landing(*loaded(MONDAY, user(1)), *loaded(THURSDAY, user(1, "Wrong"), user(2)))
+    assert versions_after_landing(*loaded(THURSDAY, user(1))) == ([THURSDAY], [(1, "Ann", None)])
+    late = versions_after_landing(*loaded(TUESDAY, user(1, "Anna")))
+    assert late == ([TUESDAY, THURSDAY], [(1, "Ann", TUESDAY), (2, "Anna", THURSDAY), (3, "Ann", None)])
+
+
 @pytest.fixture
 def lake_with_deleted_user(spark, lake):
     users = loaded(MONDAY, user(1)) + loaded(TUESDAY, user(1), user(2), user(None)) + loaded(WEDNESDAY, user(2))
@@ -127,6 +141,20 @@ def test_erasure_rewrites_only_affected_dates_and_a_backfill_follows_it(spark, l
     assert rows_of(lake.gold("fct_daily_sales").read(TUESDAY), "total_revenue") == [(20.0,)]
 
 
+def test_erasure_keeps_the_schema_and_all_other_values_of_each_date(spark, lake_with_deleted_user):
+    lake, amount = lake_with_deleted_user, "1234567890123456.78"
+    table, orders = lake.bronze("orders"), orders_frame(spark, [order(1, 1, amount=amount), order(2, 2, amount=amount)])
+    loose = {"order_amount": F.col("order_amount").cast("string"), "user_id": F.col("user_id") * -0.5 + 3}
+    table.write(TUESDAY, orders.withColumns(loose))
+    table.write(WEDNESDAY, orders.withColumn("channel", F.lit("web")))
+    before = {day: (table.file_schema(day), rows_of(table.read(day).drop("user_id"))) for day in table.dates()}
+
+    erase_deleted_accounts(lake, users_frame(spark, [user(1)]))
+    assert {day: (table.file_schema(day), rows_of(table.read(day).drop("user_id"))) for day in before} == before
+    assert rows_of(table.read(TUESDAY), "user_id") == [(None,), (2.5,)]
+    assert not list(Path(lake.control_path("bronze", "erasure")).rglob("*.parquet"))
+
+
 def test_a_dry_run_counts_and_changes_nothing(spark, lake_with_deleted_user):
     before = files_in(lake_with_deleted_user.root)
     exposures = erase_deleted_accounts(lake_with_deleted_user, users_frame(spark, [user(1)]), dry_run=True)

@@ -10,9 +10,12 @@ from orecart.errors import ChecksFailed
 from orecart.incremental import compaction
 from orecart.incremental.compaction import compact_loads, read_loads
 from orecart.incremental.extract import catch_up, land_increment, watermarks
+from orecart.incremental.live import LiveCustomers, LiveDailySales
 from orecart.incremental.merge import CurrentTable, Merge
-from orecart.incremental.refresh import LiveCustomers, LiveDailySales, refresh_from_bronze, sync_from_source
-from orecart.operators.latest import current_rows
+from orecart.incremental.refresh import refresh_from_bronze, sync_from_source
+from orecart.models.gold import customer_dimension, daily_sales_fact
+from orecart.models.silver import stage_orders, stage_users
+from orecart.operators.latest import current_rows, fold_loads
 from orecart.plans.backfill import backfill
 from orecart.plans.daily import run_day
 from orecart.plans.ingest import ingest_tables, land_history
@@ -181,6 +184,40 @@ def test_a_refresh_follows_moved_orders_and_late_users_and_survives_a_stop(spark
         assert refresh_from_bronze(lake, TUESDAY) == [TUESDAY]
 
 
+def assert_equal_to_a_rebuild(lake, users, orders):
+    for table, rows in zip(SHOP_TABLES, (users, orders)):
+        assert rows_of(CurrentTable(lake, table).source_rows()) == rows_of(rows)
+    fact, dimension = (rows_of(kind(lake).read().drop("refreshed_on")) for kind in (LiveDailySales, LiveCustomers))
+    assert fact == rows_of(daily_sales_fact(stage_orders(orders)))
+    assert dimension == rows_of(customer_dimension(stage_users(users), stage_orders(orders)))
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_load_that_lands_again_leaves_no_trace_of_its_old_rows(spark, refreshed_lake, monkeypatch, stops):
+    lake, faulty = refreshed_lake, [order(n, 1, amount="500.00", created="2026-06-01") for n in (None, 1, 2, 3, 9)]
+    ingest_tables(lake, shop_source(spark, [user(1, "Wrong"), user(9)], faulty), TUESDAY)
+    ingest_tables(lake, shop_source(spark, [], [order(3, 2, amount="7.00")]), WEDNESDAY)
+    assert refresh_from_bronze(lake, THURSDAY) == [TUESDAY, WEDNESDAY]
+
+    ingest_tables(lake, shop_source(spark, [], [order(2, 1, amount="5.00"), order(3, 4), order(8, 4)]), TUESDAY)
+    if stops:
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(LiveCustomers, "refresh", lambda *given: 1 / 0)
+            refresh_from_bronze(lake, THURSDAY)
+    assert refresh_from_bronze(lake, THURSDAY) == [TUESDAY]
+    folded = (fold_loads(read_loads(lake, table), table).drop("snapshot_date") for table in SHOP_TABLES)
+    assert_equal_to_a_rebuild(lake, *folded)
+
+
+def test_a_sync_corrects_every_column_and_a_second_one_changes_nothing(spark, refreshed_lake):
+    orders = [order(1, 2, created="2026-07-03 08:00"), order(4, 4, "cancelled"), order(5, 1), order(None, 2)]
+    source = shop_source(spark, [user(1), user(2), user(3)], orders)
+    for corrected in (7, 0):
+        changes = sync_from_source(refreshed_lake, source, TUESDAY).where("model = 'fct_daily_sales'")
+        assert sum(count for (count,) in rows_of(changes, "corrected_orders")) == corrected
+        assert_equal_to_a_rebuild(refreshed_lake, *source.tables.values())
+
+
 def test_a_sync_takes_deleted_rows_out_of_gold(spark, refreshed_lake):
     remaining = [order(n, n, amount=f"{n}.00", created=f"2026-07-0{n} 09:00") for n in (1, 2)]
     sync_from_source(refreshed_lake, shop_source(spark, [user(1), user(4)], remaining), TUESDAY)

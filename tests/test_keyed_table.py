@@ -1,13 +1,15 @@
 """Upserts into plain Parquet."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from orecart.errors import MissingSnapshot
 from orecart.session import small_frame
-from orecart.sources.keyed import REMOVED, KeyedTable
+from orecart.sources.keyed import FILE_BYTES, REMOVED, KeyedTable
+from orecart.sources.ranged import Near
 from tests.support import files_in, in_order, rows_of
 
 
@@ -27,7 +29,6 @@ def test_it_behaves_like_a_dictionary_across_folds(spark, table):
     for step in range(8):
         batch = {key: dice.choice([f"v{step}", f"v{step}", None]) for key in dice.sample([None, *range(6)], 4)}
         expected = {key: value for key, value in {**expected, **batch}.items() if value}
-        assert rows_of(table.preview(changes(spark, batch))) == in_order(expected.items())
         table.upsert(changes(spark, batch))
         assert rows_of(table.read()) == in_order(expected.items())
         picked = table.rows_for(changes(spark, dict.fromkeys([None, 1, 2, 99])))
@@ -48,6 +49,38 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, table):
     assert table.read().count() == 4998
 
 
+@pytest.fixture
+def large_table(spark, tmp_path):
+    """20,000 rows in some twenty files. Ids rise with time, a hundred to a day."""
+    session = spark.newSession()
+    session.conf.set(FILE_BYTES, "40000")
+    table = KeyedTable(session, str(tmp_path / "large"), ["id"], ordered_by=["id", "day"])
+    columns = "nullif(id, 0) AS id", "date_add(DATE '2026-01-01', int(id / 100)) AS day", "md5(string(id)) AS value"
+    table.upsert(session.range(20_000).repartition(3).selectExpr(*columns))
+    assert len(table.read().inputFiles()) >= 15 and table.superseded_folders() == []
+    return table
+
+
+def test_a_small_batch_opens_only_the_files_of_its_keys(large_table):
+    def looked_up(*keys):
+        found = large_table.rows_for(small_frame(large_table.spark, [(key,) for key in keys], "id bigint"))
+        return [key for (key,) in rows_of(found, "id")], len(found.inputFiles())
+
+    assert looked_up(7, 19_990, 19_991, 50_000) == ([7, 19_990, 19_991], 2)
+    assert looked_up(None) == ([None], 1)
+    assert looked_up(-5, 2**62) == looked_up() == ([], 0)
+    assert looked_up(*range(1, 20_000))[0] == list(range(1, 20_000))
+
+
+def test_files_are_skipped_by_date_without_missing_a_row_that_moved(large_table):
+    spark, day = large_table.spark, date(2026, 1, 2)
+    moved = [(15_000, day, "came"), (100, date(2030, 1, 1), "left")]
+    large_table.upsert(small_frame(spark, moved, "id bigint, day date, value string"))
+    near = large_table.read(near=Near(small_frame(spark, [(day,)], "wanted date"), "day"))
+    assert rows_of(near.where(F.col("day") == day), "id") == [(n,) for n in [*range(101, 200), 15_000]]
+    assert len([path for path in near.inputFiles() if "-ranged" in path]) == 1
+
+
 def test_an_update_leaves_existing_files_and_open_readers_alone(spark, table):
     table.upsert(changes(spark, {1: "old", 2: "old"}))
     before, reader = files_in(table.path), table.read()

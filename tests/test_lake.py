@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orecart.errors import ConfigError, MissingColumn, MissingSnapshot
+from orecart.errors import ConfigError, ConflictingTypes, MissingColumn, MissingSnapshot
 from orecart.plans.ingest import adopt_folders
 from orecart.schemas import ORDERS
+from orecart.sources.files import Files
 from orecart.sources.lake import RECEIPT_FILE, Lake
 from orecart.sources.scratch import materialize
 from tests.support import (
@@ -129,6 +130,26 @@ def test_a_column_that_one_date_lacks_is_null_or_an_error(spark, lake):
         table.read_dates(table.dates(), ORDERS.names)
 
 
+def test_dates_of_different_types_are_read_together_only_if_each_is_converted(spark, lake):
+    table, exact = lake.bronze("orders"), order(2**53 + 1, amount="1234567890123456.78")
+    floats = {name: F.col(name).cast("double") for name in ("order_id", "order_amount")}
+    table.write(MONDAY, orders_frame(spark, [order(1)]).withColumns(floats))
+    table.write(TUESDAY, orders_frame(spark, [exact]))
+    with pytest.raises(ConflictingTypes, match="order_amount, order_id"):
+        table.read_dates(table.dates())
+    assert rows_of(table.read_dates(table.dates(), types=ORDERS)) == [(*order(1), MONDAY), (*exact, TUESDAY)]
+
+
+def test_only_a_folder_that_this_run_made_can_be_removed(spark, tmp_path):
+    files, foreign, own = Files(spark, str(tmp_path)), tmp_path / "foreign", tmp_path / "own"
+    foreign.mkdir()
+    for folder in (foreign, own):
+        files.claim(str(folder))
+        files.write_json(f"{folder}/note", 1)
+    assert [files.remove_own(str(folder)) for folder in (foreign, own)] == [False, True]
+    assert list(tmp_path.iterdir()) == [foreign]
+
+
 def test_a_column_named_like_a_date_folder_survives(spark, lake):
     table = lake.bronze("budgets")
     for day in (MONDAY, TUESDAY):
@@ -145,6 +166,7 @@ def test_folders_of_another_tool_can_be_adopted(lake):
     assert table.dates() == []
     assert adopt_folders(table) == [MONDAY]
     assert adopt_folders(table) == []
+    assert table.require(MONDAY).rows == 1
     assert rows_of(table.read(MONDAY)) == [order(1)]
 
 

@@ -85,6 +85,12 @@ def test_staging_fails_on_a_time_that_is_no_time(spark):
         stage_users(users).collect()
 
 
+@pytest.mark.parametrize(("column", "value"), [("user_id", 1.5), ("user_id", 2.0**53), ("order_amount", float("inf"))])
+def test_staging_fails_on_a_float_that_is_no_id_or_amount(spark, column, value):
+    with pytest.raises(Exception, match=f"{column} does not fit"):
+        stage_orders(orders_frame(spark, ORDERS).withColumn(column, F.lit(value))).collect()
+
+
 def test_models_have_their_declared_schemas(spark):
     tables = {"users": users_frame(spark, USERS), "orders": orders_frame(spark, ORDERS)}
     for model in MODELS:

@@ -10,8 +10,10 @@ import pytest
 
 from orecart.errors import ChecksFailed
 from orecart.models.legacy import type_orders
-from orecart.plans.ingest import land_history
-from orecart.plans.layers import CHECK_RESULTS
+from orecart.plans.backfill import backfill
+from orecart.plans.daily import build_day
+from orecart.plans.ingest import ingest_tables, land_history
+from orecart.plans.layers import CHECK_RESULTS, run_layer
 from orecart.plans.screening import stage_legacy_orders, stage_legacy_users
 from orecart.quality.checks import AcceptedValues, NotNull, Relationship, Unique, run_checks
 from orecart.quality.gate import gate_report, publish_passing_dates
@@ -31,6 +33,7 @@ from tests.support import (
     order,
     orders_frame,
     rows_of,
+    shop_source,
     user,
     users_frame,
 )
@@ -82,6 +85,27 @@ def test_readers_keep_the_last_good_date(spark, lake):
     ]
 
 
+def test_a_date_that_lands_again_with_faults_is_refused_by_every_job_until_it_is_sound(spark, lake):
+    def land(*orders):
+        ingest_tables(lake, shop_source(spark, [user(1)], orders), MONDAY)
+
+    land(order(1))
+    publish_passing_dates(lake)
+    gold = files_in(lake.layer_root("gold"))
+    land(order(1), order(1))
+    assert backfill(lake).refused == [MONDAY]
+    assert rows_of(gate_report(lake)) == [(MONDAY, "order_id_unique", False, None)]
+    with pytest.raises(ChecksFailed, match="gate"):
+        run_layer(lake, "gold", MONDAY)
+    with pytest.raises(ChecksFailed, match="gate"):
+        build_day(lake, MONDAY, resume=True)
+    assert files_in(lake.layer_root("gold")) == gold
+
+    land(order(2))
+    assert backfill(lake).built == [MONDAY]
+    assert rows_of(gate_report(lake)) == [(MONDAY, "", True, MONDAY)]
+
+
 def test_silver_and_quarantine_together_are_the_input_and_a_rerun_replaces_both(spark, lake, awkward_export):
     shop = ShopExport(spark, awkward_export)
     for orders in (shop.orders, orders_frame(spark, [order(1, None, None, None, None)])):

@@ -1,5 +1,6 @@
 """The gold catalog and the analysts' session."""
 
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -7,7 +8,8 @@ import pytest
 from orecart.errors import QueryRefused
 from orecart.plans.backfill import backfill
 from orecart.plans.ingest import ingest_tables
-from orecart.serving.analyst import AnalystSession
+from orecart.quality.verdicts import Verdicts
+from orecart.serving.analyst import AnalystSession, discreet_errors
 from orecart.serving.catalog import GoldCatalog
 from orecart.serving.dashboards import DASHBOARDS
 from orecart.sources.lake import Lake
@@ -18,7 +20,7 @@ LATEST = "SELECT snapshot_date, total_revenue FROM fct_daily_sales"
 
 def build(lake, day, amount):
     ingest_tables(lake, shop_source(lake.spark, [user(1)], [order(1, amount=amount)]), day)
-    backfill(lake, day, day)
+    backfill(lake, day, day, test=False)
 
 
 def published(lake):
@@ -83,6 +85,8 @@ def test_dashboards_run(catalog, name):
         "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{root}/copy' USING csv SELECT * FROM one",
         "SELECT * FROM parquet.`{root}`",
         "SELECT input_file_name() FROM dim_users",
+        "SELECT user_id FROM dim_users_history WITH ('parquet.read.allocation.size' = 'x')",
+        "SELECT 1 WHERE EXISTS (SELECT 1 FROM IDENTIFIER('dim_users_history') WITH ('mergeSchema' = 'true'))",
         "SELECT _metadata.file_path FROM dim_users_history",
         "SELECT (SELECT max(_METADATA.file_path) FROM dim_users_history)",
         "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
@@ -96,6 +100,45 @@ def test_anything_but_reading_tables_is_turned_away(catalog, sql):
         AnalystSession(catalog).query(sql.format(root=catalog.lake.gold("dim_users").root))
 
 
+def test_tables_outside_gold_cannot_be_read(spark, catalog):
+    name, bronze = f"default.raw_{uuid4().hex}", catalog.lake.bronze("users").path(MONDAY)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{bronze}'")
+    for sql in (f"SELECT * FROM {name}", f"SELECT * FROM dim_users WHERE email IN (SELECT email FROM {name})"):
+        with pytest.raises(QueryRefused, match="only the gold tables"):
+            AnalystSession(catalog).query(sql)
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT user_id FROM dim_users WHERE full_name <> 'reflect('",
+        "SELECT DISTINCT rank() OVER (ORDER BY user_id) FROM dim_users UNION VALUES (1) LIMIT 5",
+        "SELECT sum(n) FROM dim_users LATERAL VIEW explode(array(1)) AS n GROUP BY ROLLUP (email) HAVING email IS NULL",
+        "SELECT Active FROM dim_users PIVOT (count(*) FOR customer_segment IN ('Active'))",
+    ],
+)
+def test_ordinary_sql_is_not_mistaken_for_snooping(catalog, sql):
+    assert rows_of(AnalystSession(catalog).query(sql)) == [(1,)]
+
+
+def test_the_error_about_an_unreadable_file_does_not_say_where_it_lies(lake):
+    build(lake, MONDAY, "1.00")
+    # A file that is corrupt on purpose.
+    Path(lake.gold("dim_users").path(MONDAY), "torn.parquet").write_text("no Parquet")
+    with pytest.raises(QueryRefused) as refusal, discreet_errors():
+        AnalystSession(published(lake)).query("SELECT * FROM dim_users").collect()
+    assert "withheld" in str(refusal.value) and lake.root not in str(refusal.value)
+
+
+def test_both_views_show_the_latest_date_that_is_whole_and_not_refused(lake):
+    build(lake, MONDAY, "1.00")
+    build(lake, TUESDAY, "2.00")
+    Verdicts(lake).record(TUESDAY, ["order_id_unique"])
+    lake.gold("dim_users").write(WEDNESDAY, lake.gold("dim_users").read(MONDAY))
+    sql = "SELECT snapshot_date FROM dim_users UNION ALL SELECT snapshot_date FROM fct_daily_sales"
+    assert rows_of(AnalystSession(published(lake)).query(sql)) == [(MONDAY,), (MONDAY,)]
+
+
 def test_a_mistyped_column_is_named(catalog):
     with pytest.raises(QueryRefused, match="`segment` cannot be resolved"):
         AnalystSession(catalog).query("SELECT segment FROM dim_users")

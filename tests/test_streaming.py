@@ -7,6 +7,8 @@ from uuid import uuid4
 
 import pytest
 
+from orecart.errors import ConfigError
+from orecart.plans.backfill import check_overview
 from orecart.plans.ingest import ingest_tables
 from orecart.streaming.arrivals import ArrivalWatcher
 from orecart.streaming.gold import (
@@ -128,6 +130,30 @@ def test_an_order_and_its_user_match_whichever_arrives_first(arrive, arrivals):
     assert rows_of(job.read(), "order_id", "delay_seconds") == [(1, 0.0), (2, 86399.999999)]
 
 
+def test_the_lanes_of_the_first_start_stay(lake, tmp_path):
+    inboxes = dict.fromkeys(["users", "orders"], str(tmp_path))
+    FirstDayOrders(lake, inboxes, lanes=32).writers()
+    assert FirstDayOrders(lake, inboxes).lanes == 32
+    with pytest.raises(ConfigError, match="lane"):
+        FirstDayOrders(lake, inboxes, lanes=64)
+
+
+def test_a_broken_date_is_reported_and_holds_up_no_later_one(spark, lake):
+    source, watcher = shop_source(spark, [user(1)], [order(1)]), ArrivalWatcher(lake)
+    ingest_tables(lake, source, MONDAY)
+    lake.bronze("orders").write(MONDAY, source.tables["orders"].drop("user_id"))
+    watcher.drain()
+    ingest_tables(lake, source, TUESDAY)
+    watcher.drain()
+    assert rows_of(watcher.read(), "snapshot_date", "state") == [(MONDAY, "failed"), (TUESDAY, "built")]
+    assert set(rows_of(check_overview(lake), "snapshot_date", "state")) == {(MONDAY, "not_built"), (TUESDAY, "passed")}
+    assert "missing column(s) user_id" in watcher.failures()[MONDAY]
+
+    ingest_tables(lake, source, MONDAY)
+    watcher.drain()
+    assert watcher.failures() == {} and set(rows_of(check_overview(lake), "state")) == {("passed",)}
+
+
 def test_the_watcher_waits_for_both_inputs_and_rebuilds_what_lands_again(spark, lake):
     def watch():
         watcher = ArrivalWatcher(lake)
