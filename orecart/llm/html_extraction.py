@@ -116,8 +116,8 @@ def _admitted(paths: list[Step], prose: np.ndarray) -> np.ndarray:
     in_content = _inherited(paths, [step.tag in ("article", "main") for step in paths])
 
     def is_boilerplate(path: int, step: Step) -> bool:
-        # A wrapper of the whole page may be a form, or be named for the sidebar beside the content.
-        if has_main[path] or has_headline[path] and 2 * prose_below[path] > prose_below[0]:
+        # A wrapper of the content may be a form, or be named for the sidebar beside it or the comments it allows.
+        if has_main[path] or has_headline[path] and (step.tag == "article" or 2 * prose_below[path] > prose_below[0]):
             return False
         if step.tag == "header" or "header" in step.names and step.names <= {"header", "site", "page", "main", "top"}:
             return not (in_content[path] and has_headline[path])

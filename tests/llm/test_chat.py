@@ -45,7 +45,8 @@ def test_order_and_roles_tell_conversations_apart(spark):
 
 def test_nulls_and_ties_have_a_fixed_place(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 0, None, "tie"), (None, 0, "user", "lost")]
-    assert rows_of(format_chats(small_frame(spark, rows, TURNS), PLAIN), "text") == [("[unknown]tie.[user].[user]last.",)]
+    formatted = format_chats(small_frame(spark, rows, TURNS), PLAIN)
+    assert rows_of(formatted, "text") == [("[unknown]tie.[user].[user]last.",)]
 
 
 def test_a_long_conversation_goes_on_in_further_rows_with_their_own_spans(strained_spark):

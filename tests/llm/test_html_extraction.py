@@ -30,7 +30,8 @@ LAYOUTS = {
     "nameless boxes": f'<div class="a">{LINKS}</div><div class="b">Buy now.</div><div class="c">{STORY}</div>'
     '<div class="d"><p>All rights reserved.</p></div>',
     "table": f'<table><tr><td id="l">{LINKS}<td id="r">{STORY}<tr><td>Imprint</table>',
-    "wrapped in a form": f'<form><div class="with-sidebar"><div>{STORY}</div><div class="sidebar">Hi.</div></div></form>',
+    "wrapped in a form": f'<form><div class="with-sidebar"><div>{STORY}</div><div class="sidebar">Hi.</div></form>',
+    "open for comments": f'<article class="has-comments">{STORY}</article><div>{CHATTER}</div>',
     "interrupted": f"<article>{STORY}</article>".replace(
         "<h2>", f'<div class="ad">Buy now, pay later.</div><form><label>Mail</label></form><div>{LINKS}</div><h2>'
     ),
@@ -68,7 +69,7 @@ def test_long_and_deep_pages_are_read_whole():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <a> </a> <div </div> <svg> <!-- <![ &# x ' = \0".split(" "))))
+@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <a> </a> <div </div> <svg> <!-- <![ &# x ' = \0".split())))
 def test_any_text_can_be_read(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

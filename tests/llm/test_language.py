@@ -49,7 +49,8 @@ def test_the_whole_text_counts_however_long(monkeypatch):
 
 
 def test_every_row_gets_a_prediction(spark, model):
-    texts = {None: "und", "": "und", "12 + 3 🙂": "und", speak("bb", "x").upper(): "bb", speak("cc", "x", 100_000): "cc"}
+    texts = {None: "und", "": "und", "12 + 3 🙂": "und"}
+    texts |= {speak("bb", "x").upper(): "bb", speak("cc", "x", 100_000): "cc"}
     docs = with_clashing_columns(documents(spark, [(None, text, "aa") for text in [*texts, *texts]]))
     predicted = identify_languages(docs, model).collect()
     assert len(predicted) == 2 * len(texts)
