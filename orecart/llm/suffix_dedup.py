@@ -90,7 +90,8 @@ def _matches(texts: DataFrame, windows: Windows, shard_bytes: int, batch_entries
         ends = starts + repeats["count"] + (windows.length - 1)
         return pa.record_batch({"doc_id": _ids(repeats), "start": starts, "end": ends, "recurs": repeats["recurs"]})
 
-    arrays = texts.mapInArrow(index_batches, ARRAYS)
+    # Sorted, so that a task that is run again forms the same batches as the attempt that some shards have read.
+    arrays = texts.sortWithinPartitions("doc_id").mapInArrow(index_batches, ARRAYS)
     return arrays.repartition("shard").sortWithinPartitions("shard", "batch").mapInArrow(scan_shards, MATCHES)
 
 
