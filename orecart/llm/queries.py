@@ -89,8 +89,12 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` with their places, and a checksum in place of their token ids."""
-    pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs`` in pieces that fit a training sequence."""
+    return cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
 
 
 def top_k_search(spark: SparkSession, sf_dir: str) -> DataFrame:
