@@ -10,6 +10,7 @@ repeated rows is said by its operator; an empty table passes through all of them
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,12 @@ from orecart.llm.exact_dedup import drop_exact_copies
 from orecart.llm.jaccard import drop_near_duplicates
 from orecart.llm.language import keep_identified
 from orecart.llm.mixing import mix_documents
+from orecart.llm.packing import assemble, pack
 from orecart.llm.runtime import settle
 from orecart.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 MIN_LANGUAGE_SCORE = 0.4
 
 
@@ -60,9 +64,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``. The result says where each piece of text goes."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like :func:`run`, but the last stage carries the token ids along and joins them into sequences."""
+    mixed = _apply(STAGES[:-1], spark, sf_dir)
+    return assemble(pack(queries.training_pieces(mixed), queries.SEQUENCE_TOKENS))
+
+
+def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
 
@@ -70,6 +84,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("output", help="a new folder for the sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    training_sequences(build_session(), arguments.tables).write.parquet(arguments.output)
