@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby
-from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -47,7 +46,7 @@ def remove_repeated_passages(
     treated as in :func:`one_row_per_id`, other columns are ignored, and an empty table gives an empty result.
 
     Args:
-        shard_bytes: The bytes of text for which one index family answers. It needs about 20 times as much memory.
+        shard_bytes: About how much text one index family answers for. It needs some 20 times as much memory.
         batch_entries: The suffixes that are sorted together. Neither of these two changes the result.
 
     Returns:
@@ -66,7 +65,8 @@ def _matches(texts: DataFrame, windows: Windows, shard_bytes: int, batch_entries
     """Stretches of documents that an earlier one has too. They overlap, and together cover all that is to go."""
     spark = texts.sparkSession
     total_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-    shards = max(shuffle_partitions(spark), ceil(total_bytes / shard_bytes))
+    tasks = shuffle_partitions(spark)
+    shards = tasks * max(1, round(total_bytes / shard_bytes / tasks))
     hot = spark.sparkContext.broadcast(_hot_keys(texts, windows, batch_entries))
 
     def index_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,8 @@ def _matches(texts: DataFrame, windows: Windows, shard_bytes: int, batch_entries
 
     # Sorted, so that a task that is run again forms the same batches as the attempt that some shards have read.
     arrays = texts.sortWithinPartitions("doc_id").mapInArrow(index_batches, ARRAYS)
-    return arrays.repartition("shard").sortWithinPartitions("shard", "batch").mapInArrow(scan_shards, MATCHES)
+    dealt = arrays.repartitionById(tasks, "shard")
+    return dealt.sortWithinPartitions("shard", "batch").mapInArrow(scan_shards, MATCHES)
 
 
 def _hot_keys(texts: DataFrame, windows: Windows, batch_entries: int) -> np.ndarray:
