@@ -69,7 +69,7 @@ def read_blocks(html: str) -> tuple[list[Step], list[Block]]:
     """The tag paths of a page, each after its parent, and its blocks in order. Any text is accepted."""
     reader = _BlockReader()
     # No character has so high a number, and Python refuses to read numbers with thousands of digits.
-    reader.feed(_OVERLONG_REFERENCE.sub(lambda found: "&#" + (found[1].lstrip("0")[:8] or "0"), html.lstrip("﻿")))
+    reader.feed(_OVERLONG_REFERENCE.sub(lambda found: "&#" + (found[1].lstrip("0")[:8] or "0"), html.lstrip("\ufeff")))
     reader.close()
     reader.end_block()
     return list(reader.paths), reader.blocks

@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "Two\tWORDS ",
     "1234 5678 !!!",
     "nul\x00byte and\x1fcontrol",
-    "naïve ÉCOLE Straße İstanbul ΟΔΟΣ J̌ é",
-    "漢字かな交じり文　Привет, МИР! 🙂👍🏽",
-    "no break em line\x85next",
+    "naïve ÉCOLE Straße İstanbul ΟΔΟΣ J\u030c e\u0301",
+    "漢字かな交じり文\u3000Привет, МИР! 🙂👍🏽",
+    "no\u00a0break\u2003em\u2028line\x85next",
     "it's  they'll\n\n'quoted' don''t",
     "a<|endoftext|>b \n\n<|endoftext|>  <|startoftext|> <|endof",
 ]

@@ -17,7 +17,7 @@ from orecart.llm.tokenizing import MISSING, PLAIN_LETTERS, CachingTokenizer, Key
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashing_columns
 from tests.support import rows_of
 
-FRAGMENTS = [*"aZs1.'<|> \n\t\0\x1cé×̸́\xa0\x85 　Σİ漢🙂", "'ll", "  ", "<|endoftext|>", "w" * 15]
+FRAGMENTS = [*"aZs1.'<|> \n\t\0\x1cé×\u0301\u0338\xa0\x85\u2003\u3000Σİ漢🙂", "'ll", "  ", "<|endoftext|>", "w" * 15]
 
 
 @cache
