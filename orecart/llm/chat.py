@@ -2,7 +2,7 @@
 
 A service that logs every request stores a conversation once per reply, each time with all turns so far. Each turn
 gets a rolling hash of the conversation up to it. A conversation whose last hash is also an inner hash of another one
-is such a snapshot, and an anti-join removes it. Until the survivors are rendered, only digests are shuffled.
+is such a snapshot, and an anti-join removes it. That works on digests; the texts are shuffled once, for rendering.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from orecart.llm.corpus import or_empty
 from orecart.llm.prefix_sums import prefix_sums
 from orecart.llm.runtime import settle
-from orecart.operators.skew import lookup
+from orecart.operators.skew import find_hot_keys
 
 UNKNOWN_ROLE = "unknown"
 TURN_KEY = ["conv_id", "place"]
+LANE_KEY = ["conv_id", "lane"]
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,21 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_ro
     """
     cleaned = _cleaned(turns)
     prefixes = _prefix_hashes(cleaned.select(*TURN_KEY).distinct())
-    kept = lookup(prefixes.drop("prefix"), _maximal(prefixes), ["conv_id"], "left_semi")
-    return _rendered(cleaned.dropDuplicates(TURN_KEY).join(kept, TURN_KEY), template, turns_per_row)
+    kept = settle(_maximal(prefixes))
+
+    # A conversation is one lane of the shuffle, unless it is so large that each of its parts needs a lane.
+    hot, first_lane = find_hot_keys(cleaned, ["conv_id"]), F.lit(0).alias("lane")
+    laned, lanes = (hot.others(rows).select("*", first_lane) for rows in (cleaned, kept.select("conv_id")))
+    if hot:
+        parts = hot.only(prefixes).select(*TURN_KEY, _part("position", turns_per_row).alias("lane"))
+        laned = laned.unionByName(hot.only(cleaned).distinct().join(parts, TURN_KEY))
+        every_part = F.explode(F.sequence(F.lit(0), _part("n_turns", turns_per_row)))
+        lanes = lanes.union(hot.only(kept).select("conv_id", every_part))
+    return _rendered(laned.join(lanes, LANE_KEY, "left_semi"), template, turns_per_row)
+
+
+def _part(position: str, turns_per_row: int) -> Column:
+    return F.floor((F.col(position) - 1) / turns_per_row).cast("int")
 
 
 def _cleaned(turns: DataFrame) -> DataFrame:
@@ -63,7 +77,7 @@ def _cleaned(turns: DataFrame) -> DataFrame:
         F.col("turn").isNull().alias("unnumbered"),
         F.zeroifnull("turn").alias("turn"),
         role.alias("role"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
+        F.unhex(F.md5(text)).alias("digest"),
     )
     return turns.where(F.col("conv_id").isNotNull()).select("conv_id", place.alias("place"), text.alias("text"))
 
@@ -80,30 +94,34 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """The ids of the conversations to keep."""
-    ends = prefixes.groupBy("conv_id").agg(F.max_by("prefix", "position").alias("prefix"))
-    distinct = ends.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("ending"))
+    """``conv_id`` and ``n_turns`` of the conversations to keep."""
+    ends = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", "prefix")).alias("end"))
+    equal = ends.groupBy("end.prefix", F.col("end.position").alias("n_turns"))
+    distinct = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("ending"))
     reached = prefixes.groupBy(F.col("prefix").alias("passed")).agg(F.count("*").alias("reaching"))
     # If more conversations reach a prefix than end there, one of them goes on.
     goes_on = (F.col("prefix") == F.col("passed")) & (F.col("reaching") > F.col("ending"))
-    return distinct.join(reached.where(F.col("reaching") > 1), goes_on, "left_anti").select("conv_id")
+    return distinct.join(reached.where(F.col("reaching") > 1), goes_on, "left_anti").select("conv_id", "n_turns")
 
 
 def _rendered(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
     header = F.concat(F.lit(template.before_role), "place.role", F.lit(template.after_role))
     body = F.concat("text", F.lit(template.after_text))
-    pieces = turns.select(
-        "conv_id",
-        F.floor((F.col("position") - 1) / turns_per_row).cast("int").alias("part"),
+    in_order = Window.partitionBy(*LANE_KEY).orderBy("place")
+    distinct = turns.withColumn("is_new", ~F.lag("place").over(in_order).eqNullSafe(F.col("place"))).where("is_new")
+    pieces = distinct.withColumn("position", F.row_number().over(in_order)).select(
+        *LANE_KEY,
+        (F.col("lane") + _part("position", turns_per_row)).alias("part"),
         "position",
         F.concat(header, body).alias("piece"),
         F.when(F.col("place.role") == template.learned_role, F.length(body)).alias("learned"),
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*LANE_KEY, "part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     placed = pieces.withColumn("end", F.sum(F.length("piece")).over(so_far))
     span = F.when(F.col("learned").isNotNull(), F.struct((F.col("end") - F.col("learned")).alias("start"), "end"))
-    return placed.groupBy("conv_id", "part").agg(
+    rendered = placed.groupBy(*LANE_KEY, "part").agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("learned_spans"),
     )
+    return rendered.drop("lane")

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from orecart.llm import queries
 from orecart.llm.chat import ChatTemplate, format_chats
 from orecart.llm.corpus import read_table
@@ -26,14 +28,20 @@ def brute_force(rows):
     return {n: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in logs[n]) for n in kept}
 
 
-def test_only_conversations_that_begin_no_other_are_rendered(strained_spark):
+@pytest.fixture(params=["spark", "strained_spark"])
+def session(request):
+    """One session in which no conversation is large enough to be split over tasks, and one in which some are."""
+    return request.getfixturevalue(request.param)
+
+
+def test_only_conversations_that_begin_no_other_are_rendered(session):
     draw = random.Random(0)
     rows = [
         (conv_id, 2 * turn + conv_id % 3, ("user", "assistant")[turn % 2], draw.choice(["yes", "no"]) if turn else "hi")
         for conv_id in range(150)
         for turn in range(draw.randint(1, 8))
     ]
-    formatted = format_chats(with_clashing_columns(small_frame(strained_spark, rows + rows[:40], TURNS)))
+    formatted = format_chats(with_clashing_columns(small_frame(session, rows + rows[:40], TURNS)))
     assert by_id(formatted, "text", key="conv_id") == brute_force(rows)
 
 
@@ -49,11 +57,11 @@ def test_nulls_and_ties_have_a_fixed_place(spark):
     assert rows_of(formatted, "text") == [("[unknown]tie.[user].[user]last.",)]
 
 
-def test_a_long_conversation_goes_on_in_further_rows_with_their_own_spans(strained_spark):
+def test_a_long_conversation_goes_on_in_further_rows_with_their_own_spans(session):
     texts = ["é🙂", "", *(prose(n, 3) for n in range(97)), prose(0, 100_000)]
     rows = [(1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
     snapshot = [(0, *row[1:]) for row in rows[:70]]
-    parts = sorted(format_chats(small_frame(strained_spark, rows + snapshot, TURNS), PLAIN, turns_per_row=30).collect())
+    parts = sorted(format_chats(small_frame(session, rows + snapshot, TURNS), PLAIN, turns_per_row=30).collect())
     assert [row[:3] for row in parts] == [(1, 0, 30), (1, 1, 30), (1, 2, 30), (1, 3, 10)]
     assert "".join(row.text for row in parts) == "".join(f"[{role}]{text}." for _, _, role, text in rows)
     assert [row.text[start:end] for row in parts for start, end in row.learned_spans] == [f"{t}." for t in texts[1::2]]
