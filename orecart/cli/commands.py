@@ -19,8 +19,8 @@ from orecart.incremental.refresh import refresh_from_bronze, sync_from_source
 from orecart.marts import build_marts, choose_marts
 from orecart.models.catalog import MODELS, straight_from_bronze, with_upstream
 from orecart.plans import layers, retention
-from orecart.plans.adoption import take_over
-from orecart.plans.backfill import BackfillReport, rebuild_stale
+from orecart.plans.adoption import screen_loose_loads, take_over
+from orecart.plans.backfill import BackfillReport, buildable_dates, rebuild_stale
 from orecart.plans.backfill import backfill as backfill_dates
 from orecart.plans.daily import run_day
 from orecart.plans.ingest import adopt_folders, ingest_tables
@@ -280,6 +280,8 @@ def erase(context: Context, dry_run: bool) -> None:
         print(f"rows that would be erased or anonymised: {affected}")
         return
     print(f"rows erased or anonymised: {affected}")
+    staged = {run_date for name in ("stg_users", "stg_orders") for run_date in context.lake.silver(name).folder_dates()}
+    screen_loose_loads(context.lake, sorted(staged.intersection(buildable_dates(context.lake))), context.tables)
     rebuild_stale(context.lake, context.tables)
     if context.config.object_store:
         print("the replaced files still hold these accounts; delete what 'leftovers' lists")

@@ -25,6 +25,12 @@ def take_over(
     cannot be typed go to its quarantine. No adopted file is touched, and a second run changes nothing.
     """
     for_each(lake.spark, lambda table: adopt_folders(lake.bronze(table.name), start, end), tables)
+    screen_loose_loads(lake, buildable_dates(lake, start, end), tables)
+    return backfill(lake, start, end, tables=tables)
+
+
+def screen_loose_loads(lake: Lake, days: Sequence[date], tables: Sequence[TableSpec] = SHOP_TABLES) -> None:
+    """Stage, with a quarantine, the loosely typed snapshots of ``days`` whose silver is missing or out of date."""
 
     def screen(load: tuple[str, date]) -> None:
         name, day = load
@@ -33,5 +39,4 @@ def take_over(
             screen_legacy_load(lake, name, day)
 
     staged_as_they_are = {table.name for table in tables if not (table.incremental or table.deduplicate)}
-    for_each(lake.spark, screen, product(staged_as_they_are & set(SOURCE_SCHEMAS), buildable_dates(lake, start, end)))
-    return backfill(lake, start, end, tables=tables)
+    for_each(lake.spark, screen, product(staged_as_they_are & set(SOURCE_SCHEMAS), days))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orecart.errors import BuildFailed
-from orecart.models.catalog import CHECKS, MODELS, Model, checks_of, models_of, straight_from_bronze
+from orecart.models.catalog import MODELS, Model, checks_of, models_of, straight_from_bronze
 from orecart.plans.layers import (
     CHECK_RESULTS,
     build_models,

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orecart.sources.files import Files
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder or, where none is set, a folder in the warehouse, which executors share as well."""
@@ -26,7 +30,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor, and tells Spark the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    return _stored_at(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for the length of a ``with`` block, so that a stream leaves no table per batch."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    files = Files(rows.sparkSession, path)
+    files.claim(path)
+    try:
+        yield _stored_at(path, rows)
+    finally:
+        files.remove_own(path)
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -35,7 +35,7 @@ from orecart.session import shuffle_partitions, stacked
 from orecart.sources.keyed import REMOVED, KeyedTable
 from orecart.sources.lake import GOLD, Lake
 from orecart.sources.ranged import Near
-from orecart.sources.scratch import materialize
+from orecart.sources.scratch import temporary
 from orecart.streaming.job import StreamJob, UpsertJob
 from orecart.tables import ORDERS_TABLE
 
@@ -62,6 +62,14 @@ class DailySales(UpsertJob):
     def _apply(self, seen: KeyedTable, orders: DataFrame, number: int) -> None:
         if seen.has_batch(number):
             return
+        with temporary(self._grown_words(seen, orders)) as grown:
+            # The fact first: until the words are committed too, a repeated batch finds the same new bits.
+            self.stored.upsert(self._changed_days(orders, grown), number)
+            seen.upsert(grown.drop("added"), number)
+
+    @staticmethod
+    def _grown_words(seen: KeyedTable, orders: DataFrame) -> DataFrame:
+        """The words in which ``orders`` set new bits, with all their ``bits`` and how many were ``added``."""
         words = stacked(
             id_words(orders.dropna(subset=column), ["order_date"], column).withColumn("counted", F.lit(name))
             for name, column in DISTINCT_COUNTS.items()
@@ -71,8 +79,9 @@ class DailySales(UpsertJob):
         both = stacked([words, known.withColumnRenamed("bits", "before")])
         paired = both.groupBy(*seen.keys).agg(*(F.bit_or(name).alias(name) for name in ("bits", "before")))
         added = F.bit_count(bits.bitwiseAND(F.bitwise_not(before))).alias("added")
-        grown = materialize(paired.select(*seen.keys, bits.bitwiseOR(before).alias("bits"), added).where("added > 0"))
+        return paired.select(*seen.keys, bits.bitwiseOR(before).alias("bits"), added).where("added > 0")
 
+    def _changed_days(self, orders: DataFrame, grown: DataFrame) -> DataFrame:
         counts = (F.when(F.col("counted") == name, F.col("added")).alias(name) for name in DISTINCT_COUNTS)
         parts = [
             grown.select("order_date", *counts),
@@ -82,9 +91,7 @@ class DailySales(UpsertJob):
         sums = (or_zero(F.sum(name)).alias(name) for name in (*DISTINCT_COUNTS, *ADDITIVE_MEASURES))
         days = stacked(parts).groupBy("order_date").agg(*sums, F.bool_or("has_news").alias("has_news"))
         exact = F.col("total_revenue").cast(MONEY_TOTAL).alias("exact_revenue")
-        # The fact first: until the words are committed too, a repeated batch finds the same new bits.
-        self.stored.upsert(days.where("has_news").select(*fact_columns(), exact, "priced_orders"), number)
-        seen.upsert(grown.drop("added"), number)
+        return days.where("has_news").select(*fact_columns(), exact, "priced_orders")
 
 
 class CustomerSegments(UpsertJob):
@@ -110,19 +117,21 @@ class CustomerSegments(UpsertJob):
         if orders.has_batch(number):
             return
         known = orders.rows_for(batch.select("order_id").distinct(), ORDER_LOADS)
-        pairs = materialize(superseding(known, newest_versions(batch, ORDERS_TABLE), ORDERS_TABLE))
-        added, withdrawn = (pairs.dropna(subset=side).select("order_id", f"{side}.*") for side in ("new", "old"))
-        effects = self._effects(added, 1).unionByName(self._effects(withdrawn, -1))
-
+        with temporary(superseding(known, newest_versions(batch, ORDERS_TABLE), ORDERS_TABLE)) as pairs:
+            added, withdrawn = (pairs.dropna(subset=side).select("order_id", f"{side}.*") for side in ("new", "old"))
+            effects = self._effects(added, 1).unionByName(self._effects(withdrawn, -1))
+            # Buyers first: until the orders are committed too, a repeated batch finds the same replacements.
+            self.stored.upsert(self._changed_buyers(effects), number)
+            orders.upsert(added, number)
+
+    def _changed_buyers(self, effects: DataFrame) -> DataFrame:
         standing = self.stored.rows_for(effects.select("user_id").distinct(), self.schema)
         buyers = standing.unionByName(effects).groupBy("user_id").agg(
             F.sum("total_orders").alias("total_orders"),
             F.sum("completed_orders").alias("completed_orders"),
             money_sum("lifetime_spend").alias("lifetime_spend"),
         )
-        # Buyers first: until the orders are committed too, a repeated batch finds the same replacements.
-        self.stored.upsert(buyers.withColumn(REMOVED, F.col("total_orders") == 0), number)
-        orders.upsert(added, number)
+        return buyers.withColumn(REMOVED, F.col("total_orders") == 0)
 
     @staticmethod
     def _effects(orders: DataFrame, sign: int) -> DataFrame:

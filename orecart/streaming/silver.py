@@ -10,7 +10,7 @@ from orecart.operators.compare import without_keys
 from orecart.operators.latest import keyless, newest_versions
 from orecart.schemas import ORDER_LOADS, ORDERS, SNAPSHOT_DATE, STG_ORDERS, STG_USERS, USER_LOADS, with_run_date
 from orecart.sources.lake import DATE_PARTS, SILVER, read_dated_folders, with_date_parts
-from orecart.sources.scratch import materialize
+from orecart.sources.scratch import temporary
 from orecart.streaming.job import StreamJob, UpsertJob
 from orecart.tables import USERS_TABLE
 
@@ -43,11 +43,11 @@ class NewOrderVersions(UpsertJob):
     schema = ORDERS
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"versions": self.upserting(self.arriving("orders", ORDERS), self._new_versions)}
+        return {"versions": self.arriving("orders", ORDERS).writeStream.foreachBatch(self._append)}
 
-    def _new_versions(self, batch: DataFrame) -> DataFrame:
-        versions = materialize(batch.distinct())
-        return without_keys(versions, self.stored.rows_for(versions, ORDERS), self.keys)
+    def _append(self, batch: DataFrame, number: int) -> None:
+        with temporary(batch.distinct()) as versions:
+            self.stored.upsert(without_keys(versions, self.stored.rows_for(versions, ORDERS), self.keys), number)
 
 
 class CurrentUsers(UpsertJob):
