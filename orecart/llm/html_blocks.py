@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -41,17 +40,18 @@ _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 class Step(NamedTuple):
     """The last element of a tag path, and the number of the path before it.
 
-    ``names`` are the words in its class, id and role. They tell apart paths with equal tags; digits are left out, so
-    numbered siblings share a path.
+    Boxes with equal tags are told apart by their class as ``style``, by the words in their class, id and role as
+    ``names`` and, without a class, by the tags of their ``children``. So like boxes share a path; a sidebar does not.
     """
 
     parent: int
     tag: str
-    names: frozenset[str]
+    style: str = ""
+    names: frozenset[str] = frozenset()
+    children: frozenset[str] = frozenset()
 
 
-@dataclass(frozen=True, slots=True)
-class Block:
+class Block(NamedTuple):
     """Text between two block boundaries, with single spaces, and how many of its characters are in links."""
 
     path: int
@@ -61,7 +61,7 @@ class Block:
 
 class _Open(NamedTuple):
     tag: str
-    path: int
+    element: int
     silent: bool
 
 
@@ -72,7 +72,15 @@ def read_blocks(html: str) -> tuple[list[Step], list[Block]]:
     reader.feed(_OVERLONG_REFERENCE.sub(lambda found: "&#" + (found[1].lstrip("0")[:8] or "0"), html.lstrip("\ufeff")))
     reader.close()
     reader.end_block()
-    return list(reader.paths), reader.blocks
+
+    children = defaultdict(set)
+    for element in reader.elements:
+        children[element.parent].add(element.tag)
+    paths, path_of = {reader.elements[0]: 0}, [0]
+    for number, (parent, tag, style, names, _) in enumerate(reader.elements[1:], 1):
+        step = Step(path_of[parent], tag, style, names, frozenset(() if style else children.get(number, ())))
+        path_of.append(paths.setdefault(step, len(paths)))
+    return list(paths), [Block(path_of[element], text, linked) for element, text, linked in reader.texts]
 
 
 @lru_cache(maxsize=4096)
@@ -81,10 +89,12 @@ def _words(names: str) -> frozenset[str]:
 
 
 class _BlockReader(HTMLParser):
+    """Collects the visible block elements, and each text with its element and its characters in links."""
+
     def __init__(self) -> None:
         super().__init__()
-        self.paths = {Step(0, "body", frozenset()): 0}
-        self.blocks: list[Block] = []
+        self.elements = [Step(0, "body")]
+        self.texts: list[tuple[int, str, int]] = []
         self._stack = [_Open("body", 0, False)]
         self._open = Counter()
         self._parts: list[str] = []
@@ -103,11 +113,12 @@ class _BlockReader(HTMLParser):
         attributes = dict(attrs)
         silent = outer.silent or tag in WITHOUT_PROSE or "hidden" in attributes
         silent = silent or _HIDING_STYLE.search(attributes.get("style") or "") is not None
-        path = outer.path
+        element = outer.element
         if tag in BLOCKS and not silent:
-            names = _words(" ".join([attributes.get(name) or "" for name in ("class", "id", "role")]) if attrs else "")
-            path = self.paths.setdefault(Step(path, tag, names), len(self.paths))
-        self._stack.append(_Open(tag, path, silent))
+            labels = [attributes.get(name) or "" for name in ("class", "id", "role")]
+            self.elements.append(Step(element, tag, labels[0], _words(" ".join(labels))))
+            element = len(self.elements) - 1
+        self._stack.append(_Open(tag, element, silent))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,7 +142,7 @@ class _BlockReader(HTMLParser):
         if self._parts:
             text = " ".join("".join(self._parts).split())
             if text:
-                self.blocks.append(Block(self._stack[-1].path, text, min(self._linked, len(text))))
+                self.texts.append((self._stack[-1].element, text, min(self._linked, len(text))))
             self._parts, self._linked = [], 0
 
     def _end_implicitly(self, tag: str) -> None:

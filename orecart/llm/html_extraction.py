@@ -7,7 +7,8 @@ Content and boilerplate tend to sit on different root-to-leaf paths of tags, and
    says that it is a menu, an advert, a comment or the like.
 2. The sums are smoothed over the tree of paths, so that a heading or a short list shares in the evidence of the
    paragraphs around it, and little of that evidence reaches other boxes of the layout.
-3. Length and punctuation, in total and per node, are fused into one score, which links lower.
+3. Length and punctuation, in total and per node, are fused into one score. Links lower it, and standing in the
+   same box as the headline raises it.
 4. The paths that reach a share of the page's best score are content.
 
 Pages are independent, so this is one pass without a shuffle.
@@ -30,8 +31,9 @@ from orecart.llm.runtime import ship_package
 THRESHOLD = 0.4
 # The share of evidence that crosses the border of a box. Headings often stand in a box beside their text.
 LEAK, HEADING_LEAK = 0.04, 0.6
+HEADLINE_BONUS = 4
 
-BOXES = frozenset("article aside center div footer form header main nav td".split())
+BOXES = frozenset("article aside center div footer form header main nav".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 # Words in class, id and role attributes that name the parts of a page around its content.
 BOILERPLATE_NAMES = frozenset(
@@ -84,21 +86,46 @@ def path_scores(paths: list[Step], blocks: list[Block]) -> np.ndarray:
     unlinked = 1 - sums[:, LINKED] / (sums[:, LENGTH] + 1)
     evidence = sums * unlinked[:, None]
     is_heading = np.array([step.tag in HEADINGS for step in paths])
-    smooth = np.where(is_heading[:, None], _smoothed(paths, evidence, HEADING_LEAK), _smoothed(paths, evidence, LEAK))
+    is_title = np.array([step.tag == "h1" for step in paths])
+    boxes, text = _boxes(paths), sums[:, LENGTH] * ~is_heading
+    stands_apart = is_title | is_heading & (np.take(_totals_below(paths, text.tolist()), boxes) == 0)
+    far, near = (_smoothed(paths, boxes, evidence, leak) for leak in (HEADING_LEAK, LEAK))
+    smooth = np.where(stands_apart[:, None], far, near)
 
     # Every node counts as ending in a mark, so that text without punctuation can still be the best of its page.
     length, marks = smooth[:, LENGTH], smooth[:, MARKS] + smooth[:, NODES]
     nodes = np.maximum(smooth[:, NODES], 1e-9)
     fused = (length * (length / nodes) * marks * (marks / nodes)) ** 0.25
-    # A headline is often a link to its own page.
-    is_headline = np.array([step.tag == "h1" for step in paths])
-    return fused * np.where(is_headline, 1, np.minimum(1, 2 * unlinked)) * (sums[:, NODES] > 0)
-
-
-def _smoothed(paths: list[Step], sums: np.ndarray, leak: float) -> np.ndarray:
-    """For each path the sums of all paths, times ``leak`` for every border between. An article has no inner borders."""
-    in_article = _inherited(paths, [step.tag == "article" for step in paths])
-    passing = [leak if step.tag in BOXES and not in_article[step.parent] else 1.0 for step in paths]
+    # A title is often a link to its own page.
+    scores = fused * np.where(is_title, 1, np.minimum(1, 2 * unlinked)) * (sums[:, NODES] > 0)
+    if (scores * is_title).any():
+        scores[_beside(paths, boxes, (scores * is_title).argmax(), text * unlinked >= 1)] *= HEADLINE_BONUS
+    return scores
+
+
+def _boxes(paths: list[Step]) -> np.ndarray:
+    """The box of the layout that each path lies in, or ends in. An article has no boxes inside it."""
+    boxes = [0]
+    for path, step in enumerate(paths[1:], 1):
+        # A plain cell or a nameless section is more likely part of a text.
+        is_box = step.tag in BOXES or step.tag == "td" and step.children or step.tag == "section" and step.names
+        boxes.append(path if is_box and paths[boxes[step.parent]].tag != "article" else boxes[step.parent])
+    return np.array(boxes)
+
+
+def _beside(paths: list[Step], boxes: np.ndarray, headline: int, has_prose: np.ndarray) -> np.ndarray:
+    """Whether each path is in the box of the ``headline`` or, if that has no prose, in the nearest around some."""
+    box, prose_below = boxes[headline], _totals_below(paths, has_prose.tolist())
+    if has_prose[boxes == box].any():
+        return boxes == box
+    while box and not prose_below[box]:
+        box = boxes[paths[box].parent]
+    return np.array(_inherited(paths, [path == box for path in range(len(paths))]))
+
+
+def _smoothed(paths: list[Step], boxes: np.ndarray, sums: np.ndarray, leak: float) -> np.ndarray:
+    """For each path the sums of all paths, times ``leak`` for every border of a box that lies between."""
+    passing = np.where(boxes == np.arange(len(paths)), leak, 1.0)
     below = sums.copy()
     for path in reversed(range(1, len(paths))):
         below[paths[path].parent] += passing[path] * below[path]

@@ -20,7 +20,8 @@ SECOND = "Repairs cost less than feared, the council said. Work on the pier, how
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><h2>Costs</h2><p>{SECOND}</p><ul><li>Pier<li>Wall</ul><p>More soon</p>"
 WANTED = f"{TITLE} {FIRST} Costs {SECOND} Pier Wall More soon"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}.</a></li>' for n in range(30)) + "</ul>"
-CHATTER = "<p>I was there, and I must say that it took far too long. Who pays for all this? We do, of course!</p>" * 9
+REMARK = "<p>I was there, and I must say that it took far too long. Who pays for all this? We do, of course!</p>"
+CHATTER = REMARK * 9
 
 LAYOUTS = {
     "semantic": f"<header><h1>The Daily</h1><p>All the news.</p></header><nav>{LINKS}</nav><main><article>{STORY}"
@@ -29,7 +30,14 @@ LAYOUTS = {
     f'<div class="post">{STORY}</div><div id="comments"><article>{CHATTER}</article></div>',
     "nameless boxes": f'<div class="a">{LINKS}</div><div class="b">Buy now.</div><div class="c">{STORY}</div>'
     '<div class="d"><p>All rights reserved.</p></div>',
-    "table": f'<table><tr><td id="l">{LINKS}<td id="r">{STORY}<tr><td>Imprint</table>',
+    "numbered boxes": f'<div class="c1"><p>We use cookies, as all do.</div><div class="c2">{STORY}</div>'
+    f'<section class="c3">{REMARK}</section>',
+    "bare boxes": f"<div><h1>The Daily</h1></div><div>{LINKS}</div><div>Buy now, pay later.</div><div>{STORY}</div>"
+    f"<div><h3>Readers</h3><div>{REMARK}</div></div><div>All rights reserved.</div>",
+    "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>Buy now, pay later.<tr><td>Imprint</table>",
+    "in two boxes": f'<div class="x">{STORY}</div>'.replace("<ul>", '</div><div>Buy now.</div><div class="x"><ul>'),
+    "remarks inside": f"<div>{STORY}<div><h3>Readers</h3><div>{REMARK}</div><div>{REMARK}</div></div></div>",
+    "table of data": f"<div>{STORY}</div>".replace("<ul><li>Pier<li>Wall</ul>", "<table><tr><td>Pier<td>Wall</table>"),
     "wrapped in a form": f'<form><div class="with-sidebar"><div>{STORY}</div><div class="sidebar">Hi.</div></form>',
     "open for comments": f'<article class="has-comments">{STORY}</article><div>{CHATTER}</div>',
     "interrupted": f"<article>{STORY}</article>".replace(

@@ -36,3 +36,10 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data_dir):
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_sequences_hold_the_tokens_of_what_was_mixed(spark, tmp_path):
+    rows = [(1, "a b", "xx"), (2, "a b", "xx"), (3, "c d", "xx"), (4, "42", "xx")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    [sequence] = corpus_pipeline.training_sequences(spark, str(tmp_path)).collect()
+    assert sequence.offsets == [0, 3, 6] and len(sequence.ids) == 4 * 9
