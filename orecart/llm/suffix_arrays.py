@@ -22,7 +22,7 @@ from orecart.llm.buffers import Chunk, first_bytes, octets, ranges, scramble
 POSITION_BITS = 16
 # How many equal entries of one document are kept. Further ones are found again in the document itself.
 KEPT_REPEATS = 32
-ENTRIES_PER_COMPARISON = 20_000
+ENTRIES_PER_COMPARISON = 4000
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,8 @@ long matches, and levels of equal size merge. The number of shards grows with th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -83,7 +84,7 @@ def _matches(texts: DataFrame, windows: Windows, shard_bytes: int, batch_entries
                 yield from _sharded(single, suffix_hashes(single, windows.length) % shards)
 
     def scan_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(match_rows, _regrouped(_repeats(rows, windows), ROWS_PER_OUTPUT))
+        return map(match_rows, _regrouped(_repeats(rows, windows), ROWS_PER_OUTPUT, joined))
 
     def match_rows(repeats: np.ndarray) -> pa.RecordBatch:
         starts = repeats["start"].astype(np.int32)
@@ -122,20 +123,20 @@ def _suffix_arrays(
             for chunk in text_chunks(batch["text"]):
                 yield from windows.anchored(chunk, docs[chunk.rows])
 
-    return (split_repeats(sort_entries([batch])) for batch in _regrouped(entries(), batch_entries))
+    return map(split_repeats, _regrouped(entries(), batch_entries, sort_entries))
 
 
-def _regrouped(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """The same entries in arrays of about ``size``."""
-    pending, count = [], 0
+def _regrouped(parts: Iterable[np.ndarray], size: int, combine: Callable[..., np.ndarray]) -> Iterator[np.ndarray]:
+    """The same entries combined into arrays of about ``size``. No part is held longer than that takes."""
+    pending, count = deque(), 0
     for part in parts:
         pending.append(part)
         count += len(part)
         if count >= size:
-            whole, pending, count = joined(pending), [], 0
-            yield whole
+            yield combine(pending.popleft() for _ in range(len(pending)))
+            count = 0
     if count:
-        yield joined(pending)
+        yield combine(pending)
 
 
 def _ids(entries: np.ndarray) -> np.ndarray:
