@@ -17,10 +17,9 @@ from orecart.schemas import SOURCE_SCHEMAS
 from orecart.session import for_each, stacked
 from orecart.sources.exports import Source
 from orecart.sources.lake import GOLD, Lake
-from orecart.sources.notes import DatedNotes
 from orecart.tables import SHOP_TABLES, TableSpec
 
-# Stands in a progress note, in place of a write id, for a load that may have been applied in part.
+# Stands in the progress note, in place of a write id, for a load that may have been applied in part.
 BEGUN = "begun"
 
 
@@ -59,24 +58,25 @@ def refresh_from_bronze(lake: Lake, run_date: date, models: Sequence[LiveModel]
     Nothing remains of a load that has been replaced: the tables equal a rebuild from bronze as it is now.
     """
     models = models or [kind(lake) for kind in LIVE_MODELS]
-    progress = DatedNotes(lake, GOLD, "progress/refresh")
-    noted, due, merges = progress.all(), {}, []
+    files, progress = lake.files(GOLD), lake.control_path(GOLD, "progress/refresh.json")
+    noted = files.read_json(progress) or {}
+    # A note that was cut short might have named any load.
+    unnoted = BEGUN if files.exists(progress) and not noted else None
+    due, days, merges = {}, set(), []
     for table in SHOP_TABLES:
         writes = {day: receipt.write_id for day, receipt in lake.bronze(table.name).receipts().items()}
-        applied = {day: noted[day][table.name] for day in writes if table.name in noted.get(day, {})}
-        days = [day for day in writes if day <= run_date and applied.get(day) != writes[day]]
-        if days:
-            merges.append(CurrentTable(lake, table).merge_of_bronze(days, list(applied)))
-        for day in days:
-            due.setdefault(day, {})[table.name] = writes[day]
-
-    for day, writes in due.items():
-        progress.set(day, noted.get(day, {}) | dict.fromkeys(writes, BEGUN))
+        applied = {day: noted.get(f"{table.name} {day}", unnoted) for day in writes}
+        changed = [day for day in writes if day <= run_date and applied[day] != writes[day]]
+        if changed:
+            merges.append(CurrentTable(lake, table).merge_of_bronze(changed, [day for day in writes if applied[day]]))
+        due |= {f"{table.name} {day}": writes[day] for day in changed}
+        days.update(changed)
+
     if merges:
+        files.write_json(progress, noted | dict.fromkeys(due, BEGUN))
         apply_merges(merges, models)
-    for day, writes in due.items():
-        progress.set(day, noted.get(day, {}) | writes)
-    return sorted(due)
+        files.write_json(progress, noted | due)
+    return sorted(days)
 
 
 def sync_from_source(
