@@ -3,6 +3,7 @@
 The first tier is a compact hash table with the number of tokens in the most frequent pre-tokens; it is broadcast and
 fits a processor's cache. Pre-tokens that it lacks are encoded once per worker and then answered from that worker's
 own cache. Both tiers hold the tokenizer's own answers, so what is in them changes the speed and never a count.
+The texts are read twice: once to find the frequent pre-tokens, and once to count.
 """
 
 from __future__ import annotations
@@ -16,13 +17,10 @@ from pyspark.sql import functions as F
 
 from orecart.llm.buffers import Chunk, offsets_of, text_chunks
 from orecart.llm.corpus import decodable, or_empty
+from orecart.llm.frequent import frequent_pre_tokens
 from orecart.llm.runtime import ship_package
 from orecart.llm.tokenizing import MISSING, CachingTokenizer, KeyTable
 
-# Frequent pre-tokens are recognised in this many excerpts of this many characters, which is at most 32 MB.
-EXCERPTS = 4096
-EXCERPT_LENGTH = 2048
-
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = 1 << 15) -> DataFrame:
     """For every row: ``doc_id``, and the ``n_bytes`` (UTF-8) and ``n_tokens`` of its whole text.
@@ -37,30 +35,24 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = 1 << 15)
     """
     spark = docs.sparkSession
     ship_package(spark)
-    tiers = spark.sparkContext.broadcast(
-        (frequent_lengths(docs, tokenizer_file, frequent), CachingTokenizer(tokenizer_file))
-    )
+    tokenizer = spark.sparkContext.broadcast(CachingTokenizer(tokenizer_file))
+    table = spark.sparkContext.broadcast(length_table(frequent_pre_tokens(docs, tokenizer, frequent), tokenizer_file))
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(np.concatenate([_count(chunk, *tiers.value) for chunk in text_chunks(texts)]))
+            counts = [_count(chunk, table.value, tokenizer.value) for chunk in text_chunks(texts)]
+            yield pa.array(np.concatenate(counts))
 
     n_bytes = F.octet_length(or_empty("text")).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), n_tokens(decodable("text")).alias("n_tokens"))
 
 
-def frequent_lengths(docs: DataFrame, tokenizer_file: str, capacity: int) -> KeyTable:
-    """The first tier: the number of tokens in up to ``capacity`` pre-tokens that are frequent in ``docs``."""
-    excerpts = docs.select(F.substring(decodable("text"), 1, EXCERPT_LENGTH)).take(EXCERPTS)
-    [chunk] = text_chunks(pa.array(["\n".join(row[0] for row in excerpts)]))
-    tokenizer = CachingTokenizer(tokenizer_file, capacity)
-    pre_tokens = tokenizer.split(chunk)
-    numbers = pre_tokens.texts.dictionary_encode().indices.to_numpy()
-    _, examples, counts = np.unique(numbers, return_index=True, return_counts=True)
-    commonest = examples[np.argsort(-counts, kind="stable")[:capacity]]
-    table = KeyTable(capacity, np.uint8)
-    table.put(pre_tokens.keys[commonest], tokenizer.lengths(pre_tokens, commonest))
+def length_table(pre_tokens: list[str], tokenizer_file: str) -> KeyTable:
+    """The first tier: the number of tokens in each of these distinct ``pre_tokens``."""
+    tokenizer, table = CachingTokenizer(tokenizer_file, len(pre_tokens)), KeyTable(len(pre_tokens), np.uint8)
+    for some in map(tokenizer.split, text_chunks(pa.array(pre_tokens, pa.string()))):
+        table.put(some.keys, tokenizer.lengths(some, np.arange(len(some.keys))))
     return table
 
 

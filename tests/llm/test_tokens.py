@@ -12,7 +12,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from orecart.llm import queries
 from orecart.llm.buffers import text_chunks
 from orecart.llm.corpus import read_table
-from orecart.llm.token_counts import count_tokens, frequent_lengths
+from orecart.llm.frequent import frequent_pre_tokens
+from orecart.llm.token_counts import count_tokens, length_table
 from orecart.llm.tokenizing import MISSING, PLAIN_LETTERS, CachingTokenizer, KeyTable, tokenizer_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashing_columns
 from tests.support import rows_of
@@ -64,7 +65,8 @@ def test_the_first_tier_holds_the_most_frequent_pre_tokens(spark):
     docs = documents(spark, [(1, "rare" + " the" * 9 + " zqzq" * 8 + " few" * 2)])
     caching, plain = both(queries.COUNTING_TOKENIZER)
     keys = caching.split(*text_chunks(pa.array([" the zqzq few"]))).keys
-    table = frequent_lengths(docs, tokenizer_path(queries.COUNTING_TOKENIZER), capacity=2)
+    path = tokenizer_path(queries.COUNTING_TOKENIZER)
+    table = length_table(frequent_pre_tokens(docs, spark.sparkContext.broadcast(CachingTokenizer(path)), 2), path)
     assert table.get(keys).tolist() == [1, len(plain.encode(" zqzq")), MISSING]
 
 
