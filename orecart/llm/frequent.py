@@ -41,7 +41,7 @@ def frequent_pre_tokens(docs: DataFrame, tokenizer: Broadcast[CachingTokenizer],
         for batch in batches:
             for texts, keys, _ in map(tokenizer.value.split, text_chunks(batch["text"])):
                 distinct, counts = texts.filter(keys[:, 1] != 0).value_counts().flatten()
-                yield Tally(distinct, counts.to_numpy())
+                yield Tally(distinct.cast(pa.string()), counts.to_numpy())
 
     texts = docs.select(decodable("text").alias("text"))
     tallies = settle(texts.mapInArrow(lambda batches: _as_one_row(in_texts(batches), capacity), TALLIES))
@@ -71,4 +71,4 @@ def _commonest(tallies: list[Tally], capacity: int) -> Tally:
     distinct = pa.concat_arrays([tally.pre_tokens for tally in tallies]).dictionary_encode()
     counts = np.bincount(distinct.indices.to_numpy(), np.concatenate([tally.counts for tally in tallies]))
     best = np.argsort(-counts, kind="stable")[:capacity]
-    return Tally(distinct.dictionary.take(best).cast(pa.string()), counts[best].astype(np.int64))
+    return Tally(distinct.dictionary.take(best), counts[best].astype(np.int64))

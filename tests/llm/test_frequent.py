@@ -30,3 +30,9 @@ def test_a_tally_keeps_its_counts_when_it_is_trimmed(monkeypatch):
     monkeypatch.setattr(frequent, "ENTRIES_PER_SUM", 4)
     [row] = frequent._as_one_row((Tally(pa.array([str(n), "all"]), np.array([1, 2])) for n in range(9)), 1)
     assert row.to_pylist() == [{"pre_tokens": ["all"], "counts": [18]}]
+
+
+def test_a_task_may_see_more_words_than_it_adds_up_at_once(spark, tokenizer):
+    numbers = " ".join(map(str, range(frequent.ENTRIES_PER_SUM)))
+    docs = documents(spark, [(1, numbers + " both" * 3), (2, " both" * 3 + " last" * 4)]).coalesce(1)
+    assert frequent_pre_tokens(docs, tokenizer, 2) == [" both", " last"]
