@@ -1,4 +1,4 @@
-"""Every query that has a statement in SQL gives the same table as DuckDB does for that statement."""
+"""Every shop query that has a statement in SQL gives the same table as DuckDB does for that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,7 +9,9 @@ import orecart
 from orecart.reports import ready_made_queries
 from tests.support import EXPORT_KINDS, assert_same_table, run_sql
 
-STATEMENTS = {path.stem: path for path in sorted(Path(orecart.__file__).parent.glob("*/sql/*.sql"))}
+SQL_FILES = sorted(Path(orecart.__file__).parent.glob("*/sql/*.sql"))
+# The corpus queries read other tables, and are compared with their statements by the tests of their own package.
+STATEMENTS = {path.stem: path for path in SQL_FILES if path.parents[1].name != "llm"}
 
 
 @pytest.fixture(scope="module")
