@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -60,17 +61,24 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """An open element. ``block_depth`` is the place in the stack of the innermost block that it is, or lies in."""
+
     tag: str
     element: int
     silent: bool
+    block_depth: int
 
 
 def read_blocks(html: str) -> tuple[list[Step], list[Block]]:
-    """The tag paths of a page, each after its parent, and its blocks in order. Any text is accepted."""
+    """The tag paths of a page, each after its parent, and its blocks in order.
+
+    Any text is accepted, in time linear in its length. A tag or comment that never ends is dropped, as browsers do.
+    """
     reader = _BlockReader()
     # No character has so high a number, and Python refuses to read numbers with thousands of digits.
     reader.feed(_OVERLONG_REFERENCE.sub(lambda found: "&#" + (found[1].lstrip("0")[:8] or "0"), html.lstrip("\ufeff")))
-    reader.close()
+    # This releases the last text. Closing the parser would read an unfinished tag again from each "<" in it.
+    reader.feed("\n")
     reader.end_block()
 
     children = defaultdict(set)
@@ -95,8 +103,8 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.elements = [Step(0, "body")]
         self.texts: list[tuple[int, str, int]] = []
-        self._stack = [_Open("body", 0, False)]
-        self._open = Counter()
+        self._stack = [_Open("body", 0, False, 0)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked = 0
 
@@ -118,23 +126,30 @@ class _BlockReader(HTMLParser):
             labels = [attributes.get(name) or "" for name in ("class", "id", "role")]
             self.elements.append(Step(element, tag, labels[0], _words(" ".join(labels))))
             element = len(self.elements) - 1
-        self._stack.append(_Open(tag, element, silent))
-        self._open[tag] += 1
+        depth = len(self._stack)
+        self._stack.append(_Open(tag, element, silent, depth if tag in BLOCKS else outer.block_depth))
+        self._depths[tag].append(depth)
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open[tag]:
+        if not self._depths[tag]:
             self.handle_data(" " if tag in ("br", "p") else "")
-        elif tag in BLOCKS or tag in WITHOUT_PROSE:
-            self._end_nearest({tag}, ())
-        else:
-            self._end_nearest({tag}, BLOCKS)
+            return
+        depth = self._depths[tag][-1]
+        # An inline element does not end while a block inside it is open.
+        if tag in WITHOUT_PROSE or self._stack[depth].block_depth in (depth, self._stack[-1].block_depth):
+            self._end_from(depth)
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].silent:
             self._parts.append(data)
-            if self._open["a"]:
+            if self._depths["a"]:
                 self._linked += len(data.strip())
 
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        # A quote that is never closed spoils only its own tag.
+        return end if end >= 0 else self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
 
@@ -146,18 +161,23 @@ class _BlockReader(HTMLParser):
             self._parts, self._linked = [], 0
 
     def _end_implicitly(self, tag: str) -> None:
-        if tag in BLOCKS and self._open["p"]:
+        if tag in BLOCKS and self._depths["p"]:
             self._end_nearest({"p"}, WITHOUT_PROSE)
-        if tag in ENDS_OPEN and any(self._open[ended] for ended in ENDS_OPEN[tag][0]):
+        if tag in ENDS_OPEN:
             self._end_nearest(*ENDS_OPEN[tag])
 
-    def _end_nearest(self, tags: set[str], shields: frozenset[str] | set[str] | tuple) -> None:
-        """End the innermost open element among ``tags`` and all inside it, unless one of ``shields`` comes first."""
-        depth = len(self._stack) - 1
-        while depth and self._stack[depth].tag not in tags and self._stack[depth].tag not in shields:
-            depth -= 1
-        if self._stack[depth].tag in tags:
-            while len(self._stack) > depth:
-                if self._stack[-1].tag in BLOCKS and not self._stack[-1].silent:
-                    self.end_block()
-                self._open[self._stack.pop().tag] -= 1
+    def _end_nearest(self, tags: Iterable[str], shields: Iterable[str]) -> None:
+        """End the innermost open element among ``tags``, unless one of ``shields`` is open inside it."""
+        depth = self._innermost(tags)
+        if depth and depth > self._innermost(shields):
+            self._end_from(depth)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
+
+    def _end_from(self, depth: int) -> None:
+        """End the open element at ``depth`` and all inside it."""
+        for place in reversed(range(depth, len(self._stack))):
+            if self._stack[place].block_depth == place and not self._stack[place].silent:
+                self.end_block()
+            self._depths[self._stack.pop().tag].pop()

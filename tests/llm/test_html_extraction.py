@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -76,6 +77,22 @@ def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 5000 + FIRST) == FIRST
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [("<a ",), ("</a ",), ("<!-- >",), ("<?",), ("<b><div>", "<i>", "</b>"), ("<svg>", "<div>")],
+    ids="".join,
+)
+def test_broken_markup_does_not_hold_up_a_task(parts):
+    start = time.process_time()
+    assert main_text(f"<p>{FIRST}" + "".join(part * 20_000 for part in parts)) == FIRST
+    assert time.process_time() - start < 10
+
+
+def test_unfinished_markup_never_becomes_text():
+    assert main_text('<p>before <a href="/open>after</a> R&D') == "before after R&D"
+    assert main_text('<p>cut off <img src="/pic') == "cut off"
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <a> </a> <div </div> <svg> <!-- <![ &# x ' = \0".split())))
 def test_any_text_can_be_read(parts):
