@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from orecart.llm.html_names import COMMENTS_HEADING, is_insert, names_of
+
 # Kinds of elements, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
@@ -22,6 +23,8 @@ WITHOUT_PROSE = frozenset(
 )
 # Every page has these once, whether or not it says so.
 IMPLIED = frozenset("body head html".split())
+# Roles that make any element the one of that name.
+ROLES = frozenset("article form main search".split())
 # For elements whose end tag may be missing: the open elements that they end, and those that shield outer ones.
 ENDS_OPEN = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -33,7 +36,6 @@ ENDS_OPEN = {
     "a": ({"a"}, set()),
 }
 
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
@@ -41,8 +43,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 class Step(NamedTuple):
     """The last element of a tag path, and the number of the path before it.
 
-    Boxes with equal tags are told apart by their class as ``style``, by the words in their class, id and role as
-    ``names`` and, without a class, by the tags of their ``children``. So like boxes share a path; a sidebar does not.
+    Boxes with equal tags are told apart by their class as ``style``, by their ``names`` and, without a class, by the
+    tags of their ``children``. So like boxes share a path; a sidebar does not.
     """
 
     parent: int
@@ -91,11 +93,6 @@ def read_blocks(html: str) -> tuple[list[Step], list[Block]]:
     return list(paths), [Block(path_of[element], text, linked) for element, text, linked in reader.texts]
 
 
-@lru_cache(maxsize=4096)
-def _words(names: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in _NAME_WORD.findall(names))
-
-
 class _BlockReader(HTMLParser):
     """Collects the visible block elements, and each text with its element and its characters in links."""
 
@@ -112,22 +109,23 @@ class _BlockReader(HTMLParser):
         if tag in IMPLIED:
             return
         self._end_implicitly(tag)
-        outer = self._stack[-1]
-        if tag in BLOCKS and not outer.silent:
+        outer, attributes = self._stack[-1], dict(attrs)
+        names = names_of(tag, attributes)
+        is_block = tag in BLOCKS or tag not in VOID and is_insert(tag, names)
+        if is_block and not outer.silent:
             self.end_block()
         if tag in VOID:
             self.handle_data(" " if tag == "br" else "")
             return
-        attributes = dict(attrs)
         silent = outer.silent or tag in WITHOUT_PROSE or "hidden" in attributes
         silent = silent or _HIDING_STYLE.search(attributes.get("style") or "") is not None
         element = outer.element
-        if tag in BLOCKS and not silent:
-            labels = [attributes.get(name) or "" for name in ("class", "id", "role")]
-            self.elements.append(Step(element, tag, labels[0], _words(" ".join(labels))))
+        if is_block and not silent:
+            kind = attributes["role"] if attributes.get("role") in ROLES else tag
+            self.elements.append(Step(element, kind, attributes.get("class") or "", names))
             element = len(self.elements) - 1
         depth = len(self._stack)
-        self._stack.append(_Open(tag, element, silent, depth if tag in BLOCKS else outer.block_depth))
+        self._stack.append(_Open(tag, element, silent, depth if is_block else outer.block_depth))
         self._depths[tag].append(depth)
 
     def handle_endtag(self, tag: str) -> None:
@@ -158,8 +156,15 @@ class _BlockReader(HTMLParser):
             text = " ".join("".join(self._parts).split())
             if text:
                 self.texts.append((self._stack[-1].element, text, min(self._linked, len(text))))
+                self._name_by_heading(self._stack[-1].element, text)
             self._parts, self._linked = [], 0
 
+    def _name_by_heading(self, element: int, text: str) -> None:
+        """A box that opens with a heading like "3 comments" is named by it."""
+        box, tag = self.elements[element][:2]
+        if tag in HEADINGS and tag != "h1" and 0 < box == element - 1 and COMMENTS_HEADING.fullmatch(text):
+            self.elements[box] = self.elements[box]._replace(names=self.elements[box].names | {"comments"})
+
     def _end_implicitly(self, tag: str) -> None:
         if tag in BLOCKS and self._depths["p"]:
             self._end_nearest({"p"}, WITHOUT_PROSE)

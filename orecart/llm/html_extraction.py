@@ -9,7 +9,7 @@ Content and boilerplate tend to sit on different root-to-leaf paths of tags, and
    paragraphs around it, and little of that evidence reaches other boxes of the layout.
 3. Length and punctuation, in total and per node, are fused into one score. Links lower it, and standing in the
    same box as the headline raises it.
-4. The paths that reach a share of the page's best score are content.
+4. The paths that reach a share of the best score of the page's running text are content.
 
 Pages are independent, so this is one pass without a shuffle.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from orecart.llm.corpus import decodable
 from orecart.llm.html_blocks import HEADINGS, Block, Step, read_blocks
+from orecart.llm.html_names import BOILERPLATE_NAMES, SITE_HEADER_NAMES, TEXT_HEADER_NAMES
 from orecart.llm.runtime import ship_package
 
 THRESHOLD = 0.4
@@ -35,14 +36,6 @@ HEADLINE_BONUS = 4
 
 BOXES = frozenset("article aside center div footer form header main nav".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-# Words in class, id and role attributes that name the parts of a page around its content.
-BOILERPLATE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus footer gdpr login
-    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
-)
 PUNCTUATION = re.compile("[.,;:!?。、，；：！？،؛؟।]")
 
 LENGTH, MARKS, NODES, LINKED = range(4)
@@ -72,7 +65,9 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     paths, blocks = read_blocks(html)
     scores = path_scores(paths, blocks)
-    is_content = (scores > 0) & (scores >= threshold * scores.max())
+    # A heading borrows evidence from all boxes around it, and could so set a bar that no text reaches.
+    best = scores[[step.tag not in HEADINGS for step in paths]].max() or scores.max()
+    is_content = (scores > 0) & (scores >= threshold * best)
     return " ".join(block.text for block in blocks if is_content[block.path])
 
 
@@ -81,12 +76,12 @@ def path_scores(paths: list[Step], blocks: list[Block]) -> np.ndarray:
     sums = np.zeros((len(paths), 4))
     features = [(len(block.text), len(PUNCTUATION.findall(block.text)), 1, block.linked) for block in blocks]
     np.add.at(sums, np.array([block.path for block in blocks], int), np.reshape(features, (-1, 4)))
-    sums[~_admitted(paths, sums[:, LENGTH] - sums[:, LINKED])] = 0
+    is_title, admitted = _titles_and_admitted(paths, sums)
+    sums[~admitted] = 0
 
     unlinked = 1 - sums[:, LINKED] / (sums[:, LENGTH] + 1)
     evidence = sums * unlinked[:, None]
     is_heading = np.array([step.tag in HEADINGS for step in paths])
-    is_title = np.array([step.tag == "h1" for step in paths])
     boxes, text = _boxes(paths), sums[:, LENGTH] * ~is_heading
     stands_apart = is_title | is_heading & (np.take(_totals_below(paths, text.tolist()), boxes) == 0)
     far, near = (_smoothed(paths, boxes, evidence, leak) for leak in (HEADING_LEAK, LEAK))
@@ -104,12 +99,13 @@ def path_scores(paths: list[Step], blocks: list[Block]) -> np.ndarray:
 
 
 def _boxes(paths: list[Step]) -> np.ndarray:
-    """The box of the layout that each path lies in, or ends in. An article has no boxes inside it."""
+    """The box of the layout that each path lies in, or ends in. The only boxes in an article are other articles."""
     boxes = [0]
     for path, step in enumerate(paths[1:], 1):
         # A plain cell or a nameless section is more likely part of a text.
         is_box = step.tag in BOXES or step.tag == "td" and step.children or step.tag == "section" and step.names
-        boxes.append(path if is_box and paths[boxes[step.parent]].tag != "article" else boxes[step.parent])
+        is_apart = step.tag == "article" or is_box and paths[boxes[step.parent]].tag != "article"
+        boxes.append(path if is_apart else boxes[step.parent])
     return np.array(boxes)
 
 
@@ -135,28 +131,66 @@ def _smoothed(paths: list[Step], boxes: np.ndarray, sums: np.ndarray, leak: floa
     return np.maximum(around, 0)
 
 
-def _admitted(paths: list[Step], prose: np.ndarray) -> np.ndarray:
+def _titles_and_admitted(paths: list[Step], sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each path may be the headline, and whether it may be content.
+
+    The headline is an ``h1``. Where only the site has one, it is the first heading if that opens an article.
+    """
+    is_title = np.array([step.tag == "h1" for step in paths])
+    admitted = _admitted(paths, sums, is_title)
+    if (is_title & admitted).any():
+        return is_title, admitted
+    with_prose = np.flatnonzero(admitted & (sums[:, LENGTH] > sums[:, LINKED]))
+    first = next((path for path in with_prose if paths[path].tag in HEADINGS), 0)
+    if not _inherited(paths, [step.tag == "article" for step in paths])[first]:
+        return is_title, admitted
+    is_title = np.arange(len(paths)) == first
+    return is_title, _admitted(paths, sums, is_title)
+
+
+def _admitted(paths: list[Step], sums: np.ndarray, is_title: np.ndarray) -> np.ndarray:
     """Whether the markup allows each path to be content."""
+    prose, is_heading = sums[:, LENGTH] - sums[:, LINKED], np.array([step.tag in HEADINGS for step in paths])
+    headlines = _totals_below(paths, is_title.tolist())
+    admitted = ~np.array(_inherited(paths, _boilerplate(paths, prose, headlines)))
+    body_below = _totals_below(paths, (prose * admitted * ~is_heading).tolist())
+
+    if (is_title & admitted).any():
+        # A heading over nothing but links or boilerplate goes with them.
+        text_below = _totals_below(paths, (sums[:, LENGTH] * ~is_heading).tolist())
+        is_emptied = np.greater(text_below, 0) & (np.add(body_below, headlines) == 0)
+        admitted &= ~(is_heading & is_emptied[[step.parent for step in paths]])
+
+    titled_articles = [step.tag == "article" and headlines[n] and body_below[n] > 0 for n, step in enumerate(paths)]
+    mains = [step.tag == "main" and body_below[n] > 0 for n, step in enumerate(paths)]
+    declared = next((marked for marked in (titled_articles, mains) if any(marked)), None)
+    return admitted & _inherited(paths, declared) if declared else admitted
+
+
+def _boilerplate(paths: list[Step], prose: np.ndarray, headlines: list[float]) -> list[bool]:
+    """Whether the last element of each path is, by its tag or its names, one of the parts around the content."""
     prose_below = _totals_below(paths, prose.tolist())
-    has_headline = _totals_below(paths, [step.tag == "h1" for step in paths])
+    has_heading = _totals_below(paths, [step.tag in HEADINGS for step in paths])
     has_main = _totals_below(paths, [step.tag == "main" for step in paths])
-    in_content = _inherited(paths, [step.tag in ("article", "main") for step in paths])
+    in_article, in_main = (_inherited(paths, [step.tag == tag for step in paths]) for tag in ("article", "main"))
+    with_paragraphs = {step.parent for path, step in enumerate(paths) if step.tag == "p" and prose[path]} - {0}
+
+    def heads_a_text(path: int, step: Step) -> bool:
+        if in_article[path] or step.names & TEXT_HEADER_NAMES:
+            return has_heading[path] > 0
+        leads_paragraphs = step.parent in with_paragraphs and headlines[step.parent] == headlines[path]
+        return headlines[path] > 0 and (in_main[path] or leads_paragraphs)
 
     def is_boilerplate(path: int, step: Step) -> bool:
         # A wrapper of the content may be a form, or be named for the sidebar beside it or the comments it allows.
-        if has_main[path] or has_headline[path] and (step.tag == "article" or 2 * prose_below[path] > prose_below[0]):
+        if has_main[path] or headlines[path] and (step.tag == "article" or 2 * prose_below[path] > prose_below[0]):
             return False
-        if step.tag == "header" or "header" in step.names and step.names <= {"header", "site", "page", "main", "top"}:
-            return not (in_content[path] and has_headline[path])
+        if step.tag == "header" or "header" in step.names and step.names <= SITE_HEADER_NAMES:
+            return not heads_a_text(path, step)
         # The id of a heading is commonly made from its words.
         return step.tag in BOILERPLATE_TAGS or step.tag not in HEADINGS and bool(step.names & BOILERPLATE_NAMES)
 
-    admitted = ~np.array(_inherited(paths, [is_boilerplate(*numbered) for numbered in enumerate(paths)]))
-    body_below = _totals_below(paths, (prose * admitted * [step.tag not in HEADINGS for step in paths]).tolist())
-    titled_articles = [step.tag == "article" and has_headline[n] and body_below[n] > 0 for n, step in enumerate(paths)]
-    mains = [step.tag == "main" and body_below[n] > 0 for n, step in enumerate(paths)]
-    declared = next((marked for marked in (titled_articles, mains) if any(marked)), None)
-    return admitted & _inherited(paths, declared) if declared else admitted
+    return [is_boilerplate(*numbered) for numbered in enumerate(paths)]
 
 
 def _inherited(paths: list[Step], marked: list[bool]) -> list[bool]:

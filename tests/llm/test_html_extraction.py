@@ -23,6 +23,7 @@ WANTED = f"{TITLE} {FIRST} Costs {SECOND} Pier Wall More soon"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}.</a></li>' for n in range(30)) + "</ul>"
 REMARK = "<p>I was there, and I must say that it took far too long. Who pays for all this? We do, of course!</p>"
 CHATTER = REMARK * 9
+LESSER_STORY = STORY.replace("h2", "h3").replace("h1", "h2")
 
 LAYOUTS = {
     "semantic": f"<header><h1>The Daily</h1><p>All the news.</p></header><nav>{LINKS}</nav><main><article>{STORY}"
@@ -46,6 +47,23 @@ LAYOUTS = {
     ),
     "headline apart": f'<div class="top">{STORY}</div>'.replace("</h1>", '</h1></div><div class="text">'),
     "headline in a header": f"<article><header>{STORY}</article>".replace("</h1>", "</h1></header>"),
+    "header in a plain box": f"<div><header>{STORY}</div>".replace("</h1>", "</h1></header>"),
+    "main by its role": f'<div role="main">{STORY}</div><div class="x">{CHATTER * 4}</div>',
+    "list of comments": f'<div>{STORY}</div><ol class="commentlist">{f"<li>{REMARK}" * 30}</ol>',
+    "comments by their heading": f"<div>{STORY}</div><div><h3>36 Comments</h3>{CHATTER * 4}</div>",
+    "h1 for the site": f"<header><h1>The Daily</h1></header><article>{LESSER_STORY}</article><div>{CHATTER * 4}</div>",
+    "h2 in a header": f"<article><header>{LESSER_STORY}</article>".replace("</h2>", "</h2></header>"),
+    "described boxes": f'<div class="has-sidebar"><div class="post category-social">{LESSER_STORY}</div>'
+    f'<div class="sidebar">{REMARK}</div></div>',
+}
+INSERTS = {
+    "inline advert": '<ins class="adsbygoogle">Buy now, pay later.</ins>',
+    "share link": '<p><a class="share" href="/share">Share</a></p>',
+    "custom element": f"<cookie-banner>{REMARK}</cookie-banner>",
+    "labelled section": f'<section aria-label="Comments">{CHATTER}</section>',
+    "microdata": f'<section><h2>Readers</h2><div itemprop="comment">{CHATTER}</div></section>',
+    "inner articles": f"<article>{REMARK}</article>" * 2,
+    "links under a heading": f"<div><h3>Read on</h3>{LINKS}</div>",
 }
 
 
@@ -55,6 +73,20 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == WANTED
 
 
+@pytest.mark.parametrize("insert", INSERTS)
+def test_what_is_put_into_an_article_is_left_out(insert):
+    assert main_text(f"<article>{STORY}</article>".replace("<h2>", INSERTS[insert] + "<h2>")) == WANTED
+
+
+def test_of_inline_elements_only_inserts_are_left_out():
+    page = '<p>Run <code>x <span class="comment"># once</span></code><span class="ad">Buy now.</span> and wait.'
+    assert main_text(page) == "Run x # once and wait."
+
+
+def test_the_article_is_kept_beside_much_longer_text_in_a_nameless_box():
+    assert main_text(f'<div class="a">{STORY}</div><div class="b">{CHATTER * 4}</div>').startswith(WANTED)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
