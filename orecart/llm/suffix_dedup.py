@@ -7,7 +7,7 @@ long matches, and levels of equal size merge. The number of shards grows with th
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orecart.llm.buffers import offsets_of, text_chunks
+from orecart.llm.buffers import CHUNK_BYTES, first_bytes, octets, offsets_of, text_chunks
 from orecart.llm.corpus import one_row_per_id, or_empty
 from orecart.llm.runtime import settle, ship_package
 from orecart.llm.suffix_arrays import IndexFamily, Windows, joined, pick, sort_entries, split_repeats, suffix_hashes
@@ -216,10 +216,24 @@ def _removed_edges(text: bytes, starts: np.ndarray, ends: np.ndarray, recurs: np
     """Where removed runs start and end, in turn."""
     covered_to = np.zeros(len(text), np.int32)
     np.maximum.at(covered_to, starts, ends)
-    for passage in {text[start:end] for start, end in zip(starts[recurs], ends[recurs])}:
-        start = text.find(passage)
-        while start >= 0:
-            covered_to[start] = max(covered_to[start], start + len(passage))
-            start = text.find(passage, start + 1)
+    if recurs.any():
+        for start, end in _occurrences(text, {text[start:end] for start, end in zip(starts[recurs], ends[recurs])}):
+            covered_to[start] = max(covered_to[start], end)
     is_removed = np.maximum.accumulate(covered_to) > np.arange(len(text), dtype=np.int32)
     return np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).tolist()
+
+
+def _occurrences(text: bytes, passages: set[bytes]) -> Iterator[tuple[int, int]]:
+    """The start and end of every occurrence of the ``passages``, in one pass over the text however many they are."""
+    shortest, lengths = min(map(len, passages)), defaultdict(set)
+    for passage in passages:
+        lengths[passage[:shortest]].add(len(passage))
+    heads = np.sort(np.array([int.from_bytes(opening[:8], "little") for opening in lengths], np.uint64))
+    ahead = octets(np.frombuffer(text, np.uint8))[: len(text)]
+    for first in range(0, len(text), CHUNK_BYTES):
+        part = first_bytes(ahead[first : first + CHUNK_BYTES], shortest)
+        is_head = heads.take(np.searchsorted(heads, part), mode="clip") == part
+        for start in (first + np.flatnonzero(is_head)).tolist():
+            for length in lengths.get(text[start : start + shortest], ()):
+                if start + length <= len(text) and text[start : start + length] in passages:
+                    yield start, start + length
