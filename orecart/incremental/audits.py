@@ -12,6 +12,7 @@ from orecart.functions.times import DAY, floor_div, micros_between
 from orecart.incremental.extract import SCHEDULED_WEEKDAYS
 from orecart.operators.compare import differing_columns, differs, side_by_side
 from orecart.operators.latest import newest_versions
+from orecart.operators.skew import aggregate_evenly
 from orecart.operators.timeline import calendar_of
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import small_frame, stacked
@@ -89,8 +90,9 @@ def load_calendar(loads: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 def _load_counts(loads: DataFrame, table: TableSpec) -> DataFrame:
     """One row for each distinct row and one for each key, which add up to the figures of their load."""
-    copies = loads.groupBy(*loads.columns).agg(F.count("*").alias("row_count"))
+    copies = aggregate_evenly(loads, loads.columns, F.count("*").alias("row_count"))
     sizes = copies.select(SNAPSHOT_DATE, "row_count", (F.col("row_count") - 1).alias("repeated_rows"))
-    debuts = loads.where(F.isnotnull(table.key)).groupBy(table.key).agg(F.min(SNAPSHOT_DATE).alias(SNAPSHOT_DATE))
+    keyed = loads.where(F.isnotnull(table.key))
+    debuts = aggregate_evenly(keyed, [table.key], F.min(SNAPSHOT_DATE).alias(SNAPSHOT_DATE))
     new_keys = debuts.select(SNAPSHOT_DATE, F.lit(1).alias("new_keys"))
     return stacked([sizes, new_keys]).withColumn("table_name", F.lit(table.name))

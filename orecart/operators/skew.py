@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as the guest checkout, holds much of a table.
+"""Joins and aggregations that stay balanced when one key, such as the guest checkout, holds much of a table.
 
 Adaptive execution cannot split a skewed join whose other side comes straight out of an aggregation,
 and that is what nearly every join here looks like. So hot keys are found first and salted.
@@ -13,8 +13,9 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from orecart.session import shuffle_partitions
+from orecart.session import shuffle_partitions, stacked
 
 # The session setting for the number of rows from which a key is worth spreading over several tasks.
 HOT_KEY_ROWS = "orecart.hotKeyRows"
@@ -24,6 +25,8 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 SIGHTINGS = 200
 # Slices are hashed to tasks, so there must be several per task for the tasks to come out even.
 SLICES_PER_TASK = 4
+# How many rows a task is given when it may have to hold every one of them as a group.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -124,3 +127,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The columns of ``rows`` come first and keep their order.
     """
     return find_hot_keys(rows, keys).join(rows, table, how)
+
+
+def aggregate_evenly(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The same rows as ``rows.groupBy(*keys).agg(*aggregates)``, for when most rows are a group of their own.
+
+    Spark sizes tasks by compressed bytes, which leaves millions of such groups in the memory of each. Here
+    the number of tasks follows the number of rows. Only hot keys, which are few, are reduced before the shuffle.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() / ROWS_PER_TASK))
+    # A nested column may hold a map, which has no fingerprint. The other keys keep a group together just as well.
+    probed = rows.select(*keys)
+    hot = find_hot_keys(probed, [key.name for key in probed.schema if isinstance(key.dataType, AtomicType)] or keys)
+    # Dealt out by the keys themselves, the rows would be shuffled again if one of the keys is a constant.
+    mark = F.expr(hot.fingerprint)
+    parts = hot.others(rows).repartition(tasks, mark), hot.only(rows)
+    return stacked(part.groupBy(mark.alias("_mark"), *keys).agg(*aggregates).drop("_mark") for part in parts)

@@ -14,7 +14,7 @@ from orecart.operators.distinct import count_and_sum
 from orecart.operators.latest import latest_per_key
 from orecart.operators.near_text import candidate_pairs, near_pairs
 from orecart.operators.ordered import rank_at, running_totals, values_at_ranks
-from orecart.operators.skew import find_hot_keys, lookup
+from orecart.operators.skew import aggregate_evenly, find_hot_keys, lookup
 from orecart.quality.accounts import identity_groups, similar_accounts
 from orecart.session import small_frame
 from orecart.shop import ShopExport
@@ -48,6 +48,24 @@ def test_the_copies_of_a_salted_table_are_bounded_by_the_number_of_tasks(straine
     assert len(hot.slices) == 6 and sum(hot.slices.values()) <= 12 * 3
 
 
+@pytest.mark.parametrize("keys", [["id"], ["ID"], ["id", "n"], ["id", "tags"]])
+def test_an_even_aggregation_equals_a_plain_one(strained_spark, keys):
+    ids = [1] * 40 + [None] * 30 + [2] * 2 + list(range(3, 12))
+    rows = small_frame(strained_spark, [(key, n % 7) for n, key in enumerate(ids)], "id bigint, n int")
+    rows = rows.withColumn("tags", F.create_map(F.lit("odd"), F.col("n") % 2))
+    figures = F.count("*"), F.min("n")
+    even, plain = aggregate_evenly(rows, keys, *figures), rows.groupBy(*keys).agg(*figures)
+    assert rows_of(even.drop("tags")) == rows_of(plain.drop("tags"))
+
+
+@pytest.mark.parametrize("hot_key", [1, None])
+def test_an_even_aggregation_keeps_a_hot_key_out_of_the_tasks_of_the_others(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id")).alias("key")
+    groups = aggregate_evenly(spark.range(300_000).select(key), ["key"], F.count("*").alias("rows"))
+    tasks = groups.groupBy(F.spark_partition_id()).agg(F.max("rows"), F.count("*")).collect()
+    assert [held for _, largest, held in tasks if largest >= 100_000] == [1]
+
+
 def test_ids_packed_into_words_are_counted_exactly(spark):
     dice = random.Random(1)
     ids = [None, -(2**63), 2**63 - 1, *range(-70, 70), *(dice.getrandbits(62) for _ in range(20))]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orecart.analytics import queries as analytics
 from orecart.history.changes import change_feed
+from orecart.incremental.audits import load_calendar
 from orecart.incremental.queries import current_orders_as_of
 from orecart.models.gold import customer_dimension, customer_spend, daily_sales_fact
 from orecart.operators.compare import unmatched_values
@@ -15,6 +16,7 @@ from orecart.operators.skew import lookup
 from orecart.shop import ShopExport
 from orecart.sources.lake import run_dates
 from orecart.tables import ORDERS_TABLE
+from tests.support import MONDAY
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,16 @@ def test_all_snapshots_are_compared_with_one_scan_and_one_shuffle(shop, plan_of)
     assert shuffles(plan) == len(columns_read(plan)) == 1
 
 
+@pytest.mark.parametrize("size", [5_000_000, 20_000_000])
+def test_a_longer_load_history_is_audited_by_more_tasks_and_not_by_larger_ones(spark, plan_of, size):
+    loads = spark.range(size).select(F.col("id").alias("order_id"), F.lit(MONDAY).alias("snapshot_date"))
+    plan = plan_of(load_calendar({ORDERS_TABLE: loads}))
+    by_order = re.findall(r"Exchange hashpartitioning\(.*order_id.*, (\d+)\), (\w+)", plan)
+    # Adaptive execution would merge the partitions of any other kind of shuffle.
+    assert {kind for _, kind in by_order} == {"REPARTITION_BY_NUM"}
+    assert all(size / int(tasks) <= 250_000 for tasks, _ in by_order)
+
+
 def test_the_as_of_date_reaches_the_scan(shop, plan_of):
     filters = re.findall(r"PushedFilters: \[(.*?)\],", plan_of(current_orders_as_of(shop.spark, shop.folder)))
     assert filters and all("LessThanOrEqual(snapshot_date,2026-08-02)" in pushed for pushed in filters)
