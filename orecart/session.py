@@ -20,6 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,8 +29,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Parquet written by pandas holds nanosecond times, which Spark otherwise refuses to open.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
-    # A task seldom holds more than a few run dates, and can then write them without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A task with fewer run dates than this, such as any task of a backfill, writes them without sorting its rows first.
+    OPEN_FILES: "64",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -47,6 +48,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def avoid_write_sorts(spark: SparkSession) -> None:
+    """Let tasks keep a file open for each folder that they write, unless the session has its own limit for that.
+
+    By default Spark first sorts all rows of a task by folder, which takes over ten times their size in Parquet.
+    The setting stays, because taking it back would break a write that another thread has planned without a sort.
+    """
+    if spark.conf.get(OPEN_FILES, None) is None:
+        spark.conf.set(OPEN_FILES, SETTINGS[OPEN_FILES])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of bookkeeping (run dates, bounds) as a local relation, whose size Spark knows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

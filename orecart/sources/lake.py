@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegerType, StructType
 from orecart.errors import ConfigError, ConflictingTypes, MissingSnapshot
 from orecart.functions.conversion import with_types
 from orecart.schemas import SNAPSHOT_DATE, extended, require_columns
-from orecart.session import for_each, stacked
+from orecart.session import avoid_write_sorts, for_each, stacked
 from orecart.sources.files import Files
 from orecart.tables import folder_name
 
@@ -346,6 +346,7 @@ class DatedTable:
             self._files.claim(self.path(day))
             if self.receipt(day) is None:
                 self._void_receipt(day)
+        avoid_write_sorts(rows.sparkSession)
         writer = with_date_parts(rows).write.option("partitionOverwriteMode", "DYNAMIC")
         writer.parquet(self.root, mode="overwrite", partitionBy=list(DATE_PARTS), compression="snappy")
         for day in days:

@@ -9,6 +9,7 @@ from orecart.models.silver import stage_orders, stage_users
 from orecart.operators.compare import without_keys
 from orecart.operators.latest import keyless, newest_versions
 from orecart.schemas import ORDER_LOADS, ORDERS, SNAPSHOT_DATE, STG_ORDERS, STG_USERS, USER_LOADS, with_run_date
+from orecart.session import avoid_write_sorts
 from orecart.sources.lake import DATE_PARTS, SILVER, read_dated_folders, with_date_parts
 from orecart.sources.scratch import temporary
 from orecart.streaming.job import StreamJob, UpsertJob
@@ -24,6 +25,7 @@ class StagedOrders(StreamJob):
     layer, name = SILVER, "streamed_stg_orders"
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        avoid_write_sorts(self.spark)
         rows = with_date_parts(stage_orders(self.arriving("orders", ORDER_LOADS)))
         return {"rows": rows.writeStream.format("parquet").partitionBy(*DATE_PARTS).option("path", self.path)}
 
