Stop copying and rescanning a load while it is merged

Symptom: replace_applied_load read 45.9 M rows to apply 1.2 M rows of loads and replace two of their dates by 1.0 M rows.
Evidence: Each re-sent order was stored three times as a movement (leaving, coming, confirmed), 2.65 M rows that gold then scanned four times. The replacing load was also scanned three times for rows without a key and twice more to restore rows taken back.
Fix: Store only the rows that really come or go, from one pass over the compared rows. Pick out the rows without a key once, and rank rows taken back in the same pass as the incoming ones. Re-sent rows still mark their date and user as refreshed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1192 -> 1097 s, shuffle 4.09 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.58 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4787 -> 3534 s, shuffle 26.54 -> 23.90 GB, spill 0.00 -> 0.00 GB, read 44.13 -> 33.97 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1306 -> 1175 s, shuffle 3.92 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 5.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -113,18 +113,34 @@ class Merge(ABC):
 
         They are stored, and have to be asked for before the commit.
         """
-        names = self.target.schema.names
-        parts = (rows.select(*names, F.lit(effect).alias("effect")) for effect, rows in self._moving().items())
-        return materialize(stacked(parts))
-
-    def _moving(self) -> dict[int, DataFrame]:
-        target, names = self.target, self.target.schema.names
-        added = self._changes().where(F.col("action") != DELETED).select(*names)
-        replaced = added.limit(0)
-        if target.stored.head():
-            replaced = self._pairs.where(~_was_absent()).select(target.table.key, "old.*").select(*names)
-        replaced_rejects = [day for day in target.rejects.dates(start=self._last_extract) if self._replaces(day)]
-        return {1: added.union(self._rejected().select(*names)), -1: target.with_rejects(replaced, replaced_rejects)}
+        target, rejected = self.target, self._rejected.select(*self.target.schema.names)
+        replaced_days = [day for day in target.rejects.dates(start=self._last_extract) if self._replaces(day)]
+        replaced = target.with_rejects(rejected.limit(0), replaced_days)
+        moving = stacked([self._moving(), self._with_effect(rejected, 1), self._with_effect(replaced, -1)])
+        return self._with_confirmed(materialize(moving))
+
+    def _with_confirmed(self, movements: DataFrame) -> DataFrame:
+        """``movements`` and any rows with the effect 0. The commit does not touch those, so they need no copy."""
+        return movements
+
+    def _moving(self) -> DataFrame:
+        """The movements of the rows that have a key."""
+        if self.target.stored.head() is None:
+            return self._with_effect(self._changes(), 1)
+        table, names = self.target.table, self.target.schema.names
+        values = table.value_columns(names)
+        comes = F.when(F.col("action") != DELETED, fields("new", values))
+        goes = F.when(~_was_absent(), fields("old", values))
+        both = F.stack(F.lit(2), F.lit(1), comes, F.lit(-1), goes).alias("effect", "row")
+        moving = self._pairs.where(~self._is_resent()).select(table.key, both).where(F.isnotnull("row"))
+        return moving.select(table.key, "row.*", "effect").select(*names, "effect")
+
+    def _is_resent(self) -> Column:
+        """Whether a pair's ``new`` row is an incoming one that only repeats the stored values."""
+        return F.col("action") == UNCHANGED
+
+    def _with_effect(self, rows: DataFrame, effect: int) -> DataFrame:
+        return rows.select(*self.target.schema.names, F.lit(effect).alias("effect"))
 
     @cached_property
     def _pairs(self) -> DataFrame:
@@ -144,13 +160,14 @@ class Merge(ABC):
         """Whether this merge takes the place of the rows without a key that were set aside on ``day``."""
         return self.day == day > self._last_extract
 
+    @cached_property
     def _rejected(self) -> DataFrame:
         rejected = keyless(self.incoming, self.target.table).withColumnRenamed(SNAPSHOT_DATE, "loaded_on")
         return rejected.where(F.lit(self._replaces(self.day)))
 
     def _write_rejects(self) -> None:
         if self._replaces(self.day):
-            self.target.rejects.write(self.day, self._rejected(), {"is_full": isinstance(self, ExtractMerge)})
+            self.target.rejects.write(self.day, self._rejected, {"is_full": isinstance(self, ExtractMerge)})
 
 
 class LoadMerge(Merge):
@@ -166,9 +183,9 @@ class LoadMerge(Merge):
         action = F.when(F.isnull("new"), DELETED).when(_was_absent(), INSERTED).when(changed, UPDATED)
         return pairs.withColumn("action", action.otherwise(UNCHANGED))
 
-    def _moving(self) -> dict[int, DataFrame]:
+    def _with_confirmed(self, movements: DataFrame) -> DataFrame:
         # A row that changes nothing still shows that its date and its buyer are up to date.
-        return super()._moving() | {0: self.incoming}
+        return movements.unionByName(self._with_effect(self.incoming, 0))
 
 
 @dataclass
@@ -190,21 +207,29 @@ class BronzeMerge(LoadMerge):
             is_living = F.col(f"{prefix}action") != DELETED
             return (F.col(f"{prefix}{SNAPSHOT_DATE}").isin(replaced) & is_living).eqNullSafe(True)
 
-        taken_back = materialize(stored.read().where(is_taken_back()))
-        loads = self.target.loads_of(sorted({*self.applied, *self.days}))
-        remaining = newest_versions(lookup(loads, taken_back.select(table.key), [table.key], "left_semi"), table)
-        restored = self._with_action(side_by_side(taken_back, remaining, table.key, "left"))
-        return super().compare(stored).where(~is_taken_back("old.")).unionByName(restored)
+        taken_back = materialize(stored.read().where(is_taken_back()).select(table.key))
+        # A bare key has no date and ranks below every version, so it wins only where bronze has none left.
+        versions = [self.incoming, taken_back]
+        if other_days := sorted(set(self.applied) - set(self.days)):
+            versions.append(lookup(self.target.loads_of(other_days), taken_back, [table.key], "left_semi"))
+        newest = materialize(newest_versions(stacked(versions), table))
+        pairs = superseding(stored.rows_for(newest), newest, table, withdrawn=is_taken_back("old."))
+        return self._with_action(pairs.withColumn("new", F.when(F.isnotnull(f"new.{SNAPSHOT_DATE}"), F.col("new"))))
+
+    def _is_resent(self) -> Column:
+        return super()._is_resent() & F.col(f"new.{SNAPSHOT_DATE}").isin(*self.days)
 
     def _replaces(self, day: date) -> bool:
         return day in self.days and day > self._last_extract
 
+    @cached_property
     def _rejected(self) -> DataFrame:
+        # Stored, because finding them takes a scan of the loads and they are needed up to three times.
         rejected = keyless(self.incoming, self.target.table).withColumn("loaded_on", F.col(SNAPSHOT_DATE))
-        return rejected.where(F.col(SNAPSHOT_DATE).isin(*filter(self._replaces, self.days)))
+        return materialize(rejected.where(F.col(SNAPSHOT_DATE).isin(*filter(self._replaces, self.days))))
 
     def _write_rejects(self) -> None:
-        rejects, rejected = self.target.rejects, self._rejected()
+        rejects, rejected = self.target.rejects, self._rejected
         rejects.write_dates(sorted({*run_dates(rejected), *filter(self._replaces, rejects.folder_dates())}), rejected)
 
 

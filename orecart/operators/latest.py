@@ -66,11 +66,14 @@ def current_rows(loads: DataFrame, table: TableSpec) -> DataFrame:
     return kept.unionByName(keyless(loads, table).withColumn("first_loaded", F.col(SNAPSHOT_DATE)))
 
 
-def superseding(stored: DataFrame, arrived: DataFrame, table: TableSpec) -> DataFrame:
+def superseding(stored: DataFrame, arrived: DataFrame, table: TableSpec, withdrawn: Column | bool = False) -> DataFrame:
     """The keys whose ``arrived`` version outranks the ``stored`` one, with the ``old`` row (if any) and the ``new``.
 
     So loads may be applied in any order and more than once. Each side has one row per key.
+
+    Args:
+        withdrawn: Whether the ``old`` row gives way to any version, even one that ranks lower.
     """
     pairs = side_by_side(stored, arrived, table.key, "right")
     rank = table.precedence(arrived.columns)
-    return pairs.where(F.col("old").isNull() | (fields("new", rank) > fields("old", rank)))
+    return pairs.where(F.col("old").isNull() | withdrawn | (fields("new", rank) > fields("old", rank)))

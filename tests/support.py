@@ -1,6 +1,7 @@
 """Builders and comparisons shared by the tests."""
 
 import math
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -122,6 +123,26 @@ def _same(left, right):
     return math.isclose(left, right, rel_tol=1e-12) if both_doubles else left == right
 
 
+@contextmanager
+def recorded_scans(spark):
+    """A list that, after the ``with`` block, describes each Parquet scan of the statements that ran in it."""
+    store, length = spark._jsparkSession.sharedState().statusStore(), "spark.sql.maxMetadataStringLength"
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def statements():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {statement.executionId() for statement in as_list(store.executionsList())}
+
+    scans, earlier, usual_length = [], statements(), spark.conf.get(length)
+    spark.conf.set(length, "1000")
+    try:
+        yield scans
+    finally:
+        spark.conf.set(length, usual_length)
+    nodes = (node for number in statements() - earlier for node in as_list(store.planGraph(number).allNodes()))
+    scans += [node.desc() for node in nodes if node.name().startswith("Scan parquet")]
+
+
 def files_in(folder):
     """Every file below ``folder`` with the time it was written, to show that something was left alone."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -28,9 +28,11 @@ from tests.support import (
     WEDNESDAY,
     at,
     files_in,
+    in_order,
     loaded,
     order,
     orders_frame,
+    recorded_scans,
     rows_of,
     shop_source,
     user,
@@ -209,6 +211,55 @@ def test_a_load_that_lands_again_leaves_no_trace_of_its_old_rows(spark, refreshe
     assert_equal_to_a_rebuild(lake, *folded)
 
 
+def test_only_the_orders_that_change_come_and_go(spark, lake):
+    current, blank = CurrentTable(lake, ORDERS_TABLE), order(2, None, None, None, None)
+    stored = [order(1), blank, order(3, status="pending")]
+    resent = [order(1), order(1), blank, order(3), order(4), order(None), order(None)]
+    land_history(lake, {"orders": orders_frame(spark, loaded(MONDAY, *stored) + loaded(TUESDAY, *resent))})
+    current.merge_of_bronze([MONDAY], []).commit()
+    effects = {-1: [order(3, status="pending")], 0: resent, 1: [order(3), order(4), order(None), order(None)]}
+    expected = in_order((*row, effect) for effect, rows in effects.items() for row in rows)
+    assert rows_of(current.merge_of_bronze([TUESDAY], [MONDAY]).movements()) == expected
+
+
+def test_a_resent_row_marks_its_date_and_its_user_as_refreshed(spark, refreshed_lake):
+    lake, resent = refreshed_lake, order(1, 1, amount="1.00", created="2026-07-01 09:00")
+    ingest_tables(lake, shop_source(spark, [user(2)], [resent]), TUESDAY)
+    refresh_from_bronze(lake, TUESDAY)
+    assert [row for row in revenue_by_day(lake) if TUESDAY in row] == [(1, 1.0, TUESDAY)]
+    assert spend_by_user(lake) == [(1, 1.0, TUESDAY), (2, 2.0, TUESDAY), (4, 14.0, MONDAY)]
+
+
+def test_a_replacing_load_is_scanned_once_for_rows_with_a_key_and_once_for_those_without(spark, lake):
+    current, bronze = CurrentTable(lake, ORDERS_TABLE), lake.bronze("orders")
+    bronze.write(MONDAY, orders_frame(spark, [order(1), order(2), order(None)]))
+    current.merge_of_bronze([MONDAY], []).commit()
+    corrected = [order(2, amount="1.00"), order(3), order(None, 2)]
+    bronze.write(MONDAY, orders_frame(spark, corrected))
+    with recorded_scans(spark) as scans:
+        merge = current.merge_of_bronze([MONDAY], [MONDAY])
+        merge.movements()
+        merge.commit()
+    assert sum(bronze.path(MONDAY) in scan for scan in scans) == 2
+    assert rows_of(current.source_rows()) == in_order(corrected)
+
+
+def test_an_emptied_load_gives_way_to_blank_and_equal_versions(spark, lake):
+    users = [user(1), user(2, None, None, None)]
+    orders = [order(1, created="2026-07-01 09:00"), order(2, None, None, None, None)]
+    faulty = [orders[0], order(2, 2), order(2, 2), order(3, 2), order(None, 2)]
+    ingest_tables(lake, shop_source(spark, users, orders), MONDAY)
+    ingest_tables(lake, shop_source(spark, [user(2), user(3), user(None)], faulty), TUESDAY)
+    ingest_tables(lake, shop_source(spark), WEDNESDAY)
+    refresh_from_bronze(lake, THURSDAY)
+
+    ingest_tables(lake, shop_source(spark), TUESDAY)
+    assert refresh_from_bronze(lake, THURSDAY) == [TUESDAY]
+    assert_equal_to_a_rebuild(lake, users_frame(spark, users), orders_frame(spark, orders))
+    assert revenue_by_day(lake) == [(None, 0.0, TUESDAY), (1, 10.0, TUESDAY)]
+    assert spend_by_user(lake) == [(1, 10.0, TUESDAY), (2, 0.0, TUESDAY)]
+
+
 def test_a_sync_corrects_every_column_and_a_second_one_changes_nothing(spark, refreshed_lake):
     orders = [order(1, 2, created="2026-07-03 08:00"), order(4, 4, "cancelled"), order(5, 1), order(None, 2)]
     source = shop_source(spark, [user(1), user(2), user(3)], orders)
