@@ -36,12 +36,22 @@ class Check(ABC):
         """The tables that the check reads."""
         return {self.table}
 
+    @property
+    def tested(self) -> tuple[str, str]:
+        """The table and the column under test."""
+        return self.table, self.column
+
+    @property
+    def counted(self) -> dict[tuple[str, str], str]:
+        """For each table and column that the check reads, the name under which the rows of a value are counted."""
+        return {self.tested: "count"}
+
     @abstractmethod
     def failures(self, value: Column, rows: Column) -> Column:
         """The failures of a ``value`` that occurs in so many ``rows``; null for none."""
 
     def prepare(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Add to the column's distinct ``values`` whatever :meth:`failures` needs from other tables."""
+        """Add to the column's ``values``, before they are counted, what :meth:`failures` needs from other tables."""
         return values
 
 
@@ -94,9 +104,13 @@ class Relationship(Check):
     def _found(self) -> str:
         return f"in_{self.parent_table}_{self.parent_column}"
 
+    @property
+    def counted(self) -> dict[tuple[str, str], str]:
+        return super().counted | {(self.parent_table, self.parent_column): self._found}
+
     def prepare(self, values: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        parents = tables[self.parent_table].select(SNAPSHOT_DATE, F.col(self.parent_column).alias("value")).distinct()
-        return values.join(parents.withColumn(self._found, F.lit(True)), [SNAPSHOT_DATE, "value"], "left")
+        parents = tables[self.parent_table].select(SNAPSHOT_DATE, F.col(self.parent_column).alias("value"))
+        return stacked([values, parents.withColumn(self._found, F.lit(1))])
 
     def failures(self, value: Column, rows: Column) -> Column:
         return F.when(value.isNotNull() & F.col(self._found).isNull(), rows)
@@ -105,18 +119,18 @@ class Relationship(Check):
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame], days: Sequence[date]) -> DataFrame:
     """One row per run date and check, with its number of ``failures`` and whether it ``passed``.
 
-    Each tested column is read once, however many checks it has. Checks that compare rows work on its
-    distinct values, so a value that fills half the table costs one row per task.
+    The checks of a column share one pass over it, and a relationship shares its pass with the checks of both its
+    columns. Checks that compare rows work on distinct values, so one that fills half the table costs a row per task.
 
     Args:
         tables: The tested tables and their parents by name, each with ``snapshot_date``.
         days: The run dates to report. A date without rows passes every check.
     """
     counters = {f"failures_{number}": check for number, check in enumerate(checks)}
-    by_column = defaultdict(dict)
+    passes = defaultdict(dict)
     for counter, check in counters.items():
-        by_column[check.table, check.column][counter] = check
-    found = [_column_failures(tables, table, column, own) for (table, column), own in by_column.items()]
+        passes[_leader(check, checks, tables)][counter] = check
+    found = [_column_failures(tables, leader, own) for leader, own in passes.items()]
 
     totals = (
         stacked([date_frame(found[0].sparkSession, days), *found])
@@ -128,17 +142,45 @@ def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame], days: S
     return totals.select(SNAPSHOT_DATE, F.inline(results)).withColumn("passed", F.col("failures") == 0)
 
 
-def _column_failures(tables: Mapping[str, DataFrame], table: str, column: str, checks: dict[str, Check]) -> DataFrame:
-    """Rows with a counter for each of the column's ``checks``, which add up to its failures."""
-    values = tables[table].select(SNAPSHOT_DATE, F.col(column).alias("value"))
-    if any(check.compares_rows for check in checks.values()):
-        values = values.groupBy(*values.columns).count()
-    else:
-        values = values.withColumn("count", F.lit(1))
+def _leader(check: Check, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Check:
+    """The one of ``checks`` whose pass over the data answers ``check``.
+
+    A column that need not be grouped is tested along with a relationship of its table, whose values repeat. It never
+    goes with a unique column, where one more counter would cost memory for every row.
+    """
+    if isinstance(check, Relationship):
+        return check
+    alike = [other for other in checks if other.tested == check.tested and not isinstance(other, Relationship)]
+    is_grouped = any(other.compares_rows for other in alike)
+    for link in (other for other in checks if isinstance(other, Relationship)):
+        # Columns of different types meet in a common one, in which distinct values may become equal.
+        is_exact = len({tables[table].select(column).dtypes[0][1] for table, column in link.counted}) == 1
+        if is_exact and (check.tested in link.counted or (check.table == link.table and not is_grouped)):
+            return link
+    return alike[0]
+
+
+def _column_failures(tables: Mapping[str, DataFrame], leader: Check, checks: dict[str, Check]) -> DataFrame:
+    """Rows with a counter for each of ``checks``, which add up to its failures, from the pass of their ``leader``."""
+    by_value = {counter: check for counter, check in checks.items() if check.tested in leader.counted}
+    by_row = {counter: check for counter, check in checks.items() if counter not in by_value}
+    values = tables[leader.table].select(
+        SNAPSHOT_DATE,
+        F.col(leader.column).alias("value"),
+        F.lit(1).alias("count"),
+        *(check.failures(F.col(check.column), F.lit(1)).alias(counter) for counter, check in by_row.items()),
+    )
     for check in checks.values():
         values = check.prepare(values, tables)
-    counts = (check.failures(F.col("value"), F.col("count")).alias(counter) for counter, check in checks.items())
-    return values.select(SNAPSHOT_DATE, *counts)
+    if any(check.compares_rows for check in checks.values()):
+        values = values.groupBy(SNAPSHOT_DATE, "value").agg(*(F.sum(name).alias(name) for name in values.columns[2:]))
+
+    def failures(check: Check) -> Column:
+        rows = F.col(leader.counted[check.tested])
+        return F.when(rows.isNotNull(), check.failures(F.col("value"), rows))
+
+    counts = (failures(check).alias(counter) for counter, check in by_value.items())
+    return values.select(SNAPSHOT_DATE, *counts, *by_row).dropna(how="all", subset=list(checks))
 
 
 def _result(check: Check, failures: Column) -> Column:

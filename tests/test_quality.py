@@ -7,9 +7,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orecart.errors import ChecksFailed
+from orecart.models.catalog import checks_of
 from orecart.models.legacy import type_orders
+from orecart.models.silver import stage_orders
 from orecart.plans.backfill import backfill
 from orecart.plans.daily import build_day
 from orecart.plans.ingest import ingest_tables, land_history
@@ -64,6 +67,35 @@ def test_null_fails_only_not_null_and_dates_are_tested_apart(spark):
     ]
 
 
+def test_checks_that_share_a_pass_count_only_their_own_rows(spark):
+    monday = [order(1, 1, "lost"), order(1, 1, "lost"), order(None, None, ""), order(2, 9, None), order(3, 9)]
+    orders = loaded(MONDAY, *monday) + loaded(TUESDAY, order(None, None, None), order(1, 2))
+    users = loaded(MONDAY, *map(user, (1, 2, 2, None, None))) + loaded(WEDNESDAY, user(9), user(9))
+    tables = {"stg_orders": stage_orders(orders_frame(spark, orders)), "stg_users": users_frame(spark, users)}
+    checked = run_checks(checks_of("silver"), tables, [MONDAY, TUESDAY, WEDNESDAY])
+    results = rows_of(checked, "snapshot_date", "table_name", "check_name", "failures")
+    assert len(results) == 18
+    assert [row for row in results if row[-1] != 0] == [
+        (MONDAY, "stg_orders", "accepted_values", 3),
+        (MONDAY, "stg_orders", "not_null", 1),
+        (MONDAY, "stg_orders", "relationships", 2),
+        (MONDAY, "stg_orders", "unique", 1),
+        (MONDAY, "stg_users", "not_null", 2),
+        (MONDAY, "stg_users", "unique", 1),
+        (TUESDAY, "stg_orders", "not_null", 1),
+        (TUESDAY, "stg_orders", "relationships", 1),
+        (WEDNESDAY, "stg_users", "unique", 1),
+    ]
+
+
+def test_a_relationship_to_floats_does_not_make_large_ids_repeat(spark):
+    orders = orders_frame(spark, loaded(MONDAY, order(1, 7))).withColumn("user_id", F.col("user_id").cast("double"))
+    tables = {"orders": orders, "users": users_frame(spark, loaded(MONDAY, user(2**53), user(2**53 + 1)))}
+    checks = [Relationship("silver", "orders", "user_id", "users", "user_id"), Unique("silver", "users", "user_id")]
+    results = rows_of(run_checks(checks, tables, [MONDAY]), "check_name", "failures")
+    assert results == [("relationships", 1), ("unique", 0)]
+
+
 def test_readers_keep_the_last_good_date(spark, lake):
     def land(day, *orders):
         users = users_frame(spark, loaded(day, user(1)))

@@ -9,10 +9,13 @@ from orecart.analytics import queries as analytics
 from orecart.history.changes import change_feed
 from orecart.incremental.audits import load_calendar
 from orecart.incremental.queries import current_orders_as_of
+from orecart.models.catalog import checks_of
 from orecart.models.gold import customer_dimension, customer_spend, daily_sales_fact
+from orecart.models.silver import stage_orders, stage_users
 from orecart.operators.compare import unmatched_values
 from orecart.operators.latest import newest_versions
 from orecart.operators.skew import lookup
+from orecart.quality.checks import run_checks
 from orecart.shop import ShopExport
 from orecart.sources.lake import run_dates
 from orecart.tables import ORDERS_TABLE
@@ -68,6 +71,14 @@ def test_unknown_buyers_are_found_without_joining_raw_orders(shop, plan_of):
     assert shuffles(plan) == 1 and "Join" not in plan
 
 
+def test_the_silver_checks_scan_the_orders_twice_and_the_users_once_without_a_join(shop, plan_of):
+    tables = {"stg_orders": stage_orders(shop.order_snapshots), "stg_users": stage_users(shop.user_snapshots)}
+    plan = plan_of(run_checks(checks_of("silver"), tables, run_dates(shop.order_snapshots)))
+    columns = [[name for name in scan if name != "snapshot_date"] for scan in columns_read(plan)]
+    assert columns == [["order_id"], ["user_id", "order_status"], ["user_id"]]
+    assert shuffles(plan) == 3 and "Join" not in plan
+
+
 def test_salting_leaves_a_small_table_small_enough_to_broadcast(spark, plan_of):
     rows = spark.range(3_000_000).select(F.greatest("id", F.lit(1_000_000)).alias("id"))
     plan = plan_of(lookup(rows, spark.range(200_000), ["id"]))
