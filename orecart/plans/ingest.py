@@ -88,10 +88,16 @@ def adopt_folders(table: DatedTable, start: date | None = None, end: date | None
     The caller vouches that no writer is still busy in that range.
     """
     days = [day for day in table.folder_dates(start, end) if table.receipt(day) is None]
+    try:
+        counted = table.file_row_counts(days)
+    except Exception:
+        # An unreadable file must keep only its own date from being adopted.
+        log.exception("could not count the dates of %s together; counting each by itself", table.name)
+        counted = {}
 
     def adopt(day: date) -> None:
         found = table.spark.read.option("recursiveFileLookup", True).parquet(table.path(day))
-        table.mark_complete(day, found.schema, rows=found.count())
+        table.mark_complete(day, found.schema, rows=counted[day] if day in counted else found.count())
 
     for_each(table.spark, adopt, days)
     return days

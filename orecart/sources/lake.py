@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegerType, StructType
 from orecart.errors import ConfigError, ConflictingTypes, MissingSnapshot
 from orecart.functions.conversion import with_types
 from orecart.schemas import SNAPSHOT_DATE, extended, require_columns
-from orecart.session import avoid_write_sorts, for_each, stacked
+from orecart.session import avoid_write_sorts, for_each, session_with, stacked
 from orecart.sources.files import Files
 from orecart.tables import folder_name
 
@@ -39,6 +39,9 @@ DATE_PARTS = ("year", "month", "day")
 RECEIPT_FILE = "_RECEIPT.json"
 EXPIRY_MARK = "_EXPIRED"
 
+# With these, Spark takes a count from the footers of Parquet files. Only its newer reader can do that.
+FOOTER_COUNTS = {"spark.sql.parquet.aggregatePushdown": "true", "spark.sql.sources.useV1SourceList": ""}
+
 # What a job stores in a receipt: anything that JSON can hold.
 Notes = Mapping[str, Any]
 
@@ -236,6 +239,19 @@ class DatedTable:
         """The columns that the date's Parquet files declare."""
         return self.spark.read.option("recursiveFileLookup", True).parquet(self.location(day)).schema
 
+    def file_row_counts(self, days: Sequence[date]) -> dict[date, int]:
+        """The numbers of rows that the Parquet files in the folders of ``days`` declare, from a single query.
+
+        Dates without rows are left out. So are those with subfolders, which Spark would take for further partitions.
+        """
+        folders = [folder for folder in map(self.path, days) if not self._files.glob(f"{folder}/*/*")]
+        if not folders:
+            return {}
+        parts = extended(StructType(), **dict.fromkeys(DATE_PARTS, IntegerType()))
+        reader = session_with(self.spark, FOOTER_COUNTS).read.schema(parts).option("basePath", self.root)
+        counts = reader.parquet(*folders).groupBy(*DATE_PARTS).count().collect()
+        return {date(year, month, day): rows for year, month, day, rows in counts if rows}
+
     def read(self, day: date) -> DataFrame:
         """The rows of one complete date. No other date is listed or opened."""
         return self._read_folder(self.location(day), StructType.fromJson(self.require(day).schema))

@@ -140,7 +140,7 @@ def recorded_scans(spark):
     finally:
         spark.conf.set(length, usual_length)
     nodes = (node for number in statements() - earlier for node in as_list(store.planGraph(number).allNodes()))
-    scans += [node.desc() for node in nodes if node.name().startswith("Scan parquet")]
+    scans += [node.desc() for node in nodes if "Scan parquet" in node.name()]
 
 
 def files_in(folder):

@@ -23,6 +23,7 @@ from tests.support import (
     loaded,
     order,
     orders_frame,
+    recorded_scans,
     rows_of,
     write_rows,
 )
@@ -170,6 +171,50 @@ def test_folders_of_another_tool_can_be_adopted(lake):
     assert rows_of(table.read(MONDAY)) == [order(1)]
 
 
+def write_foreign_file(table, day, name, rows):
+    path = Path(table.path(day), name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    write_rows(path, EXPORT_SCHEMAS["shop_orders"], rows)
+
+
+def recorded_rows(table):
+    return {day: receipt.rows for day, receipt in table.receipts().items()}
+
+
+def test_adopted_dates_of_any_schema_are_counted_in_one_scan_of_their_footers(spark, lake):
+    table = lake.bronze("orders")
+    write_foreign_file(table, MONDAY, "a.parquet", [order(1), order(1)])
+    write_foreign_file(table, MONDAY, "b.parquet", [order(None, None, None, None, None)])
+    spark.range(5).select(F.col("id").cast("double").alias("order_id")).write.parquet(table.path(TUESDAY))
+    spark.range(2).withColumn("year", F.lit("last")).write.parquet(table.path(WEDNESDAY))
+    with recorded_scans(spark) as scans:
+        adopt_folders(table)
+    assert recorded_rows(table) == {MONDAY: 3, TUESDAY: 5, WEDNESDAY: 2}
+    assert len(scans) == 1 and "PushedAggregation: [COUNT(*)]" in scans[0]
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_empty_and_nested_folders_are_adopted_with_all_their_rows(lake):
+    table = lake.bronze("orders")
+    write_foreign_file(table, MONDAY, "a.parquet", [])
+    for name in ("a.parquet", "late/a.parquet", "hour=09/a.parquet"):
+        write_foreign_file(table, TUESDAY, name, [order(1)])
+    write_foreign_file(table, WEDNESDAY, "a.parquet", [order(1)])
+    adopt_folders(table)
+    assert recorded_rows(table) == {MONDAY: 0, TUESDAY: 3, WEDNESDAY: 1}
+
+
+def test_an_unreadable_file_keeps_only_its_own_date_from_being_adopted(lake):
+    table = lake.bronze("orders")
+    for day in (MONDAY, TUESDAY):
+        write_foreign_file(table, day, "a.parquet", [order(1)])
+    # A corrupt file, made up for the test.
+    Path(table.path(MONDAY), "b.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="b.parquet"):
+        adopt_folders(table)
+    assert recorded_rows(table) == {TUESDAY: 1}
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
