@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orecart.errors import BuildFailed
 from orecart.models.catalog import MODELS, Model, checks_of, models_of, straight_from_bronze
@@ -24,7 +25,7 @@ from orecart.plans.layers import (
 from orecart.quality.verdicts import Verdicts
 from orecart.schemas import SNAPSHOT_DATE
 from orecart.session import small_frame, stacked, together
-from orecart.sources.lake import GOLD, SILVER, Lake
+from orecart.sources.lake import BRONZE, GOLD, SILVER, Lake
 from orecart.sources.notes import DatedNotes
 from orecart.tables import SHOP_TABLES, TableSpec
 
@@ -115,7 +116,7 @@ def build_dates(
 ) -> BackfillReport:
     """Build and test those dates of :func:`missing_inputs` that lack nothing.
 
-    Dates are built many to a job. If such a job fails, its halves are tried apart, so that a bad date is
+    Dates are built many to a job. If such a job fails, its parts are tried apart, so that a bad date is
     found, is noted among the :func:`failure_notes`, and keeps no other from being built.
     """
     ready, failures = [day for day, names in lacking.items() if not names], failure_notes(lake)
@@ -137,7 +138,7 @@ def build_dates(
             refused, failed_checks = _build_batch(lake, models, days, tables, force, test)
         except Exception as error:
             if len(days) > 1:
-                batches[:0] = days[: len(days) // 2], days[len(days) // 2 :]
+                batches[:0] = _parts(lake, models, days)
             else:
                 log.exception("could not build %s", days[0])
                 report.failed[days[0]] = error
@@ -146,6 +147,7 @@ def build_dates(
             report.built += [day for day in days if day not in refused]
             report.refused += refused
             report.failed_checks += failed_checks
+    report.failed = dict(sorted(report.failed.items()))
     if _covers(models, GOLD):
         for day in (failures.all().keys() & ready) - report.failed.keys():
             failures.set(day, None)
@@ -179,6 +181,22 @@ def _covers(models: Sequence[Model], layer: str) -> bool:
     return {model.name for model in models_of(layer)} <= {model.name for model in models}
 
 
+def _parts(lake: Lake, models: Sequence[Model], days: list[date]) -> list[list[date]]:
+    """Divide a failed batch: dates that lack a column go alone and the rest stay together. If none does, halve it."""
+    unfit = [day for day in days if any(_lacks_columns(lake, model, day) for model in models)]
+    if not unfit:
+        return [days[: len(days) // 2], days[len(days) // 2 :]]
+    rest = [day for day in days if day not in unfit]
+    return [[day] for day in unfit] + ([rest] if rest else [])
+
+
+def _lacks_columns(lake: Lake, model: Model, day: date) -> bool:
+    """Whether the receipts of the date show that bronze lacks a column that ``model`` reads from it."""
+    receipts = {name: lake.bronze(name).receipt(day) for name in model.inputs if model.input_layer == BRONZE}
+    landed = {name: StructType.fromJson(receipt.schema).names for name, receipt in receipts.items() if receipt}
+    return any(set(model.inputs[name]) - set(columns) for name, columns in landed.items())
+
+
 def _build_batch(
     lake: Lake, models: Sequence[Model], days: Sequence[date], tables: Sequence[TableSpec], force: bool, test: bool
 ) -> tuple[list[date], list[Row]]:

@@ -28,6 +28,7 @@ from tests.support import (
     files_in,
     order,
     orders_frame,
+    recorded_scans,
     rows_of,
     shop_source,
     user,
@@ -155,6 +156,32 @@ def test_backfill_skips_incomplete_dates_isolates_bad_ones_and_finishes_on_resta
     assert backfill(lake, TUESDAY, WEDNESDAY, force=True).built == [TUESDAY, WEDNESDAY]
 
 
+def test_a_date_that_lacks_a_column_leaves_the_others_in_one_job(spark, lake, sound, doubled):
+    blank = shop_source(spark, [], [order(None, None, None, None, None)])
+    for day, source in {MONDAY: sound, TUESDAY: sound, WEDNESDAY: doubled, THURSDAY: blank}.items():
+        ingest_tables(lake, source, day)
+    lake.bronze("orders").write(TUESDAY, sound.tables["orders"].drop("user_id"))
+
+    with recorded_scans(spark) as scans:
+        report = backfill(lake)
+    assert (report.built, list(report.failed)) == ([MONDAY, WEDNESDAY, THURSDAY], [TUESDAY])
+    assert failure_notes(lake).get(TUESDAY).startswith("MissingColumn: missing column(s) user_id")
+    failed = [(row.snapshot_date, row.check_name, row.failures) for row in report.failed_checks]
+    assert sorted(failed) == [(WEDNESDAY, "unique", 1), (THURSDAY, "not_null", 1)]
+    assert sum(lake.bronze("orders").root in scan for scan in scans) == 1
+
+
+def test_dates_that_fail_for_different_reasons_are_all_reported_oldest_first(lake, sound):
+    orders = sound.tables["orders"]
+    # Corrupted on purpose: one date by its times, two by a missing column.
+    broken = {MONDAY: orders.withColumn("created_at", F.lit("never")), TUESDAY: orders.drop("user_id")}
+    for day, rows in (broken | {WEDNESDAY: orders.drop("order_id")}).items():
+        lake.bronze("users").write(day, sound.tables["users"])
+        lake.bronze("orders").write(day, rows)
+    assert list(backfill(lake).failed) == [MONDAY, TUESDAY, WEDNESDAY]
+    assert list(backfill(lake, TUESDAY).failed) == [TUESDAY, WEDNESDAY]
+
+
 def test_a_date_with_floats_changes_no_other_date_of_its_backfill(spark, lake):
     large = [order(2**53, amount="1234567890123456.78"), order(2**53 + 1, amount="0.01")]
     for day in (MONDAY, TUESDAY):
